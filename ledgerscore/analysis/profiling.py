@@ -1,6 +1,7 @@
 """First looks at an export or a ledger: its size, its columns and what they hold."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from ledgerscore.functions import json_values as J
 from ledgerscore.functions.columns import as_rows, column, leaf_fields
 from ledgerscore.functions.numbers import sum_where
 from ledgerscore.functions.text import text_or_missing
-from ledgerscore.ledger.cleaning import PAYLOAD
+from ledgerscore.ledger.cleaning import PAYLOAD, clean
 from ledgerscore.ledger.files import records_of_files
 from ledgerscore.sources.scratch import materialize
 
@@ -66,6 +67,18 @@ def ledger_size(ledger: DataFrame) -> DataFrame:
     )
 
 
+def profile_table(export: DataFrame) -> DataFrame:
+    """A typed export's size, filled columns, actions and types as (section, item, n)."""
+    sections = {
+        "shape": shape(export).toDF("rows", "columns").unpivot([], None, "item", "n"),
+        "non_null": column_profile(export).select("column_name", "non_null"),
+        "action": value_counts(export, "action"),
+        "type": value_counts(clean(export), "type"),
+    }
+    parts = (table.select(F.lit(section), "*") for section, table in sections.items())
+    return reduce(DataFrame.union, parts).toDF("section", "item", "n")
+
+
 def profile_export(files: DataFrame, preview_records: int = 5) -> ExportProfile:
     """Profile every readable file of a table of export files, whatever its layout."""
     tallies = materialize(_tallies(records_of_files(files)))

@@ -77,15 +77,18 @@ def cohort(scored: DataFrame, band: Band) -> DataFrame:
     return scored.where(band.holds(F.col("credit_score"))).select(*SCORED_COLUMNS)
 
 
-def cohort_statistics(scored: DataFrame, bands: Sequence[Band] = (HIGH_RISK, LOW_RISK)) -> DataFrame:
-    """Exact statistics of every feature and of the score in each band. Dates get no deviation."""
-    cells = as_rows(
-        {"column_name": name, "value": F.col(name).cast("double")} for name in SCORED_COLUMNS[1:]
-    )
-    banded = scored.withColumn("band", band_name(F.col("credit_score"), bands))
-    values = banded.where(F.col("band").isNotNull()).select("band", cells)
-    described = describe(values, ["band", "column_name"], "value").drop("non_finite")
-    return described.withColumn("std", F.when(~F.col("column_name").isin(FIRST, LAST), F.col("std")))
+def describe_columns(wallets: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Exact statistics of the finite values of each named column. Dates get no deviation."""
+    cells = as_rows({"column_name": name, "value": F.col(name).cast("double")} for name in names)
+    described = describe(wallets.select(*by, cells), [*by, "column_name"], "value")
+    std = F.when(~F.col("column_name").isin(FIRST, LAST), F.col("std"))
+    return described.withColumn("std", std).drop("non_finite")
+
+
+def cohort_statistics(scored: DataFrame) -> DataFrame:
+    """Exact statistics of every feature and of the score, for the High Risk and Low Risk bands."""
+    banded = scored.withColumn("band", band_name(F.col("credit_score"), (HIGH_RISK, LOW_RISK)))
+    return describe_columns(banded.dropna(subset="band"), SCORED_COLUMNS[1:], by=["band"])
 
 
 def sketched_cohort_quartiles(scored: DataFrame) -> DataFrame:

@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 
+def quoted(name: str) -> str:
+    """A name that may hold dots or backticks, as Spark needs it written."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(*path: str) -> Column:
-    """The column or nested field with exactly these names, which may hold dots or backticks."""
-    return F.col(".".join("`" + name.replace("`", "``") + "`" for name in path))
+    """The column, or the nested field, with exactly these names."""
+    return F.col(".".join(map(quoted, path)))
 
 
 def leaf_fields(schema: StructType) -> Iterator[tuple[tuple[str, ...], DataType]]:

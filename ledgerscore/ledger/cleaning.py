@@ -1,7 +1,5 @@
 """Turning a table of nested transaction records into the ledger. No step shuffles or drops rows."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -30,6 +28,9 @@ LEDGER_NAMES = {"userWallet": "user", "action": "original_action", "_id": "id"}
 
 VALUE_COLUMNS = ("amount", "assetPriceUSD")
 
+# An export must have one column of each of these groups.
+REQUIRED = (("user",), ("timestamp",), ("amount",), ("assetPriceUSD",), ("type", "original_action"))
+
 STANDARD_COLUMNS = (
     "seq",
     "id",
@@ -70,7 +71,7 @@ def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean(raw: DataFrame, time_unit: str = "s") -> DataFrame:
     """The ledger of a batch or stream of records, with all their other fields passed through."""
     named = use_ledger_names(flatten(unwrap_store_values(raw)))
-    require_columns(named, ["user", "timestamp", *VALUE_COLUMNS, ("type", "original_action")])
+    require_columns(named)
     valued = with_usd_value(fill_values(parse_values(resolve_type(named))))
     return ensure_row_id(with_epoch_seconds(valued, time_unit))
 
@@ -131,18 +132,17 @@ def use_ledger_names(flat: DataFrame) -> DataFrame:
     return flat.drop(*renames.values()).withColumnsRenamed(renames)
 
 
-def require_columns(table: DataFrame, required: Sequence[str | tuple[str, ...]]) -> DataFrame:
-    """The table, or an error naming all that it lacks. Of a tuple, any one name is enough."""
-    export_names = {new: f"{new} ({old})" for old, new in LEDGER_NAMES.items()}
-    choices = [(names,) if isinstance(names, str) else names for names in required]
+def require_columns(named: DataFrame) -> list[str]:
+    """The required columns that the table has, or an error naming all that it lacks."""
+    both_names = {new: f"{new} ({old})" for old, new in LEDGER_NAMES.items()}
     missing = [
-        " or ".join(export_names.get(name, name) for name in names)
-        for names in choices
-        if set(names).isdisjoint(table.columns)
+        " or ".join(both_names.get(name, name) for name in group)
+        for group in REQUIRED
+        if set(group).isdisjoint(named.columns)
     ]
     if missing:
         raise MissingColumnsError(f"missing columns: {', '.join(missing)}")
-    return table
+    return [name for group in REQUIRED for name in group if name in named.columns]
 
 
 def resolve_type(table: DataFrame) -> DataFrame:

@@ -14,11 +14,24 @@ from ledgerscore.plans import (
     positions,
     reports,
     scores,
+    stages,
     streams,
     variants,
 )
 
-MODULES = (exports, ledger, scores, variants, reports, behaviour, positions, links, models, streams)
+MODULES = (
+    exports,
+    ledger,
+    scores,
+    variants,
+    reports,
+    behaviour,
+    positions,
+    links,
+    models,
+    streams,
+    stages,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job

@@ -7,7 +7,12 @@ from ledgerscore.functions.bands import FOUR_BANDS, HIGH_RISK, Band, including_t
 from ledgerscore.ledger.cleaning import read_ledger
 from ledgerscore.operators.quantiles import describe
 from ledgerscore.scoring.features import build_features
-from ledgerscore.scoring.model import input_rows, read_scored_wallets, selected_inputs
+from ledgerscore.scoring.model import (
+    for_every_input,
+    input_rows,
+    read_scored_wallets,
+    selected_inputs,
+)
 from ledgerscore.sources.tables import output_folder
 
 
@@ -43,7 +48,8 @@ def approx_cohort_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact statistics of the six model inputs before they are cleaned and scaled."""
     features = build_features(read_ledger(spark, data_dir))
-    return describe(features.select(input_rows(selected_inputs(features))), ["feature"], "value")
+    values = features.select(input_rows(selected_inputs(features)))
+    return for_every_input(describe(values, ["feature"], "value"), ["non_finite", "n"])
 
 
 def input_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

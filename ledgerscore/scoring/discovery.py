@@ -2,7 +2,7 @@
 
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscore.functions.columns import aliased, as_rows, column, constant_table
@@ -45,6 +45,16 @@ def spec_for_all_types(ledger: DataFrame) -> FeatureSpec:
     return FeatureSpec(types).among(())
 
 
+def role_columns(spec: FeatureSpec) -> dict[str, Column]:
+    """The feature behind each role: a count for liquidations, else USD; 0 for a vacant role."""
+
+    def feature(role: str, name: str | None) -> Column:
+        names = spec.counts if role == "scored_liquidation" else spec.volumes
+        return F.lit(0.0) if name is None else column(names[name]).cast("double")
+
+    return {role: feature(role, name) for role, name in asdict(spec.roles).items()}
+
+
 def roles_table(spark: SparkSession, roles: Roles) -> DataFrame:
     """One (role, type) per role; the type is null where nothing fits."""
     types = {role: F.lit(name).cast("string") for role, name in asdict(roles).items()}

@@ -6,7 +6,7 @@ what is not finite and taking the logarithm of money, and *scaled* to 0..1. The
 small aggregates over the wallets, and scoring is then a projection without a shuffle.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,6 +80,12 @@ def input_rows(inputs: Mapping[str, Column]) -> Column:
     return as_rows({"feature": name, "value": value} for name, value in inputs.items())
 
 
+def for_every_input(summary: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """A summary by `feature` with its six rows even without wallets, when its `counts` are 0."""
+    inputs = constant_table(summary.sparkSession, [{"feature": name} for name in INPUTS])
+    return inputs.join(summary, "feature", "left").fillna(0, list(counts))
+
+
 def weighted_sum(inputs: Column, weights: Mapping[str, Column | float]) -> Column:
     """The raw score of a struct of scaled inputs."""
     return add_up(inputs[name] * weight for name, weight in weights.items())

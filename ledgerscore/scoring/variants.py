@@ -18,6 +18,7 @@ from ledgerscore.scoring.model import (
     INPUTS,
     WEIGHTS,
     ScoreModel,
+    for_every_input,
     input_rows,
     prepared_inputs,
     score_ledger,
@@ -83,11 +84,12 @@ def ablate(scored: DataFrame) -> DataFrame:
     """For each input, how far the scores and bands move when its weight is set to 0."""
     rescored = rescore(scored, {name: {**WEIGHTS, name: 0.0} for name in INPUTS})
     moved = band_name(F.col("credit_score")) != band_name(F.col("standard_score"))
-    return rescored.groupBy(F.col("set_name").alias("feature")).agg(
+    changes = rescored.groupBy(F.col("set_name").alias("feature")).agg(
         F.avg(F.abs(score_change())).alias("mean_abs_change"),
         F.max(F.abs(score_change())).alias("max_abs_change"),
         F.count_if(moved).alias("band_changes"),
     )
+    return for_every_input(changes, ["band_changes"])
 
 
 def winsorize(scored: DataFrame, low: float = 0.01, high: float = 0.99) -> DataFrame:

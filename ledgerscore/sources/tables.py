@@ -8,6 +8,7 @@ A table takes one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -15,32 +16,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerscore.functions.columns import quoted
 from ledgerscore.operators.latest import latest_per_key
 from ledgerscore.sources.filesystem import Location
 from ledgerscore.sources.scratch import scratch_path
 
-# Standard CSV quoting that keeps every character of a value, outer spaces included.
-_CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "multiLine": True,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+_FORMAT_OPTIONS = {
+    "parquet": {},
+    # Standard quoting that keeps every character of a value, outer spaces included.
+    "csv": {
+        "header": True,
+        "escape": '"',
+        "lineSep": "\n",
+        "multiLine": True,
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    },
 }
 
 
 @dataclass(frozen=True)
 class Version:
-    """The folders, oldest first, that make up a table at one moment."""
+    """The folders, oldest first, that make up a table at one moment, and how to read them."""
 
-    number: int
     folders: list[str]
+    file_format: str
     schema: dict
 
 
 class Table:
-    """A table that is replaced as a whole or appended to. Versions count up from 0."""
+    """A table that is replaced as a whole or appended to. Its versions count up from 0."""
 
     def __init__(
         self,
@@ -53,21 +58,17 @@ class Table:
         self.path = str(path)
         self._partition_by = list(partition_by)
         self._format = file_format
-        self._options = _CSV_OPTIONS if file_format == "csv" else {}
 
     def has_version(self, number: int) -> bool:
         """Whether the write with this number was completed."""
         return self._version_file(number).exists()
 
     def next_number(self) -> int:
-        """The number that the next write gets, found by doubling and halving, without a listing."""
-        low, high = 0, 1
-        while self.has_version(high - 1):
-            low, high = high, high * 2
-        while low < high - 1:
-            middle = (low + high) // 2
-            low, high = (middle, high) if self.has_version(middle - 1) else (low, middle)
-        return low
+        """The number that the next write gets. It is found by bisection, without a listing."""
+        beyond = 0
+        while self.has_version(beyond):
+            beyond = 2 * beyond + 1
+        return bisect_left(range(beyond), True, key=lambda number: not self.has_version(number))
 
     def version(self, number: int | None = None) -> Version:
         """The given version, by default the current one."""
@@ -80,6 +81,10 @@ class Table:
         """The rows of the given version, by default the current one."""
         return self._rows(self.version(number))
 
+    def current_paths(self) -> list[str]:
+        """The folders of the current version, for other tools to read."""
+        return [f"{self.path}/{folder}" for folder in self._current_folders()]
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content, and return them as stored."""
         return self._rows(self._commit([self._write(rows)], rows.schema))
@@ -96,24 +101,21 @@ class Table:
 
     def _write(self, rows: DataFrame) -> str:
         folder = f"_write={self.next_number()}-{uuid.uuid4().hex[:12]}"
-        writer = rows.write.format(self._format).options(**self._options)
+        writer = rows.write.format(self._format).options(**_FORMAT_OPTIONS[self._format])
         writer.partitionBy(self._partition_by).save(f"{self.path}/{folder}")
         return folder
 
     def _commit(self, folders: list[str], schema: StructType) -> Version:
-        version = Version(self.next_number(), folders, schema.jsonValue())
-        self._version_file(version.number).create_text(json.dumps(asdict(version)))
+        version = Version(folders, self._format, schema.jsonValue())
+        self._version_file(self.next_number()).create_text(json.dumps(asdict(version)))
         return version
 
     def _rows(self, version: Version) -> DataFrame:
-        return self._scan(version.folders, StructType.fromJson(version.schema))
-
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.format(self._format).options(**self._options).schema(schema)
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        if not self._partition_by:
-            return reader.load(paths)
-        return reader.option("basePath", self.path).load(paths).select(*schema.names)
+        schema = StructType.fromJson(version.schema)
+        paths = [f"{self.path}/{folder}" for folder in version.folders]
+        options = {"basePath": self.path, **_FORMAT_OPTIONS[version.file_format]}
+        rows = self.spark.read.load(paths, version.file_format, schema, **options)
+        return rows.select(*map(quoted, schema.names))
 
 
 class PartitionedTable(Table):
@@ -161,24 +163,26 @@ class KeyedTable(Table):
         written = self._write(changes.withColumn("_version", F.lit(number)))
         folders = [*self._current_folders(), written]
         if len(folders) > self._max_upserts + 1:
-            self.replace(self._rows(Version(number, folders, rows.schema.jsonValue())))
+            self.replace(self._rows(Version(folders, self._format, rows.schema.jsonValue())))
         else:
             self._commit(folders, rows.schema)
 
     def _rows(self, version: Version) -> DataFrame:
-        full_copy, *upserts = version.folders
+        full_copy, *upserts = (f"{self.path}/{folder}" for folder in version.folders)
         schema = StructType.fromJson(version.schema)
-        base = self._scan([full_copy], schema)
+        base = self.spark.read.schema(schema).parquet(full_copy)
         if not upserts:
             return base
-        changes = self._scan(upserts, schema.add("_present", "boolean").add("_version", "integer"))
+        stamped = schema.add("_present", "boolean").add("_version", "integer")
+        changes = self.spark.read.schema(stamped).parquet(*upserts)
         standing = latest_per_key(changes, self._keys, F.struct("_version", "_present"))
-        untouched = base.join(changes, self._keys, "left_anti").select(*base.columns)
-        return untouched.unionByName(standing.where("_present").select(*base.columns))
+        names = list(map(quoted, base.columns))
+        untouched = base.join(changes, self._keys, "left_anti").select(*names)
+        return untouched.union(standing.where("_present").select(*names))
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """The folder for a job's tables: the given one, or else one that lasts for this application."""
+    """The folder for a job's tables: the given one, or else one in scratch space."""
     return str(output_dir) if output_dir else scratch_path(spark)
 
 
