@@ -25,6 +25,7 @@ from ledgerscore.ledger.cleaning import (
 )
 from ledgerscore.operators.running import WHOLE_KEY, max_of, min_of, running, sum_of
 from ledgerscore.operators.skew import HotKeys, broadcast_if_small
+from ledgerscore.sources.scratch import materialize
 
 UNITS = "decimal(38, 0)"
 DEBT, COLLATERAL = "debt", "collateral"
@@ -107,7 +108,7 @@ def match_repayments(moves: DataFrame) -> DataFrame:
     paid = F.col("lent") - _balance(F.col("net"), F.col("lowest"))
     marks = summed.select(*debts.columns, F.when(is_loan, F.col("lent")).otherwise(paid).alias("mark"))
     matched = running(
-        marks,
+        materialize(marks) if hot else marks,
         _ACCOUNT,
         [F.desc("mark"), is_loan, "seq"],
         {

@@ -10,8 +10,9 @@ from ledgerscore.functions import json_values as J
 from ledgerscore.functions.columns import as_rows, column, leaf_fields
 from ledgerscore.functions.numbers import sum_where
 from ledgerscore.functions.text import text_or_missing
-from ledgerscore.ledger.cleaning import PAYLOAD, clean
+from ledgerscore.ledger.cleaning import clean
 from ledgerscore.ledger.files import records_of_files
+from ledgerscore.ledger.records import payload_of
 from ledgerscore.sources.scratch import materialize
 
 
@@ -121,7 +122,7 @@ def _tallies(records: DataFrame) -> DataFrame:
     of_keys = F.transform(J.members(record), lambda m: tally("key", m.key, J.kind_of(m.value)))
     values = {
         "action": J.member(record, "action"),
-        "type": J.member_of_value(J.member(record, PAYLOAD), "type"),
+        "type": J.member(payload_of(record), "type"),
     }
     return (
         records.withColumns(values)

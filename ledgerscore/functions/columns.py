@@ -51,6 +51,14 @@ def aliased(columns: Mapping[str, Column]) -> list[Column]:
     return [value.alias(name) for name, value in columns.items()]
 
 
+def computed_once(value: Column) -> Column:
+    """The value as a generator of one row, for a costly column that later steps filter on.
+
+    Spark would otherwise move such a filter ahead of the column and repeat the computation in it.
+    """
+    return F.explode(F.array(value))
+
+
 def as_rows(rows: Iterable[Mapping[str, Column | str | float]]) -> Column:
     """A generator that turns one row into the given rows of columns and constants."""
     structs = [F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows]

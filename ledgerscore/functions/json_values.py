@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerscore.functions.columns import computed_once
 from ledgerscore.functions.numbers import parse_number
 
 _MARK = " "
@@ -19,33 +20,36 @@ _OBJECT = "map<string, string>"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_fault",
+    "columnNameOfCorruptRecord": "fault",
 }
 
 
 def with_object(rows: DataFrame, text: str, into: str) -> DataFrame:
     """Add the object in column `text`; null unless it is exactly one well-formed JSON object."""
-    return _with_document(rows, text, into, _OBJECT, end='{"end":""}')
+    return _with_document(rows, text, into, _OBJECT, '{"end":""}', _last_of_repeated_keys)
 
 
 def with_object_array(rows: DataFrame, text: str, into: str) -> DataFrame:
     """Add the array in column `text`; null unless it is exactly one JSON array of objects."""
-    parsed = _with_document(rows, text, into, f"array<{_OBJECT}>", end='[{"end":""}]')
-    only_objects = F.forall(into, lambda element: element.isNotNull())
-    return parsed.withColumn(into, F.when(only_objects, F.col(into)))
-
-
-def _with_document(rows: DataFrame, text: str, into: str, shape: str, end: str) -> DataFrame:
-    # `from_json` ignores whatever follows the first document. So the text is parsed as the first of
-    # two list elements, and counts only if the second, whose key no marked text can hold, is next.
-    framed = F.concat(F.lit('{"_documents":['), _marked(F.col(text)), F.lit(f",{end}]}}"))
-    parsed = F.from_json(framed, f"_documents array<{shape}>, _fault string", _STRICT)
-    whole = F.col("_fault").isNull() & (F.to_json(F.get("_documents", 1)) == end)
-    # A generator keeps later filters from being pushed below the parse, which would repeat it.
+
+    def objects(elements: Column) -> Column:
+        no_nulls = F.forall(elements, lambda element: element.isNotNull())
+        return F.when(no_nulls, F.transform(elements, _last_of_repeated_keys))
+
+    return _with_document(rows, text, into, f"array<{_OBJECT}>", '[{"end":""}]', objects)
+
+
+def _with_document(
+    rows: DataFrame, text: str, into: str, shape: str, end: str, finish: Callable[[Column], Column]
+) -> DataFrame:
+    # `from_json` ignores whatever follows a document. So the text is parsed as the first of two
+    # list elements, and counts only if the second, whose key no marked text can hold, comes next.
+    framed = F.concat(F.lit('{"both":['), _marked(F.col(text)), F.lit(f",{end}]}}"))
+    parsed = F.from_json(framed, f"both array<{shape}>, fault string", _STRICT)
+    whole = F.col("_parsed.fault").isNull() & (F.to_json(F.get("_parsed.both", 1)) == end)
+    document = F.when(whole, finish(F.get("_parsed.both", 0)))
     return (
-        rows.select("*", F.inline(F.array(parsed)))
-        .withColumn(into, F.when(whole, F.get("_documents", 0)))
-        .drop("_documents", "_fault")
+        rows.withColumn("_parsed", parsed).withColumn(into, computed_once(document)).drop("_parsed")
     )
 
 
@@ -60,9 +64,22 @@ def _unmarked(marked: Column) -> Column:
     return F.substr(marked, F.lit(len(_MARK) + 1))
 
 
+def _last_of_repeated_keys(obj: Column) -> Column:
+    """`from_json` keeps every copy of a repeated key, and a lookup would find the first."""
+    found = F.map_keys(obj)
+    distinct = F.array_distinct(found)
+
+    def last_value(key: Column) -> Column:
+        from_end = F.array_position(F.reverse(found), key)
+        return F.element_at(F.map_values(obj), -from_end.cast("int"))
+
+    rebuilt = F.map_from_arrays(distinct, F.transform(distinct, last_value))
+    return F.when(F.size(distinct) < F.size(found), rebuilt).otherwise(obj)
+
+
 def keys(obj: Column) -> Column:
-    """The object's distinct keys."""
-    return F.transform(F.array_distinct(F.map_keys(obj)), _unmarked)
+    """The object's keys."""
+    return F.transform(F.map_keys(obj), _unmarked)
 
 
 def keys_of_all(objects: Column) -> Column:
@@ -78,24 +95,15 @@ def has_key(obj: Column, key: str) -> Column:
 
 def member(obj: Column, key: str) -> Column:
     """The value under a key, null if it is absent. A repeated key gives its last value."""
-    return _last_value(obj, F.lit(_MARK + key))
-
-
-def _last_value(obj: Column, marked_key: Column) -> Column:
-    from_end = F.array_position(F.reverse(F.map_keys(obj)), marked_key)
-    return F.get(F.map_values(obj), (F.size(obj) - from_end).cast("int"))
+    return obj[_MARK + key]
 
 
 def members(obj: Column) -> Column:
-    """The object as an array of (key, value), with each key once."""
-
-    def entry(marked_key: Column, value: Column) -> Column:
-        return F.struct(_unmarked(marked_key).alias("key"), value.alias("value"))
-
-    distinct = F.array_distinct(F.map_keys(obj))
-    return F.when(
-        F.size(distinct) == F.size(obj), F.zip_with(F.map_keys(obj), F.map_values(obj), entry)
-    ).otherwise(F.transform(distinct, lambda key: entry(key, _last_value(obj, key))))
+    """The object as an array of (key, value)."""
+    return F.transform(
+        F.map_entries(obj),
+        lambda entry: F.struct(_unmarked(entry.key).alias("key"), entry.value.alias("value")),
+    )
 
 
 def kind_of(value: Column) -> Column:
@@ -111,7 +119,7 @@ def kind_of(value: Column) -> Column:
 
 def as_object(value: Column) -> Column:
     """The value as an object, null if it is of another kind."""
-    return F.from_json(F.when(value.startswith("{"), value), _OBJECT)
+    return F.when(value.startswith("{"), _let(F.from_json(value, _OBJECT), _last_of_repeated_keys))
 
 
 def as_scalar_text(value: Column) -> Column:
@@ -132,11 +140,6 @@ def as_number(value: Column) -> Column:
     return parse_number(F.when(overflowed, F.btrim(value, F.lit('"'))).otherwise(value))
 
 
-def member_of_value(value: Column, key: str) -> Column:
-    """The value under a key of another value; null unless that is an object with the key."""
-    return _let(as_object(value), lambda obj: member(obj, key))
-
-
 def unwrapped(value: Column, wrapper_key: str) -> Column:
     """The text under `wrapper_key` if the value is an object that has it, else its own text."""
 

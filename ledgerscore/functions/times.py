@@ -21,23 +21,22 @@ def valid_seconds(seconds: Column) -> Column:
     return F.when(seconds.between(0, LAST_SECOND), seconds)
 
 
-def ticks_to_seconds(ticks: Column, unit: str = "s") -> Column:
-    """Valid whole epoch seconds from an epoch count in 's', 'ms', 'us' or 'ns'."""
+def ticks_to_seconds(ticks: Column, unit: str) -> Column:
+    """Whole epoch seconds, rounded down, from an epoch count in 's', 'ms', 'us' or 'ns'."""
     if unit not in TICKS_PER_SECOND:
         raise ValueError(f"unknown time unit {unit!r}; use one of {', '.join(TICKS_PER_SECOND)}")
     if unit == "s":
-        return valid_seconds(ticks)
-    return valid_seconds(F.when(ticks >= 0, whole_periods(ticks, TICKS_PER_SECOND[unit])))
+        return ticks
+    return whole_periods(ticks - F.pmod(ticks, TICKS_PER_SECOND[unit]), TICKS_PER_SECOND[unit])
 
 
-def parse_timestamp(text: Column, unit: str = "s") -> Column:
-    """Valid epoch seconds from digits or an ISO-8601 date-time, and null for any other text.
+def read_seconds(text: Column, unit: str = "s") -> Column:
+    """Epoch seconds from digits or an ISO-8601 date-time, and null for any other text.
 
     A date-time without a zone is taken as UTC, and its fraction of a second is dropped.
     """
-    return F.when(text.rlike(r"^\d++\z"), ticks_to_seconds(text.try_cast("long"), unit)).when(
-        text.rlike(_DATE_TIME), valid_seconds(_date_time_seconds(text))
-    )
+    of_digits = F.when(text.rlike(r"^\d++\z"), ticks_to_seconds(text.try_cast("long"), unit))
+    return of_digits.when(text.rlike(_DATE_TIME), _date_time_seconds(text))
 
 
 def _date_time_seconds(text: Column) -> Column:

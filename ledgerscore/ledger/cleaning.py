@@ -15,7 +15,7 @@ from pyspark.sql.types import (
 from ledgerscore.functions.columns import column, distinct_names, leaf_fields
 from ledgerscore.functions.numbers import parse_number, usd_value, zero_if_missing
 from ledgerscore.functions.text import text_or_missing
-from ledgerscore.functions.times import parse_timestamp, ticks_to_seconds
+from ledgerscore.functions.times import read_seconds, ticks_to_seconds, valid_seconds
 from ledgerscore.sources.inputs import read_table
 
 PAYLOAD = "actionData"
@@ -175,12 +175,12 @@ def with_usd_value(table: DataFrame) -> DataFrame:
 def with_epoch_seconds(table: DataFrame, unit: str = "s") -> DataFrame:
     """Turn `timestamp` into epoch seconds, null where it is no time between 1970 and 9999."""
     seconds = _epoch_seconds(F.col("timestamp"), table.schema["timestamp"].dataType, unit)
-    return table.withColumn("timestamp", seconds)
+    return table.withColumn("timestamp", valid_seconds(seconds))
 
 
 def _epoch_seconds(time: Column, data_type: DataType, unit: str) -> Column:
     if isinstance(data_type, StringType):
-        return parse_timestamp(time, unit)
+        return read_seconds(time, unit)
     if isinstance(data_type, TimestampType):
         return ticks_to_seconds(F.unix_micros(time), "us")
     if isinstance(data_type, TimestampNTZType | DateType):

@@ -1,37 +1,27 @@
 """Checking and loading exports that come as whole JSON files, each an array of records.
 
 Input is a table of (file_id, file_name, content). Older files have other layouts, and the layout is
-a property of a file. So each file is parsed, judged and split into records within its own row, and
-nothing is shuffled.
+a property of a file. An ordinary file is therefore parsed, judged and split into records within its
+own row, without a shuffle. A large one is cut into pieces whose findings are merged.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
 from ledgerscore.functions import json_values as J
-from ledgerscore.functions.columns import aliased, distinct_names
+from ledgerscore.functions.columns import aliased, constant_array, distinct_names
 from ledgerscore.functions.text import text_or_missing
+from ledgerscore.functions.times import read_seconds, valid_seconds
 from ledgerscore.ledger.cleaning import CORE_COLUMNS, LEDGER_NAMES, PAYLOAD, STORE_WRAPPERS
 from ledgerscore.ledger.payload import infer_flat_schema, payload_leaves
-from ledgerscore.ledger.records import OK, amount_usd, epoch_seconds, payload_of, store_text
+from ledgerscore.ledger.pieces import cut_into_pieces, split_off_large
+from ledgerscore.ledger.records import OK, amount_usd, payload_of, store_text
 from ledgerscore.sources.scratch import materialize
 
-# The fields that the ledger carries beside its core columns, unless others are stated.
-DETAIL_FIELDS = StructType(
-    [
-        StructField(name, StringType())
-        for name in ("network", "txHash", "action", "assetSymbol", "counterpartyId", "liquidatorId")
-    ]
-)
-NO_FIELDS = StructType()
-
-_VERDICT = ("file_id", "file_name", "status", "n_records", "content")
-_CORE_KEYS = ("_id", "userWallet", "user", "type", "timestamp", PAYLOAD)
-_FILES_NAMED_IN_ERROR = 10
-
 FAULTS = {
     "unreadable": "is not one well-formed JSON array of objects",
     "no_type": "has neither type nor action",
@@ -41,22 +31,71 @@ FAULTS = {
     "bad_timestamp": "has an invalid timestamp",
 }
 
+# The fields that the ledger carries beside its core columns, unless others are stated.
+_DETAILS = ("network", "txHash", "action", "assetSymbol", "counterpartyId", "liquidatorId")
+DETAIL_FIELDS = StructType([StructField(name, StringType()) for name in _DETAILS])
+NO_FIELDS = StructType()
+
+_VERDICT = ("file_id", "file_name", "status", "n_records", "content")
+_CORE_KEYS = ("_id", "userWallet", "user", "type", "timestamp")
+_FILES_NAMED_IN_ERROR = 10
+
 
 class FaultyExportError(ValueError):
     """A strict run met export files that cannot be scored."""
 
 
 @dataclass(frozen=True)
-class LoadedExport:
+class ParsedExport:
     """The verdict on every file, as from `check_files`, and the ledger of those that passed."""
 
     verdicts: DataFrame
     ledger: DataFrame
 
 
+class _Layout:
+    """Where a file keeps certain keys: at the top if any record has one there, else in the payload.
+
+    The column `layout` holds for each key true for the top, false for the payload, or null.
+    """
+
+    def __init__(self, more_keys: Sequence[str] = ()):
+        self.keys = [*_CORE_KEYS, "action", "amount", "assetPriceUSD", *more_keys]
+
+    def found_in(self, parsed: DataFrame) -> DataFrame:
+        def level(key: Column) -> Column:
+            at_top = F.when(F.array_contains("top_keys", key), True)
+            return at_top.when(F.array_contains("payload_keys", key), False)
+
+        found = F.struct(
+            J.keys_of_all(F.col("records")).alias("top_keys"),
+            J.keys_of_all(F.col("payloads")).alias("payload_keys"),
+        )
+        levels = F.transform(constant_array(self.keys, "string"), level)
+        return parsed.select("*", F.inline(F.array(found))).withColumn("layout", levels)
+
+    def at_top(self, key: str) -> Column:
+        return F.get("layout", self.keys.index(key))
+
+    def has(self, key: str) -> Column:
+        return self.at_top(key).isNotNull()
+
+    def value(self, key: str) -> Column:
+        top, nested = J.member(F.col("parts.records"), key), J.member(F.col("parts.payloads"), key)
+        return F.when(self.at_top(key), top).otherwise(nested)
+
+    def value_or(self, key: str, fallback: Column) -> Column:
+        return F.when(self.has(key), self.value(key)).otherwise(fallback)
+
+
 def check_files(files: DataFrame) -> DataFrame:
     """Each file's `status` and `n_records`. Only a faulty file keeps its `content`."""
-    return _judged(files).select(*_VERDICT)
+    layout = _Layout()
+    ordinary, large = split_off_large(files)
+    verdicts = _judged(ordinary, layout).select(*_VERDICT)
+    if large is None:
+        return verdicts
+    return verdicts.union(_verdicts_on_large(large, _judged_by_piece(cut_into_pieces(large), layout)))
 
 
 def faulty_files(verdicts: DataFrame) -> DataFrame:
@@ -72,111 +111,158 @@ def require_no_faults(faulty: DataFrame) -> None:
         raise FaultyExportError(f"{faulty.count()} faulty export file(s): {details}")
 
 
-def parse_files(files: DataFrame, fields: StructType | None = DETAIL_FIELDS) -> LoadedExport:
-    """Check the files and build the ledger of the good ones, parsing each file once.
+def parse_files(files: DataFrame, fields: StructType | None = DETAIL_FIELDS) -> ParsedExport:
+    """Check the files and build the ledger of the good ones.
 
     `fields` states the further columns to carry, by top-level key or dotted payload path. With
     None they are inferred from the files.
     """
     fields = infer_fields(files) if fields is None else fields
-    usable = F.when(F.col("status") == OK, F.arrays_zip("records", "payloads"))
-    records = _judged(files).select(
-        *_VERDICT, "top_keys", "payload_keys", F.posexplode_outer(usable).alias("position", "pair")
-    )
-    names = [LEDGER_NAMES.get(field.name, field.name) for field in fields]
-    names = distinct_names(names, taken=[*_VERDICT, "position", *CORE_COLUMNS])
-    details = {name: _field(field) for name, field in zip(names, fields)}
-    values = {key: _value(key) for key in ("_id", "timestamp", "amount", "assetPriceUSD")}
-    values["user"] = _first_known("userWallet", "user")
-    values["type"] = _first_known("type", "action")
-    core = {
-        "id": F.when(_has("_id"), store_text(F.col("_id"), "_id")).otherwise(
-            F.col("position").cast("string")
-        ),
-        "user": J.as_text(F.col("user")),
-        "type": text_or_missing(J.as_text(F.col("type"))),
-        "timestamp": epoch_seconds(F.col("timestamp")),
-        "amountUSD": amount_usd(F.col("amount"), F.col("assetPriceUSD")),
-    }
-    loaded = materialize(
-        records.withColumns(values).select(*_VERDICT, "position", *aliased(core | details))
-    )
-    return LoadedExport(
-        verdicts=loaded.where(F.coalesce("position", F.lit(0)) == 0).select(*_VERDICT),
-        ledger=loaded.where(F.col("status") == OK).drop("status", "n_records", "content"),
-    )
+    layout = _Layout(fields.names)
+    ordinary, large = split_off_large(files)
+    rows = materialize(_ledger_rows(_judged(ordinary, layout), layout, fields))
+    verdicts = rows.where(F.coalesce("position", F.lit(0)) == 0).select(*_VERDICT)
+    if large is not None:
+        pieces = cut_into_pieces(large)
+        findings = _judged_by_piece(pieces, layout)
+        verdicts = verdicts.union(_verdicts_on_large(large, findings))
+        sound = pieces.join(findings.where(F.col("status") == OK), ["file_id", "piece"])
+        rows = rows.union(_ledger_rows(_with_seconds(_parsed(sound), layout), layout, fields))
+    ledger = rows.where(F.col("status") == OK).drop("status", "n_records", "content")
+    return ParsedExport(verdicts, ledger)
 
 
 def records_of_files(files: DataFrame) -> DataFrame:
     """One (file_id, readable, position, record) per record, and one row for a file without any."""
-    return J.with_object_array(files, "content", "records").select(
-        "file_id",
-        F.col("records").isNotNull().alias("readable"),
-        F.posexplode_outer("records").alias("position", "record"),
-    )
+
+    def records(parsed: DataFrame) -> DataFrame:
+        readable = F.col("n_records").isNotNull().alias("readable")
+        rows = parsed.select("file_id", "start", readable, _each(F.when(readable, F.col("records"))))
+        return rows.select("file_id", "readable", _position(), F.col("parts").alias("record"))
+
+    ordinary, large = split_off_large(files)
+    found = records(_counted(_parsed(ordinary)))
+    if large is None:
+        return found
+    pieces = cut_into_pieces(large)
+    needed = F.col("n_records").isNotNull() | (F.col("piece") == 0)
+    findings = _judged_by_piece(pieces, _Layout()).where(needed)
+    return found.union(records(_parsed(pieces.join(findings, ["file_id", "piece"]))))
 
 
 def infer_fields(files: DataFrame) -> StructType:
     """The flat schema of the fields that the readable files have beyond the core ones."""
-    records = materialize(records_of_files(files).select("record"))
+    records = records_of_files(files).select("record")
     top_level = records.select(F.inline(J.members(F.col("record")))).select(
         F.col("key").alias("column_name"), J.kind_of(F.col("value")).alias("kind")
     )
     found = top_level.dropna().unionByName(payload_leaves(records).drop("value"))
-    return infer_flat_schema(found.where(~F.col("column_name").isin(*_CORE_KEYS)))
+    return infer_flat_schema(found.where(~F.col("column_name").isin(*_CORE_KEYS, PAYLOAD)))
 
 
-def _judged(files: DataFrame) -> DataFrame:
-    def times(objects: str) -> Column:
+def _parsed(files: DataFrame) -> DataFrame:
+    parsed = J.with_object_array(files, "content", "records")
+    return parsed.withColumn("payloads", F.transform("records", payload_of))
+
+
+def _counted(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumns({"start": F.lit(0), "n_records": F.array_size("records").cast("long")})
+
+
+def _with_seconds(parsed: DataFrame, layout: _Layout) -> DataFrame:
+    def times_in(objects: str) -> Column:
         return F.transform(objects, lambda obj: J.member(obj, "timestamp"))
 
-    parsed = (
-        J.with_object_array(files, "content", "records")
-        .withColumn("payloads", F.transform("records", payload_of))
-        .withColumn("top_keys", J.keys_of_all(F.col("records")))
-        .withColumn("payload_keys", J.keys_of_all(F.col("payloads")))
-    )
-    timestamps = F.when(_at_top("timestamp"), times("records")).otherwise(times("payloads"))
-    invalid = F.exists(F.array_compact(timestamps), lambda value: epoch_seconds(value).isNull())
-    status = (
-        F.when(F.col("records").isNull(), "unreadable")
-        .when(~(_has("type") | _has("action")), "no_type")
-        .when(~(_has("amount") & _has("assetPriceUSD")), "no_amount_or_price")
-        .when(~(_has("userWallet") | _has("user")), "no_wallet")
-        .when(~_has("timestamp"), "no_timestamp")
-        .when(invalid, "bad_timestamp")
+    times = F.when(layout.at_top("timestamp"), times_in("records")).otherwise(times_in("payloads"))
+    texts = F.transform("times", J.as_scalar_text)
+    seconds = F.transform(F.transform(texts, lambda text: read_seconds(text)), valid_seconds)
+    return parsed.withColumn("times", times).withColumn("seconds", seconds)
+
+
+def _surveyed(files: DataFrame, layout: _Layout) -> DataFrame:
+    """Parse each row as if it were a whole file, and add the findings that decide its status."""
+    n_times, n_valid = (F.size(F.array_compact(name)) for name in ("times", "seconds"))
+    timed = _with_seconds(layout.found_in(_counted(_parsed(files))), layout)
+    return timed.withColumn("bad_time", n_valid < n_times)
+
+
+def _status(layout: _Layout) -> Column:
+    has = layout.has
+    return (
+        F.when(F.col("n_records").isNull(), "unreadable")
+        .when(~(has("type") | has("action")), "no_type")
+        .when(~(has("amount") & has("assetPriceUSD")), "no_amount_or_price")
+        .when(~(has("userWallet") | has("user")), "no_wallet")
+        .when(~has("timestamp"), "no_timestamp")
+        .when(F.col("bad_time"), "bad_timestamp")
         .otherwise(OK)
     )
-    judged = parsed.withColumns({"status": status, "n_records": F.array_size("records").cast("long")})
+
+
+def _judged(files: DataFrame, layout: _Layout) -> DataFrame:
+    judged = _surveyed(files, layout).withColumn("status", _status(layout))
     return judged.withColumn("content", F.when(F.col("status") != OK, F.col("content")))
 
 
-def _at_top(key: str) -> Column:
-    return F.array_contains("top_keys", key)
+def _judged_by_piece(pieces: DataFrame, layout: _Layout) -> DataFrame:
+    """For each piece, the position at which it starts and the findings on its whole file."""
+    file, count = Window.partitionBy("file_id"), F.col("n_records")
+    # Pieces with timestamps at the top overrule those with theirs in the payload.
+    decisive = F.max(F.struct(layout.at_top("timestamp").alias("at_top"), "bad_time")).over(file)
+    merged = {
+        "start": (F.sum(count).over(file.orderBy("piece")) - count).cast("int"),
+        "n_records": F.when(F.every(count.isNotNull()).over(file), F.sum(count).over(file)),
+        "layout": F.array(*(F.max(layout.at_top(key)).over(file) for key in layout.keys)),
+        "bad_time": decisive["bad_time"],
+    }
+    findings = _surveyed(pieces, layout).withColumns(merged).select("file_id", "piece", *merged)
+    return materialize(findings.withColumn("status", _status(layout)))
+
+
+def _verdicts_on_large(large: DataFrame, findings: DataFrame) -> DataFrame:
+    content = F.when(F.col("status") != OK, F.col("content"))
+    verdicts = large.join(findings.where(F.col("piece") == 0), "file_id", "left")
+    return verdicts.withColumn("content", content).select(*_VERDICT)
 
 
-def _has(key: str) -> Column:
-    return _at_top(key) | F.array_contains("payload_keys", key)
+def _each(array: Column) -> Column:
+    return F.posexplode_outer(array).alias("place", "parts")
 
 
-def _value(key: str) -> Column:
-    """A record's value: from the top level if any record of its file has the key there."""
-    top, nested = J.member(F.col("pair.records"), key), J.member(F.col("pair.payloads"), key)
-    return F.when(_at_top(key), top).otherwise(nested)
+def _position() -> Column:
+    return (F.col("start") + F.col("place")).alias("position")
 
 
-def _first_known(key: str, fallback: str) -> Column:
-    return F.when(_has(key), _value(key)).otherwise(_value(fallback))
+def _ledger_rows(judged: DataFrame, layout: _Layout, fields: StructType) -> DataFrame:
+    """The verdict columns with a ledger row for every record, or once alone for a faulty file."""
+    usable = F.when(F.col("status") == OK, F.arrays_zip("records", "payloads", "seconds"))
+    values = {
+        "id": layout.value_or("_id", _position().cast("string")),
+        "user": layout.value_or("userWallet", layout.value("user")),
+        "type": layout.value_or("type", layout.value("action")),
+        "amount": layout.value("amount"),
+        "price": layout.value("assetPriceUSD"),
+    }
+    columns = {
+        "id": store_text(F.col("id"), "_id"),
+        "user": J.as_text(F.col("user")),
+        "type": text_or_missing(J.as_text(F.col("type"))),
+        "timestamp": F.col("parts.seconds"),
+        "amountUSD": amount_usd(F.col("amount"), F.col("price")),
+    }
+    wanted = (LEDGER_NAMES.get(name, name) for name in fields.names)
+    names = distinct_names(wanted, taken=[*_VERDICT, "position", *CORE_COLUMNS])
+    columns |= {name: _further_field(field, layout) for name, field in zip(names, fields)}
+    records = judged.select(*_VERDICT, "layout", "start", _each(usable)).withColumns(values)
+    return records.select(*_VERDICT, _position(), *aliased(columns))
 
 
-def _field(field: StructField) -> Column:
+def _further_field(field: StructField, layout: _Layout) -> Column:
     outer, *inner = field.name.split(".")
-    value = _value(field.name)
-    if inner:
-        nested = J.member(F.col("pair.payloads"), outer)
-        for key in inner:
-            nested = J.member_of_value(nested, key)
-        value = F.when(_has(field.name), value).otherwise(nested)
+    nested = J.member(F.col("parts.payloads"), outer)
+    for key in inner:
+        nested = J.member(J.as_object(nested), key)
+    value = layout.value_or(field.name, nested) if inner else layout.value(field.name)
     text = store_text(value, field.name) if field.name in STORE_WRAPPERS else J.as_text(value)
     if isinstance(field.dataType, AtomicType):
         return text.try_cast(field.dataType)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from ledgerscore.functions import json_values as J
 from ledgerscore.functions.columns import aliased
 from ledgerscore.functions.text import text_or_missing
-from ledgerscore.functions.times import day_label, day_number
+from ledgerscore.functions.times import day_label, day_number, read_seconds, valid_seconds
 from ledgerscore.ledger.cleaning import CORE_COLUMNS
-from ledgerscore.ledger.records import OK, amount_usd, epoch_seconds, payload_of, store_text
+from ledgerscore.ledger.records import OK, amount_usd, payload_of, store_text
 from ledgerscore.operators.skew import shuffle_partitions
 from ledgerscore.sources.scratch import materialize
 from ledgerscore.sources.tables import Table
@@ -44,7 +44,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .withColumn("payload", payload_of(record))
         .withColumns({key: value(key, in_payload) for key, in_payload in RECORD_SCHEMA.items()})
         .withColumn("wallet", F.coalesce("userWallet", "user"))
-        .withColumn("seconds", epoch_seconds(F.col("timestamp")))
+        .withColumn("timestamp", J.as_scalar_text(F.col("timestamp")))
+        .withColumn("seconds", valid_seconds(read_seconds(F.col("timestamp"))))
     )
     status = (
         F.when(record.isNull(), "malformed")

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from ledgerscore.functions import json_values as J
 from ledgerscore.functions.numbers import usd_value, zero_if_missing
 from ledgerscore.functions.text import text_or_missing
-from ledgerscore.functions.times import parse_timestamp
 from ledgerscore.ledger.cleaning import PAYLOAD, STORE_WRAPPERS
 
 OK = "ok"
@@ -27,11 +26,6 @@ def store_text(value: Column, name: str) -> Column:
     return text_or_missing(J.unwrapped(value, STORE_WRAPPERS[name]))
 
 
-def epoch_seconds(value: Column) -> Column:
-    """A timestamp value as epoch seconds, null if it is missing or invalid."""
-    return parse_timestamp(J.as_scalar_text(value))
-
-
 def amount_usd(amount: Column, price: Column) -> Column:
     """The product of an amount value and a price value, each 0 unless it reads as a number."""
     return usd_value(zero_if_missing(J.as_number(amount)), zero_if_missing(J.as_number(price)))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscore.functions.bands import to_score
-from ledgerscore.functions.columns import aliased, as_rows, column, constant_table
+from ledgerscore.functions.columns import aliased, as_rows, column, computed_once, constant_table
 from ledgerscore.functions.numbers import add_up, finite_or_zero, log_scale, unit_scale
 from ledgerscore.ledger.cleaning import BORROW, LIQUIDATION, read_ledger
 from ledgerscore.operators.skew import broadcast_if_small
@@ -190,4 +190,5 @@ def _with_raw_score(
 
 
 def _with_credit_score(raw: DataFrame, bounds: Bounds | tuple[Column, Column]) -> DataFrame:
-    return raw.withColumn("credit_score", to_score(unit_scale(F.col(RAW_SCORE), *bounds)))
+    score = to_score(unit_scale(F.col(RAW_SCORE), *bounds))
+    return raw.withColumn("credit_score", computed_once(score))

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SETTINGS = {
+    # Takes effect only where Python itself starts Spark, and not under `spark-submit`.
+    "spark.driver.memory": "4g",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -20,7 +22,7 @@ SETTINGS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, overridden by `settings`.
 
-    The master, memory and `spark.sql.shuffle.partitions` are left to `spark-submit`.
+    The master and `spark.sql.shuffle.partitions` are left to `spark-submit`.
     """
     builder = SparkSession.builder.appName("ledgerscore")
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerscore.sources.filesystem import Location
+from ledgerscore.sources.inputs import arriving_files
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
@@ -34,7 +35,7 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """The rows of `read_export_lines`, as a stream of the files that arrive in the folder."""
-    return _named_lines(spark.readStream.text(Location(spark, path).require().path))
+    return _named_lines(arriving_files(spark).text(Location(spark, path).require().path))
 
 
 def _named_lines(text: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The input tables of a data folder, each a Parquet file or folder called `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from ledgerscore.sources.filesystem import Location
 
@@ -13,18 +14,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 0
 ) -> DataFrame:
-    """One input table as a stream of its files, oldest first, with the schema it has now.
-
-    A batch takes at most `files_per_batch` files, or with 0 all that are waiting.
-    """
+    """One input table as a stream of its files, oldest first, with the schema it has now."""
     location = _location(spark, data_dir, name)
-    reader = spark.readStream.schema(spark.read.parquet(location.path).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = arriving_files(spark, files_per_batch).schema(spark.read.parquet(location.path).schema)
     # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
     pattern = f"{data_dir}/{{{name}}}.parquet"
     return reader.parquet(location.path if location.is_folder() else pattern)
 
 
+def arriving_files(spark: SparkSession, files_per_batch: int = 0) -> DataStreamReader:
+    """A reader that takes so many files at a time, or with 0 all that are waiting."""
+    # By default Spark ignores a file that is dated over a week before the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def _location(spark: SparkSession, data_dir: str, name: str) -> Location:
     return Location(spark, f"{data_dir}/{name}.parquet").require()

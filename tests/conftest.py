@@ -12,9 +12,7 @@ from tests.samples import awkward_tables, data_folder
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session(
-        {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    )
+    session = build_session({"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

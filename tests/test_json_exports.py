@@ -8,18 +8,20 @@ import pytest
 from pyspark.sql.types import StructType
 
 from ledgerscore import workflows
+from ledgerscore.ledger import pieces
 from ledgerscore.ledger.files import FaultyExportError
 from ledgerscore.plans import exports
 from ledgerscore.sources.inputs import read_table
 from ledgerscore.sources.tables import Table
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, restatement
 from tests.samples import as_files, as_lines, data_folder
 
 RECORD = {"userWallet": "w", "timestamp": 5, "type": "Deposit", "amount": "2", "assetPriceUSD": 3}
 
-_KEYS = ["a", "A", "b c", "", " ", "é", "\\u00e9", '\\"', "\\\\", "end", "action", "_documents"]
+_KEYS = ["a", "A", "b c", "", " ", "é", "\\u00e9", '\\"', "\\\\", "end", "action", "both"]
 _TEXTS = ["", " x ", "7", "true", "null", '{\\"a\\":1}', "[1]", "\\\\", '\\\\\\"', "\\n", "😀", "\\u0022 "]
-_OTHERS = ["null", "true", "false", "0", "-1.50", "2e3", "1e400", "9" * 78, "[]", '[1,{"a":"]"}]', "{}"]
+_TEXTS += ["},{", "{", '\\"}, {']
+_OTHERS = ["[{},{}]", "null", "true", "false", "0", "-1.50", "2e3", "1e400", "9" * 78, "[]", '[1,{"a":"]"}]', "{}"]
 
 
 def random_object(rng: random.Random, depth: int) -> str:
@@ -64,6 +66,22 @@ def leaves(obj: dict, prefix: str = ""):
             yield name, "number", None, float(value)
 
 
+@pytest.fixture(params=["whole", "in pieces"])
+def either_way(request, monkeypatch):
+    """Runs a test on files as they are, and with every record cut into a piece of its own."""
+    if request.param == "in pieces":
+        monkeypatch.setattr(pieces, "LARGE_FILE_BYTES", 2)
+        monkeypatch.setattr(pieces, "PIECE_CHARACTERS", 1)
+
+
+@pytest.mark.parametrize("job", ["score", "validate", "load", "profile"])
+def test_cutting_large_files_changes_no_result(spark, sample_data, monkeypatch, job):
+    monkeypatch.setattr(pieces, "LARGE_FILE_BYTES", 3_000)
+    monkeypatch.setattr(pieces, "PIECE_CHARACTERS", 1_500)
+    name = f"{job}_export_files"
+    assert_matches_sql(getattr(exports, name)(spark, sample_data), restatement(name), sample_data)
+
+
 def test_flattening_agrees_with_python_on_random_lines(spark, tmp_path):
     rng = random.Random(0)
     lines = [f'{{"action":null,"a.a":1,"actionData":{random_object(rng, 7)}}}' for _ in range(3000)]
@@ -83,7 +101,7 @@ def test_flattening_agrees_with_python_on_random_lines(spark, tmp_path):
     assert_same_rows(exports.flatten_payload(spark, data), expected)
 
 
-def test_readable_files_are_those_that_python_reads(spark, tmp_path):
+def test_readable_files_are_those_that_python_reads(spark, tmp_path, either_way):
     rng = random.Random(1)
     files = [f"[{','.join(random_object(rng, 2) for _ in range(n % 4))}]" for n in range(2000)]
     files = [damaged(rng, text) for text in files] + ["[{},null]", '[{},""]', "[[{}]]", "[] []", None]
@@ -173,7 +191,7 @@ def test_a_line_has_its_own_layout(spark, tmp_path):
     assert_same_rows(exports.ingest_export_lines(spark, data), expected)
 
 
-def test_a_file_has_one_layout_for_all_its_records(spark, tmp_path):
+def test_a_file_has_one_layout_for_all_its_records(spark, tmp_path, either_way):
     nested = {"user": "old", "action": "repay", "actionData": {"amount": 5, "assetPriceUSD": 1}}
     files = [[RECORD | {"_id": {"$oid": "a"}}, nested], [{"actionData": {"timestamp": "9"}}, nested]]
     data = data_folder(tmp_path, export_files=as_files(list(map(json.dumps, files))))
@@ -186,7 +204,7 @@ def test_a_file_has_one_layout_for_all_its_records(spark, tmp_path):
     assert_same_rows(exports.load_export_files(spark, data), expected)
 
 
-def test_faulty_files_are_quarantined_and_fail_a_strict_run(spark, tmp_path):
+def test_faulty_files_are_quarantined_and_fail_a_strict_run(spark, tmp_path, either_way):
     def without(key: str) -> str:
         return json.dumps([{name: value for name, value in RECORD.items() if name != key}])
 
