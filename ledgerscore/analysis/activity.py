@@ -14,21 +14,25 @@ TRAILING_DAYS = 30
 
 
 def cube(ledger: DataFrame) -> DataFrame:
-    """Transactions, exact distinct wallets and volume for every subset of month, network and type."""
-    # Each wallet's rows are reduced to one per cell before the cube multiplies them by eight.
+    """Transactions, exact distinct wallets and volume for all subsets of month, network and type.
+
+    `level` has the bits 4, 2 and 1 set for those of the three that are summed over. Spark's `cube`
+    would shuffle every wallet eight times over to count it. Here a wallet's few cells are brought
+    together once, and expanded and counted where they lie.
+    """
     month = month_number(F.col("timestamp")).alias("month")
-    cells = ledger.groupBy(month, F.coalesce("network", F.lit("unknown")).alias("network"), "type", "user")
-    cells = cells.agg(*_txns_and_volume()).withColumn(
-        "month", F.coalesce(month_label(F.col("month")), F.lit("unknown"))
-    )
-    totals = cells.cube("month", "network", "type").agg(
-        F.grouping_id().cast("int").alias("level"),
-        F.sum("txns").alias("txns"),
-        F.count_distinct("user").alias("wallets"),
-        F.sum("volume_usd").alias("volume_usd"),
-    )
-    named = totals.fillna("all")
-    return named.select("level", "month", "network", "type", "txns", "wallets", "volume_usd")
+    cells = ledger.groupBy("user", month, "network", "type").agg(*_txns_and_volume())
+    labelled = cells.withColumn("month", month_label(F.col("month"))).repartition("user")
+    expanded = labelled.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(7))))
+    bits = {"month": 4, "network": 2, "type": 1}
+
+    def shown(name: str) -> Column:
+        summed_over = F.col("level").bitwiseAND(bits[name]) > 0
+        return F.when(summed_over, "all").otherwise(F.coalesce(name, F.lit("unknown"))).alias(name)
+
+    txns, volume = (F.sum(name).alias(name) for name in ("txns", "volume_usd"))
+    per_wallet = expanded.groupBy("user", "level", *map(shown, bits)).agg(txns, volume)
+    return per_wallet.groupBy("level", *bits).agg(txns, F.count("user").alias("wallets"), volume)
 
 
 def hourly_totals(ledger: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from ledgerscore.functions.times import HOUR, whole_periods
 from ledgerscore.ledger.cleaning import dated_rows
 from ledgerscore.operators import graph
 from ledgerscore.operators.running import BEFORE, max_of, running
-from ledgerscore.operators.similar_sets import similar_pairs
+from ledgerscore.operators.similar_sets import common_members, similar_pairs
 from ledgerscore.operators.skew import salted_join
 from ledgerscore.sources.scratch import materialize
 
@@ -23,11 +23,12 @@ MIN_RING_SIZE = 3
 
 # Amounts count as the same if they round to the same step of 2%.
 _AMOUNT_STEP = 1.02
+_ASPECTS = ("timing", "amount")
 
 
 def copycat_pairs(ledger: DataFrame) -> DataFrame:
     """The pairs of wallets whose sets of (hour, type, asset) are nearly the same."""
-    footprints = _actions(ledger).select("user", _action_at(F.col("timestamp"))).distinct()
+    footprints = _actions(ledger).select("user", _action_by_time()).distinct()
     pairs = similar_pairs(footprints.toDF("owner", "token"), COPYCAT_SIMILARITY, MIN_FOOTPRINT)
     return pairs.toDF("user_a", "user_b", "similarity")
 
@@ -37,19 +38,16 @@ def rings(ledger: DataFrame, scored: DataFrame) -> DataFrame:
 
     Twins need all three kinds of evidence, since any one is common among honest wallets. They are
     related by a counterparty, act in the same hours, and move the same amounts. `timing_match` and
-    `amount_match` are a member's best agreement with a twin, from 0 to 1.
+    `amount_match` are a member's best agreement with one of its `twins`, from 0 to 1.
     """
     twins = materialize(_twins(ledger, _related_pairs(ledger)))
-    components = graph.connected_components(materialize(graph.both_directions(twins.select("a", "b"))))
+    components = graph.connected_components(graph.both_directions(twins.select("a", "b")))
     members = components.where(F.col("size") >= MIN_RING_SIZE).select("component", "size", "node")
+    best_matches = [F.max(f"{aspect}_match").alias(f"{aspect}_match") for aspect in _ASPECTS]
     evidence = (
         twins.withColumn("user", F.explode(F.array("a", "b")))
         .groupBy("user")
-        .agg(
-            F.count("*").alias("twins"),
-            F.max("timing_match").alias("timing_match"),
-            F.max("amount_match").alias("amount_match"),
-        )
+        .agg(F.count("*").alias("twins"), *best_matches)
     )
     return (
         members.toDF("ring_id", "ring_size", "user")
@@ -62,63 +60,56 @@ def _actions(ledger: DataFrame) -> DataFrame:
     return dated_rows(ledger).where(F.col("assetSymbol").isNotNull())
 
 
-def _action_at(seconds: Column) -> Column:
-    return F.xxhash64(whole_periods(seconds, HOUR), "type", "assetSymbol")
+def _action_by_time() -> Column:
+    return F.xxhash64("type", "assetSymbol", whole_periods(F.col("timestamp"), HOUR))
+
+
+def _action_by_amount() -> Column:
+    step = F.rint(F.log(_AMOUNT_STEP, "amount"))
+    return F.when(is_positive_finite(F.col("amount")), F.xxhash64("type", "assetSymbol", step))
 
 
 def _related_pairs(ledger: DataFrame) -> DataFrame:
-    """Each wallet paired with its counterparties, and with the one before it at each counterparty.
+    """Each wallet paired with its counterparties, and with the last to open there in the same way.
 
-    A funder's wallets are thus chained rather than all paired with each other, and a busy exchange
-    adds one pair per customer. The chain goes by opening move and then time, which puts the wallets
-    of one script next to each other.
+    A funder's wallets are thus chained rather than all paired with each other, and even a busy
+    exchange adds no more than two pairs per customer.
     """
     dealings = _actions(ledger).where(F.col("counterpartyId") != F.col("user"))
-    opening_move = F.xxhash64("type", "assetSymbol", _amount_step())
-    firsts = materialize(
-        dealings.groupBy("counterpartyId", "user")
-        .agg(F.min(F.struct("timestamp", opening_move.alias("move"))).alias("first"))
-        .select("counterpartyId", "user", "first.*")
+    opening = F.min(F.struct("timestamp", _action_by_amount().alias("action"))).alias("opening")
+    openings = dealings.groupBy("counterpartyId", "user").agg(opening)
+    turn = F.struct("timestamp", "user")
+    chained = running(
+        materialize(openings.select("counterpartyId", "user", "opening.*")),
+        ["counterpartyId", "action"],
+        [turn],
+        {"previous": max_of(turn, BEFORE)},
     )
-    place = F.struct("timestamp", "user")
-    chained = running(firsts, ["counterpartyId", "move"], [place], {"prior": max_of(place, BEFORE)})
-    pairs = chained.select("user", F.explode(F.array("counterpartyId", "prior.user")).alias("other"))
-    return pairs.dropna().select(F.least(*pairs).alias("a"), F.greatest(*pairs).alias("b")).distinct()
-
-
-def _amount_step() -> Column:
-    amount = F.col("amount")
-    return F.when(is_positive_finite(amount), F.rint(F.log(_AMOUNT_STEP, amount)))
+    pairs = chained.select("user", F.explode(F.array("counterpartyId", "previous.user")).alias("other"))
+    in_order = F.least("user", "other").alias("a"), F.greatest("user", "other").alias("b")
+    return materialize(pairs.dropna().select(*in_order).distinct())
 
 
 def _twins(ledger: DataFrame, pairs: DataFrame) -> DataFrame:
-    sized_action = F.when(_amount_step().isNotNull(), F.xxhash64("type", "assetSymbol", _amount_step()))
-    by_time_and_amount = F.array(_action_at(F.col("timestamp")), sized_action)
-    traces = _actions(ledger).select("user", F.posexplode(by_time_and_amount).alias("aspect", "token"))
+    """The pairs that agree in both aspects, with the measure of each agreement."""
+    tokens = F.create_map(F.lit("timing"), _action_by_time(), F.lit("amount"), _action_by_amount())
+    traces = _actions(ledger).select("user", F.explode(tokens)).toDF("owner", "aspect", "token")
     traces = materialize(traces.dropna().distinct())
-    per_aspect = F.array(*(F.count_if(F.col("aspect") == aspect) for aspect in (0, 1)))
-    sizes = traces.groupBy("user").agg(per_aspect.alias("sizes"))
-    sizes = materialize(sizes.where(F.array_min("sizes") >= MIN_SHARED_ACTIONS))
-    pairs = materialize(pairs)
-    for side, other in (("a", "b"), ("b", "a")):
-        pairs = salted_join(pairs, sizes.toDF(side, f"sizes_{side}"), [side], spread_by=other)
-    larger = F.zip_with("sizes_a", "sizes_b", lambda a, b: F.greatest(a, b))
-    smaller = F.zip_with("sizes_a", "sizes_b", lambda a, b: F.least(a, b))
-    # Pairs too unequal to match are dropped first, which keeps a service's many actions out.
-    hopeful = pairs.where(F.array_min(_parts(smaller, larger)) >= MIN_SHARED_PART)
-    shared = (
-        hopeful.select("a", "b", larger.alias("larger"))
-        .join(traces.withColumnRenamed("user", "a"), "a")
-        .join(traces.withColumnRenamed("user", "b"), ["b", "aspect", "token"])
-        .groupBy("a", "b", "larger")
-        .agg(per_aspect.alias("shared"))
-    )
-    match = _parts(F.col("shared"), F.col("larger"))
-    alike = (F.array_min("shared") >= MIN_SHARED_ACTIONS) & (F.array_min(match) >= MIN_SHARED_PART)
-    return shared.where(alike).select(
-        "a", "b", match[0].alias("timing_match"), match[1].alias("amount_match")
-    )
+    counts = [F.count_if(F.col("aspect") == aspect).alias(aspect) for aspect in _ASPECTS]
+    hopeful = materialize(_of_similar_size(pairs, traces.groupBy("owner").agg(*counts)))
+    shared = common_members(hopeful, traces).groupBy(*hopeful.columns).agg(*counts)
+    matches = [(F.col(aspect) / F.col(f"most_{aspect}")).alias(f"{aspect}_match") for aspect in _ASPECTS]
+    alike = (F.least(*_ASPECTS) >= MIN_SHARED_ACTIONS) & (F.least(*matches) >= MIN_SHARED_PART)
+    return shared.where(alike).select("a", "b", *matches)
 
 
-def _parts(counts: Column, wholes: Column) -> Column:
-    return F.zip_with(counts, wholes, F.try_divide)
+def _of_similar_size(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The pairs whose numbers of actions allow a match, which keeps a service's many actions out."""
+    sizes = materialize(sizes.select("owner", F.struct(*_ASPECTS).alias("sizes")))
+    for side, other in (("a", "b"), ("b", "a")):
+        pairs = salted_join(pairs, sizes.toDF(side, f"of_{side}"), [side], spread_by=other)
+    for aspect in _ASPECTS:
+        both = f"of_a.{aspect}", f"of_b.{aspect}"
+        enough = F.greatest(F.lit(MIN_SHARED_ACTIONS), F.greatest(*both) * MIN_SHARED_PART)
+        pairs = pairs.where(F.least(*both) >= enough).withColumn(f"most_{aspect}", F.greatest(*both))
+    return pairs.drop("of_a", "of_b")

@@ -7,6 +7,7 @@ from ledgerscore.functions.bands import TOP_SCORE
 from ledgerscore.functions.columns import aliased
 from ledgerscore.ledger.cleaning import LIQUIDATION
 from ledgerscore.operators import graph
+from ledgerscore.operators.skew import salted_join
 from ledgerscore.scoring.features import COUNT, features_of_totals, merged_totals, wallet_totals
 from ledgerscore.scoring.model import score_population
 from ledgerscore.sources.scratch import materialize
@@ -22,7 +23,8 @@ def neighbours(ledger: DataFrame, wallets: DataFrame) -> DataFrame:
     """The edges between wallets of which one names the other as counterparty."""
     named = ledger.select("user", "counterpartyId").dropna().distinct()
     known = wallets.select(F.col("user").alias("counterpartyId"))
-    return materialize(graph.both_directions(named.join(known, "counterpartyId", "left_semi")))
+    between_wallets = salted_join(materialize(named), known, ["counterpartyId"], "user", "left_semi")
+    return materialize(graph.both_directions(between_wallets))
 
 
 def private_links(edges: DataFrame) -> DataFrame:

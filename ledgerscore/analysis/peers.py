@@ -1,5 +1,6 @@
 """Wallets as points, with their six scaled inputs as coordinates: who is alike, and who is odd."""
 
+import math
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -54,12 +55,14 @@ def anomalies(scored: DataFrame) -> DataFrame:
     points = scored.select("user", "credit_score", *aliased(scaled_inputs()))
     wallets, mean, directions = _principal_directions(points)
     centred = points.withColumns({name: F.col(name) - at for name, at in zip(INPUTS, mean)})
-    along = (add_up(F.col(name) * part for name, part in zip(INPUTS, d)) for d in directions)
-    distance = F.sqrt(add_up([F.lit(0.0), *(F.pow(offset, 2) for offset in along)]))
+
+    def offset_along(direction: list[float]) -> Column:
+        return add_up(F.col(name) * part for name, part in zip(INPUTS, direction))
+
+    distance = F.sqrt(add_up([F.lit(0.0), *(F.pow(offset_along(d), 2) for d in directions)]))
     measured = materialize(centred.select("user", "credit_score", distance.alias("distance")))
-    nearness = F.struct((-F.round("distance", 6)).alias("nearness"), "user")
-    last = _last_flagged(measured.select(nearness.alias("key")).select("key.*"), wallets)
-    return measured.withColumn("flagged", nearness <= F.struct(*aliased(last)))
+    flags = _farthest(measured, wallets).select("user", F.lit(True).alias("flagged"))
+    return measured.join(flags, "user", "left").fillna(False)
 
 
 def _principal_directions(points: DataFrame) -> tuple[int, list[float], list[list[float]]]:
@@ -75,11 +78,12 @@ def _principal_directions(points: DataFrame) -> tuple[int, list[float], list[lis
     return count, [at or 0.0 for at in mean], (axes[:, kept] / np.sqrt(variances[kept])).T.tolist()
 
 
-def _last_flagged(keys: DataFrame, wallets: int) -> dict[str, Column]:
-    """The (nearness, user) of the last wallet to be flagged. Only a safe superset is sorted."""
-    flagged = -(-wallets // FLAG_ONE_IN)
-    generous_share = min(1.0, 2 * flagged / max(wallets, 1))
-    limit = keys.agg(F.percentile_approx("nearness", generous_share)).first()[0]
-    placed = with_position(keys.where(F.col("nearness") <= limit), [], keys.columns, "position")
-    last = placed.where(F.col("position") == flagged).first() or {"nearness": 0.0, "user": ""}
-    return {name: F.lit(last[name]) for name in keys.columns}
+def _farthest(measured: DataFrame, wallets: int) -> DataFrame:
+    """The wallets to flag. A sketch first narrows the sort to about twice as many."""
+    wanted = math.ceil(wallets / FLAG_ONE_IN)
+    rounded = measured.withColumn("distance", F.round("distance", 6))
+    safe_quantile = max(0.0, 1 - 2 * wanted / max(wallets, 1))
+    nearest_kept = rounded.agg(F.percentile_approx("distance", safe_quantile)).first()[0]
+    shortlist = rounded.where(F.col("distance") >= nearest_kept)
+    placed = with_position(shortlist, [], [F.desc("distance"), "user"], "position")
+    return placed.where(F.col("position") <= wanted)

@@ -6,8 +6,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerscore.functions.bands import band_name, equal_bins
-from ledgerscore.functions.columns import aliased, as_rows
+from ledgerscore.functions.bands import TOP_SCORE, band_name, equal_bins
+from ledgerscore.functions.columns import aliased, as_rows, constant_array
+from ledgerscore.functions.numbers import sum_where
 from ledgerscore.functions.times import whole_periods
 from ledgerscore.ledger.cleaning import LIQUIDATION, dated_rows
 from ledgerscore.operators.quantiles import ranked_values
@@ -91,6 +92,23 @@ def separation(labelled: DataFrame, safety: Column) -> DataFrame:
     )
 
 
+def approval_policies(scored: DataFrame, labels: DataFrame, step: int = 50) -> DataFrame:
+    """For each minimum score: the share of wallets that it approves, and how those then fared."""
+    wallets = scored.join(labels, "user", "left")
+    per_score = wallets.groupBy("credit_score").agg(
+        F.count("*").alias("wallets"), F.count("label").alias("labelled"), F.sum("label").alias("defaults")
+    )
+    approves = F.col("credit_score") >= F.col("min_score")
+    approved, labelled, defaults = (sum_where(approves, F.col(name)) for name in per_score.columns[1:])
+    policies = per_score.withColumn("min_score", F.explode(constant_array(range(0, TOP_SCORE, step), "int")))
+    return policies.groupBy("min_score").agg(
+        approved.alias("approved"),
+        (approved / F.sum("wallets")).alias("approval_rate"),
+        F.try_divide(defaults, labelled).alias("default_rate"),
+        (1 - F.try_divide(defaults, F.sum("defaults"))).alias("defaults_avoided"),
+    )
+
+
 def information_values(labelled: DataFrame, bins: int = 10) -> DataFrame:
     """The weight of evidence of each input's deciles, and each input's information value."""
     ranked = _labels_by_value(labelled.select("label", _rounded_input_rows(labelled)), "feature")

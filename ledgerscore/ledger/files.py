@@ -179,7 +179,7 @@ def _with_seconds(parsed: DataFrame, layout: _Layout) -> DataFrame:
     return parsed.withColumn("times", times).withColumn("seconds", seconds)
 
 
-def _surveyed(files: DataFrame, layout: _Layout) -> DataFrame:
+def _examined(files: DataFrame, layout: _Layout) -> DataFrame:
     """Parse each row as if it were a whole file, and add the findings that decide its status."""
     n_times, n_valid = (F.size(F.array_compact(name)) for name in ("times", "seconds"))
     timed = _with_seconds(layout.found_in(_counted(_parsed(files))), layout)
@@ -200,7 +200,7 @@ def _status(layout: _Layout) -> Column:
 
 
 def _judged(files: DataFrame, layout: _Layout) -> DataFrame:
-    judged = _surveyed(files, layout).withColumn("status", _status(layout))
+    judged = _examined(files, layout).withColumn("status", _status(layout))
     return judged.withColumn("content", F.when(F.col("status") != OK, F.col("content")))
 
 
@@ -215,7 +215,7 @@ def _judged_by_piece(pieces: DataFrame, layout: _Layout) -> DataFrame:
         "layout": F.array(*(F.max(layout.at_top(key)).over(file) for key in layout.keys)),
         "bad_time": decisive["bad_time"],
     }
-    findings = _surveyed(pieces, layout).withColumns(merged).select("file_id", "piece", *merged)
+    findings = _examined(pieces, layout).withColumns(merged).select("file_id", "piece", *merged)
     return materialize(findings.withColumn("status", _status(layout)))
 
 

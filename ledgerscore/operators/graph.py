@@ -18,6 +18,7 @@ from ledgerscore.sources.scratch import materialize
 MAX_LOCAL_EDGES = 500_000
 
 _BLEND_STEPS_PER_WRITE = 7
+_MAX_BLEND_WRITES = 100
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
@@ -85,27 +86,25 @@ def nearest_sources(
     Ties go to the least source. A distributed search takes a step per hop, which long thin
     components would drag out, so it is kept for the components too large for a task.
     """
-    located = materialize(
-        edges.join(connected_components(edges), "node").join(
-            sources.withColumn("is_source", F.lit(True)), "node", "left"
-        )
-    )
+    flags = sources.withColumn("is_source", F.lit(True))
+    located = materialize(edges.join(connected_components(edges), "node").join(flags, "node", "left"))
     is_small = F.col("edge_count") <= max_local_edges
     small_edges, large_edges = located.agg(F.count_if(is_small), F.count_if(~is_small)).first()
-    batches = max(shuffle_partitions(edges.sparkSession), small_edges // MAX_LOCAL_EDGES)
-    node_type = edges.schema["node"].dataType.simpleString()
-    found = (
-        located.where(is_small)
-        .select("node", "neighbour", "is_source", F.pmod(F.xxhash64("component"), batches).alias("batch"))
-        .groupBy("batch")
-        .applyInArrow(breadth_first, f"node {node_type}, hops int, nearest {node_type}")
-    )
+    found = _search_in_tasks(located.where(is_small), small_edges)
     return found.unionByName(_search_by_steps(located.where(~is_small))) if large_edges else found
 
 
+def _search_in_tasks(edges: DataFrame, edge_count: int) -> DataFrame:
+    batches = max(shuffle_partitions(edges.sparkSession), edge_count // MAX_LOCAL_EDGES)
+    batch = F.pmod(F.xxhash64("component"), batches).alias("batch")
+    node_type = edges.schema["node"].dataType.simpleString()
+    grouped = edges.select("node", "neighbour", "is_source", batch).groupBy("batch")
+    return grouped.applyInArrow(breadth_first, f"node {node_type}, hops int, nearest {node_type}")
+
+
 def _search_by_steps(edges: DataFrame) -> DataFrame:
     starts = edges.where("is_source").select("node").distinct()
-    rings = [materialize(starts.select("node", F.lit(0).alias("hops"), F.col("node").alias("nearest")))]
+    rings = [materialize(starts.withColumns({"hops": F.lit(0), "nearest": F.col("node")}))]
     while not rings[-1].isEmpty():
         reached = (
             edges.join(rings[-1], "node")
@@ -128,42 +127,43 @@ def blend_with_neighbours(
     `tolerance` of the solution. Each step overshoots by a fixed factor (second-order Richardson
     iteration), which about halves the number of shuffles.
     """
-    if not 0 < own_share <= 1:
-        raise ValueError("own_share must be above 0 and at most 1")
     their_share = 1 - own_share
     overshoot = 2 / (1 + math.sqrt(1 - their_share**2))
-    state, routes = _salted_routes(edges, values)
-    own = F.col("own")
-    blended = own_share * F.col("value") + their_share * F.col("mean")
-    kept = {name: F.max(F.when(own, F.col(name))).alias(name) for name in state.columns[1:]}
-    gathered = [*kept.values(), F.avg(F.when(~own, F.col("now"))).alias("mean")]
+    blended = own_share * F.col("value") + their_share * F.col("neighbours_mean")
     advanced = {
         "blended": blended,
-        "now": overshoot * blended + (1 - overshoot) * F.col("before"),
-        "before": F.col("now"),
+        "guess": overshoot * blended + (1 - overshoot) * F.col("last_guess"),
+        "last_guess": F.col("guess"),
     }
-    salt = F.explode(F.sequence(F.lit(0), F.col(PARTS) - 1)).alias("salt")
-    error_bound = F.max(F.abs(F.col("blended") - F.col("before"))) * their_share / own_share
-    while True:
+    error_bound = F.max(F.abs(F.col("blended") - F.col("last_guess"))) * their_share / own_share
+    state, routes = _salted_routes(edges, values)
+    for _ in range(_MAX_BLEND_WRITES):
         for _ in range(_BLEND_STEPS_PER_WRITE):
-            sent = state.select("*", salt).join(routes, ["node", "salt"])
-            received = sent.groupBy(F.col("neighbour").alias("node")).agg(*gathered)
-            state = received.withColumns(advanced)
+            state = _with_neighbours_mean(state, routes).withColumns(advanced)
         state = materialize(state)
         if (state.agg(error_bound).first()[0] or 0) <= tolerance:
             return degrees(edges).join(state.select("node", "blended"), "node")
+    raise RuntimeError(f"blending did not come within {tolerance} of its solution")
 
 
 def _salted_routes(edges: DataFrame, values: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The starting state, and the edges with a hub's spread over salts.
-
-    A loop at every node carries its state forward, so that a step refers to the state only once.
-    """
+    """The starting state, and the edges, with a hub's spread over salts and a loop at every node."""
     hot = HotKeys.find(edges, ["node"])
-    nodes = materialize(hot.with_parts(values.join(edges, "node", "left_semi")))
+    nodes = materialize(hot.with_parts(values.join(degrees(edges), "node", "left_semi")))
     salt = F.pmod(F.xxhash64("neighbour"), F.col(PARTS)).alias("salt")
-    spread = hot.with_parts(edges).select("node", "neighbour", salt, F.lit(False).alias("own"))
+    spread = hot.with_parts(edges).select("node", "neighbour", salt, F.lit(False).alias("is_loop"))
     loops = nodes.select("node", "node", F.lit(0), F.lit(True))
-    value = F.col("value").cast("double")
-    state = nodes.select("node", PARTS, value, value.alias("now"), value.alias("before"))
+    state = nodes.withColumns(dict.fromkeys(["guess", "last_guess"], F.col("value").cast("double")))
     return state, materialize(spread.union(loops))
+
+
+def _with_neighbours_mean(state: DataFrame, routes: DataFrame) -> DataFrame:
+    # A node's own state travels by its loop. Joining it back would double the plan at every step.
+    is_loop = F.col("is_loop")
+    own = (PARTS, "value", "guess", "last_guess")
+    salt = F.explode(F.sequence(F.lit(0), F.col(PARTS) - 1)).alias("salt")
+    sent = state.select("*", salt).join(routes, ["node", "salt"])
+    return sent.groupBy(F.col("neighbour").alias("node")).agg(
+        *(F.max(F.when(is_loop, F.col(name))).alias(name) for name in own),
+        F.avg(F.when(~is_loop, F.col("guess"))).alias("neighbours_mean"),
+    )

@@ -24,42 +24,35 @@ _MAX_SAMPLE = 1_000_000
 
 def nearest_neighbours(points: DataFrame, wanted: int, box_points: int | None = None) -> DataFrame:
     """For a table of (id, point), each id's nearest others as (id, place, neighbour, distance)."""
-    # Of the ids at one point, no more than `wanted` + 1 can be needed as anyone's neighbours.
-    pool = wanted + 1
+    # Ids at the same point share one search, for one more than wanted, and each leaves itself out.
+    nearest = _nearest_to_each_point(points, wanted + 1, box_points)
+    others = F.slice(F.filter("nearest", lambda other: other["ids"] != F.col("id")), 1, wanted)
+    found = salted_join(points, nearest, ["point"], spread_by="id")
+    return found.select("id", F.posexplode(others).alias("index", "other")).select(
+        "id",
+        (F.col("index") + 1).alias("place"),
+        F.col("other.ids").alias("neighbour"),
+        F.col("other.distances").alias("distance"),
+    )
+
+
+def _nearest_to_each_point(points: DataFrame, count: int, box_points: int | None) -> DataFrame:
+    # Of the ids at one point, no search can need more than `count`, however many there are.
     copy = F.row_number().over(Window.partitionBy("point").orderBy("id"))
-    candidates = materialize(points.withColumn("copy", copy).where(F.col("copy") <= pool))
+    candidates = materialize(points.withColumn("copy", copy).where(F.col("copy") <= count))
     boxes = _lay_out_boxes(candidates, box_points)
+    placed = materialize(_routed(candidates.withColumn("radius", F.lit(0.0)), boxes))
 
-    def routed(rows: DataFrame) -> DataFrame:
-        return rows.mapInArrow(boxes.route, f"{rows.schema.toDDL()}, box long")
+    distinct = placed.where(F.col("copy") == 1).withColumn("radius", F.lit(math.inf))
+    at_home = materialize(_search(distinct, placed, count))
 
-    def search(queries: DataFrame) -> DataFrame:
-        id_type = points.schema["id"].dataType.simpleString()
-        schema = f"point array<double>, box long, ids array<{id_type}>, distances array<double>"
-        offered = placed.select(*(F.col(name).alias(name) for name in ("box", "id", "point")))
-        both = queries.select("box", "point", "radius").groupBy("box").cogroup(offered.groupBy("box"))
-        return both.applyInArrow(lambda asking, held: nearest_in_box(asking, held, pool), schema)
+    radius = F.when(F.size("ids") == count, F.array_max("distances")).otherwise(math.inf)
+    reach = at_home.select("point", F.col("box").alias("home"), radius.alias("radius"))
+    abroad = _search(_routed(reach, boxes).where(F.col("box") != F.col("home")), placed, count)
 
-    placed = materialize(routed(candidates.withColumn("radius", F.lit(0.0))))
-    distinct = placed.where(F.col("copy") == 1).withColumn("radius", F.lit(math.inf))
-    at_home = materialize(search(distinct))
-    radius = F.when(F.size("ids") == pool, F.array_max("distances")).otherwise(math.inf)
-    visits = routed(at_home.select("point", F.col("box").alias("home"), radius.alias("radius")))
-    abroad = search(visits.where(F.col("box") != F.col("home"))).where(F.size("ids") > 0)
-    pooled = F.flatten(F.collect_list(F.arrays_zip("distances", "ids")))
-    nearest = at_home.unionByName(abroad).groupBy("point")
-    nearest = nearest.agg(F.slice(F.sort_array(pooled), 1, pool).alias("nearest"))
-    others = F.slice(F.filter("nearest", lambda other: other["ids"] != F.col("id")), 1, wanted)
-    return (
-        salted_join(points, nearest, ["point"], spread_by="id")
-        .select("id", F.posexplode(others).alias("index", "other"))
-        .select(
-            "id",
-            (F.col("index") + 1).alias("place"),
-            F.col("other.ids").alias("neighbour"),
-            F.col("other.distances").alias("distance"),
-        )
-    )
+    finds = at_home.unionByName(abroad.where(F.size("ids") > 0))
+    pooled = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("distances", "ids"))))
+    return finds.groupBy("point").agg(F.slice(pooled, 1, count).alias("nearest"))
 
 
 def _lay_out_boxes(candidates: DataFrame, box_points: int | None) -> Boxes:
@@ -69,3 +62,16 @@ def _lay_out_boxes(candidates: DataFrame, box_points: int | None) -> Boxes:
     fraction = min(1.0, _SAMPLED_PER_BOX / box_points, _MAX_SAMPLE / max(total, 1))
     sample = candidates.select("point").sample(fraction, seed=0).toArrow()["point"]
     return Boxes(as_matrix(sample), math.ceil(box_points * fraction))
+
+
+def _routed(rows: DataFrame, boxes: Boxes) -> DataFrame:
+    return rows.mapInArrow(boxes.route, f"{rows.schema.toDDL()}, box long")
+
+
+def _search(queries: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
+    id_type = candidates.schema["id"].dataType.simpleString()
+    schema = f"point array<double>, box long, ids array<{id_type}>, distances array<double>"
+    asking = queries.select("box", "point", "radius").groupBy("box")
+    # Fresh names keep the two sides apart when both come from the same table.
+    offered = candidates.select("box", "id", "point").toDF("box", "id", "point").groupBy("box")
+    return asking.cogroup(offered).applyInArrow(lambda a, b: nearest_in_box(a, b, count), schema)

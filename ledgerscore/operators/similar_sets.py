@@ -4,6 +4,8 @@ Equal sets are searched once, as a *kind*. Kinds meet only if they agree in a ba
 signatures, and every pair that meets is then measured exactly. No set is ever gathered in one row.
 """
 
+import random
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,14 +32,17 @@ def similar_pairs(
     Sets below `min_size` take no part. Equal sets are always found, and the bands are tuned for
     thresholds from 0.7 up.
     """
-    members = materialize(members)
+    # With an owner's rows side by side, its wide signature is shuffled once and not once per task.
+    members = materialize(members.orderBy("owner", "token"))
     owners = materialize(_signatures(members).where(F.col("size") >= min_size))
     kinds = materialize(
-        owners.groupBy("kind", "size", "buckets").agg(
-            F.min("owner").alias("owner"), F.count("*").alias("copies")
+        owners.groupBy("kind", "size").agg(
+            F.min("owner").alias("owner"),
+            F.count("*").alias("copies"),
+            F.any_value("buckets").alias("buckets"),
         )
     )
-    candidates = _candidates(members, kinds, threshold, max_bucket_kinds)
+    candidates = materialize(_candidates(members, kinds, threshold, max_bucket_kinds))
     similar = _measured(candidates, members).where(F.col("similarity") >= threshold)
     equal = kinds.where(F.col("copies") > 1).select("owner", "owner", F.lit(1.0))
     pairs = materialize(similar.union(equal))
@@ -49,17 +54,26 @@ def similar_pairs(
     )
 
 
+def common_members(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Each pair of owners `a` and `b`, repeated with every member that both of them have."""
+    involved = materialize(pairs.select(F.explode(F.array("a", "b")).alias("owner")).distinct())
+    held = members.join(involved, "owner", "left_semi")
+    of_a, of_b = (held.withColumnRenamed("owner", side) for side in ("a", "b"))
+    return pairs.join(of_a, "a").join(of_b, of_b.columns)
+
+
 def _signatures(members: DataFrame) -> DataFrame:
     """Per owner: its set's `size`, a 128-bit fingerprint `kind`, and its bucket in every band."""
+    masks = random.Random(0)
 
-    def bucket(band: int) -> str:
-        least = (f"min(xxhash64({band}, {i}, token))" for i in range(HASHES_PER_BAND))
-        return f"xxhash64({', '.join(least)})"
+    def bucket() -> Column:
+        least = (f"min(xxhash64(token ^ {masks.getrandbits(63)}))" for _ in range(HASHES_PER_BAND))
+        return F.expr(f"xxhash64({', '.join(least)})")
 
     return members.groupBy("owner").agg(
         F.count("*").alias("size"),
-        F.array(F.bit_xor("token"), F.bit_xor(F.xxhash64("token"))).alias("kind"),
-        F.expr(f"array({', '.join(map(bucket, range(BANDS)))})").alias("buckets"),
+        F.concat_ws(":", F.hex(F.bit_xor("token")), F.hex(F.bit_xor(F.xxhash64("token")))).alias("kind"),
+        F.array(*(bucket() for _ in range(BANDS))).alias("buckets"),
     )
 
 
@@ -104,10 +118,9 @@ def _rare_tokens(members: DataFrame, owners: DataFrame, threshold: float) -> Dat
 
 
 def _measured(candidates: DataFrame, members: DataFrame) -> DataFrame:
-    tokens_of_a = candidates.join(members.withColumnRenamed("owner", "a"), "a")
-    common = tokens_of_a.join(members.withColumnRenamed("owner", "b"), ["b", "token"])
     jaccard = F.count("*") / (F.col("sizes") - F.count("*"))
-    return common.groupBy("a", "b", "sizes").agg(jaccard.alias("similarity")).drop("sizes")
+    common = common_members(candidates, members).groupBy("a", "b", "sizes")
+    return common.agg(jaccard.alias("similarity")).drop("sizes")
 
 
 def _with_every_copy(pairs: DataFrame, side: str, kinds: DataFrame, owners: DataFrame) -> DataFrame:

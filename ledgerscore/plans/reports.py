@@ -13,6 +13,7 @@ from ledgerscore.scoring.model import (
     read_scored_wallets,
     selected_inputs,
 )
+from ledgerscore.sources.inputs import read_table
 from ledgerscore.sources.tables import output_folder
 
 
@@ -73,3 +74,9 @@ def score_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
 def input_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight of evidence and information value of each input against later defaults."""
     return validation.information_values(validation.read_labelled_wallets(spark, data_dir))
+
+
+def approval_thresholds(spark: SparkSession, data_dir: str, step: int = 50) -> DataFrame:
+    """What lending only from each minimum score up would approve, and the defaults it would avoid."""
+    labels = validation.default_labels(read_table(spark, data_dir, "wallet_outcomes"))
+    return validation.approval_policies(read_scored_wallets(spark, data_dir), labels, step)

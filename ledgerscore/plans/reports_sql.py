@@ -143,3 +143,15 @@ INPUT_INFORMATION_VALUE = query(
     """SELECT feature, bin, goods, bads, ln(g / b) AS woe,
         sum((g - b) * ln(g / b)) OVER (PARTITION BY feature) AS information_value FROM shares""",
 )
+
+APPROVAL_THRESHOLDS = query(
+    LABELLED,
+    """decisions AS (
+        SELECT *, credit_score >= min_score AS approves
+        FROM (SELECT "user", credit_score, unnest(range(0, 1000, 50))::INTEGER AS min_score FROM wallets)
+        LEFT JOIN labelled USING ("user", credit_score))""",
+    """SELECT min_score, count(*) FILTER (approves) AS approved, approved / count(*) AS approval_rate,
+        avg(label) FILTER (approves) AS default_rate,
+        avg((NOT approves)::INTEGER) FILTER (label = 1) AS defaults_avoided
+    FROM decisions GROUP BY min_score""",
+)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerscore.ledger.changes import StoredLedger
 from ledgerscore.ledger.cleaning import read_ledger
-from ledgerscore.scoring import discovery, history, standing
+from ledgerscore.scoring import discovery, history, standing, variants
 from ledgerscore.scoring.features import (
     REDEEM_RATIO,
     REPAY_RATIO,
@@ -82,16 +82,18 @@ def review_sample(spark: SparkSession, data_dir: str, size: int = 50, seed: int
 def refresh_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the stored ledger, features and scores with a batch of changes, and list who moved."""
     folder = output_folder(spark, output_dir)
-    ledger = StoredLedger(spark, f"{folder}/ledger")
-    features = FeatureStore(spark, f"{folder}/features")
     scores = ScoreStore(spark, f"{folder}/scores")
-    ledger.start_from(read_table(spark, data_dir, "wallet_txns"))
-    ledger.merge(read_table(spark, data_dir, "txn_changes"))
-    features.follow(ledger)
-    scores.follow(features)
+    scores.follow(_refreshed_features(spark, data_dir, folder))
     return scores.latest_movements()
 
 
+def score_movement_causes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Split each score's move after a batch of changes into the wallet's own part and the scale's."""
+    store = _refreshed_features(spark, data_dir, output_folder(spark, output_dir))
+    previous = max(store.table.next_number() - 2, 0)
+    return variants.split_movements(store.features(previous), store.features())
+
+
 def backfill_score_snapshots(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, redo: Collection[str] = ()
 ) -> DataFrame:
@@ -109,3 +111,12 @@ def band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly population stability index of the scores."""
     return history.stability(history.ScoreHistory(read_ledger(spark, data_dir)).snapshots())
+
+
+def _refreshed_features(spark: SparkSession, data_dir: str, folder: str) -> FeatureStore:
+    ledger = StoredLedger(spark, f"{folder}/ledger")
+    ledger.start_from(read_table(spark, data_dir, "wallet_txns"))
+    ledger.merge(read_table(spark, data_dir, "txn_changes"))
+    features = FeatureStore(spark, f"{folder}/features")
+    features.follow(ledger)
+    return features

@@ -5,11 +5,12 @@ from ledgerscore.plans.shared_sql import (
     LEDGER,
     MERGED,
     WALLETS,
-    WEIGHTS,
+    WEIGHT_AT_PLACE,
     band,
     finite,
     long_form,
     not_nan,
+    on_scale_of,
     query,
     scored,
     utc,
@@ -47,7 +48,7 @@ RAW_SCORE_STATS = query(
 SCORE_REASONS = query(
     WALLETS,
     f"""parts AS (
-        SELECT *, {list(WEIGHTS.values())}[place + 1]::DOUBLE AS weight,
+        SELECT *, {WEIGHT_AT_PLACE} AS weight,
             CASE WHEN weight > 0 THEN weight * (1 - value) ELSE -weight * value END AS shortfall
         FROM {long_form("wallets_scaled")})""",
     """SELECT "user", feature, weight * value + 0 AS contribution, shortfall,
@@ -89,6 +90,16 @@ REFRESH_SCORES = query(
     FROM earlier FULL JOIN later USING ("user")""",
 )
 
+SCORE_MOVEMENT_CAUSES = query(
+    MERGED,
+    scored("earlier", "exported"),
+    scored("later", "merged"),
+    on_scale_of("rated", "later_prepared", "earlier"),
+    """SELECT "user", earlier.credit_score AS old_score, later.credit_score AS new_score,
+        rated.credit_score - old_score AS own_change, new_score - rated.credit_score AS scale_change
+    FROM earlier JOIN later USING ("user") JOIN rated USING ("user")""",
+)
+
 BACKFILL_SCORE_SNAPSHOTS = query(
     _SNAPSHOTS, 'SELECT month, "user", transaction_count, credit_score FROM snapshots'
 )

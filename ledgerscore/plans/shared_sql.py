@@ -60,6 +60,7 @@ WEIGHTS = {
     "Deposit_total_usd": 0.20,
 }
 INPUTS = ", ".join(WEIGHTS)
+WEIGHT_AT_PLACE = f"{list(WEIGHTS.values())}[place + 1]::DOUBLE"
 EACH_INPUT = f"(SELECT unnest({list(WEIGHTS)}) AS feature, unnest(range(6)) AS place)"
 
 STATISTICS = """count(value) AS n, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
@@ -143,6 +144,25 @@ def scored(name: str, source: str, by: str = "", weight: str = "") -> str:
         {name} AS (SELECT f.*, credit_score FROM {name}_features f JOIN {name}_scaled USING ({keys}))"""
 
 
+def on_scale_of(name: str, source: str, fitted: str) -> str:
+    """The scores of a table of prepared inputs within the bounds of the wallets `fitted`."""
+
+    def clipped(value: str, low: str, high: str) -> str:
+        return f"least(greatest(coalesce(({value} - {low}) / nullif({high} - {low}, 0), 0), 0), 1)"
+
+    return f"""{name}_bounds AS (
+        SELECT feature, min(value) AS low, max(value) AS high
+        FROM {long_form(f"{fitted}_prepared")} GROUP BY feature),
+    {name}_sums AS (
+        SELECT "user", sum({WEIGHT_AT_PLACE} * {clipped("value", "low", "high")} ORDER BY place) AS raw,
+            (SELECT min(raw_score) FROM {fitted}_scaled) AS worst,
+            (SELECT max(raw_score) FROM {fitted}_scaled) AS best
+        FROM {long_form(source)} LEFT JOIN {name}_bounds USING (feature) GROUP BY "user"),
+    {name} AS (
+        SELECT "user", floor({clipped("raw", "worst", "best")} * 1000)::INTEGER AS credit_score
+        FROM {name}_sums)"""
+
+
 def long_form(source: str, columns: str = INPUTS) -> str:
     """A subquery with one row of (user, feature, place, value) per wallet and listed column."""
     cells = (

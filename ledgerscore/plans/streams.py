@@ -7,7 +7,6 @@ Run again with the same `output_dir`, each resumes and takes only the files that
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscore.functions.bands import band_name
 from ledgerscore.functions.numbers import finite_or_zero
 from ledgerscore.ledger.cleaning import LIQUIDATION
 from ledgerscore.scoring.features import COUNT, FIRST, LAST, VOLUME
@@ -60,8 +59,7 @@ def stream_credit_scores(
     """Republish all scores as transactions arrive, since one new wallet can move every score."""
     txns = stream_table(spark, data_dir, "wallet_txns", files_per_batch)
     job = LiveScores(spark, output_folder(spark, output_dir)).catch_up(txns)
-    band = band_name(F.col("credit_score")).alias("band")
-    return job.scores.table.read().select("user", "credit_score", band)
+    return job.scores.table.read().select("user", "credit_score", "band")
 
 
 def stream_hourly_activity(
@@ -91,7 +89,7 @@ def stream_liquidation_alerts(
 def stream_risky_borrows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
-    """Check arriving borrows against the published scores, and report weak or unknown wallets'."""
+    """Check arriving borrows against the published scores, and report those of weak or new wallets."""
     export = read_table(spark, data_dir, "wallet_txns")
     changes = stream_table(spark, data_dir, "txn_changes", files_per_batch)
     job = RiskyBorrowAlerts(spark, output_folder(spark, output_dir), export).catch_up(changes)

@@ -97,3 +97,9 @@ def scores_recency_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score with older transactions fading, so that recent behaviour counts most."""
     scored = variants.score_with_fading(read_ledger(spark, data_dir))
     return scored.select("user", F.col(COUNT).alias("weighted_count"), "credit_score")
+
+
+def scores_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each real address once, however it is spelled, and leave out what is no address."""
+    scored = variants.score_canonical_addresses(read_ledger(spark, data_dir))
+    return scored.select(F.col("user").alias("address"), "spellings", COUNT, "credit_score")

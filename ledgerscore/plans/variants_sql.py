@@ -6,6 +6,7 @@ from ledgerscore.plans.shared_sql import (
     LEDGER,
     MERGED,
     WALLETS,
+    WEIGHT_AT_PLACE,
     WEIGHTS,
     band,
     features,
@@ -13,14 +14,13 @@ from ledgerscore.plans.shared_sql import (
     long_form,
     min_max,
     not_nan,
+    on_scale_of,
     prepared,
     query,
     scaled,
     scored,
 )
 
-_WEIGHT = f"{list(WEIGHTS.values())}[place + 1]::DOUBLE"
-
 
 def roles(source: str) -> str:
     """A table of wallets with the total of each role, from the types of a ledger."""
@@ -54,25 +54,13 @@ def _role_ratio(top: str, bottom: str) -> str:
         ELSE {not_nan(f"by_role.{top} / nullif(by_role.{bottom} + 1, 0)")} END"""
 
 
-def _clipped(value: str, low: str, high: str) -> str:
-    return f"least(greatest(coalesce(({value} - {low}) / nullif({high} - {low}, 0), 0), 0), 1)"
-
-
 SCORE_WITH_SAVED_BOUNDS = query(
     WALLETS,
     INGESTED_LINES,
     features("arrivals", "good"),
     prepared("arrivals_prepared", "arrivals"),
-    f"""bounds AS (
-        SELECT feature, min(value) AS low, max(value) AS high
-        FROM {long_form("wallets_prepared")} GROUP BY feature)""",
-    f"""sums AS (
-        SELECT "user", sum({_WEIGHT} * {_clipped("value", "low", "high")} ORDER BY place) AS raw,
-            (SELECT min(raw_score) FROM wallets_scaled) AS worst,
-            (SELECT max(raw_score) FROM wallets_scaled) AS best
-        FROM {long_form("arrivals_prepared")} LEFT JOIN bounds USING (feature) GROUP BY "user")""",
-    f"""SELECT "user", floor({_clipped("raw", "worst", "best")} * 1000)::INTEGER AS credit_score,
-        "user" IN (SELECT "user" FROM wallets) AS known FROM sums""",
+    on_scale_of("rated", "arrivals_prepared", "wallets"),
+    'SELECT *, "user" IN (SELECT "user" FROM wallets) AS known FROM rated',
 )
 
 SCORES_FROM_ACTIONS = query(
@@ -115,7 +103,7 @@ SCORES_BY_WEIGHT_SET = query(
 INPUT_ABLATION = query(
     WALLETS,
     f"""sums AS (
-        SELECT omitted, "user", sum({_WEIGHT} * value ORDER BY place) AS raw
+        SELECT omitted, "user", sum({WEIGHT_AT_PLACE} * value ORDER BY place) AS raw
         FROM (SELECT *, unnest({list(WEIGHTS)}) AS omitted FROM {long_form("wallets_scaled")})
         WHERE feature <> omitted GROUP BY ALL)""",
     f"""rescored AS (
@@ -168,3 +156,13 @@ SCORES_RECENCY_WEIGHTED = query(
     scored("wallets", "faded", weight="w"),
     'SELECT "user", transaction_count AS weighted_count, credit_score FROM wallets',
 )
+
+SCORES_BY_ADDRESS = query(
+    LEDGER,
+    """respelled AS (
+        SELECT lower(trim("user")) AS "user", ledger."user" AS spelling, type, timestamp, amountUSD
+        FROM ledger WHERE regexp_full_match(ledger."user", ' *0[xX][0-9a-fA-F]{40} *'))""",
+    scored("wallets", "respelled"),
+    """SELECT "user" AS address, count(DISTINCT spelling) AS spellings, transaction_count, credit_score
+    FROM wallets JOIN respelled USING ("user") GROUP BY ALL""",
+)

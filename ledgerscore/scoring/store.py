@@ -7,6 +7,7 @@ and likewise the scores. After a stop, each table simply writes the versions tha
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerscore.functions.bands import band_name
 from ledgerscore.ledger.changes import StoredLedger
 from ledgerscore.scoring.features import COUNT, derive_features, features_of_totals, wallet_totals
 from ledgerscore.scoring.model import score_population
@@ -56,7 +57,8 @@ class ScoreStore:
         """Catch up with the stored features."""
         for version in range(self.table.next_number(), store.table.next_number()):
             scored = score_population(store.features(version))
-            self.table.replace(scored.select("user", "credit_score", COUNT))
+            band = band_name(F.col("credit_score")).alias("band")
+            self.table.replace(scored.select("user", "credit_score", band, COUNT))
 
     def latest_movements(self) -> DataFrame:
         """Each wallet's score before and after the last publication, and how it fared."""

@@ -6,14 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscore.functions.bands import band_name, to_score
-from ledgerscore.functions.columns import constant_array
+from ledgerscore.functions.columns import aliased, constant_array
 from ledgerscore.functions.numbers import finite_or_zero, in_whole_tokens, unit_scale
-from ledgerscore.functions.text import ascii_lower
+from ledgerscore.functions.text import ascii_lower, canonical_address, is_valid_address
 from ledgerscore.functions.times import DAY
 from ledgerscore.ledger.cleaning import STANDARD_TYPES, dated_rows
 from ledgerscore.operators.quantiles import exact_quantiles
 from ledgerscore.operators.skew import broadcast_if_small
-from ledgerscore.scoring.features import STANDARD, derive_features, wallet_totals
+from ledgerscore.scoring.features import (
+    STANDARD,
+    derive_features,
+    features_of_totals,
+    merged_totals,
+    wallet_totals,
+)
 from ledgerscore.scoring.model import (
     INPUTS,
     WEIGHTS,
@@ -122,3 +128,29 @@ def score_with_fading(ledger: DataFrame, half_life: int = 30 * DAY) -> DataFrame
     spec = STANDARD.among([name for name, found in zip(STANDARD_TYPES, occurs) if found])
     weight = F.pow(0.5, ((latest or 0) - F.col("timestamp")) / half_life)
     return score_population(derive_features(materialize(wallet_totals(rows, weight=weight)), spec))
+
+
+def score_canonical_addresses(ledger: DataFrame) -> DataFrame:
+    """Score each valid address once, with the totals of all its `spellings` merged."""
+    totals = wallet_totals(ledger).withColumn("user", canonical_address(F.col("user")))
+    addresses = totals.where(is_valid_address(F.col("user"))).groupBy("user")
+    merged = addresses.agg(F.count("*").alias("spellings"), *aliased(merged_totals()))
+    return score_population(features_of_totals(materialize(merged)))
+
+
+def split_movements(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Split each wallet's change of score between two tables of features into its two causes.
+
+    `own_change` is what its new features score on the old scale, less its old score. The rest,
+    `scale_change`, comes from the bounds having moved.
+    """
+    old_scale = ScoreModel.fit(before)
+
+    def scores(model: ScoreModel, features: DataFrame, name: str) -> DataFrame:
+        return model.score(features).withColumnRenamed("credit_score", name)
+
+    on_both_scales = scores(ScoreModel.fit(after), scores(old_scale, after, "on_old_scale"), "new_score")
+    both = scores(old_scale, before, "old_score").select("user", "old_score").join(on_both_scales, "user")
+    own = (F.col("on_old_scale") - F.col("old_score")).alias("own_change")
+    rest = (F.col("new_score") - F.col("on_old_scale")).alias("scale_change")
+    return both.select("user", "old_score", "new_score", own, rest)

@@ -31,6 +31,10 @@ class Location:
             raise FileNotFoundError(f"input path does not exist: {self.path}")
         return self
 
+    def names(self) -> list[str]:
+        """The names of what lies in this folder."""
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._hadoop_path)]
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._hadoop_path)

@@ -7,6 +7,7 @@ A table takes one writer at a time.
 """
 
 import json
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Sequence
@@ -21,6 +22,8 @@ from ledgerscore.operators.latest import latest_per_key
 from ledgerscore.sources.filesystem import Location
 from ledgerscore.sources.scratch import scratch_path
 
+_WRITE_FOLDER = re.compile(r"_write=(?P<number>\d+)-\w+")
+
 _FORMAT_OPTIONS = {
     "parquet": {},
     # Standard quoting that keeps every character of a value, outer spaces included.
@@ -85,6 +88,18 @@ class Table:
         """The folders of the current version, for other tools to read."""
         return [f"{self.path}/{folder}" for folder in self._current_folders()]
 
+    def expired_paths(self, keep_versions: int = 3) -> list[str]:
+        """The folders, abandoned writes included, that none of the newest versions needs.
+
+        The owner of the storage may remove them. Jobs resume from up to three versions back.
+        """
+        following = self.next_number()
+        kept = range(max(following - keep_versions, 0), following)
+        needed = {folder.split("/")[0] for number in kept for folder in self.version(number).folders}
+        writes = filter(None, map(_WRITE_FOLDER.fullmatch, Location(self.spark, self.path).names()))
+        finished = {write.group() for write in writes if int(write["number"]) < following}
+        return [f"{self.path}/{folder}" for folder in sorted(finished - needed)]
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content, and return them as stored."""
         return self._rows(self._commit([self._write(rows)], rows.schema))

@@ -21,7 +21,8 @@ RECORD = {"userWallet": "w", "timestamp": 5, "type": "Deposit", "amount": "2", "
 _KEYS = ["a", "A", "b c", "", " ", "é", "\\u00e9", '\\"', "\\\\", "end", "action", "both"]
 _TEXTS = ["", " x ", "7", "true", "null", '{\\"a\\":1}', "[1]", "\\\\", '\\\\\\"', "\\n", "😀", "\\u0022 "]
 _TEXTS += ["},{", "{", '\\"}, {']
-_OTHERS = ["[{},{}]", "null", "true", "false", "0", "-1.50", "2e3", "1e400", "9" * 78, "[]", '[1,{"a":"]"}]', "{}"]
+_OTHERS = ["null", "true", "false", "0", "-1.50", "2e3", "1e400", "9" * 78]
+_OTHERS += ["[]", "{}", "[{},{}]", '[1,{"a":"]"}]']
 
 
 def random_object(rng: random.Random, depth: int) -> str:

@@ -59,3 +59,13 @@ def test_scratch_lies_in_the_shared_folder_and_only_its_own_part_is_removed(spar
                 assert passing.exists() and passing.is_relative_to(tmp_path)
     assert not passing.exists()
     assert lasting.count() == 3 and (tmp_path / "someone else's").exists()
+
+
+def test_expired_paths_are_those_that_no_recent_version_needs(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    table.replace(spark.range(1))
+    first = table.current_paths()
+    table.replace(spark.range(1))
+    table.append(spark.range(1))
+    assert table.expired_paths() == []
+    assert table.expired_paths(keep_versions=2) == table.expired_paths(keep_versions=1) == first
