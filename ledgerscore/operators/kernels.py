@@ -58,7 +58,7 @@ class Boxes:
             offsets = points[inside] - np.median(points[inside], axis=0)
             axis = int(np.abs(offsets).sum(axis=0).argmax())
             values = points[inside, axis]
-            cut = min(np.median(values), values[values < values.max()].max())
+            cut = _gap_near_median(values)
             lower_box = 2 * len(self.cuts) + 1
             self.cuts[box] = (axis, cut, lower_box)
             pending += [(lower_box, inside[values <= cut]), (lower_box + 1, inside[values > cut])]
@@ -90,6 +90,13 @@ class Boxes:
                 yield batch.take(np.concatenate(rows)).append_column("box", pa.array(box_of_row))
 
 
+def _gap_near_median(values: np.ndarray) -> float:
+    """A cut with values on both sides. Many points share a value, so it keeps clear of them."""
+    below = values[(values <= np.median(values)) & (values < values.max())].max()
+    above = values[values > below].min()
+    return min((below + above) / 2, np.nextafter(above, below))
+
+
 def as_matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long lists as a matrix."""
     lists = points.combine_chunks() if isinstance(points, pa.ChunkedArray) else points

@@ -35,6 +35,10 @@ class Location:
         """The names of what lies in this folder."""
         return [entry.getPath().getName() for entry in self._system.listStatus(self._hadoop_path)]
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._system.getContentSummary(self._hadoop_path).getLength()
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._hadoop_path)

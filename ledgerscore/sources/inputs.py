@@ -5,6 +5,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from ledgerscore.sources.filesystem import Location
 
+# A long backlog is worked off in batches of this size, so that a stop loses only one of them.
+MAX_BATCH_BYTES = 256 * 2**30
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table."""
@@ -23,10 +26,12 @@ def stream_table(
 
 
 def arriving_files(spark: SparkSession, files_per_batch: int = 0) -> DataStreamReader:
-    """A reader that takes so many files at a time, or with 0 all that are waiting."""
+    """A reader that takes so many files at a time, or with 0 up to `MAX_BATCH_BYTES` of them."""
     # By default Spark ignores a file that is dated over a week before the newest one.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
 
 
 def _location(spark: SparkSession, data_dir: str, name: str) -> Location:

@@ -22,7 +22,13 @@ from ledgerscore.operators.latest import latest_per_key
 from ledgerscore.sources.filesystem import Location
 from ledgerscore.sources.scratch import scratch_path
 
-_WRITE_FOLDER = re.compile(r"_write=(?P<number>\d+)-\w+")
+# A table that is written to again and again has this many of its folders merged into one.
+FOLDERS_PER_MERGE = 16
+
+# Upserts are worked into a new full copy of their table once they reach this share of its size.
+REWRITE_SHARE = 0.25
+
+_WRITE_FOLDER = re.compile(r"write=(?P<number>\d+)-\w+")
 
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -40,10 +46,15 @@ _FORMAT_OPTIONS = {
 
 @dataclass(frozen=True)
 class Version:
-    """The folders, oldest first, that make up a table at one moment, and how to read them."""
+    """The folders, oldest first, that make up a table at one moment, and how to read them.
+
+    In a table with `keys`, the first folder is a full copy and the others hold upserts to it.
+    """
 
     folders: list[str]
     file_format: str
+    partitioned: bool
+    keys: list[str]
     schema: dict
 
 
@@ -59,8 +70,10 @@ class Table:
     ):
         self.spark = spark
         self.path = str(path)
+        self._root = Location(spark, self.path)
         self._partition_by = list(partition_by)
         self._format = file_format
+        self._keys: list[str] = []
 
     def has_version(self, number: int) -> bool:
         """Whether the write with this number was completed."""
@@ -84,53 +97,74 @@ class Table:
         """The rows of the given version, by default the current one."""
         return self._rows(self.version(number))
 
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make the rows the table's whole content, and return them as stored."""
+        return self._rows(self._commit([self._write(rows)], rows.schema))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows. Folders are merged like the digits of a counter, so they stay few."""
+        folders, writes = [*self._current_folders(), self._write(rows)], self.next_number() + 1
+        while writes % FOLDERS_PER_MERGE == 0:
+            newest = self._rows(self._version_of(folders[-FOLDERS_PER_MERGE:], rows.schema))
+            folders[-FOLDERS_PER_MERGE:] = [self._write(newest.hint("rebalance", *self._partition_by))]
+            writes //= FOLDERS_PER_MERGE
+        self._commit(folders, rows.schema)
+
     def current_paths(self) -> list[str]:
         """The folders of the current version, for other tools to read."""
-        return [f"{self.path}/{folder}" for folder in self._current_folders()]
+        return self._paths(self._current_folders())
 
     def expired_paths(self, keep_versions: int = 3) -> list[str]:
         """The folders, abandoned writes included, that none of the newest versions needs.
 
-        The owner of the storage may remove them. Jobs resume from up to three versions back.
+        The owner of the storage may remove them once the last job on the table has succeeded.
         """
         following = self.next_number()
         kept = range(max(following - keep_versions, 0), following)
         needed = {folder.split("/")[0] for number in kept for folder in self.version(number).folders}
-        writes = filter(None, map(_WRITE_FOLDER.fullmatch, Location(self.spark, self.path).names()))
+        writes = filter(None, map(_WRITE_FOLDER.fullmatch, self._root.names()))
         finished = {write.group() for write in writes if int(write["number"]) < following}
-        return [f"{self.path}/{folder}" for folder in sorted(finished - needed)]
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make the rows the table's whole content, and return them as stored."""
-        return self._rows(self._commit([self._write(rows)], rows.schema))
-
-    def append(self, rows: DataFrame) -> None:
-        """Add the rows to the table."""
-        self._commit([*self._current_folders(), self._write(rows)], rows.schema)
+        return self._paths(sorted(finished - needed))
 
     def _version_file(self, number: int) -> Location:
-        return Location(self.spark, f"{self.path}/_versions/{number}.json")
+        return self._root / f"_versions/{number}.json"
 
     def _current_folders(self) -> list[str]:
         return self.version().folders if self.has_version(0) else []
 
+    def _paths(self, folders: Sequence[str]) -> list[str]:
+        return [f"{self.path}/{folder}" for folder in folders]
+
     def _write(self, rows: DataFrame) -> str:
-        folder = f"_write={self.next_number()}-{uuid.uuid4().hex[:12]}"
+        folder = f"write={self.next_number()}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.format(self._format).options(**_FORMAT_OPTIONS[self._format])
         writer.partitionBy(self._partition_by).save(f"{self.path}/{folder}")
         return folder
 
+    def _version_of(self, folders: list[str], schema: StructType) -> Version:
+        return Version(folders, self._format, bool(self._partition_by), self._keys, schema.jsonValue())
+
     def _commit(self, folders: list[str], schema: StructType) -> Version:
-        version = Version(folders, self._format, schema.jsonValue())
+        version = self._version_of(folders, schema)
         self._version_file(self.next_number()).create_text(json.dumps(asdict(version)))
         return version
 
     def _rows(self, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)
-        paths = [f"{self.path}/{folder}" for folder in version.folders]
-        options = {"basePath": self.path, **_FORMAT_OPTIONS[version.file_format]}
-        rows = self.spark.read.load(paths, version.file_format, schema, **options)
-        return rows.select(*map(quoted, schema.names))
+        reader = self.spark.read.schema(schema).options(**_FORMAT_OPTIONS[version.file_format])
+        if version.partitioned:
+            reader = reader.option("basePath", self.path)
+        paths, names = self._paths(version.folders), list(map(quoted, schema.names))
+        if not version.keys or len(paths) == 1:
+            return reader.load(paths, version.file_format).select(*names)
+        changes = self._last_changes(version)
+        untouched = reader.parquet(paths[0]).join(changes, version.keys, "left_anti")
+        return untouched.select(*names).union(changes.where("_present").select(*names))
+
+    def _last_changes(self, version: Version) -> DataFrame:
+        schema = StructType.fromJson(version.schema).add("_present", "boolean").add("_version", "integer")
+        upserts = self.spark.read.schema(schema).parquet(*self._paths(version.folders[1:]))
+        return latest_per_key(upserts, version.keys, F.struct("_version", "_present"))
 
 
 class PartitionedTable(Table):
@@ -148,52 +182,38 @@ class PartitionedTable(Table):
         """Replace the partitions with these values by the rows, and leave all others."""
         written = self._write(rows)
         fresh = {value: f"{written}/{self._column}={value}" for value in values}
-        root = Location(self.spark, self.path)
         folders = (self.partitions() | fresh).values()
-        self._commit([folder for folder in folders if (root / folder).exists()], rows.schema)
+        self._commit([folder for folder in folders if (self._root / folder).exists()], rows.schema)
 
 
 class KeyedTable(Table):
-    """A table with one row per key, to which an upsert writes only the rows that changed.
+    """A table with one row per key, to which an upsert writes only the rows that changed."""
 
-    Reading lays the upserts over the last full copy. After `max_upserts` of them, a new full copy
-    is written so that reads stay cheap.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_upserts: int = 16):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         super().__init__(spark, path)
         self._keys = list(keys)
-        self._max_upserts = max_upserts
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> None:
         """Remove the keys in `remove`, then add or replace `rows`. Keys must not be null."""
-        number = self.next_number()
-        if number == 0:
+        if not self.has_version(0):
             self.replace(rows)
             return
         changes = rows.withColumn("_present", F.lit(True))
         if remove is not None:
             removals = remove.select(*self._keys, F.lit(False).alias("_present"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        written = self._write(changes.withColumn("_version", F.lit(number)))
-        folders = [*self._current_folders(), written]
-        if len(folders) > self._max_upserts + 1:
-            self.replace(self._rows(Version(folders, self._format, rows.schema.jsonValue())))
-        else:
-            self._commit(folders, rows.schema)
-
-    def _rows(self, version: Version) -> DataFrame:
-        full_copy, *upserts = (f"{self.path}/{folder}" for folder in version.folders)
-        schema = StructType.fromJson(version.schema)
-        base = self.spark.read.schema(schema).parquet(full_copy)
-        if not upserts:
-            return base
-        stamped = schema.add("_present", "boolean").add("_version", "integer")
-        changes = self.spark.read.schema(stamped).parquet(*upserts)
-        standing = latest_per_key(changes, self._keys, F.struct("_version", "_present"))
-        names = list(map(quoted, base.columns))
-        untouched = base.join(changes, self._keys, "left_anti").select(*names)
-        return untouched.union(standing.where("_present").select(*names))
+        written = self._write(changes.withColumn("_version", F.lit(self.next_number())))
+        self._commit(self._merged([*self._current_folders(), written], rows.schema), rows.schema)
+
+    def _merged(self, folders: list[str], schema: StructType) -> list[str]:
+        full_copy, *upserts = folders
+        if len(upserts) < FOLDERS_PER_MERGE:
+            return folders
+        version = self._version_of(folders, schema)
+        full_size, *upsert_sizes = ((self._root / folder).size() for folder in folders)
+        if sum(upsert_sizes) < REWRITE_SHARE * full_size:
+            return [full_copy, self._write(self._last_changes(version))]
+        return [self._write(self._rows(version))]
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

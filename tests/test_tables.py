@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from ledgerscore.sources import tables
 from ledgerscore.sources.scratch import materialize, short_lived_scratch
 from ledgerscore.sources.tables import KeyedTable, Table
 from tests.conftest import settings
@@ -34,18 +35,30 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert (table.next_number(), table.read().count()) == (1, 3)
 
 
-def test_upserts_remove_then_replace_and_are_folded_in_time(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["key"], max_upserts=2)
+def test_appends_are_merged_into_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDERS_PER_MERGE", 2)
+    table = Table(spark, tmp_path, partition_by=["key"])
+    for writes in range(1, 6):
+        table.append(pairs(spark, a=writes, b=0))
+        assert len(table.current_paths()) == writes.bit_count()
+    assert sorted(table.read().collect()) == [("a", value) for value in range(1, 6)] + [("b", 0)] * 5
+
+
+@pytest.mark.parametrize(("rewrite_share", "merged"), [(0, 1), (100, 2)])
+def test_upserts_remove_then_replace_and_are_merged(spark, tmp_path, monkeypatch, rewrite_share, merged):
+    monkeypatch.setattr(tables, "FOLDERS_PER_MERGE", 3)
+    monkeypatch.setattr(tables, "REWRITE_SHARE", rewrite_share)
+    table = KeyedTable(spark, tmp_path, ["key"])
     steps = [
         ({"a": 1, "b": 1, "c": 1}, "", {"a": 1, "b": 1, "c": 1}, 1),
         ({"a": 2, "d": 2}, "ab", {"a": 2, "c": 1, "d": 2}, 2),
         ({"b": 3}, "dz", {"a": 2, "b": 3, "c": 1}, 3),
-        ({"c": None}, "", {"a": 2, "b": 3, "c": None}, 1),
-        ({}, "a", {"b": 3, "c": None}, 2),
+        ({"c": None}, "", {"a": 2, "b": 3, "c": None}, merged),
+        ({}, "a", {"b": 3, "c": None}, merged + 1),
     ]
     for rows, removed, expected, folders in steps:
         table.upsert(pairs(spark, **rows), remove=pairs(spark, **dict.fromkeys(removed, 0)))
-        assert sorted(table.read().collect()) == sorted(expected.items())
+        assert sorted(Table(spark, tmp_path).read().collect()) == sorted(expected.items())
         assert len(table.current_paths()) == folders
 
 
