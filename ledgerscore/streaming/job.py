@@ -1,14 +1,14 @@
 """What all streaming jobs share: a folder, a checkpoint, and batches that are safe to repeat."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerscore.session import unless_set
 from ledgerscore.sources.scratch import materialize, short_lived_scratch
 
 # No job has a watermark, since a row counts however late it is. State therefore grows with the
@@ -45,7 +45,8 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(source).writeStream.outputMode("update").trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _state_settings(self.spark):
+        # A stream copies the session's settings when it starts, so they are needed only until then.
+        with unless_set(self.spark, STATE_SETTINGS):
             return writer.foreachBatch(self._on_batch).start()
 
     def catch_up(self, source: DataFrame) -> Self:
@@ -60,19 +61,6 @@ class StreamJob(ABC):
             self.write_batch(materialize(batch, self.spark), number)
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they are needed only until then."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def first_deliveries(stream: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Each key's first row: of the first batch that has the key, the row with the least `order`.
 

@@ -18,26 +18,35 @@ from ledgerscore.ledger.files import (
 )
 from ledgerscore.scoring.model import score_ledger
 from ledgerscore.scoring.variants import with_standard_spelling
+from ledgerscore.session import unless_set
 from ledgerscore.sources.scratch import materialize
 from ledgerscore.sources.tables import publish
 
+# A row here can hold a whole file, so Parquet must not handle them by the thousand as it usually does.
+LARGE_ROW_SETTINGS = {
+    "spark.sql.parquet.columnarReaderBatchSize": "32",
+    "parquet.page.size.row.check.min": "1",
+}
+
 
 def score_files(files: DataFrame, folder: str, strict: bool = False) -> DataFrame:
     """Score the wallets of all sound files as one population, and return the CSV as written.
 
     Faulty files go to `rejected_files`. If `strict`, they fail the run before any score is written.
     """
-    loaded = parse_files(files, NO_FIELDS)
-    _set_aside(loaded.verdicts, folder, strict)
-    scored = score_ledger(with_standard_spelling(loaded.ledger))
+    with unless_set(files.sparkSession, LARGE_ROW_SETTINGS):
+        parsed = parse_files(files, NO_FIELDS)
+        _set_aside(parsed.verdicts, folder, strict)
+        scored = score_ledger(with_standard_spelling(parsed.ledger))
     publish_report(scored, folder)
     return publish_scores_csv(scored, folder)
 
 
 def validate_files(files: DataFrame, folder: str, strict: bool = False) -> DataFrame:
     """The verdict on every file. Faulty ones go to `rejected_files`, and fail a `strict` run."""
-    verdicts = materialize(check_files(files))
-    _set_aside(verdicts, folder, strict)
+    with unless_set(files.sparkSession, LARGE_ROW_SETTINGS):
+        verdicts = materialize(check_files(files))
+        _set_aside(verdicts, folder, strict)
     return verdicts.drop("content")
 
 
@@ -45,15 +54,17 @@ def load_files(
     files: DataFrame, folder: str, fields: StructType | None = DETAIL_FIELDS, strict: bool = False
 ) -> DataFrame:
     """Publish the `ledger` of all sound files, with the stated further fields or inferred ones."""
-    loaded = parse_files(files, fields)
-    _set_aside(loaded.verdicts, folder, strict)
-    return publish(loaded.ledger, folder, "ledger")
+    with unless_set(files.sparkSession, LARGE_ROW_SETTINGS):
+        parsed = parse_files(files, fields)
+        _set_aside(parsed.verdicts, folder, strict)
+        return publish(parsed.ledger, folder, "ledger")
 
 
 def profile_files(files: DataFrame, folder: str) -> ExportProfile:
     """Publish the files' `counts`, `column_types` and `first_records`."""
-    tables = vars(profile_export(files))
-    return ExportProfile(**{name: publish(rows, folder, name) for name, rows in tables.items()})
+    with unless_set(files.sparkSession, LARGE_ROW_SETTINGS):
+        tables = vars(profile_export(files))
+        return ExportProfile(**{name: publish(rows, folder, name) for name, rows in tables.items()})
 
 
 def _set_aside(verdicts: DataFrame, folder: str, strict: bool) -> None:
