@@ -29,11 +29,8 @@ def neighbours(ledger: DataFrame, wallets: DataFrame) -> DataFrame:
 
 def private_links(edges: DataFrame) -> DataFrame:
     """The edges that do not end at a shared service."""
-    crowded = graph.degrees(edges).where(F.col("degree") > MAX_PRIVATE_NEIGHBOURS)
-    services = materialize(crowded.select("node"))
-    for end in ("neighbour", "node"):
-        edges = edges.join(services.toDF(end), end, "left_anti")
-    return materialize(edges)
+    services = graph.degrees(edges).where(F.col("degree") > MAX_PRIVATE_NEIGHBOURS)
+    return graph.without_nodes(edges, materialize(services))
 
 
 def groups(ledger: DataFrame, wallets: DataFrame) -> DataFrame:
@@ -65,11 +62,7 @@ def hops_to_liquidation(ledger: DataFrame) -> DataFrame:
     wallets = materialize(ledger.dropna(subset="user").groupBy("user").agg(liquidated))
     sources = wallets.where("liquidated").select(F.col("user").alias("node"))
     reached = graph.nearest_sources(private_links(neighbours(ledger, wallets)), sources)
-    return wallets.join(reached.withColumnRenamed("node", "user"), "user", "left").select(
-        "user",
-        F.when(F.col("liquidated"), 0).otherwise(F.col("hops")).alias("hops"),
-        F.when(F.col("liquidated"), F.col("user")).otherwise(F.col("nearest")).alias("nearest"),
-    )
+    return wallets.select("user").join(reached.withColumnRenamed("node", "user"), "user", "left")
 
 
 def blend_scores(ledger: DataFrame, scored: DataFrame) -> DataFrame:

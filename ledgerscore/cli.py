@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -126,6 +127,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, job in JOBS.items():
             print(f"{name}: {inspect.getdoc(job)}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         args.command(SparkSession.getActiveSession() or build_session(), args)
     except (FileNotFoundError, ValueError) as error:

@@ -5,6 +5,8 @@ executor costs only the current step.
 """
 
 import math
+from collections.abc import Iterable
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +19,8 @@ from ledgerscore.sources.scratch import materialize
 # A component with at most this many edges is searched within one task.
 MAX_LOCAL_EDGES = 500_000
 
+_OTHER_END = {"node": "neighbour", "neighbour": "node"}
+_FIRST_SEARCH_STEPS = 8
 _BLEND_STEPS_PER_WRITE = 7
 _MAX_BLEND_WRITES = 100
 
@@ -33,18 +37,31 @@ def degrees(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.count("*").alias("degree"))
 
 
+def without_nodes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges that touch no `node` of the given table."""
+    hubs = HotKeys.find(edges, ["node"])
+    for end in _OTHER_END:
+        edges = _join_at(end, edges, nodes.select("node"), hubs, "left_anti")
+    return materialize(edges.select("node", "neighbour"))
+
+
+def _join_at(end: str, edges: DataFrame, nodes: DataFrame, hubs: HotKeys, how: str = "inner") -> DataFrame:
+    lookup = nodes.withColumnRenamed("node", end)
+    return salted_join(edges, lookup, [end], _OTHER_END[end], how, replace(hubs, keys=[end]))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each node's `component`, named by its least node, with that one's `size` and `edge_count`.
 
     Randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the neighbour
     with the least hash. The graph shrinks by a constant factor per step, so even a long chain takes
-    a logarithmic number of steps, and a node gets many neighbours only when little else is left.
+    a logarithmic number of steps, and all steps together cost a small multiple of the first.
     """
-    merges = [_merge_step(edges, seed=0)]
-    remaining = _contracted(edges, merges[0])
-    while not remaining.isEmpty():
-        merges.append(_merge_step(remaining, seed=len(merges)))
-        remaining = _contracted(remaining, merges[-1])
+    merges, hubs = [], HotKeys.find(edges, ["node"])
+    while hubs.all_rows or not merges:
+        merges.append(_merge_step(edges, seed=len(merges)))
+        edges = _contracted(edges, merges[-1], hubs)
+        hubs = HotKeys.find(edges, ["node"])
     labelled = materialize(reduce(_follow_merges, reversed(merges)))
     components = labelled.groupBy("leader").agg(
         F.min("node").alias("component"),
@@ -65,10 +82,10 @@ def _merge_step(edges: DataFrame, seed: int) -> DataFrame:
     return materialize(best.select("node", leader.alias("leader"), "degree"))
 
 
-def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    for end in ("node", "neighbour"):
-        leaders = merge.select(F.col("node").alias(end), "leader")
-        edges = edges.join(leaders, end).drop(end).withColumnRenamed("leader", end)
+def _contracted(edges: DataFrame, merge: DataFrame, hubs: HotKeys) -> DataFrame:
+    for end in _OTHER_END:
+        edges = _join_at(end, edges, merge.select("node", "leader"), hubs)
+        edges = edges.drop(end).withColumnRenamed("leader", end)
     return materialize(edges.where(F.col("node") != F.col("neighbour")).distinct())
 
 
@@ -81,41 +98,55 @@ def _follow_merges(later: DataFrame, earlier: DataFrame) -> DataFrame:
 def nearest_sources(
     edges: DataFrame, sources: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES
 ) -> DataFrame:
-    """(node, hops, nearest) for each node of the graph that reaches a `node` of `sources`.
+    """(node, hops, nearest) for every `node` of `sources`, and every node that reaches one.
 
-    Ties go to the least source. A distributed search takes a step per hop, which long thin
-    components would drag out, so it is kept for the components too large for a task.
+    Ties go to the least source. A distributed search takes a step per hop, which long thin parts of
+    a graph would drag out. So small components are searched within tasks, and a large one by steps
+    only until what is left of it has fallen apart into small ones.
     """
-    flags = sources.withColumn("is_source", F.lit(True))
-    located = materialize(edges.join(connected_components(edges), "node").join(flags, "node", "left"))
+    frontier, hops = sources.select("node", F.col("node").alias("nearest")), 0
+    found = [frontier.withColumn("hops", F.lit(0))]
     is_small = F.col("edge_count") <= max_local_edges
-    small_edges, large_edges = located.agg(F.count_if(is_small), F.count_if(~is_small)).first()
-    found = _search_in_tasks(located.where(is_small), small_edges)
-    return found.unionByName(_search_by_steps(located.where(~is_small))) if large_edges else found
+    while not frontier.isEmpty():
+        located = edges.join(connected_components(edges), "node").join(frontier, "node", "left")
+        located = materialize(located)
+        small_edges, large_edges = located.agg(F.count_if(is_small), F.count_if(~is_small)).first()
+        beyond = _search_in_tasks(located.where(is_small), small_edges).where(F.col("hops") > 0)
+        found.append(beyond.withColumn("hops", F.col("hops") + hops))
+        if not large_edges:
+            break
+        rings = _search_by_steps(located.where(~is_small), max(hops, _FIRST_SEARCH_STEPS))
+        found += [ring.withColumn("hops", F.lit(hop)) for hop, ring in enumerate(rings[1:], hops + 1)]
+        edges = without_nodes(located.where(~is_small), _union(rings[:-1]))
+        frontier, hops = rings[-1], hops + len(rings) - 1
+    return _union(found).select("node", "hops", "nearest")
 
 
 def _search_in_tasks(edges: DataFrame, edge_count: int) -> DataFrame:
     batches = max(shuffle_partitions(edges.sparkSession), edge_count // MAX_LOCAL_EDGES)
     batch = F.pmod(F.xxhash64("component"), batches).alias("batch")
     node_type = edges.schema["node"].dataType.simpleString()
-    grouped = edges.select("node", "neighbour", "is_source", batch).groupBy("batch")
+    grouped = edges.select("node", "neighbour", "nearest", batch).groupBy("batch")
     return grouped.applyInArrow(breadth_first, f"node {node_type}, hops int, nearest {node_type}")
 
 
-def _search_by_steps(edges: DataFrame) -> DataFrame:
-    starts = edges.where("is_source").select("node").distinct()
-    rings = [materialize(starts.withColumns({"hops": F.lit(0), "nearest": F.col("node")}))]
-    while not rings[-1].isEmpty():
-        reached = (
-            edges.join(rings[-1], "node")
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg(F.lit(len(rings)).alias("hops"), F.min("nearest").alias("nearest"))
-        )
+def _search_by_steps(edges: DataFrame, steps: int) -> list[DataFrame]:
+    """The (node, nearest) of the starting nodes, and of each further ring up to an empty one."""
+    rings = [materialize(edges.select("node", "nearest").dropna().distinct())]
+    for _ in range(steps):
+        onward = edges.select("node", "neighbour").join(rings[-1], "node")
+        reached = onward.groupBy(F.col("neighbour").alias("node")).agg(F.min("nearest").alias("nearest"))
         # In an undirected graph a ring touches no earlier ones but itself and the one before.
         for ring in rings[-2:]:
             reached = reached.join(ring, "node", "left_anti")
         rings.append(materialize(reached))
-    return reduce(DataFrame.unionByName, rings)
+        if rings[-1].isEmpty():
+            break
+    return rings
+
+
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
 
 
 def blend_with_neighbours(

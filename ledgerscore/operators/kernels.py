@@ -16,13 +16,16 @@ _QUERIES_AT_ONCE = 4_096
 
 
 def breadth_first(edges: pa.Table) -> pa.Table:
-    """(node, hops, nearest) for whole components given as (node, neighbour, is_source)."""
+    """(node, hops, nearest) for whole components given as (node, neighbour, nearest).
+
+    The search starts from the nodes whose `nearest` is filled.
+    """
     neighbours, frontier = defaultdict(list), {}
-    columns = (edges[name].to_pylist() for name in ("node", "neighbour", "is_source"))
-    for node, neighbour, is_source in zip(*columns):
+    columns = (edges[name].to_pylist() for name in ("node", "neighbour", "nearest"))
+    for node, neighbour, source in zip(*columns):
         neighbours[node].append(neighbour)
-        if is_source:
-            frontier[node] = node
+        if source is not None:
+            frontier[node] = source
     nearest, hops, depth = {}, [], 0
     while frontier:
         nearest.update(frontier)

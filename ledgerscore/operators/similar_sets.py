@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscore.operators.running import with_position
-from ledgerscore.operators.skew import salted_join
+from ledgerscore.operators.skew import HotKeys, salted_join
 from ledgerscore.sources.scratch import materialize
 
 # Sets with a similarity of 0.7 agree in some band 99.86% of the time, and of 0.8 all but always.
@@ -59,7 +59,8 @@ def common_members(pairs: DataFrame, members: DataFrame) -> DataFrame:
     involved = materialize(pairs.select(F.explode(F.array("a", "b")).alias("owner")).distinct())
     held = members.join(involved, "owner", "left_semi")
     of_a, of_b = (held.withColumnRenamed("owner", side) for side in ("a", "b"))
-    return pairs.join(of_a, "a").join(of_b, of_b.columns)
+    offered = salted_join(pairs, of_a, ["a"], spread_by="b")
+    return salted_join(offered, of_b, of_b.columns, spread_by="a", hot=HotKeys.find(pairs, ["b"]))
 
 
 def _signatures(members: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """Finding the keys that are too large for one task, and joining in spite of them."""
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A key with no more rows than this setting says is never worth splitting.
@@ -20,6 +21,8 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 
 PARTS = "_parts"
 
+_log = logging.getLogger(__name__)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
@@ -32,6 +35,7 @@ class HotKeys:
 
     keys: Sequence[str]
     parts: Mapping[int, int]
+    all_rows: int
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
@@ -42,12 +46,15 @@ class HotKeys:
         spark = rows.sparkSession
         floor = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         all_parts = PARTS_PER_PARTITION * shuffle_partitions(spark)
-        counts = rows.select(F.xxhash64(F.lit(0), *keys).alias("hash")).rollup("hash").count()
-        large = counts.where(F.col("count") > floor).orderBy(F.desc("count"))
-        sizes = dict(large.take(all_parts + 1))
-        part_rows = max(floor, sizes.pop(None, 0) / all_parts)
-        parts = {key: math.ceil(size / part_rows) for key, size in sizes.items()}
-        return cls(tuple(keys), {key: count for key, count in parts.items() if count > 1})
+        # The rollup adds the count of all rows, under a null hash.
+        counts = rows.select(_hash_of(keys).alias("hash")).rollup("hash").count()
+        large = counts.where((F.col("count") > floor) | F.col("hash").isNull())
+        sizes = dict(large.orderBy(F.desc("count")).take(all_parts + 1))
+        all_rows = sizes.pop(None, 0)
+        part_rows = max(all_rows / all_parts, floor / PARTS_PER_PARTITION)
+        parts = {key: math.ceil(size / part_rows) for key, size in sizes.items() if size > part_rows}
+        _log.info("%d hot values of %s, split into %d parts", len(parts), keys, sum(parts.values()))
+        return cls(tuple(keys), parts, all_rows)
 
     def __bool__(self) -> bool:
         return bool(self.parts)
@@ -58,19 +65,29 @@ class HotKeys:
             return rows.withColumn(PARTS, F.lit(1).cast("long"))
         table = pa.table({"_hash": list(self.parts), PARTS: list(self.parts.values())})
         hot = F.broadcast(rows.sparkSession.createDataFrame(table))
-        same_key = F.xxhash64(F.lit(0), *self.keys) == F.col("_hash")
+        same_key = _hash_of(self.keys) == F.col("_hash")
         return rows.join(hot, same_key, "left").drop("_hash").fillna(1, PARTS)
 
 
+def _hash_of(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys) if keys else F.lit(0)
+
+
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join `rows` to a table with few rows per key, spreading each hot key over several tasks.
 
     `spread_by` names a column of `rows` that varies within a key. It is hashed rather than drawn at
-    random, so that a retried task sends every row where the first attempt did.
+    random, so that a retried task sends every row where the first attempt did. `hot` spares the
+    search where the hot values of some of the keys are already known.
     """
-    hot = HotKeys.find(rows, keys)
+    hot = HotKeys.find(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(keys), how)
     parts = F.col(PARTS)

@@ -1,9 +1,10 @@
-"""Readers for exports that lie in a folder as JSON files. A missing path is an error."""
+"""Readers for exports that lie in a folder, at any depth, as JSON files. A missing path is an error.
 
-from urllib.parse import unquote
+A `file_name` is the file's path below that folder.
+"""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,30 +17,28 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
 
     The id is a hash of the file's name, so it is the same on every run.
     """
-    scan = spark.read.format("binaryFile").load(Location(spark, path).require().path)
-    filled = scan.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("content").cast("string").alias("content"),
-    )
+    root = Location(spark, path).require()
+    scan = spark.read.load(root.path, "binaryFile", recursiveFileLookup=True)
+    filled = scan.select(_file_name(root), F.col("content").cast("string"))
     # Spark lists empty files but gives no row for them, and they must be reported as faulty.
-    names = [unquote(url.rsplit("/", 1)[-1]) for url in scan.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
-    empty = listed.join(filled, "file_name", "left_anti").withColumn("content", F.lit(""))
-    return filled.unionByName(empty).select(F.xxhash64("file_name").alias("file_id"), "*")
+    listed = spark.createDataFrame(pa.table({"url": pa.array(scan.inputFiles(), pa.string())}))
+    empty = listed.select(_file_name(root, "url")).join(filled, "file_name", "left_anti")
+    files = filled.union(empty.withColumn("content", F.lit("")))
+    return files.select(F.xxhash64("file_name").alias("file_id"), "*")
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """One (file_name, line) per line of the JSON Lines files in a folder."""
-    return _named_lines(spark.read.text(Location(spark, path).require().path))
+    root = Location(spark, path).require()
+    text = spark.read.text(root.path, recursiveFileLookup=True)
+    return text.select(_file_name(root), F.col("value").alias("line"))
 
 
 def stream_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """The rows of `read_export_lines`, as a stream of the files that arrive in the folder."""
-    return _named_lines(arriving_files(spark).text(Location(spark, path).require().path))
-
-
-def _named_lines(text: DataFrame) -> DataFrame:
-    return text.select("_metadata.file_name", F.col("value").alias("line"))
+    root = Location(spark, path).require()
+    text = arriving_files(spark).text(root.path, recursiveFileLookup=True)
+    return text.select(_file_name(root), F.col("value").alias("line"))
 
 
 def read_json_records(
@@ -49,5 +48,11 @@ def read_json_records(
 
     The schema is inferred unless it is given, and any malformed file fails the read.
     """
-    path = Location(spark, path).require().path
-    return spark.read.json(path, schema=schema, multiLine=not lines, mode="FAILFAST")
+    reader = spark.read.options(multiLine=not lines, mode="FAILFAST", recursiveFileLookup=True)
+    return reader.json(Location(spark, path).require().path, schema)
+
+
+def _file_name(root: Location, url: str = "_metadata.file_path") -> Column:
+    folders = root.depth() if root.is_folder() else root.depth() - 1
+    below_root = F.regexp_replace(url, rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{folders}}}/", "")
+    return F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B"))).alias("file_name")

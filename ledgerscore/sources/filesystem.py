@@ -31,6 +31,10 @@ class Location:
             raise FileNotFoundError(f"input path does not exist: {self.path}")
         return self
 
+    def depth(self) -> int:
+        """The number of names in the absolute path."""
+        return self._system.makeQualified(self._hadoop_path).depth()
+
     def names(self) -> list[str]:
         """The names of what lies in this folder."""
         return [entry.getPath().getName() for entry in self._system.listStatus(self._hadoop_path)]

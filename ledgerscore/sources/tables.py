@@ -7,6 +7,7 @@ A table takes one writer at a time.
 """
 
 import json
+import logging
 import re
 import uuid
 from bisect import bisect_left
@@ -28,6 +29,8 @@ FOLDERS_PER_MERGE = 16
 # Upserts are worked into a new full copy of their table once they reach this share of its size.
 REWRITE_SHARE = 0.25
 
+_log = logging.getLogger(__name__)
+
 _WRITE_FOLDER = re.compile(r"write=(?P<number>\d+)-\w+")
 
 _FORMAT_OPTIONS = {
@@ -145,8 +148,9 @@ class Table:
         return Version(folders, self._format, bool(self._partition_by), self._keys, schema.jsonValue())
 
     def _commit(self, folders: list[str], schema: StructType) -> Version:
-        version = self._version_of(folders, schema)
-        self._version_file(self.next_number()).create_text(json.dumps(asdict(version)))
+        number, version = self.next_number(), self._version_of(folders, schema)
+        self._version_file(number).create_text(json.dumps(asdict(version)))
+        _log.info("published version %d of %s", number, self.path)
         return version
 
     def _rows(self, version: Version) -> DataFrame:

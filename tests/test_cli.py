@@ -9,7 +9,9 @@ import pytest
 from ledgerscore.cli import main
 from ledgerscore.ledger.lines import LineStore
 from ledgerscore.plans.catalog import JOBS
+from ledgerscore.sources.exports import stream_export_lines
 from ledgerscore.sources.tables import Table
+from ledgerscore.streaming.ledger import LineIngestion
 from tests.samples import txn
 
 WALLETS = ["", " padded ", "#hash", 'say "a,b"', "two\nlines", "cr\r\nlf", "back\\", "é😀", "Z", "z"]
@@ -76,15 +78,24 @@ def test_profile_shows_types_and_five_records(spark, exports, tmp_path):
     assert Table(spark, tmp_path / "first_records").read().count() == 5
 
 
-def test_ingest_loads_each_file_once(spark, tmp_path):
+@pytest.mark.parametrize("as_stream", [False, True])
+def test_each_file_of_lines_is_loaded_once(spark, tmp_path, as_stream):
     feed, output = tmp_path / "feed", tmp_path / "out"
-    feed.mkdir()
-    for name in ("monday", "tuesday"):
-        (feed / f"{name}.jsonl").write_text(f"{json.dumps(txn(name))}\n" * 2 + "broken\n")
-        assert command("ingest", feed, output) == 0
-    assert command("ingest", feed, output) == 0
-    loaded = LineStore(spark, output).all_lines().groupBy("user").count()
-    assert dict(loaded.collect()) == {"monday": 2, "tuesday": 2, None: 2}
+
+    def load() -> None:
+        if as_stream:
+            LineIngestion(spark, output).catch_up(stream_export_lines(spark, feed))
+        else:
+            assert command("ingest", feed, output) == 0
+
+    for day in ("monday", "tuesday"):
+        (feed / day).mkdir(parents=True)
+        (feed / day / "a b.jsonl").write_text(f"{json.dumps(txn(day))}\n" * 2 + "broken\n")
+        load()
+    load()
+    loaded = LineStore(spark, output).all_lines()
+    assert dict(loaded.groupBy("user").count().collect()) == {"monday": 2, "tuesday": 2, None: 2}
+    assert {row.file_name for row in loaded.collect()} == {"monday/a b.jsonl", "tuesday/a b.jsonl"}
 
 
 def test_run_passes_options_and_writes_the_result(spark, awkward_data, tmp_path, capsys):

@@ -115,10 +115,10 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
 
 def test_nearest_sources_in_small_and_large_components(spark):
     pairs = random_pairs(120, 130) + [("x", "y"), ("y", "z"), ("far", "away")]
-    sources = ["n1", "n20", "n3", "n44", "n5", "x", "z"]
+    pairs += [("n1", "tail0"), *((f"tail{i}", f"tail{i + 1}") for i in range(24))]
+    sources = ["n1", "n20", "n3", "n44", "n5", "x", "z", "unlinked"]
     routes = sorted((hops, s, node) for s in sources for node, hops in distances_from(pairs, s).items())
-    linked = {node for pair in pairs for node in pair}
-    expected = {node: (node, hops, source) for hops, source, node in routes[::-1] if node in linked}
+    expected = {node: (node, hops, source) for hops, source, node in routes[::-1]}
     starts = spark.createDataFrame([(source,) for source in sources], "node string")
     found = graph.nearest_sources(edges_of(spark, pairs), starts, max_local_edges=20)
     assert_same_rows(found, expected.values())

@@ -41,6 +41,11 @@ def test_applying_the_score_takes_no_shuffle(spark, sample_data):
     assert shuffles(JOBS["high_risk_wallets"](spark, sample_data)) == 0
 
 
+@pytest.mark.parametrize("name", ["top_risky_borrowers", "review_sample"])
+def test_the_first_of_each_group_are_picked_before_the_shuffle(spark, sample_data, name):
+    assert re.search(r"WindowGroupLimit .* Partial", plan_of(JOBS[name](spark, sample_data)))
+
+
 def test_json_is_parsed_once_without_python_or_a_shuffle(spark, sample_data):
     lines = parse_lines(read_table(spark, sample_data, "export_lines"))
     files = check_files(read_table(spark, sample_data, "export_files"))
