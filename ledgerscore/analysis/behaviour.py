@@ -14,7 +14,7 @@ from ledgerscore.scoring.features import features_of_totals, merged_totals, wall
 from ledgerscore.scoring.model import score_population
 from ledgerscore.sources.scratch import materialize
 
-# A wallet's rhythm is judged from this many moments on, and is a machine's below this variation.
+# A wallet's rhythm is measured from this many moments on, and is a machine's below this variation.
 MIN_MOMENTS = 20
 MACHINE_VARIATION = 0.25
 

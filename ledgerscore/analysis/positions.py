@@ -69,6 +69,11 @@ def movements(export: DataFrame) -> DataFrame:
     )
 
 
+def _busy_wallets(moves: DataFrame) -> HotKeys:
+    # By wallet rather than by account, rows can be told apart before they are turned into movements.
+    return HotKeys.find(moves, ["user"])
+
+
 def _balance(net: Column, lowest_net: Column) -> Column:
     # A balance that stops at zero is the plain running sum lifted by its deepest dip so far.
     return (net - F.least(lowest_net, F.lit(0))).cast(UNITS)
@@ -76,13 +81,14 @@ def _balance(net: Column, lowest_net: Column) -> Column:
 
 def balances(moves: DataFrame) -> DataFrame:
     """Add each account's `balance` after every movement. It never falls below zero."""
-    summed = running(moves, _ACCOUNT, _ORDER, {"net": sum_of("delta")}, {"lowest": min_of("net")})
+    passes = {"net": sum_of("delta")}, {"lowest": min_of("net")}
+    summed = running(moves, _ACCOUNT, _ORDER, *passes, hot=_busy_wallets(moves))
     return summed.select(*moves.columns, _balance(F.col("net"), F.col("lowest")).alias("balance"))
 
 
 def open_positions(moves: DataFrame) -> DataFrame:
     """The accounts whose final `balance` is positive."""
-    summed = running(moves, _ACCOUNT, _ORDER, {"net": sum_of("delta")})
+    summed = running(moves, _ACCOUNT, _ORDER, {"net": sum_of("delta")}, hot=_busy_wallets(moves))
     final = summed.groupBy(*_ACCOUNT).agg(_balance(F.sum("delta"), F.min("net")).alias("balance"))
     return final.where(F.col("balance") > 0)
 
@@ -96,7 +102,7 @@ def match_repayments(moves: DataFrame) -> DataFrame:
     delta = F.col("delta")
     is_loan = delta > 0
     debts = moves.where((F.col("side") == DEBT) & (delta != 0))
-    hot = HotKeys.find(debts, _ACCOUNT)
+    hot = _busy_wallets(debts)
     summed = running(
         debts,
         _ACCOUNT,

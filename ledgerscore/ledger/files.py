@@ -1,7 +1,7 @@
 """Checking and loading exports that come as whole JSON files, each an array of records.
 
 Input is a table of (file_id, file_name, content). Older files have other layouts, and the layout is
-a property of a file. An ordinary file is therefore parsed, judged and split into records within its
+a property of a file. An ordinary file is therefore parsed, checked and split into records within its
 own row, without a shuffle. A large one is cut into pieces whose findings are merged.
 """
 
@@ -92,10 +92,10 @@ def check_files(files: DataFrame) -> DataFrame:
     """Each file's `status` and `n_records`. Only a faulty file keeps its `content`."""
     layout = _Layout()
     ordinary, large = split_off_large(files)
-    verdicts = _judged(ordinary, layout).select(*_VERDICT)
+    verdicts = _checked(ordinary, layout).select(*_VERDICT)
     if large is None:
         return verdicts
-    return verdicts.union(_verdicts_on_large(large, _judged_by_piece(cut_into_pieces(large), layout)))
+    return verdicts.union(_verdicts_on_large(large, _checked_by_piece(cut_into_pieces(large), layout)))
 
 
 def faulty_files(verdicts: DataFrame) -> DataFrame:
@@ -120,11 +120,11 @@ def parse_files(files: DataFrame, fields: StructType | None = DETAIL_FIELDS) ->
     fields = infer_fields(files) if fields is None else fields
     layout = _Layout(fields.names)
     ordinary, large = split_off_large(files)
-    rows = materialize(_ledger_rows(_judged(ordinary, layout), layout, fields))
+    rows = materialize(_ledger_rows(_checked(ordinary, layout), layout, fields))
     verdicts = rows.where(F.coalesce("position", F.lit(0)) == 0).select(*_VERDICT)
     if large is not None:
         pieces = cut_into_pieces(large)
-        findings = _judged_by_piece(pieces, layout)
+        findings = _checked_by_piece(pieces, layout)
         verdicts = verdicts.union(_verdicts_on_large(large, findings))
         sound = pieces.join(findings.where(F.col("status") == OK), ["file_id", "piece"])
         rows = rows.union(_ledger_rows(_with_seconds(_parsed(sound), layout), layout, fields))
@@ -146,7 +146,7 @@ def records_of_files(files: DataFrame) -> DataFrame:
         return found
     pieces = cut_into_pieces(large)
     needed = F.col("n_records").isNotNull() | (F.col("piece") == 0)
-    findings = _judged_by_piece(pieces, _Layout()).where(needed)
+    findings = _checked_by_piece(pieces, _Layout()).where(needed)
     return found.union(records(_parsed(pieces.join(findings, ["file_id", "piece"]))))
 
 
@@ -199,12 +199,12 @@ def _status(layout: _Layout) -> Column:
     )
 
 
-def _judged(files: DataFrame, layout: _Layout) -> DataFrame:
-    judged = _examined(files, layout).withColumn("status", _status(layout))
-    return judged.withColumn("content", F.when(F.col("status") != OK, F.col("content")))
+def _checked(files: DataFrame, layout: _Layout) -> DataFrame:
+    checked = _examined(files, layout).withColumn("status", _status(layout))
+    return checked.withColumn("content", F.when(F.col("status") != OK, F.col("content")))
 
 
-def _judged_by_piece(pieces: DataFrame, layout: _Layout) -> DataFrame:
+def _checked_by_piece(pieces: DataFrame, layout: _Layout) -> DataFrame:
     """For each piece, the position at which it starts and the findings on its whole file."""
     file, count = Window.partitionBy("file_id"), F.col("n_records")
     # Pieces with timestamps at the top overrule those with theirs in the payload.
@@ -233,7 +233,7 @@ def _position() -> Column:
     return (F.col("start") + F.col("place")).alias("position")
 
 
-def _ledger_rows(judged: DataFrame, layout: _Layout, fields: StructType) -> DataFrame:
+def _ledger_rows(checked: DataFrame, layout: _Layout, fields: StructType) -> DataFrame:
     """The verdict columns with a ledger row for every record, or once alone for a faulty file."""
     usable = F.when(F.col("status") == OK, F.arrays_zip("records", "payloads", "seconds"))
     values = {
@@ -253,7 +253,7 @@ def _ledger_rows(judged: DataFrame, layout: _Layout, fields: StructType) -> Data
     wanted = (LEDGER_NAMES.get(name, name) for name in fields.names)
     names = distinct_names(wanted, taken=[*_VERDICT, "position", *CORE_COLUMNS])
     columns |= {name: _further_field(field, layout) for name, field in zip(names, fields)}
-    records = judged.select(*_VERDICT, "layout", "start", _each(usable)).withColumns(values)
+    records = checked.select(*_VERDICT, "layout", "start", _each(usable)).withColumns(values)
     return records.select(*_VERDICT, _position(), *aliased(columns))
 
 

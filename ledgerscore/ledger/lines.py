@@ -27,7 +27,7 @@ RECORD_SCHEMA = {
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Judge each `line` of a batch or stream.
+    """Check each `line` of a batch or stream.
 
     A good one becomes the ledger's core columns and a bad one keeps its text; `status` says which.
     """

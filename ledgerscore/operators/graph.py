@@ -73,7 +73,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _merge_step(edges: DataFrame, seed: int) -> DataFrame:
     def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+        return F.xxhash64(F.lit(f"step {seed}"), node)
 
     best = edges.groupBy("node").agg(
         F.min_by("neighbour", priority("neighbour")).alias("best"), F.count("*").alias("degree")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscore.functions.columns import aliased
-from ledgerscore.operators.skew import PARTS, HotKeys
+from ledgerscore.operators.skew import HotKeys
 from ledgerscore.sources.scratch import materialize
 
 Frame = tuple[int, int]
@@ -61,7 +61,7 @@ def running(
 
     A later pass may use the columns of an earlier one. `order` should tell a key's rows apart, as
     rows that tie stay in one block. Without keys, all rows form one sequence. `hot` spares the
-    search for hot keys where they are already known.
+    search where the hot values of some of the keys are already known.
     """
     hot = HotKeys.find(rows, keys) if hot is None else hot
     if not hot:
@@ -88,14 +88,10 @@ def _in_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], hot: HotKeys
 ) -> DataFrame:
     """Number the blocks of hot keys in order; rows of other keys get a null block."""
-    tagged = hot.with_parts(rows)
-    ordinary = tagged.where(F.col(PARTS) == 1).withColumn(_BLOCK, F.lit(None).cast("int"))
-    ranged = tagged.where(F.col(PARTS) > 1).repartitionByRange(
-        sum(hot.parts.values()), *keys, *order
-    )
+    ordinary = rows.where(~hot.holds()).withColumn(_BLOCK, F.lit(None).cast("int"))
+    ranged = rows.where(hot.holds()).repartitionByRange(sum(hot.parts.values()), *keys, *order)
     # Range bounds come from a sample, so they are fixed by writing before the blocks are used twice.
-    blocks = materialize(ranged.drop(PARTS).withColumn(_BLOCK, F.spark_partition_id()))
-    return ordinary.drop(PARTS).unionByName(blocks)
+    return ordinary.union(materialize(ranged.withColumn(_BLOCK, F.spark_partition_id())))
 
 
 def _across_blocks(

@@ -57,7 +57,7 @@ def similar_pairs(
 def common_members(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Each pair of owners `a` and `b`, repeated with every member that both of them have."""
     involved = materialize(pairs.select(F.explode(F.array("a", "b")).alias("owner")).distinct())
-    held = members.join(involved, "owner", "left_semi")
+    held = salted_join(members, involved, ["owner"], spread_by="token", how="left_semi")
     of_a, of_b = (held.withColumnRenamed("owner", side) for side in ("a", "b"))
     offered = salted_join(pairs, of_a, ["a"], spread_by="b")
     return salted_join(offered, of_b, of_b.columns, spread_by="a", hot=HotKeys.find(pairs, ["b"]))

@@ -59,6 +59,10 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.parts)
 
+    def holds(self) -> Column:
+        """Whether a row's key is hot."""
+        return _hash_of(self.keys).isin(list(self.parts))
+
     def with_parts(self, rows: DataFrame) -> DataFrame:
         """Add the number of parts of each row's key, which is 1 for an ordinary key."""
         if not self:

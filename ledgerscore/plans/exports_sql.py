@@ -87,7 +87,7 @@ _LINES = """lines AS (
     FROM export_lines)"""
 
 INGESTED_LINES = f"""{_LINES},
-    judged AS (
+    checked AS (
         SELECT *, coalesce((record ->> '/userWallet'), (record ->> '/user')) AS wallet,
             (record ->> '/timestamp') AS t, {_seconds("t")} AS seconds,
             CASE WHEN record IS NULL THEN 'malformed' WHEN wallet IS NULL THEN 'no_wallet'
@@ -97,9 +97,9 @@ INGESTED_LINES = f"""{_LINES},
         SELECT line_id, {_unwrapped("(record -> '/_id')", "$oid")} AS id, wallet AS "user",
             coalesce({_text_of_line("type")}, 'nan') AS type, seconds AS timestamp,
             {usd(_text_of_line("amount"), _text_of_line("assetPriceUSD"))} AS amountUSD
-        FROM judged WHERE status = 'ok'),
+        FROM checked WHERE status = 'ok'),
     ingested AS (
-        SELECT * FROM (SELECT line_id, file_name, status FROM judged) LEFT JOIN good USING (line_id))"""
+        SELECT * FROM (SELECT line_id, file_name, status FROM checked) LEFT JOIN good USING (line_id))"""
 
 _LEAVES = f"""{_LINES},
     nodes AS (

@@ -124,7 +124,7 @@ def score_with_fading(ledger: DataFrame, half_life: int = 30 * DAY) -> DataFrame
     latest, *occurs = rows.agg(
         F.max("timestamp"), *(F.bool_or(F.col("type") == name) for name in STANDARD_TYPES)
     ).first()
-    # A type that has faded to nothing still occurs, so that is judged on the unweighted rows.
+    # A type that has faded to nothing still occurs, so that is decided on the unweighted rows.
     spec = STANDARD.among([name for name, found in zip(STANDARD_TYPES, occurs) if found])
     weight = F.pow(0.5, ((latest or 0) - F.col("timestamp")) / half_life)
     return score_population(derive_features(materialize(wallet_totals(rows, weight=weight)), spec))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerscore.operators import graph, skew
 from ledgerscore.operators.nearest import nearest_neighbours
 from ledgerscore.operators.quantiles import exact_quantiles
-from ledgerscore.operators.running import BEFORE, WHOLE_KEY, max_of, min_of, running, sum_of
+from ledgerscore.operators.running import BEFORE, WHOLE_KEY, max_of, min_of, running, sum_of, with_position
 from ledgerscore.operators.similar_sets import similar_pairs
 from ledgerscore.operators.temporal import as_of_join
 from tests.compare import assert_same_rows
@@ -67,6 +67,11 @@ def test_running_measures_carry_across_blocks(spark):
     assert_same_rows(found, expected)
 
 
+def test_positions_run_through_all_rows_without_a_key(spark):
+    found = with_position(spark.range(500), [], [F.desc("id")], "position")
+    assert_same_rows(found, [(number, 500 - number) for number in range(500)])
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_a_plain_join(spark, how):
     keys = [7] * 200 + [None] * 100 + [8] * 100 + list(range(20))
