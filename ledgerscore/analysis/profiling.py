@@ -104,7 +104,10 @@ def profile_export(files: DataFrame, preview_records: int = 5) -> ExportProfile:
 
 
 def _tallies(records: DataFrame) -> DataFrame:
-    """Every count of the profile, as (section, item, kind, n), from one pass over the records."""
+    """Every count of the profile, as (section, item, kind, n), from one pass over the records.
+
+    A file counts once, as 'readable' or 'unreadable', and under its name if it has any records.
+    """
     record = F.col("record")
     no_text = F.lit(None).cast("string")
 
@@ -112,7 +115,7 @@ def _tallies(records: DataFrame) -> DataFrame:
         return F.struct(F.lit(section).alias("section"), item.alias("item"), kind.alias("kind"))
 
     verdict = F.when(F.col("readable"), "readable").otherwise("unreadable")
-    filled_file = F.when(record.isNotNull(), F.col("file_id").cast("string"))
+    filled_file = F.when(record.isNotNull(), F.col("file_name"))
     action, payload_type = F.col("action"), text_or_missing(J.as_text(F.col("type")))
     of_record = F.array(
         F.when(F.coalesce("position", F.lit(0)) == 0, tally(verdict, filled_file)),
@@ -136,8 +139,8 @@ def _tallies(records: DataFrame) -> DataFrame:
 def _first_records(files: DataFrame, tallies: DataFrame, wanted: int) -> DataFrame:
     """The first records by file and position. Only the files that can hold them are parsed again."""
     filled = tallies.where((F.col("section") == "readable") & F.col("item").isNotNull())
-    ids = filled.select(F.col("item").try_cast("long").alias("id")).orderBy("id").take(wanted)
-    records = records_of_files(files.where(F.col("file_id").isin([row.id for row in ids])))
+    names = [row["item"] for row in filled.orderBy("item").take(wanted)]
+    records = records_of_files(files.where(F.col("file_name").isin(names))).dropna(subset="record")
     fields = F.transform(J.members(F.col("record")), lambda m: F.struct(m.key, J.as_text(m.value)))
-    first = records.orderBy("file_id", "position").limit(wanted)
-    return first.select("file_id", "position", F.map_from_entries(fields).alias("record"))
+    first = records.orderBy("file_name", "position").limit(wanted)
+    return first.select("file_name", "position", F.map_from_entries(fields).alias("record"))

@@ -1,13 +1,16 @@
 """The command line: `python -m ledgerscore <command>`."""
 
 import argparse
+import difflib
 import inspect
 import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import ParseException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerscore import workflows
@@ -27,8 +30,9 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the wallets of a folder of JSON exports, and write the scores and their report."""
     workflows.score_files(read_export_files(spark, args.input), args.output, args.strict)
     _show_rejected(spark, args.output)
-    for name in ("report", "four_bands"):
-        Table(spark, f"{args.output}/{name}").read().show(_SHOWN_ROWS, truncate=False)
+    report = Table(spark, f"{args.output}/report").read()
+    report.orderBy(F.desc("section"), F.col("item").try_cast("int"), "item").show(_SHOWN_ROWS)
+    Table(spark, f"{args.output}/four_bands").read().show()
     print("Scores:", *Table(spark, f"{args.output}/scores_csv").current_paths())
 
 
@@ -90,7 +94,21 @@ def _show_rejected(spark: SparkSession, output: str) -> None:
 
 def _option(text: str) -> tuple[str, object]:
     name, _, value = text.partition("=")
-    return name, json.loads(value)
+    try:
+        return name, json.loads(value)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not name=value with a JSON value") from None
+
+
+def _job_name(name: str) -> str:
+    if name not in JOBS:
+        similar = ", ".join(difflib.get_close_matches(name, JOBS)) or "the command 'jobs'"
+        raise argparse.ArgumentTypeError(f"no job is called {name!r}; try {similar}")
+    return name
+
+
+def _path(text: str) -> str:
+    return text.rstrip("/") or text
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -99,8 +117,8 @@ def _parser() -> argparse.ArgumentParser:
 
     def add(command: Command, needs_output: bool = True) -> argparse.ArgumentParser:
         added = commands.add_parser(command.__name__, help=command.__doc__)
-        added.add_argument("--input", required=True, help="the file or folder to read")
-        added.add_argument("--output", required=needs_output, help="the folder for the tables")
+        added.add_argument("--input", type=_path, required=True, help="the file or folder to read")
+        added.add_argument("--output", type=_path, required=needs_output, help="the folder for the tables")
         added.set_defaults(command=command)
         return added
 
@@ -114,7 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     add(ingest)
     add(watch).add_argument("--every", default="1 minute", help="the time between batches")
     running = add(run)
-    running.add_argument("job", choices=JOBS, metavar="job")
+    running.add_argument("job", type=_job_name)
     running.add_argument("options", nargs="*", type=_option, help="name=value, with a JSON value")
     commands.add_parser("jobs", help="List the named jobs.").set_defaults(command=None)
     return parser
@@ -131,7 +149,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         args.command(SparkSession.getActiveSession() or build_session(), args)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileNotFoundError, ParseException, ValueError) as error:
         print(f"ledgerscore: {error}", file=sys.stderr)
         return 1
     return 0

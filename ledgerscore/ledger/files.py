@@ -133,12 +133,12 @@ def parse_files(files: DataFrame, fields: StructType | None = DETAIL_FIELDS) ->
 
 
 def records_of_files(files: DataFrame) -> DataFrame:
-    """One (file_id, readable, position, record) per record, and one row for a file without any."""
+    """One (file_name, readable, position, record) per record, and one row for a file without any."""
 
     def records(parsed: DataFrame) -> DataFrame:
         readable = F.col("n_records").isNotNull().alias("readable")
-        rows = parsed.select("file_id", "start", readable, _each(F.when(readable, F.col("records"))))
-        return rows.select("file_id", "readable", _position(), F.col("parts").alias("record"))
+        rows = parsed.select("file_name", "start", readable, _each(F.when(readable, F.col("records"))))
+        return rows.select("file_name", "readable", _position(), F.col("parts").alias("record"))
 
     ordinary, large = split_off_large(files)
     found = records(_counted(_parsed(ordinary)))

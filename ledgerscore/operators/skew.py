@@ -53,7 +53,8 @@ class HotKeys:
         all_rows = sizes.pop(None, 0)
         part_rows = max(all_rows / all_parts, floor / PARTS_PER_PARTITION)
         parts = {key: math.ceil(size / part_rows) for key, size in sizes.items() if size > part_rows}
-        _log.info("%d hot values of %s, split into %d parts", len(parts), keys, sum(parts.values()))
+        if parts:
+            _log.info("%d hot values of %s, split into %d parts", len(parts), keys, sum(parts.values()))
         return cls(tuple(keys), parts, all_rows)
 
     def __bool__(self) -> bool:

@@ -19,9 +19,12 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """
     root = Location(spark, path).require()
     scan = spark.read.load(root.path, "binaryFile", recursiveFileLookup=True)
+    urls = scan.inputFiles()
+    if not urls:
+        raise FileNotFoundError(f"input folder holds no files: {root.path}")
     filled = scan.select(_file_name(root), F.col("content").cast("string"))
     # Spark lists empty files but gives no row for them, and they must be reported as faulty.
-    listed = spark.createDataFrame(pa.table({"url": pa.array(scan.inputFiles(), pa.string())}))
+    listed = spark.createDataFrame(pa.table({"url": urls}))
     empty = listed.select(_file_name(root, "url")).join(filled, "file_name", "left_anti")
     files = filled.union(empty.withColumn("content", F.lit("")))
     return files.select(F.xxhash64("file_name").alias("file_id"), "*")

@@ -59,6 +59,7 @@ class Version:
     partitioned: bool
     keys: list[str]
     schema: dict
+    owner: str | None
 
 
 class Table:
@@ -77,6 +78,12 @@ class Table:
         self._partition_by = list(partition_by)
         self._format = file_format
         self._keys: list[str] = []
+        self._owner: str | None = None
+
+    def claim(self, owner: str) -> None:
+        """Write as `owner` from now on. The table then refuses writes by anyone else."""
+        self._owner = owner
+        self._require_ownership()
 
     def has_version(self, number: int) -> bool:
         """Whether the write with this number was completed."""
@@ -129,6 +136,10 @@ class Table:
         finished = {write.group() for write in writes if int(write["number"]) < following}
         return self._paths(sorted(finished - needed))
 
+    def _require_ownership(self) -> None:
+        if self.has_version(0) and self.version(0).owner != self._owner:
+            raise ValueError(f"the table at {self.path} belongs to another job or checkpoint")
+
     def _version_file(self, number: int) -> Location:
         return self._root / f"_versions/{number}.json"
 
@@ -139,13 +150,15 @@ class Table:
         return [f"{self.path}/{folder}" for folder in folders]
 
     def _write(self, rows: DataFrame) -> str:
+        self._require_ownership()
         folder = f"write={self.next_number()}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.format(self._format).options(**_FORMAT_OPTIONS[self._format])
         writer.partitionBy(self._partition_by).save(f"{self.path}/{folder}")
         return folder
 
     def _version_of(self, folders: list[str], schema: StructType) -> Version:
-        return Version(folders, self._format, bool(self._partition_by), self._keys, schema.jsonValue())
+        partitioned = bool(self._partition_by)
+        return Version(folders, self._format, partitioned, self._keys, schema.jsonValue(), self._owner)
 
     def _commit(self, folders: list[str], schema: StructType) -> Version:
         number, version = self.next_number(), self._version_of(folders, schema)

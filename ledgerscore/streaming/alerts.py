@@ -25,6 +25,7 @@ class LiquidationAlerts(StreamJob):
         super().__init__(spark, folder)
         self.events = Table(spark, f"{self.folder}/events")
         self.alerts = KeyedTable(spark, f"{self.folder}/alerts", ["seq"])
+        self.own_tables += [self.events, self.alerts]
 
     def prepare(self, source: DataFrame) -> DataFrame:
         events = dated_rows(clean(source)).where(F.col("type").isin(BORROW, LIQUIDATION))
@@ -59,6 +60,7 @@ class RiskyBorrowAlerts(StreamJob):
         super().__init__(spark, folder)
         self.scores = Table(spark, f"{self.folder}/scores")
         self.alerts = Table(spark, f"{self.folder}/alerts")
+        self.own_tables += [self.alerts]
         if not self.scores.has_version(0):
             self.scores.replace(score_ledger(clean(export)).select("user", "credit_score"))
 

@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder, a checkpoint, and batches that are safe to repeat."""
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import Self
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerscore.session import unless_set
+from ledgerscore.sources.filesystem import Location
 from ledgerscore.sources.scratch import materialize, short_lived_scratch
+from ledgerscore.sources.tables import Table
 
 # No job has a watermark, since a row counts however late it is. State therefore grows with the
 # number of keys and belongs on disk, unless the session has chosen otherwise.
@@ -25,12 +28,14 @@ class StreamJob(ABC):
     """A stream whose checkpoint and tables lie in one folder, from which it resumes after a stop.
 
     Spark may deliver a batch again after a failure. A job writes batch n as version n of its
-    tables and skips a version that exists, so every row takes effect exactly once.
+    `own_tables` and skips a version that exists, so every row takes effect exactly once. That holds
+    only if nothing else writes to them, so they are tied to the checkpoint.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
+        self.own_tables: list[Table] = []
 
     def prepare(self, source: DataFrame) -> DataFrame:
         """The streaming transformation. If it aggregates, a batch holds the groups that changed."""
@@ -42,6 +47,11 @@ class StreamJob(ABC):
 
     def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every `interval`, such as '1 minute', or without one until input runs out."""
+        identity = Location(self.spark, f"{self.folder}/checkpoint/identity")
+        if not identity.exists():
+            identity.create_text(uuid.uuid4().hex)
+        for table in self.own_tables:
+            table.claim(identity.read_text())
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(source).writeStream.outputMode("update").trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")

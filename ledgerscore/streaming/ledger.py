@@ -17,6 +17,7 @@ class LineIngestion(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.store = LineStore(spark, self.folder)
+        self.own_tables += [self.store.ledger, self.store.quarantine]
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return parse_lines(source)
@@ -34,6 +35,7 @@ class RepeatFilter(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.ledger = Table(spark, f"{self.folder}/ledger")
+        self.own_tables += [self.ledger]
 
     def prepare(self, source: DataFrame) -> DataFrame:
         version = F.struct(record_key(), "store_version").alias("version")

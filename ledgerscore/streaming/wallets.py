@@ -19,6 +19,7 @@ class LiveFeatures(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.wallets = FeatureStore(spark, f"{self.folder}/features")
+        self.own_tables += [self.wallets.table]
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return wallet_totals(clean(source))
@@ -34,6 +35,7 @@ class LiveScores(LiveFeatures):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.scores = ScoreStore(spark, f"{self.folder}/scores")
+        self.own_tables += [self.scores.table]
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         super().write_batch(batch, number)
@@ -46,6 +48,7 @@ class LiveHours(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.hours = KeyedTable(spark, f"{self.folder}/hours", ["hour_start", "type"])
+        self.own_tables += [self.hours]
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return hourly_totals(clean(source))
@@ -65,6 +68,7 @@ class LiveSessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.sessions = KeyedTable(spark, f"{self.folder}/sessions", ["user", "session_start"])
+        self.own_tables += [self.sessions]
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return single_row_sessions(clean(source))
@@ -86,4 +90,7 @@ class LiveSessions(StreamJob):
             & (F.col("session_end") >= F.col("since"))
             & (F.col("session_start") <= F.col("until"))
         )
-        return materialize(self.sessions.read().join(materialize(reach), overlaps, "left_semi"))
+        # A constant bound lets the scan skip the files that hold only older sessions.
+        oldest = F.lit(batch.agg(F.min("session_start")).first()[0]) - SESSION_GAP
+        recent = self.sessions.read().where(F.col("session_end") >= oldest)
+        return materialize(recent.join(materialize(reach), overlaps, "left_semi"))

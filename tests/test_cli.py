@@ -98,6 +98,24 @@ def test_each_file_of_lines_is_loaded_once(spark, tmp_path, as_stream):
     assert {row.file_name for row in loaded.collect()} == {"monday/a b.jsonl", "tuesday/a b.jsonl"}
 
 
+def test_a_stream_shares_its_tables_with_no_other_job(spark, tmp_path, capsys):
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    (feed / "a.jsonl").write_text(json.dumps(txn("w")))
+    assert command("ingest", feed, tmp_path / "batch") == 0
+    with pytest.raises(ValueError, match="belongs to another job"):
+        LineIngestion(spark, tmp_path / "batch").catch_up(stream_export_lines(spark, feed))
+    LineIngestion(spark, tmp_path / "live").catch_up(stream_export_lines(spark, feed))
+    (feed / "b.jsonl").write_text(json.dumps(txn("w")))
+    assert command("ingest", feed, tmp_path / "live") == 1
+    assert "belongs to another job" in capsys.readouterr().err
+
+
+def test_an_empty_folder_does_not_replace_the_scores(spark, tmp_path, capsys):
+    assert command("score", tmp_path, tmp_path / "out") == 1
+    assert "holds no files" in capsys.readouterr().err
+
+
 def test_run_passes_options_and_writes_the_result(spark, awkward_data, tmp_path, capsys):
     assert command("run", awkward_data, tmp_path, "preview_ledger", "rows=3") == 0
     assert Table(spark, tmp_path / "preview_ledger" / "result").read().count() == 3
@@ -108,3 +126,8 @@ def test_run_passes_options_and_writes_the_result(spark, awkward_data, tmp_path,
 def test_jobs_lists_every_job_on_a_line(capsys):
     assert main(["jobs"]) == 0
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
+
+
+def test_every_job_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in JOBS if f"**`{name}`**" not in guide] == []

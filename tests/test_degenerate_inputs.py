@@ -1,4 +1,4 @@
-"""Jobs give their stated result when there is next to nothing to work on."""
+"""Jobs give their stated result on next to no rows, and on values at the ends of their ranges."""
 
 import json
 
@@ -30,3 +30,26 @@ def test_job(spark, data, name):
         assert_matches_sql(result, sql, data)
     else:
         assert {row.asDict().get("user", "w") for row in result.collect()} <= {"w"}
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "join_scores",
+        "sink_scores_csv",
+        "wallet_type_pivot",
+        "scores_recency_weighted",
+        "backfill_score_snapshots",
+        "daily_quality_audit",
+        "history_at_borrow",
+    ],
+)
+def test_extreme_values(spark, tmp_path, name):
+    # The addresses and types are made up to upset CSV quoting and column naming.
+    times = (-(2**63), 0, 253_402_300_799, 253_402_300_800, 2**63 - 1)
+    rows = [txn("edge", kind, time, "5") for time in times for kind in ("Borrow", "Repay")]
+    rows += [txn("both", amount=amount) for amount in ("inf", "-inf", "1e400", "9" * 78)]
+    rows += [txn(user, amount=str(3**i)) for i, user in enumerate(["\x00", "\r", '""', "\\", "user"])]
+    rows += [txn("kinds", kind) for kind in ("transaction_count", "Borrow_total_usd", "BORROW", "*")]
+    data = data_folder(tmp_path, wallet_txns=rows)
+    assert_matches_sql(JOBS[name](spark, data), restatement(name), data)
