@@ -9,7 +9,7 @@ from ledgerscore.ledger import payload
 from ledgerscore.ledger.cleaning import CORE_COLUMNS, STORE_WRAPPERS
 from ledgerscore.ledger.lines import LineStore
 from ledgerscore.ledger.records import records_of_lines, store_text
-from ledgerscore.sources.inputs import read_table
+from ledgerscore.sources.inputs import read_text_table
 from ledgerscore.sources.tables import output_folder, publish
 
 
@@ -17,7 +17,7 @@ def score_export_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Validate and clean JSON export files, score every wallet, and publish CSV and report."""
-    files = read_table(spark, data_dir, "export_files")
+    files = read_text_table(spark, data_dir, "export_files")
     return workflows.score_files(files, output_folder(spark, output_dir), strict)
 
 
@@ -25,14 +25,14 @@ def validate_export_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Say of each export file which fault, if any, bars it from scoring, and quarantine those."""
-    files = read_table(spark, data_dir, "export_files")
+    files = read_text_table(spark, data_dir, "export_files")
     verdicts = workflows.validate_files(files, output_folder(spark, output_dir), strict)
     return verdicts.select("file_id", "status", "n_records")
 
 
 def load_export_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the records of all sound export files, old layouts included, as one ledger table."""
-    files = read_table(spark, data_dir, "export_files")
+    files = read_text_table(spark, data_dir, "export_files")
     ledger = workflows.load_files(files, output_folder(spark, output_dir))
     return ledger.select("file_id", "position", *CORE_COLUMNS)
 
@@ -41,7 +41,7 @@ def profile_export_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Count a raw export's files, records, filled keys, actions and transaction types."""
-    files = read_table(spark, data_dir, "export_files")
+    files = read_text_table(spark, data_dir, "export_files")
     return workflows.profile_files(files, output_folder(spark, output_dir)).counts
 
 
@@ -50,13 +50,13 @@ def ingest_export_lines(
 ) -> DataFrame:
     """Load JSON lines into a ledger by day or a quarantine; a restart loads only what is missing."""
     store = LineStore(spark, output_folder(spark, output_dir))
-    store.load_missing(read_table(spark, data_dir, "export_lines"))
+    store.load_missing(read_text_table(spark, data_dir, "export_lines"))
     return store.all_lines().select("line_id", "status", *CORE_COLUMNS)
 
 
 def unwrap_store_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store's id and dates of each JSON line as text, whether they came wrapped or bare."""
-    records = records_of_lines(read_table(spark, data_dir, "export_lines"))
+    records = records_of_lines(read_text_table(spark, data_dir, "export_lines"))
     values = records.withColumns({name: J.member(F.col("record"), name) for name in STORE_WRAPPERS})
     texts = [store_text(F.col(name), name).alias(name) for name in STORE_WRAPPERS]
     return values.select("line_id", *texts).withColumnRenamed("_id", "id")
@@ -64,7 +64,7 @@ def unwrap_store_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_payload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every payload leaf of each JSON line under its dotted name, also written as a wide table."""
-    lines = read_table(spark, data_dir, "export_lines").select("line_id", "line")
+    lines = read_text_table(spark, data_dir, "export_lines").select("line_id", "line")
     leaves = payload.payload_leaves(records_of_lines(lines))
     wide = payload.flat_table(leaves, "line_id", payload.infer_flat_schema(leaves))
     publish(wide, output_folder(spark, output_dir), "flat_payloads")
@@ -73,5 +73,5 @@ def flatten_payload(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each payload key appears, vanishes or changes its kind across the daily files."""
-    lines = read_table(spark, data_dir, "export_lines").select("file_name", "line")
+    lines = read_text_table(spark, data_dir, "export_lines").select("file_name", "line")
     return payload.schema_history(payload.payload_leaves(records_of_lines(lines)))

@@ -22,7 +22,7 @@ from ledgerscore.scoring.model import (
     score_population,
     score_populations,
 )
-from ledgerscore.sources.inputs import read_table
+from ledgerscore.sources.inputs import read_table, read_text_table
 from ledgerscore.sources.scratch import materialize
 from ledgerscore.sources.tables import output_folder, publish
 
@@ -34,7 +34,7 @@ def score_with_saved_bounds(
     model_path = f"{output_folder(spark, output_dir)}/model"
     fitted_on = build_features(read_ledger(spark, data_dir))
     ScoreModel.fit(fitted_on).save(spark, model_path)
-    lines = materialize(parse_lines(read_table(spark, data_dir, "export_lines").select("line")))
+    lines = materialize(parse_lines(read_text_table(spark, data_dir, "export_lines").select("line")))
     scored = ScoreModel.load(spark, model_path).score(build_features(lines))
     known = fitted_on.select("user", F.lit(True).alias("known"))
     return scored.select("user", "credit_score").join(known, "user", "left").fillna(False)

@@ -8,12 +8,25 @@ from ledgerscore.sources.filesystem import Location
 # A long backlog is worked off in batches of this size, so that a stop loses only one of them.
 MAX_BATCH_BYTES = 256 * 2**30
 
+_SMALL_BYTES_PER_CORE = 8 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table."""
     return spark.read.parquet(_location(spark, data_dir, name).path)
 
 
+def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table of JSON text, spread over all cores if it is too small to be read by all.
+
+    Such text compresses so well that a single row group can take long to parse.
+    """
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    if _location(spark, data_dir, name).size() >= cores * _SMALL_BYTES_PER_CORE:
+        return rows
+    return rows.repartition(cores, rows.columns[0])
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 0
 ) -> DataFrame:
