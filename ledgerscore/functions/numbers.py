@@ -70,6 +70,7 @@ def log_scale(value: Column) -> Column:
 def unit_scale(value: Column, low: Column | float, high: Column | float) -> Column:
     """Map low..high onto 0..1, clipping values outside it. An empty range maps to 0."""
     share = F.try_divide(value - low, F.lit(high - low))
+    # An empty range makes the share null, which `greatest` passes over.
     return F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
 
 

@@ -67,7 +67,6 @@ class StoredLedger:
         return before.select("user").unionByName(after.select("user")).dropna().distinct()
 
     def _as_stored(self, raw: DataFrame, origin: str) -> DataFrame:
-        kept = [name for name in clean(raw).columns if name in STANDARD_COLUMNS and name != "seq"]
-        latest = latest_records(raw, "deleted", *sorted(kept, key=STANDARD_COLUMNS.index))
+        latest = latest_records(raw, "deleted", *(name for name in STANDARD_COLUMNS if name != "seq"))
         stamps = {"origin": F.lit(origin), "written_in": F.lit(self.table.next_number())}
         return latest.withColumnRenamed("seq", "source_seq").withColumns(stamps)

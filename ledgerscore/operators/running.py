@@ -7,7 +7,7 @@ to is carried in from a table with one row per block.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -100,32 +100,38 @@ def _across_blocks(
     order: Sequence[Column | str],
     measures: Mapping[str, Measure],
 ) -> DataFrame:
-    block_id = F.struct(*keys, _BLOCK)
-    per_block = (
-        rows.where(F.col(_BLOCK).isNotNull())
-        .groupBy(*keys, _BLOCK)
-        .agg(*aliased({name: m.aggregate(m.value) for name, m in measures.items()}))
-    )
-    of_other_blocks = {
-        f"_carried_{name}": Measure(
-            name, WHOLE_KEY if m.frame == WHOLE_KEY else BEFORE, m.aggregate, m.combine
-        )
-        for name, m in measures.items()
-    }
-    carried = per_block.select(
-        block_id.alias("_block_id"), *aliased(_over_window(of_other_blocks, keys, [_BLOCK]))
-    )
-
     def completed(name: str, measure: Measure) -> Column:
         combine = F.coalesce if measure.frame == WHOLE_KEY else measure.combine
-        return combine(F.col(f"_carried_{name}"), F.col(name))
+        return combine(F.col("_carried")[name], F.col(name))
 
-    # The number of shuffle partitions, not the data, bounds the blocks and so this broadcast.
+    same_block = F.struct(*keys, _BLOCK) == F.col("_block_id")
     return (
         rows.withColumns(_over_window(measures, [*keys, _BLOCK], order))
-        .join(F.broadcast(carried), block_id == F.col("_block_id"), "left")
+        .join(F.broadcast(_carried(rows, keys, measures)), same_block, "left")
         .withColumns({name: completed(name, measure) for name, measure in measures.items()})
-        .drop("_block_id", *of_other_blocks)
+        .drop("_block_id", "_carried")
+    )
+
+
+def _carried(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+    """What a key's other blocks add to each of its blocks.
+
+    Only a block's first and last key can go on in another, so there are at most two rows per block.
+    The number of shuffle partitions bounds the blocks, which makes this safe to broadcast.
+    """
+    per_block = (
+        rows.where(F.col(_BLOCK).isNotNull())
+        .groupBy(*keys, _BLOCK)
+        .agg(*aliased({name: measure.aggregate(measure.value) for name, measure in measures.items()}))
+        .withColumns(_over_window({"_blocks": sum_of(F.lit(1), WHOLE_KEY)}, keys, [_BLOCK]))
+    )
+    of_other_blocks = {
+        name: replace(measure, value=name, frame=WHOLE_KEY if measure.frame == WHOLE_KEY else BEFORE)
+        for name, measure in measures.items()
+    }
+    return per_block.where(F.col("_blocks") > 1).select(
+        F.struct(*keys, _BLOCK).alias("_block_id"),
+        F.struct(*aliased(_over_window(of_other_blocks, keys, [_BLOCK]))).alias("_carried"),
     )
 
 

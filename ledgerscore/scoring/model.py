@@ -106,7 +106,10 @@ class ScoreModel:
         weights: Mapping[str, float] = WEIGHTS,
         input_bounds: Mapping[str, Bounds] | None = None,
     ) -> "ScoreModel":
-        """Measure the bounds on these wallets; those of the inputs may be given instead."""
+        """Measure the bounds on these wallets; those of the inputs may be given instead.
+
+        The features are read twice, so they should be stored, as those of `build_features` are.
+        """
         if unknown := set(weights) - set(INPUTS):
             raise ValueError(f"weights for unknown inputs: {', '.join(sorted(unknown))}")
         inputs = prepared_inputs(features, spec)
