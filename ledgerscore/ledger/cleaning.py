@@ -20,6 +20,13 @@ from ledgerscore.sources.inputs import read_table
 
 PAYLOAD = "actionData"
 
+# The fields that are read from a payload which comes as JSON text rather than as a struct.
+_LEG = "struct<symbol: string, amount: string, priceUSD: string>"
+TEXT_PAYLOAD_SCHEMA = (
+    "type string, amount string, assetSymbol string, assetPriceUSD string, "
+    f"counterpartyId string, liquidatorId string, collateral {_LEG}, principal {_LEG}"
+)
+
 # The document store's own fields, and the key under which it may wrap each value.
 STORE_WRAPPERS = {"_id": "$oid", "createdAt": "$date", "updatedAt": "$date"}
 
@@ -117,6 +124,8 @@ def flatten(raw: DataFrame) -> DataFrame:
     """
     if PAYLOAD not in raw.columns:
         return raw
+    if isinstance(raw.schema[PAYLOAD].dataType, StringType):
+        raw = raw.withColumn(PAYLOAD, F.from_json(PAYLOAD, TEXT_PAYLOAD_SCHEMA))
     payload_type = raw.schema[PAYLOAD].dataType
     if not isinstance(payload_type, StructType):
         raise ValueError(f"{PAYLOAD} must be an object, not {payload_type.simpleString()}")

@@ -125,6 +125,13 @@ def test_times_of_any_type_become_epoch_seconds(spark, as_on_a_cluster, time, da
     assert clean(raw, unit).first().timestamp == START
 
 
+def test_a_payload_may_come_as_json_text(spark):
+    payloads = ['{"type": "Repay", "amount": 4, "assetPriceUSD": "0.5"}', "no JSON", None]
+    rows = [("w", 0, payload) for payload in payloads]
+    ledger = clean(spark.createDataFrame(rows, "userWallet string, timestamp long, actionData string"))
+    assert [(row.type, row.amountUSD) for row in ledger.collect()] == [("Repay", 2), ("nan", 0), ("nan", 0)]
+
+
 def test_missing_columns_are_named(spark):
     raw = spark.createDataFrame([], FLAT)
     with pytest.raises(MissingColumnsError, match=r"userWallet\), assetPriceUSD, type or .*action"):
