@@ -12,9 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscore.operators.kernels import breadth_first
-from ledgerscore.operators.skew import PARTS, HotKeys, salted_join, shuffle_partitions
-from ledgerscore.sources.scratch import materialize
+from ledgerscore.operators.kernels import breadth_first, component_leaders
+from ledgerscore.operators.skew import PARTS, HotKeys, hot_key_rows, salted_join, shuffle_partitions
+from ledgerscore.sources.scratch import materialize, materialize_observing
 
 # A component with at most this many edges is searched within one task.
 MAX_LOCAL_EDGES = 500_000
@@ -50,19 +50,21 @@ def _join_at(end: str, edges: DataFrame, nodes: DataFrame, hubs: HotKeys, how: s
     return salted_join(edges, lookup, [end], _OTHER_END[end], how, replace(hubs, keys=[end]))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
     """Each node's `component`, named by its least node, with that one's `size` and `edge_count`.
 
     Randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the neighbour
     with the least hash. The graph shrinks by a constant factor per step, so even a long chain takes
-    a logarithmic number of steps, and all steps together cost a small multiple of the first.
+    a logarithmic number of steps, and all steps together cost a small multiple of the first. Once a
+    step leaves no more than `max_local_edges`, a single task finishes that remainder.
     """
-    merges, hubs = [], HotKeys.find(edges, ["node"])
-    while hubs.all_rows or not merges:
-        merges.append(_merge_step(edges, seed=len(merges)))
-        edges = _contracted(edges, merges[-1], hubs)
-        hubs = HotKeys.find(edges, ["node"])
-    labelled = materialize(reduce(_follow_merges, reversed(merges)))
+    steps, edges_left = [], math.inf
+    while edges_left > max_local_edges:
+        steps.append(_merge_step(edges, seed=len(steps)))
+        edges, edges_left = materialize_observing(_contracted(edges, *steps[-1]), F.count("*"))
+    node_type = edges.schema["node"].dataType.simpleString()
+    remainder = edges.coalesce(1).mapInArrow(component_leaders, f"node {node_type}, leader {node_type}")
+    labelled = materialize(reduce(_follow_merges, reversed(steps), remainder))
     components = labelled.groupBy("leader").agg(
         F.min("node").alias("component"),
         F.count("*").alias("size"),
@@ -71,7 +73,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return salted_join(labelled, components, ["leader"], spread_by="node").drop("leader", "degree")
 
 
-def _merge_step(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_step(edges: DataFrame, seed: int) -> tuple[DataFrame, HotKeys]:
+    """Each node's `leader` and `degree`, and the nodes with too many edges for one task."""
+
     def priority(node: str) -> Column:
         return F.xxhash64(F.lit(f"step {seed}"), node)
 
@@ -79,19 +83,23 @@ def _merge_step(edges: DataFrame, seed: int) -> DataFrame:
         F.min_by("neighbour", priority("neighbour")).alias("best"), F.count("*").alias("degree")
     )
     leader = F.when(priority("best") < priority("node"), F.col("best")).otherwise(F.col("node"))
-    return materialize(best.select("node", leader.alias("leader"), "degree"))
+    merge, most = materialize_observing(best.select("node", leader.alias("leader"), "degree"), F.max("degree"))
+    has_hubs = (most or 0) > hot_key_rows(edges.sparkSession)
+    return merge, HotKeys.find(merge, ["node"], weight="degree") if has_hubs else HotKeys(["node"], {})
 
 
 def _contracted(edges: DataFrame, merge: DataFrame, hubs: HotKeys) -> DataFrame:
     for end in _OTHER_END:
         edges = _join_at(end, edges, merge.select("node", "leader"), hubs)
         edges = edges.drop(end).withColumnRenamed("leader", end)
-    return materialize(edges.where(F.col("node") != F.col("neighbour")).distinct())
+    return edges.where(F.col("node") != F.col("neighbour")).distinct()
 
 
-def _follow_merges(later: DataFrame, earlier: DataFrame) -> DataFrame:
+def _follow_merges(later: DataFrame, step: tuple[DataFrame, HotKeys]) -> DataFrame:
+    # Only a hub can be the leader of many nodes.
+    merge, hubs = step
     onward = later.select(F.col("node").alias("leader"), F.col("leader").alias("final"))
-    followed = earlier.join(onward, "leader", "left")
+    followed = salted_join(merge, onward, ["leader"], "node", "left", replace(hubs, keys=["leader"]))
     return followed.select("node", F.coalesce("final", "leader").alias("leader"), "degree")
 
 

@@ -1,11 +1,11 @@
-"""The two searches that run inside a task, on a bounded part of the data that Spark hands them."""
+"""The searches that run inside a task, on a bounded part of the data that Spark hands them."""
 
 import sys
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # This module travels with the tasks that use it, so executors need not have the package installed.
@@ -15,35 +15,47 @@ _LEAF_POINTS = 128
 _QUERIES_AT_ONCE = 4_096
 
 
+def component_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(node, leader) for edges given as (node, neighbour), with one leader for each component."""
+    if batches := list(batches):
+        nodes, starts, ends = _numbered(pa.Table.from_batches(batches))
+        leaders = np.arange(len(nodes))
+        while len(starts):
+            np.minimum.at(leaders, starts, ends)
+            while (leaders != leaders[leaders]).any():
+                leaders = leaders[leaders]
+            apart = leaders[starts] != leaders[ends]
+            starts, ends = leaders[starts[apart]], leaders[ends[apart]]
+        yield pa.record_batch({"node": nodes, "leader": nodes.take(leaders)})
+
+
 def breadth_first(edges: pa.Table) -> pa.Table:
     """(node, hops, nearest) for whole components given as (node, neighbour, nearest).
 
-    The search starts from the nodes whose `nearest` is filled.
+    The search starts from the nodes whose `nearest` is filled, and takes a whole ring at a time.
     """
-    neighbours, frontier = defaultdict(list), {}
-    columns = (edges[name].to_pylist() for name in ("node", "neighbour", "nearest"))
-    for node, neighbour, source in zip(*columns):
-        neighbours[node].append(neighbour)
-        if source is not None:
-            frontier[node] = source
-    nearest, hops, depth = {}, [], 0
-    while frontier:
-        nearest.update(frontier)
-        hops += [depth] * len(frontier)
-        reached = {}
-        for node, source in frontier.items():
-            for neighbour in neighbours[node]:
-                if neighbour not in nearest:
-                    reached[neighbour] = min(source, reached.get(neighbour, source))
-        frontier, depth = reached, depth + 1
-    node_type = edges["node"].type
-    return pa.table(
-        {
-            "node": pa.array(list(nearest), node_type),
-            "hops": pa.array(hops, pa.int32()),
-            "nearest": pa.array(list(nearest.values()), node_type),
-        }
-    )
+    nodes, starts, ends = _numbered(edges)
+    sources = pc.unique(edges["nearest"]).drop_null().sort()
+    nearest, hops = np.full(len(nodes), len(sources)), np.full(len(nodes), -1, np.int32)
+    nearest[starts] = pc.index_in(edges["nearest"], sources).fill_null(len(sources)).to_numpy()
+    degrees, neighbours = np.bincount(starts, minlength=len(nodes)), ends[np.argsort(starts)]
+    list_ends = degrees.cumsum()
+    ring, depth = np.flatnonzero(nearest < len(sources)), 0
+    while len(ring):
+        hops[ring] = depth
+        counts = degrees[ring]
+        reached = neighbours[np.repeat(list_ends[ring] - counts.cumsum(), counts) + np.arange(counts.sum())]
+        is_new = hops[reached] < 0
+        np.minimum.at(nearest, reached[is_new], np.repeat(nearest[ring], counts)[is_new])
+        ring, depth = np.unique(reached[is_new]), depth + 1
+    found = np.flatnonzero(hops >= 0)
+    return pa.table({"node": nodes.take(found), "hops": hops[found], "nearest": sources.take(nearest[found])})
+
+
+def _numbered(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct nodes, and the two ends of every edge as places among them."""
+    nodes = pc.unique(edges["node"])
+    return nodes, *(pc.index_in(edges[end], nodes).to_numpy() for end in ("node", "neighbour"))
 
 
 class Boxes:

@@ -8,6 +8,10 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
+
+from ledgerscore.functions.columns import column
+from ledgerscore.sources.scratch import materialize_observing
 
 # A key with no more rows than this setting says is never worth splitting.
 HOT_KEY_ROWS_SETTING = "spark.ledgerscore.hotKeyRows"
@@ -29,25 +33,31 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The most rows that a key can have without being worth splitting."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hashes of the oversized values of some key columns, and how many parts each needs."""
 
     keys: Sequence[str]
     parts: Mapping[int, int]
-    all_rows: int
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+    def find(cls, rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> "HotKeys":
         """Count the rows of every key, and keep the keys that exceed one part's share of them.
 
-        There are fewer such keys than parts, so the result is small however large the data is.
+        There are fewer such keys than parts, so the result is small however large the data is. Where the
+        rows are already counts, `weight` names the column that holds them.
         """
         spark = rows.sparkSession
-        floor = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        floor = hot_key_rows(spark)
         all_parts = PARTS_PER_PARTITION * shuffle_partitions(spark)
         # The rollup adds the count of all rows, under a null hash.
-        counts = rows.select(_hash_of(keys).alias("hash")).rollup("hash").count()
+        hashed = rows.select(_hash_of(keys).alias("hash"), (F.col(weight) if weight else F.lit(1)).alias("rows"))
+        counts = hashed.rollup("hash").agg(F.sum("rows").alias("count"))
         large = counts.where((F.col("count") > floor) | F.col("hash").isNull())
         sizes = dict(large.orderBy(F.desc("count")).take(all_parts + 1))
         all_rows = sizes.pop(None, 0)
@@ -55,7 +65,7 @@ class HotKeys:
         parts = {key: math.ceil(size / part_rows) for key, size in sizes.items() if size > part_rows}
         if parts:
             _log.info("%d hot values of %s, split into %d parts", len(parts), keys, sum(parts.values()))
-        return cls(tuple(keys), parts, all_rows)
+        return cls(tuple(keys), parts)
 
     def __bool__(self) -> bool:
         return bool(self.parts)
@@ -101,9 +111,10 @@ def salted_join(
     return salted.drop(PARTS).join(copied.drop(PARTS), [*keys, "_salt"], how).drop("_salt")
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """The rows ready to be broadcast if they prove to be few, else unchanged for a shuffle join."""
-    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The rows computed once, and marked for broadcast only if they prove to be few and small."""
+    varying = [field.name for field in rows.schema if not isinstance(field.dataType, NumericType | BooleanType)]
+    varying_bytes = F.octet_length(F.to_json(F.struct(*map(column, varying)))) if varying else F.lit(0)
+    sizes = F.array(F.count("*"), F.zeroifnull(F.sum(varying_bytes)))
+    written, (count, size) = materialize_observing(rows, sizes)
+    return F.broadcast(written) if count <= max_rows and size <= MAX_BROADCAST_BYTES else written

@@ -10,8 +10,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from ledgerscore.sources.filesystem import OwnFolder
 
@@ -32,6 +33,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_observing(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """As `materialize`, with the value of an aggregate that is taken while the rows are written."""
+    observation = Observation()
+    written = materialize(rows.observe(observation, aggregate.alias("value")))
+    return written, observation.get["value"]
+
+
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made inside the block when it ends, as a long stream must."""

@@ -82,10 +82,15 @@ def test_salted_join_equals_a_plain_join(spark, how):
 
 
 def test_a_table_is_broadcast_only_if_it_is_small(spark, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
-    small, large = spark.range(10), spark.range(11)
-    assert skew.broadcast_if_small(large) is large
-    assert_same_rows(skew.broadcast_if_small(small), small.collect())
+    def is_broadcast(rows):
+        checked = skew.broadcast_if_small(rows, max_rows=10)
+        assert_same_rows(checked, rows.collect())
+        return "Broadcast" in spark.range(99).join(checked, "id")._jdf.queryExecution().sparkPlan().toString()
+
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1_000)
+    assert is_broadcast(spark.range(10)) and is_broadcast(spark.range(0))
+    assert not is_broadcast(spark.range(11))
+    assert not is_broadcast(spark.range(10).selectExpr("id", "repeat('x', 200) AS wide"))
 
 
 def test_exact_quantiles_match_numpy(spark):
@@ -106,7 +111,8 @@ def test_as_of_join_includes_both_ends_of_its_span(spark):
     assert dict(as_of_join(rows, quotes, "key", "t", "v", 10).select("t", "v").collect()) == times
 
 
-def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
+@pytest.mark.parametrize("max_local_edges", [0, 200, graph.MAX_LOCAL_EDGES])
+def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, max_local_edges):
     pairs = [(f"c{i}", f"c{i + 1}") for i in range(600)] + [("hub", f"s{i}") for i in range(300)]
     pairs += random_pairs(200, 150)
     expected = {}
@@ -114,7 +120,7 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
         if node not in expected:
             members = distances_from(pairs, node)
             expected |= {member: (member, node, len(members)) for member in members}
-    found = graph.connected_components(edges_of(spark, pairs))
+    found = graph.connected_components(edges_of(spark, pairs), max_local_edges)
     assert_same_rows(found.select("node", "component", "size"), expected.values())
 
 
