@@ -145,7 +145,8 @@ def fit(
     targets = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("target"))
     examples = materialize(described.join(targets, "doc_id").select("statistics", "target"))
     gram, moments = _normal_equations(examples, fourier)
-    inverse = np.linalg.inv(gram + ridge * np.eye(len(gram)))
+    # By eigenvalues: OpenBLAS's threaded LU can deadlock in a process that has forked to start Spark.
+    inverse = np.linalg.pinv(gram + ridge * np.eye(len(gram)), hermitian=True)
     weights = inverse @ moments
     return QualityModel(fourier, weights, *_isotonic(_left_out_bins(examples, fourier, weights, inverse)))
 
