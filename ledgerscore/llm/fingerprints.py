@@ -87,6 +87,7 @@ class PrefixHashes:
         self._starts = offsets_of(self.lengths)[:-1]
         joined = np.frombuffer(str(Ragged.of_bytes(texts).values.data, "utf-8").encode("utf-32-le"), "<u4")
         points = np.zeros((len(joined) // _BLOCK + 1, _BLOCK), np.uint32)
+        # The leading zero is the empty prefix. Adding 1 makes U+0000 count as well.
         points.ravel()[1 : len(joined) + 1] = joined + 1
         self._arrays = [_PrefixArray(points, modulus, base) for modulus, base in MODULI_AND_BASES]
 
@@ -122,7 +123,7 @@ class _PrefixArray:
         inverse = pow(base, -1, modulus)
         self._block_powers = self._powers(pow(base, _BLOCK, modulus), len(points))
         self._block_inverses = self._powers(pow(inverse, _BLOCK, modulus), len(points))
-        self._inverses = self._powers(inverse, _BLOCK)
+        self._inverses = self._powers(inverse, _BLOCK + 1)[1:]
         sums = points * self._powers(base, _BLOCK)
         self._within = np.cumsum(sums, axis=1, out=sums)
         self._before = offsets_of(self._times(sums[:, -1], self._block_powers).view(np.int64)).view(np.uint64)

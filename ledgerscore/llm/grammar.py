@@ -36,7 +36,7 @@ class Grammar(NamedTuple):
         places = ends[covering] - lengths[symbols] - start
         ids = np.empty(stop - start, np.uint32)
         lefts, rights = self.rules.T.copy()
-        while len(symbols):
+        while len(symbols) and len(ids):
             if places.min() < 0 or places.max() >= len(ids):
                 wanted = (places < len(ids)) & (places + lengths[symbols] > 0)
                 symbols, places = symbols[wanted], places[wanted]
