@@ -50,8 +50,9 @@ _CANDIDATE = "|".join(
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w+/=\\\s]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
         # The password in a URL.
         r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s/@]{4,128}+(?=@)",
-        # Whatever is assigned to a name that ends in a secret word.
-        rf"""(?<=[=:]\s?["']?)(?<=(?i:{"|".join(SECRET_WORDS)})["']?\s?[=:]\s?["']?)[^\s"'`,;]{{6,}}+""",
+        # Whatever is assigned to a name that ends in a secret word, except the word before a bearer token.
+        rf"""(?<=[=:]\s?["']?)(?<=(?i:{"|".join(SECRET_WORDS)})["']?\s?[=:]\s?["']?)"""
+        r"""(?!(?i:bearer)\s)[^\s"'`,;]{6,}+""",
         # A long opaque string, maybe of dotted parts, that has a digit or a known prefix.
         rf"(?<!{_OPAQUE})(?={_OPAQUE}{{20}})(?={'|'.join(KEY_PREFIXES)}|{_OPAQUE}*?\d)"
         rf"{_OPAQUE}++(?:\.{_OPAQUE}{{10,}}+)*+={{0,2}}",
@@ -193,7 +194,7 @@ def _features(value: Column, before: Column, after: Column, path: Column) -> Col
         "successors": per_character(f"(?i){successors}"),
         "syllables": per_character("(?i)[a-z&&[^aeiou]][aeiou]"),
         "dictionary_coverage": 1 - F.length(F.regexp_replace(value, f"(?i){dictionary}", "")) / length,
-        "known_prefix": value.rlike(f"^(?:-----BEGIN|{'|'.join(KEY_PREFIXES)})"),
+        "known_prefix": value.rlike(f"(?:^|/)(?:-----BEGIN|{'|'.join(KEY_PREFIXES)})"),
         "specimen_path": has_word(path, SPECIMEN_WORDS),
         "settings_path": has_word(path, SETTINGS_WORDS),
         "checksum_path": has_word(path, CHECKSUM_WORDS),
