@@ -8,7 +8,8 @@ that a worker has not met yet, and the ids of a text are those of its words in a
 import json
 import os
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -17,13 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from ledgerscore.llm.arrays import Ragged, string_hashes
+from ledgerscore.llm.arrays import Ragged, offsets_of, string_hashes
 from ledgerscore.llm.tasks import PerWorker
 
 # A worker forgets its words and starts again when they take more memory than this.
 CACHE_BYTES = 96 * 2**20
 
 _WORDS_PER_CALL = 1_000
+_PLAIN_WORD = r"^ \pL{1,40}$"
 
 # Steps of a tokenizer that never look across a cut between words.
 _LOCAL_STEPS = {"NFC", "Lowercase", r"Replace \s+", "ByteLevel"}
@@ -130,16 +132,26 @@ class Encoder:
         if self._known.nbytes + self._ids.values.nbytes + self._ids.offsets.nbytes > self._cache_bytes:
             self._forget()
         entries = self._known.find(words)
-        missed = words.filter(entries < 0)
-        calls = range(0, len(missed), _WORDS_PER_CALL)
-        encoded = [self._by_library(missed[start : start + _WORDS_PER_CALL]) for start in calls]
-        self._ids = Ragged.stacked([self._ids, *encoded])
-        entries[entries < 0] = self._known.add(missed)
+        missed = np.flatnonzero(entries < 0)
+        texts = words.take(missed).cast(pa.large_string())
+        is_plain = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        parts = [self._ids]
+        for chosen, encode in ((is_plain, self._encode_as_one_text), (~is_plain, self._encode_each)):
+            parts += map(encode, batched(texts.filter(chosen).to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
+            entries[missed[chosen]] = self._known.add(words.take(missed[chosen]))
+        self._ids = Ragged.stacked(parts)
         return self._ids.take(entries)
 
-    def _by_library(self, words: pa.Array) -> Ragged:
-        texts = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _encode_as_one_text(self, words: Sequence[str]) -> Ragged:
+        """Twice as fast as encoding each. As many pre-tokens as words means that every word made one."""
+        encoding = self.tokenizer.encode("".join(words), add_special_tokens=False)
+        lengths = np.bincount(np.array(encoding.word_ids, np.int64))
+        if len(lengths) != len(words) or not self._cuts.any():
+            return self._encode_each(words)
+        return Ragged(np.array(encoding.ids, np.uint32), offsets_of(lengths))
+
+    def _encode_each(self, words: Sequence[str]) -> Ragged:
+        encodings = self.tokenizer.encode_batch_fast(list(words), add_special_tokens=False)
         return Ragged.of_rows([encoding.ids for encoding in encodings], np.uint32)
 
     def _forget(self) -> None:
