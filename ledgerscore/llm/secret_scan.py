@@ -28,7 +28,8 @@ KEY_PREFIXES = "AIza AKIA ASIA eyJ gho_ ghp_ ghs_ github_pat_ glpat- hf_ npm_ sk
 
 # Words near a value that call it a credential, an identifier that is safe to show, or a specimen.
 SECRET_WORDS = "auth authorization bearer credential credentials key pass passwd password pwd secret token".split()
-PUBLIC_WORDS = "build checksum commit digest etag guid hash id integrity md5 order revision sha sha1 sha256 uuid".split()
+PUBLIC_WORDS = """build checksum commit digest etag guid hash id integrity md5 order revision sha sha1 sha256
+    uuid""".split()
 SPECIMEN_WORDS = "demo dummy example fake fixture mock placeholder sample test".split()
 
 # Words of a path that mark settings, and lists of checksums.
