@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerscore.functions.columns import as_rows
 from ledgerscore.functions.numbers import is_positive_finite
 from ledgerscore.functions.times import HOUR, whole_periods
 from ledgerscore.ledger.cleaning import dated_rows
 from ledgerscore.operators import graph
-from ledgerscore.operators.running import BEFORE, max_of, running
+from ledgerscore.operators.running import with_position
 from ledgerscore.operators.similar_sets import common_members, similar_pairs
 from ledgerscore.operators.skew import salted_join
 from ledgerscore.sources.scratch import materialize
@@ -25,6 +26,11 @@ MIN_RING_SIZE = 3
 _AMOUNT_STEP = 1.02
 _ASPECTS = ("timing", "amount")
 
+# Hours and steps are counted on two grids, half a cell apart, so that jitter across an edge hides nothing.
+_GRIDS = (0, 1)
+
+_NEIGHBOURS_IN_A_CROWD = 8
+
 
 def copycat_pairs(ledger: DataFrame) -> DataFrame:
     """The pairs of wallets whose sets of (hour, type, asset) are nearly the same."""
@@ -40,7 +46,7 @@ def rings(ledger: DataFrame, scored: DataFrame) -> DataFrame:
     related by a counterparty, act in the same hours, and move the same amounts. `timing_match` and
     `amount_match` are a member's best agreement with one of its `twins`, from 0 to 1.
     """
-    twins = materialize(_twins(ledger, _related_pairs(ledger)))
+    twins = materialize(_twins(ledger))
     components = graph.connected_components(graph.both_directions(twins.select("a", "b")))
     members = components.where(F.col("size") >= MIN_RING_SIZE).select("component", "size", "node")
     best_matches = [F.max(f"{aspect}_match").alias(f"{aspect}_match") for aspect in _ASPECTS]
@@ -60,52 +66,87 @@ def _actions(ledger: DataFrame) -> DataFrame:
     return dated_rows(ledger).where(F.col("assetSymbol").isNotNull())
 
 
-def _action_by_time() -> Column:
-    return F.xxhash64("type", "assetSymbol", whole_periods(F.col("timestamp"), HOUR))
+def _action_by_time(grid: int = 0) -> Column:
+    hour = whole_periods(F.col("timestamp") + grid * HOUR // 2, HOUR)
+    return F.xxhash64("type", "assetSymbol", hour)
 
 
-def _action_by_amount() -> Column:
-    step = F.rint(F.log(_AMOUNT_STEP, "amount"))
+def _action_by_amount(grid: int = 0) -> Column:
+    step = F.rint(F.log(_AMOUNT_STEP, "amount") + grid / 2)
     return F.when(is_positive_finite(F.col("amount")), F.xxhash64("type", "assetSymbol", step))
 
 
-def _related_pairs(ledger: DataFrame) -> DataFrame:
-    """Each wallet paired with its counterparties, and with the last to open there in the same way.
-
-    A funder's wallets are thus chained rather than all paired with each other, and even a busy
-    exchange adds no more than two pairs per customer.
-    """
-    dealings = _actions(ledger).where(F.col("counterpartyId") != F.col("user"))
-    opening = F.min(F.struct("timestamp", _action_by_amount().alias("action"))).alias("opening")
-    openings = dealings.groupBy("counterpartyId", "user").agg(opening)
-    turn = F.struct("timestamp", "user")
-    chained = running(
-        materialize(openings.select("counterpartyId", "user", "opening.*")),
-        ["counterpartyId", "action"],
-        [turn],
-        {"previous": max_of(turn, BEFORE)},
+def _twins(ledger: DataFrame) -> DataFrame:
+    """The related pairs that agree in both aspects, with the measure of each agreement."""
+    actions = _actions(ledger).select("user", "counterpartyId", "type", "assetSymbol", "timestamp", "amount")
+    actions = materialize(actions)
+    tokens = as_rows(
+        {"aspect": aspect, "grid": grid, "token": token(grid)}
+        for aspect, token in zip(_ASPECTS, (_action_by_time, _action_by_amount))
+        for grid in _GRIDS
     )
-    pairs = chained.select("user", F.explode(F.array("counterpartyId", "previous.user")).alias("other"))
-    in_order = F.least("user", "other").alias("a"), F.greatest("user", "other").alias("b")
-    return materialize(pairs.dropna().select(*in_order).distinct())
+    traces = materialize(actions.select(F.col("user").alias("owner"), tokens).dropna().distinct())
 
+    def on_better_grid(aspect: str) -> Column:
+        on_grids = (F.count_if((F.col("aspect") == aspect) & (F.col("grid") == grid)) for grid in _GRIDS)
+        return F.greatest(*on_grids).alias(aspect)
 
-def _twins(ledger: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs that agree in both aspects, with the measure of each agreement."""
-    tokens = F.create_map(F.lit("timing"), _action_by_time(), F.lit("amount"), _action_by_amount())
-    traces = _actions(ledger).select("user", F.explode(tokens)).toDF("owner", "aspect", "token")
-    traces = materialize(traces.dropna().distinct())
-    counts = [F.count_if(F.col("aspect") == aspect).alias(aspect) for aspect in _ASPECTS]
-    hopeful = materialize(_of_similar_size(pairs, traces.groupBy("owner").agg(*counts)))
+    counts = list(map(on_better_grid, _ASPECTS))
+    sizes = materialize(traces.groupBy("owner").agg(*counts).where(F.least(*_ASPECTS) >= MIN_SHARED_ACTIONS))
+    hopeful = materialize(_of_similar_size(_related_pairs(actions, sizes), sizes))
     shared = common_members(hopeful, traces).groupBy(*hopeful.columns).agg(*counts)
     matches = [(F.col(aspect) / F.col(f"most_{aspect}")).alias(f"{aspect}_match") for aspect in _ASPECTS]
     alike = (F.least(*_ASPECTS) >= MIN_SHARED_ACTIONS) & (F.least(*matches) >= MIN_SHARED_PART)
     return shared.where(alike).select("a", "b", *matches)
 
 
+def _related_pairs(actions: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each wallet paired with its counterparties, and with their customers that made one of its moves.
+
+    A move is an amount and an hour together, which unrelated wallets rarely share, and every move of a
+    wallet counts. Those who share one are each paired with the next few, in an order that differs from
+    move to move, so that a crowd is linked up without all its pairs being formed.
+    """
+    dealings = actions.where(F.col("counterpartyId") != F.col("user")).select("user", "counterpartyId")
+    dealings = materialize(dealings.distinct())
+    crowd = ["counterpartyId", "move"]
+    makers = salted_join(_shared_moves(actions), _dealings_among_peers(dealings, sizes), ["user"], spread_by="move")
+    placed = materialize(with_position(materialize(makers), crowd, [F.xxhash64("move", "user"), "user"], "place"))
+    following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + _NEIGHBOURS_IN_A_CROWD)).alias("place")
+    siblings = placed.select(*crowd, F.col("user").alias("other"), following).join(placed, [*crowd, "place"])
+    pairs = siblings.select("user", "other").union(dealings)
+    in_order = F.least("user", "other").alias("a"), F.greatest("user", "other").alias("b")
+    return materialize(pairs.select(*in_order).distinct())
+
+
+def _shared_moves(actions: DataFrame) -> DataFrame:
+    """The distinct (user, move) of the moves that more than one wallet made."""
+    on_all_grids = (F.xxhash64(_action_by_time(a), _action_by_amount(b), F.lit([a, b])) for a in _GRIDS for b in _GRIDS)
+    valued = actions.where(is_positive_finite(F.col("amount")))
+    moves = materialize(valued.select("user", F.explode(F.array(*on_all_grids)).alias("move")).distinct())
+    return materialize(_with_company(moves, ["move"]))
+
+
+def _dealings_among_peers(dealings: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The dealings whose counterparty has another customer of about the same size, unlike a service's.
+
+    Two sizes that allow a match fall in the same class on one of the grids.
+    """
+    scale = F.log(MIN_SHARED_PART**-2, "timing")
+    classes = F.explode(F.array(*(F.struct(F.lit(grid), F.floor(scale + grid / 2)) for grid in _GRIDS)))
+    wallets = sizes.select(F.col("owner").alias("user"), classes.alias("size_class"))
+    classed = materialize(salted_join(dealings, wallets, ["user"], spread_by="counterpartyId"))
+    return _with_company(classed, ["counterpartyId", "size_class"]).select(*dealings.columns).distinct()
+
+
+def _with_company(rows: DataFrame, keys: list[str]) -> DataFrame:
+    shared = rows.groupBy(*keys).count().where(F.col("count") > 1).drop("count")
+    return salted_join(rows, shared, keys, spread_by="user")
+
+
 def _of_similar_size(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
     """The pairs whose numbers of actions allow a match, which keeps a service's many actions out."""
-    sizes = materialize(sizes.select("owner", F.struct(*_ASPECTS).alias("sizes")))
+    sizes = sizes.select("owner", F.struct(*_ASPECTS).alias("sizes"))
     for side, other in (("a", "b"), ("b", "a")):
         pairs = salted_join(pairs, sizes.toDF(side, f"of_{side}"), [side], spread_by=other)
     for aspect in _ASPECTS:

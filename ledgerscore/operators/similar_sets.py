@@ -111,7 +111,7 @@ def _rare_tokens(members: DataFrame, owners: DataFrame, threshold: float) -> Dat
     Buckets get crowded through tokens that many sets have. This is an exact filter that ignores
     just those: a set can lack only a share of 1 - threshold of a similar set's tokens.
     """
-    held = materialize(members.join(owners, "owner"))
+    held = materialize(salted_join(members, owners, ["owner"], spread_by="token"))
     counted = salted_join(held, held.groupBy("token").count(), ["token"], spread_by="owner")
     ranked = with_position(materialize(counted), ["owner"], ["count", "token"], "rarity")
     enough_left = (F.col("size") - F.col("rarity") + 1) / F.col("size") >= threshold
@@ -128,7 +128,7 @@ def _with_every_copy(pairs: DataFrame, side: str, kinds: DataFrame, owners: Data
     """Repeat each pair for every owner of the kind on one of its sides."""
     tiles = F.ceil(F.col("copies") / _TILE_ROWS)
     tiled = kinds.select("kind", F.col("owner").alias(side), tiles.alias("tiles"))
-    copies = owners.join(tiled, "kind").select(
+    copies = salted_join(owners, tiled, ["kind"], spread_by="owner").select(
         side, _own_tile("owner", F.col("tiles")), F.col("owner").alias(f"copy_{side}")
     )
     spread = pairs.join(tiled.drop("kind"), side).select("*", _all_tiles(F.col("tiles")))

@@ -161,6 +161,24 @@ def test_rings_need_links_timing_and_amounts_together(spark, tmp_path, as_on_a_c
     assert (found.ring_size == 30).all() and (found.timing_match == 1).all()
 
 
+def test_a_ring_is_found_among_look_alike_customers_and_across_cell_edges(spark, tmp_path):
+    rng = random.Random(0)
+
+    def near_edges(user: str, hour: int, step: int) -> dict:
+        amount = 1.02 ** (step + 0.5) * rng.uniform(0.998, 1.002)
+        return txn(user, "Borrow", START + hour * 3_600 + rng.randint(-120, 120), str(round(amount)))
+
+    ring, rows = [f"ring{number}" for number in range(10)], []
+    for turn in range(200):
+        user = f"honest{turn}" if turn % 20 else ring[turn // 20]
+        script = random.Random("ring" if user in ring else user)
+        rows += [txn(user, "Deposit", START + turn, "1000", counterpartyId="exchange")]
+        rows += [near_edges(user, script.randrange(9, 4_000), script.randrange(500, 900)) for _ in range(6)]
+    found = links.sybil_rings(spark, data_folder(tmp_path, wallet_txns=rows))
+    expected = [(user, ring[0], 1.0, 1.0) for user in ring]
+    assert_same_rows(found.select("user", "ring_id", "timing_match", "amount_match"), expected)
+
+
 def test_default_model_beats_the_base_rate_on_held_out_wallets(spark, larger_data, tmp_path):
     found = models.default_model(spark, larger_data, tmp_path).toPandas()
     train, test = found[found.split == "train"], found[found.split == "test"]
