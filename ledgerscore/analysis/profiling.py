@@ -13,7 +13,6 @@ from ledgerscore.functions.text import text_or_missing
 from ledgerscore.ledger.cleaning import clean
 from ledgerscore.ledger.files import records_of_files
 from ledgerscore.ledger.records import payload_of
-from ledgerscore.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -82,7 +81,7 @@ def profile_table(export: DataFrame) -> DataFrame:
 
 def profile_export(files: DataFrame, preview_records: int = 5) -> ExportProfile:
     """Profile every readable file of a table of export files, whatever its layout."""
-    tallies = materialize(_tallies(records_of_files(files)))
+    tallies = records_of_files(files, _tallies)
     section, n = F.col("section"), F.col("n")
     keys = tallies.where(section == "key")
     sizes = tallies.agg(
@@ -94,7 +93,8 @@ def profile_export(files: DataFrame, preview_records: int = 5) -> ExportProfile:
     filled = keys.groupBy("item").agg(sum_where(F.col("kind").isNotNull(), n).alias("n"))
     counts = (
         tallies.where(section.isin("action", "type"))
-        .select("section", "item", "n")
+        .groupBy("section", "item")
+        .agg(F.sum(n).alias("n"))
         .unionByName(sizes.withColumn("section", F.lit("shape")))
         .unionByName(filled.withColumn("section", F.lit("non_null")))
     )
@@ -129,9 +129,9 @@ def _tallies(records: DataFrame) -> DataFrame:
     }
     return (
         records.withColumns(values)
-        .select(F.inline(F.concat(of_record, F.coalesce(of_keys, F.array()))))
+        .select("readable", F.inline(F.concat(of_record, F.coalesce(of_keys, F.array()))))
         .where(F.col("section").isNotNull())
-        .groupBy("section", "item", "kind")
+        .groupBy("readable", "section", "item", "kind")
         .agg(F.count("*").alias("n"))
     )
 

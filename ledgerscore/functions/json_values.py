@@ -3,8 +3,9 @@
 An object is read as a map from text to text, in which nested values stay JSON and can be read the
 same way. Such a map alone cannot tell the number 7 from the string "7", so a space is first put
 after every quote that delimits a string. After a closing quote it is plain white space; after an
-opening one it marks the string. A *value* below is a text from such a map: marked if it was a
-string, otherwise the JSON text of a number, boolean, list or object.
+opening one it marks the string. Numbers that `from_json` would respell, such as 1.50, are turned into
+strings with another mark. A *value* below is a text from such a map: marked if it was a string or such
+a number, otherwise the JSON text of an integer, boolean, list or object.
 """
 
 from collections.abc import Callable
@@ -16,6 +17,12 @@ from ledgerscore.functions.columns import computed_once
 from ledgerscore.functions.numbers import parse_number
 
 _MARK = " "
+_NUMBER_MARK = "#"
+# Everything up to the next number that is no plain integer, skipping strings, and then that number.
+_UP_TO_A_FRACTION = (
+    r'\G((?:"[^"]*+"|[^"\d-]++|(?:0|-?[1-9]\d*+)(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
+)
 _OBJECT = "map<string, string>"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -57,7 +64,11 @@ def _marked(text: Column) -> Column:
     # Once escaped backslashes and quotes are spelled as \u escapes, every quote is a delimiter.
     for old, new in (("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', '"' + _MARK)):
         text = F.replace(text, F.lit(old), F.lit(new))
-    return text
+    return F.regexp_replace(text, _UP_TO_A_FRACTION, f'$1"{_NUMBER_MARK}$2"')
+
+
+def _is_marked(value: Column) -> Column:
+    return value.startswith(_MARK) | value.startswith(_NUMBER_MARK)
 
 
 def _unmarked(marked: Column) -> Column:
@@ -124,20 +135,27 @@ def as_object(value: Column) -> Column:
 
 def as_scalar_text(value: Column) -> Column:
     """A string's decoded text, or the JSON text of a number or boolean."""
-    return F.when(value.startswith(_MARK), _unmarked(value)).otherwise(value)
+    return F.when(_is_marked(value), _unmarked(value)).otherwise(value)
 
 
 def as_text(value: Column) -> Column:
     """A string's decoded text, or the compact JSON of a value of any other kind."""
-    compact = F.regexp_replace(value, rf'"{_MARK}((?:[^"\\]++|\\.)*+")', '"$1')
-    return F.when(value.startswith(_MARK), _unmarked(value)).otherwise(compact)
+    marks = rf'("){_MARK}((?:[^"\\]++|\\.)*+")|"{_NUMBER_MARK}([^"]++)"'
+    return F.when(_is_marked(value), _unmarked(value)).otherwise(F.regexp_replace(value, marks, "$1$2$3"))
 
 
 def as_number(value: Column) -> Column:
     """A number, or a string that holds one, as a double; else null."""
-    # A number beyond the range of a double comes out of `from_json` as a quoted infinity.
-    overflowed = value.startswith('"')
-    return parse_number(F.when(overflowed, F.btrim(value, F.lit('"'))).otherwise(value))
+    return parse_number(F.ltrim(value, F.lit(_NUMBER_MARK)))
+
+
+def at_path(obj: Column, path: str) -> Column:
+    """The value under a key of that name, or else at the end of that dotted path of keys."""
+    outer, *inner = path.split(".")
+    nested = member(obj, outer)
+    for key in inner:
+        nested = member(_let(nested, as_object), key)
+    return F.coalesce(member(obj, path), nested) if inner else nested
 
 
 def unwrapped(value: Column, wrapper_key: str) -> Column:

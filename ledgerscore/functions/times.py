@@ -10,7 +10,8 @@ WEEK = 7 * DAY
 # 9999-12-31T23:59:59Z. Larger numbers are usually milliseconds and count as no time at all.
 LAST_SECOND = 253_402_300_799
 
-TICKS_PER_SECOND = {"s": 1, "ms": 10**3, "us": 10**6, "ns": 10**9}
+# The units of epoch counts, and how many of their last digits are fractions of a second.
+FRACTION_DIGITS = {"s": 0, "ms": 3, "us": 6, "ns": 9}
 
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _DATE_TIME = rf"^\d{{4}}-\d\d-\d\dT{_CLOCK}:[0-5]\d(?:\.\d++)?(?:Z|[+-]{_CLOCK})?\z"
@@ -23,22 +24,31 @@ def valid_seconds(seconds: Column) -> Column:
 
 def ticks_to_seconds(ticks: Column, unit: str) -> Column:
     """Whole epoch seconds, rounded down, from an epoch count in 's', 'ms', 'us' or 'ns'."""
-    if unit not in TICKS_PER_SECOND:
-        raise ValueError(f"unknown time unit {unit!r}; use one of {', '.join(TICKS_PER_SECOND)}")
-    if unit == "s":
-        return ticks
-    return whole_periods(ticks - F.pmod(ticks, TICKS_PER_SECOND[unit]), TICKS_PER_SECOND[unit])
+    per_second = 10 ** _fraction_digits(unit)
+    return ticks if unit == "s" else whole_periods(ticks - F.pmod(ticks, per_second), per_second)
 
 
-def read_seconds(text: Column, unit: str = "s") -> Column:
-    """Epoch seconds from digits or an ISO-8601 date-time, and null for any other text.
+def read_seconds(text: Column, unit: Column | str = "s") -> Column:
+    """Epoch seconds from digits in the given unit or an ISO-8601 date-time, and null for any other text.
 
-    A date-time without a zone is taken as UTC, and its fraction of a second is dropped.
+    A date-time without a zone is taken as UTC. Fractions of a second are dropped.
     """
-    of_digits = F.when(text.rlike(r"^\d++\z"), ticks_to_seconds(text.try_cast("long"), unit))
+    whole = text
+    if isinstance(unit, Column) or unit != "s":
+        # Cutting digits off is exact even for a count beyond 64 bits.
+        whole = F.concat(F.lit("0"), F.left(text, F.length(text) - _fraction_digits(unit)))
+    of_digits = F.when(text.rlike(r"^\d++\z"), whole.try_cast("long"))
     return of_digits.when(text.rlike(_DATE_TIME), _date_time_seconds(text))
 
 
+def _fraction_digits(unit: Column | str) -> Column | int:
+    if isinstance(unit, Column):
+        return F.coalesce(*(F.when(unit == name, digits) for name, digits in FRACTION_DIGITS.items()))
+    if unit not in FRACTION_DIGITS:
+        raise ValueError(f"unknown time unit {unit!r}; use one of {', '.join(FRACTION_DIGITS)}")
+    return FRACTION_DIGITS[unit]
+
+
 def _date_time_seconds(text: Column) -> Column:
     def number_at(position: int) -> Column:
         return F.substring(text, position, 2).try_cast("long")

@@ -1,5 +1,7 @@
 """Turning a table of nested transaction records into the ledger. No step shuffles or drops rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -12,24 +14,21 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from ledgerscore.functions import json_values as J
 from ledgerscore.functions.columns import column, distinct_names, leaf_fields
 from ledgerscore.functions.numbers import parse_number, usd_value, zero_if_missing
 from ledgerscore.functions.text import text_or_missing
 from ledgerscore.functions.times import read_seconds, ticks_to_seconds, valid_seconds
+from ledgerscore.ledger.payload import infer_flat_schema, payload_leaves
+from ledgerscore.ledger.records import PAYLOAD, STORE_WRAPPERS, records_of_lines
 from ledgerscore.sources.inputs import read_table
 
-PAYLOAD = "actionData"
-
-# The fields that are read from a payload which comes as JSON text rather than as a struct.
-_LEG = "struct<symbol: string, amount: string, priceUSD: string>"
-TEXT_PAYLOAD_SCHEMA = (
-    "type string, amount string, assetSymbol string, assetPriceUSD string, "
-    f"counterpartyId string, liquidatorId string, collateral {_LEG}, principal {_LEG}"
+# The fields that a payload which comes as JSON text always gets, whether or not any record has them.
+_STANDARD_PAYLOAD_FIELDS = (
+    *("type", "amount", "assetSymbol", "assetPriceUSD", "counterpartyId", "liquidatorId"),
+    *(f"{leg}.{part}" for leg in ("collateral", "principal") for part in ("symbol", "amount", "priceUSD")),
 )
 
-# The document store's own fields, and the key under which it may wrap each value.
-STORE_WRAPPERS = {"_id": "$oid", "createdAt": "$date", "updatedAt": "$date"}
-
 # Export names and the ledger's names for them.
 LEDGER_NAMES = {"userWallet": "user", "action": "original_action", "_id": "id"}
 
@@ -75,9 +74,9 @@ def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(read_table(spark, data_dir, "wallet_txns"))
 
 
-def clean(raw: DataFrame, time_unit: str = "s") -> DataFrame:
+def clean(raw: DataFrame, time_unit: str = "s", payload_fields: Sequence[str] | None = None) -> DataFrame:
     """The ledger of a batch or stream of records, with all their other fields passed through."""
-    named = use_ledger_names(flatten(unwrap_store_values(raw)))
+    named = use_ledger_names(flatten(unwrap_store_values(raw), payload_fields))
     require_columns(named)
     valued = with_usd_value(fill_values(parse_values(resolve_type(named))))
     return ensure_row_id(with_epoch_seconds(valued, time_unit))
@@ -117,15 +116,17 @@ def unwrap_store_values(raw: DataFrame) -> DataFrame:
     return raw.withColumns({name: text_or_missing(store_value(raw, name)) for name in present})
 
 
-def flatten(raw: DataFrame) -> DataFrame:
+def flatten(raw: DataFrame, payload_fields: Sequence[str] | None = None) -> DataFrame:
     """Lift every payload field to a column, with dotted names for the nested ones.
 
-    Where the payload repeats the name of a top-level column, the top-level one is kept.
+    Where the payload repeats the name of a top-level column, the top-level one is kept. A payload of
+    JSON text gives text columns: the standard ones and all that any row has, which takes a pass over
+    the rows. `payload_fields` names the further ones instead, as a stream must.
     """
     if PAYLOAD not in raw.columns:
         return raw
     if isinstance(raw.schema[PAYLOAD].dataType, StringType):
-        raw = raw.withColumn(PAYLOAD, F.from_json(PAYLOAD, TEXT_PAYLOAD_SCHEMA))
+        return _flatten_text(raw, _text_payload_fields(raw) if payload_fields is None else payload_fields)
     payload_type = raw.schema[PAYLOAD].dataType
     if not isinstance(payload_type, StructType):
         raise ValueError(f"{PAYLOAD} must be an object, not {payload_type.simpleString()}")
@@ -135,6 +136,20 @@ def flatten(raw: DataFrame) -> DataFrame:
     return raw.select(*(column(*path) for path in paths.values())).toDF(*distinct_names(paths))
 
 
+def _text_payload_fields(raw: DataFrame) -> list[str]:
+    if raw.isStreaming:
+        raise ValueError(f"a stream with {PAYLOAD} as JSON text needs its payload_fields stated")
+    lines = raw.select(F.concat(F.lit(f'{{"{PAYLOAD}":'), PAYLOAD, F.lit("}")).alias("line"))
+    return infer_flat_schema(payload_leaves(records_of_lines(lines))).names
+
+
+def _flatten_text(raw: DataFrame, payload_fields: Sequence[str]) -> DataFrame:
+    columns = {name: column(name) for name in raw.columns if name != PAYLOAD}
+    for name in (*_STANDARD_PAYLOAD_FIELDS, *payload_fields):
+        columns.setdefault(name, J.as_text(J.at_path(F.col(PAYLOAD), name)))
+    return J.with_object(raw, PAYLOAD, PAYLOAD).select(*columns.values()).toDF(*distinct_names(columns))
+
+
 def use_ledger_names(flat: DataFrame) -> DataFrame:
     """Give the wallet, action and id their ledger names, displacing columns already so named."""
     renames = {old: new for old, new in LEDGER_NAMES.items() if old in flat.columns}

@@ -2,10 +2,11 @@
 
 Input is a table of (file_id, file_name, content). Older files have other layouts, and the layout is
 a property of a file. An ordinary file is therefore parsed, checked and split into records within its
-own row, without a shuffle. A large one is cut into pieces whose findings are merged.
+own row, without a shuffle. That one scan only notes the large files. If there are any, they are then
+cut into pieces whose findings are merged.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,11 +17,11 @@ from ledgerscore.functions import json_values as J
 from ledgerscore.functions.columns import aliased, constant_array, distinct_names
 from ledgerscore.functions.text import text_or_missing
 from ledgerscore.functions.times import read_seconds, valid_seconds
-from ledgerscore.ledger.cleaning import CORE_COLUMNS, LEDGER_NAMES, PAYLOAD, STORE_WRAPPERS
+from ledgerscore.ledger.cleaning import CORE_COLUMNS, LEDGER_NAMES
 from ledgerscore.ledger.payload import infer_flat_schema, payload_leaves
-from ledgerscore.ledger.pieces import cut_into_pieces, split_off_large
-from ledgerscore.ledger.records import OK, amount_usd, payload_of, store_text
-from ledgerscore.sources.scratch import materialize
+from ledgerscore.ledger.pieces import cut_into_pieces, is_large
+from ledgerscore.ledger.records import OK, PAYLOAD, STORE_WRAPPERS, amount_usd, payload_of, store_text
+from ledgerscore.sources.scratch import materialize, materialize_observing
 
 FAULTS = {
     "unreadable": "is not one well-formed JSON array of objects",
@@ -56,10 +57,12 @@ class ParsedExport:
 class _Layout:
     """Where a file keeps certain keys: at the top if any record has one there, else in the payload.
 
-    The column `layout` holds for each key true for the top, false for the payload, or null.
+    The column `layout` holds for each key true for the top, false for the payload, or null. Numeric
+    timestamps count in `time_unit`.
     """
 
-    def __init__(self, more_keys: Sequence[str] = ()):
+    def __init__(self, more_keys: Sequence[str] = (), time_unit: str = "s"):
+        self.time_unit = time_unit
         self.keys = [*_CORE_KEYS, "action", "amount", "assetPriceUSD", *more_keys]
 
     def found_in(self, parsed: DataFrame) -> DataFrame:
@@ -88,14 +91,18 @@ class _Layout:
         return F.when(self.has(key), self.value(key)).otherwise(fallback)
 
 
-def check_files(files: DataFrame) -> DataFrame:
-    """Each file's `status` and `n_records`. Only a faulty file keeps its `content`."""
-    layout = _Layout()
-    ordinary, large = split_off_large(files)
-    verdicts = _checked(ordinary, layout).select(*_VERDICT)
-    if large is None:
+def check_files(files: DataFrame, time_unit: str = "s") -> DataFrame:
+    """Each file's `status` and `n_records`. Only a faulty file keeps its `content`, if it came in one row."""
+    verdicts, any_large = materialize_observing(check_ordinary_files(files, time_unit), _any_null("status"))
+    if not any_large:
         return verdicts
-    return verdicts.union(_verdicts_on_large(large, _checked_by_piece(cut_into_pieces(large), layout)))
+    findings = _checked_by_piece(cut_into_pieces(_large(files)), _Layout(time_unit=time_unit))
+    return verdicts.dropna(subset="status").union(_verdicts_on_large(files, findings))
+
+
+def check_ordinary_files(files: DataFrame, time_unit: str = "s") -> DataFrame:
+    """The verdicts of `check_files` as a projection, which leaves the `status` of large files null."""
+    return _checked(files, _Layout(time_unit=time_unit)).select(*_VERDICT)
 
 
 def faulty_files(verdicts: DataFrame) -> DataFrame:
@@ -111,43 +118,51 @@ def require_no_faults(faulty: DataFrame) -> None:
         raise FaultyExportError(f"{faulty.count()} faulty export file(s): {details}")
 
 
-def parse_files(files: DataFrame, fields: StructType | None = DETAIL_FIELDS) -> ParsedExport:
+def parse_files(
+    files: DataFrame, fields: StructType | None = DETAIL_FIELDS, time_unit: str = "s"
+) -> ParsedExport:
     """Check the files and build the ledger of the good ones.
 
     `fields` states the further columns to carry, by top-level key or dotted payload path. With
     None they are inferred from the files.
     """
     fields = infer_fields(files) if fields is None else fields
-    layout = _Layout(fields.names)
-    ordinary, large = split_off_large(files)
-    rows = materialize(_ledger_rows(_checked(ordinary, layout), layout, fields))
-    verdicts = rows.where(F.coalesce("position", F.lit(0)) == 0).select(*_VERDICT)
-    if large is not None:
-        pieces = cut_into_pieces(large)
+    layout = _Layout(fields.names, time_unit)
+    ordinary = _ledger_rows(_checked(files, layout), layout, fields)
+    rows, any_large = materialize_observing(ordinary, _any_null("status"))
+    verdicts = rows.dropna(subset="status").where(F.coalesce("position", F.lit(0)) == 0).select(*_VERDICT)
+    if any_large:
+        pieces = cut_into_pieces(_large(files))
         findings = _checked_by_piece(pieces, layout)
-        verdicts = verdicts.union(_verdicts_on_large(large, findings))
+        verdicts = verdicts.union(_verdicts_on_large(files, findings))
         sound = pieces.join(findings.where(F.col("status") == OK), ["file_id", "piece"])
         rows = rows.union(_ledger_rows(_with_seconds(_parsed(sound), layout), layout, fields))
     ledger = rows.where(F.col("status") == OK).drop("status", "n_records", "content")
     return ParsedExport(verdicts, ledger)
 
 
-def records_of_files(files: DataFrame) -> DataFrame:
-    """One (file_name, readable, position, record) per record, and one row for a file without any."""
+def records_of_files(files: DataFrame, summarise: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """One (file_name, readable, position, record) per record, and one row for a file without any.
 
-    def records(parsed: DataFrame) -> DataFrame:
-        readable = F.col("n_records").isNotNull().alias("readable")
-        rows = parsed.select("file_name", "start", readable, _each(F.when(readable, F.col("records"))))
-        return rows.select("file_name", "readable", _position(), F.col("parts").alias("record"))
+    With `summarise`, only its results are stored: one for the ordinary files and one for the large. It
+    must keep `readable`, which is null where the first scan has met a large file.
+    """
 
-    ordinary, large = split_off_large(files)
-    found = records(_counted(_parsed(ordinary)))
-    if large is None:
+    def records(parsed: DataFrame, readable: Column) -> DataFrame:
+        each = _each(F.when(readable, F.col("records")))
+        rows = parsed.select("file_name", "start", readable.alias("readable"), each)
+        rows = rows.select("file_name", "readable", _position(), F.col("parts").alias("record"))
+        return summarise(rows) if summarise else rows
+
+    readable = F.col("n_records").isNotNull()
+    ordinary = records(_counted(_parsed(_sparing_large(files))), F.when(~F.col("large"), readable))
+    found, any_large = materialize_observing(ordinary, _any_null("readable"))
+    if not any_large:
         return found
-    pieces = cut_into_pieces(large)
-    needed = F.col("n_records").isNotNull() | (F.col("piece") == 0)
-    findings = _checked_by_piece(pieces, _Layout()).where(needed)
-    return found.union(records(_parsed(pieces.join(findings, ["file_id", "piece"]))))
+    pieces = cut_into_pieces(_large(files))
+    findings = _checked_by_piece(pieces, _Layout()).where(readable | (F.col("piece") == 0))
+    of_large = records(_parsed(pieces.join(findings, ["file_id", "piece"])), readable)
+    return found.dropna(subset="readable").union(materialize(of_large))
 
 
 def infer_fields(files: DataFrame) -> StructType:
@@ -160,6 +175,18 @@ def infer_fields(files: DataFrame) -> StructType:
     return infer_flat_schema(found.where(~F.col("column_name").isin(*_CORE_KEYS, PAYLOAD)))
 
 
+def _large(files: DataFrame) -> DataFrame:
+    return files.where(is_large(files))
+
+
+def _sparing_large(files: DataFrame) -> DataFrame:
+    return files.withColumns({"large": is_large(files), "content": F.when(~is_large(files), F.col("content"))})
+
+
+def _any_null(name: str) -> Column:
+    return F.bool_or(F.isnull(name))
+
+
 def _parsed(files: DataFrame) -> DataFrame:
     parsed = J.with_object_array(files, "content", "records")
     return parsed.withColumn("payloads", F.transform("records", payload_of))
@@ -175,7 +202,7 @@ def _with_seconds(parsed: DataFrame, layout: _Layout) -> DataFrame:
 
     times = F.when(layout.at_top("timestamp"), times_in("records")).otherwise(times_in("payloads"))
     texts = F.transform("times", J.as_scalar_text)
-    seconds = F.transform(F.transform(texts, lambda text: read_seconds(text)), valid_seconds)
+    seconds = F.transform(F.transform(texts, lambda text: read_seconds(text, layout.time_unit)), valid_seconds)
     return parsed.withColumn("times", times).withColumn("seconds", seconds)
 
 
@@ -200,7 +227,8 @@ def _status(layout: _Layout) -> Column:
 
 
 def _checked(files: DataFrame, layout: _Layout) -> DataFrame:
-    checked = _examined(files, layout).withColumn("status", _status(layout))
+    status = F.when(~F.col("large"), _status(layout))
+    checked = _examined(_sparing_large(files), layout).withColumn("status", status)
     return checked.withColumn("content", F.when(F.col("status") != OK, F.col("content")))
 
 
@@ -219,10 +247,12 @@ def _checked_by_piece(pieces: DataFrame, layout: _Layout) -> DataFrame:
     return materialize(findings.withColumn("status", _status(layout)))
 
 
-def _verdicts_on_large(large: DataFrame, findings: DataFrame) -> DataFrame:
-    content = F.when(F.col("status") != OK, F.col("content"))
+def _verdicts_on_large(files: DataFrame, findings: DataFrame) -> DataFrame:
+    large = _large(files)
+    if "fragment" in files.columns:
+        large = large.select("file_id", "file_name", F.lit(None).cast("string").alias("content")).distinct()
     verdicts = large.join(findings.where(F.col("piece") == 0), "file_id", "left")
-    return verdicts.withColumn("content", content).select(*_VERDICT)
+    return verdicts.withColumn("content", F.when(F.col("status") != OK, F.col("content"))).select(*_VERDICT)
 
 
 def _each(array: Column) -> Column:
@@ -258,11 +288,8 @@ def _ledger_rows(checked: DataFrame, layout: _Layout, fields: StructType) -> Dat
 
 
 def _further_field(field: StructField, layout: _Layout) -> Column:
-    outer, *inner = field.name.split(".")
-    nested = J.member(F.col("parts.payloads"), outer)
-    for key in inner:
-        nested = J.member(J.as_object(nested), key)
-    value = layout.value_or(field.name, nested) if inner else layout.value(field.name)
+    nested = J.at_path(F.col("parts.payloads"), field.name)
+    value = F.when(layout.at_top(field.name), J.member(F.col("parts.records"), field.name)).otherwise(nested)
     text = store_text(value, field.name) if field.name in STORE_WRAPPERS else J.as_text(value)
     if isinstance(field.dataType, AtomicType):
         return text.try_cast(field.dataType)

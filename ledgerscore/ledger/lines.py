@@ -1,5 +1,7 @@
 """Loading JSON Lines exports, in which every line may have a layout of its own."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +27,14 @@ RECORD_SCHEMA = {
     "assetPriceUSD": True,
 }
 
+# The last second that a 64-bit count of nanoseconds reaches. A replayed time must not lie beyond it.
+LAST_REPLAYED_SECOND = 9_223_372_036
+
+_FILES_NAMED_IN_ERROR = 10
+
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Check each `line` of a batch or stream.
+def parse_lines(lines: DataFrame, time_unit: Column | str = "s") -> DataFrame:
+    """Check each `line` of a batch or stream, reading numeric timestamps in `time_unit`.
 
     A good one becomes the ledger's core columns and a bad one keeps its text; `status` says which.
     """
@@ -45,7 +52,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .withColumns({key: value(key, in_payload) for key, in_payload in RECORD_SCHEMA.items()})
         .withColumn("wallet", F.coalesce("userWallet", "user"))
         .withColumn("timestamp", J.as_scalar_text(F.col("timestamp")))
-        .withColumn("seconds", valid_seconds(read_seconds(F.col("timestamp"))))
+        .withColumn("seconds", valid_seconds(read_seconds(F.col("timestamp"), time_unit)))
     )
     status = (
         F.when(record.isNull(), "malformed")
@@ -75,23 +82,66 @@ class LineStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.ledger = Table(spark, f"{folder}/ledger", partition_by=["day"])
         self.quarantine = Table(spark, f"{folder}/quarantine")
-
-    def load_missing(self, lines: DataFrame, unit: str = "line_id") -> None:
-        """Load what earlier runs have not, going by `unit`: a line's id, or its file's name."""
-        parsed = materialize(parse_lines(_not_in(lines, self.ledger, unit)))
-        # The ledger is written last, so whatever it holds has also had its bad lines set aside.
-        for table, rows in (
-            (self.quarantine, _not_in(bad_lines(parsed), self.quarantine, unit)),
-            (self.ledger, good_lines(parsed)),
-        ):
-            if not table.has_version(0) or not rows.isEmpty():
-                table.append(rows)
+        self.replayed = Table(spark, f"{folder}/replayed")
+
+    def load_missing(self, lines: DataFrame, time_unit: str = "s") -> None:
+        """Load the lines that earlier runs have not, going by their `line_id`."""
+        parsed = materialize(parse_lines(_not_in(lines, self.ledger, "line_id"), time_unit))
+        self._append(_not_in(bad_lines(parsed), self.quarantine, "line_id"), good_lines(parsed))
+
+    def load_files(self, lines: DataFrame, time_unit: str = "s") -> None:
+        """Load the lines of new files, and those that were added to a file since it was loaded.
+
+        Lines have a `file_name` and a `file_size` but no id. So of a file whose size has changed, each
+        text is loaded as many times as the file now holds it more often than the store.
+        """
+        self.ledger.claim(None)
+        line = ["file_name", "line_hash"]
+        fresh = _not_in(lines, self.ledger, "file_name", "file_size").withColumn("line_hash", F.xxhash64("line"))
+        if stored := [table.read().select(*line) for table in (self.ledger, self.quarantine) if table.has_version(0)]:
+            fresh = materialize(fresh)
+            known = reduce(DataFrame.union, stored).join(fresh.select("file_name").distinct(), "file_name")
+            known = materialize(known.groupBy(*line).agg(F.count("*").alias("loaded")))
+            changed = known.select("file_name").distinct()
+            held = fresh.join(changed, "file_name").groupBy(*fresh.columns).count().join(known, line, "left")
+            added = F.col("count") - F.zeroifnull("loaded")
+            copies = held.where(added > 0).select("*", F.explode(F.sequence(F.lit(1), added)))
+            fresh = fresh.join(changed, "file_name", "left_anti").unionByName(copies.select(*fresh.columns))
+        parsed = materialize(parse_lines(fresh, time_unit))
+        self._append(bad_lines(parsed), good_lines(parsed))
+
+    def require_unchanged(self, file_sizes: DataFrame) -> None:
+        """Raise an error that names the loaded files whose size is no longer as it was, if any."""
+        if self.ledger.has_version(0):
+            loaded = self.all_lines().groupBy("file_name").agg(F.max("file_size").alias("loaded"))
+            changed = loaded.join(file_sizes, "file_name").where(F.col("loaded") != F.col("file_size"))
+            if first := changed.orderBy("file_name").take(_FILES_NAMED_IN_ERROR):
+                raise ValueError(f"changed after being loaded: {', '.join(row.file_name for row in first)}")
+
+    def replay(self) -> None:
+        """Move to the ledger the quarantined lines whose only fault is a time in a unit finer than seconds.
+
+        `replayed` lists them with that `unit`. It is written first and the quarantine last, so a stopped
+        replay goes on where it was. Lines need a `line_id`.
+        """
+        candidates = self.quarantine.read().where(F.col("status") == "bad_timestamp").drop("status")
+        timed = J.with_object(candidates, "line", "record").withColumn("unit", _fitting_unit(F.col("record")))
+        recovered = materialize(parse_lines(timed.drop("record").dropna(subset="unit"), F.col("unit")))
+        _append_any(self.replayed, _not_in(recovered.select("line_id", "unit"), self.replayed, "line_id"))
+        if not recovered.isEmpty():
+            _append_any(self.ledger, good_lines(_not_in(recovered.drop("unit"), self.ledger, "line_id")))
+            self.quarantine.replace(self.quarantine.read().join(recovered, "line_id", "left_anti"))
 
     def all_lines(self) -> DataFrame:
         """Every line loaded, from both tables, with its `status`."""
         good = self.ledger.read().withColumn("status", F.lit(OK))
         return good.unionByName(self.quarantine.read(), allowMissingColumns=True)
 
+    def _append(self, bad: DataFrame, good: DataFrame) -> None:
+        # The ledger is written last, so whatever it holds has also had its bad lines set aside.
+        _append_any(self.quarantine, bad)
+        _append_any(self.ledger, good)
+
 
 def good_lines(parsed: DataFrame) -> DataFrame:
     """The ledger's rows, arranged so that a day makes few files yet a huge day is still split."""
@@ -106,7 +156,18 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") != OK).drop(*CORE_COLUMNS)
 
 
-def _not_in(rows: DataFrame, table: Table, unit: str) -> DataFrame:
+def _fitting_unit(record: Column) -> Column:
+    text = J.as_scalar_text(J.member(record, "timestamp"))
+    fitting = (F.when(read_seconds(text, unit).between(0, LAST_REPLAYED_SECOND), unit) for unit in ("ms", "us", "ns"))
+    return F.coalesce(*fitting)
+
+
+def _append_any(table: Table, rows: DataFrame) -> None:
+    if not table.has_version(0) or not rows.isEmpty():
+        table.append(rows)
+
+
+def _not_in(rows: DataFrame, table: Table, *keys: str) -> DataFrame:
     if not table.has_version(0):
         return rows
-    return rows.join(materialize(table.read().select(unit).distinct()), unit, "left_anti")
+    return rows.join(materialize(table.read().select(*keys).distinct()), list(keys), "left_anti")

@@ -3,17 +3,15 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerscore.functions import json_values as J
 from ledgerscore.functions.columns import distinct_names
 from ledgerscore.ledger.records import payload_of
-from ledgerscore.sources.scratch import materialize
-
-# Keys can be data, such as one per address. Only this many, the most used, get a column each.
-MAX_FLAT_COLUMNS = 500
+from ledgerscore.operators.latest import latest_per_key
+from ledgerscore.sources.scratch import materialize_observing
 
 _LEVELS_PER_PASS = 2
 _COLUMN_TYPES = {"number": "double", "boolean": "boolean"}
@@ -23,7 +21,8 @@ def payload_leaves(records: DataFrame) -> DataFrame:
     """One row per non-null leaf below the payload of each `record`, beside its other columns.
 
     `column_name` is the leaf's dotted path, `kind` its JSON kind and `value` its JSON value. Lists
-    are leaves. A leaf named like one of the record's top-level keys yields to that key.
+    are leaves. A leaf named like one of the record's top-level keys yields to that key, and of leaves
+    that share a name, as "a.b" and "b" within "a" do, the last stands.
 
     Each pass opens a few levels and hands only the objects still unopened to the next, so any
     depth is reached at a cost that shrinks with it.
@@ -34,31 +33,44 @@ def payload_leaves(records: DataFrame) -> DataFrame:
     rivals = F.concat(
         F.array_intersect(top_keys, J.keys(payload)), F.filter(top_keys, lambda k: k.contains("."))
     )
+    identity = F.monotonically_increasing_id().alias("_record")
     pending = records.withColumn("_payload", payload_of(record)).select(
-        *carried, rivals.alias("_rivals"), J.members(payload).alias("_members")
+        *carried, identity, rivals.alias("_rivals"), J.members(payload).alias("_members")
     )
-    pending = pending.select(
-        *carried, "_rivals", F.inline_outer("_members").alias("column_name", "value")
+    pending = pending.select("*", F.posexplode_outer("_members").alias("_place", "_member")).select(
+        *carried,
+        "_record",
+        "_rivals",
+        F.array("_place").alias("_places"),
+        F.col("_member.key").alias("column_name"),
+        "_member.value",
     )
-    passes = []
-    while not passes or not pending.isEmpty():
+    is_object = F.col("kind") == "object"
+    has_dotted_key = F.regexp_count("column_name", F.lit(r"\.")) >= F.size("_places")
+    passes, unopened, may_collide = [], True, False
+    while unopened:
         for _ in range(_LEVELS_PER_PASS):
-            pending = _open_objects(pending, [*carried, "_rivals"])
-        found = materialize(pending.withColumn("kind", J.kind_of(F.col("value"))))
-        passes.append(found.where(F.col("kind") != "object"))
-        pending = found.where(F.col("kind") == "object")
-    leaves = reduce(DataFrame.unionByName, passes)
-    return leaves.where(~F.array_contains("_rivals", F.col("column_name"))).drop("_rivals")
+            pending = _open_objects(pending, [*carried, "_record", "_rivals"])
+        found, (unopened, dotted) = materialize_observing(
+            pending.withColumn("kind", J.kind_of(F.col("value"))),
+            F.array(F.count_if(is_object), F.count_if(has_dotted_key)),
+        )
+        passes.append(found.where(~is_object))
+        pending, may_collide = found.where(is_object), may_collide or dotted
+    leaves = reduce(DataFrame.unionByName, passes).where(~F.array_contains("_rivals", F.col("column_name")))
+    if may_collide:
+        leaves = latest_per_key(leaves, ["_record", "column_name"], "_places")
+    return leaves.select(*carried, "column_name", "value", "kind")
 
 
 def _open_objects(values: DataFrame, carried: Sequence[str]) -> DataFrame:
     value = F.col("value")
     itself = F.array(F.struct(F.lit(None).cast("string").alias("key"), value))
-    opened = values.withColumn("_object", J.as_object(value)).select(
-        *carried, "column_name", F.inline(F.coalesce(J.members(F.col("_object")), itself))
-    )
-    path = F.concat_ws(".", "column_name", "key")
-    return opened.select(*carried, path.alias("column_name"), "value")
+    members = F.posexplode(F.coalesce(J.members(F.col("_object")), itself)).alias("_place", "_member")
+    opened = values.withColumn("_object", J.as_object(value)).select(*carried, "_places", "column_name", members)
+    places = F.when(F.isnull("_member.key"), F.col("_places")).otherwise(F.array_append("_places", F.col("_place")))
+    path = F.concat_ws(".", "column_name", "_member.key")
+    return opened.select(*carried, places.alias("_places"), path.alias("column_name"), "_member.value")
 
 
 def with_typed_values(leaves: DataFrame) -> DataFrame:
@@ -71,36 +83,23 @@ def with_typed_values(leaves: DataFrame) -> DataFrame:
     return leaves.withColumns({"text_value": text, "number_value": number}).drop("value")
 
 
-def infer_flat_schema(leaves: DataFrame, max_columns: int = MAX_FLAT_COLUMNS) -> StructType:
-    """A field for each of the most used names: double or boolean if always that, else string."""
-    names = (
-        leaves.groupBy("column_name", "kind")
-        .count()
-        .groupBy("column_name")
-        .agg(F.sum("count").alias("uses"), F.when(F.count("*") == 1, F.max("kind")).alias("kind"))
-    )
+def infer_flat_schema(leaves: DataFrame) -> StructType:
+    """A field for every name: double or boolean if always that, else string."""
+    only_kind = F.when(F.count("*") == 1, F.max("kind"))
+    names = leaves.select("column_name", "kind").distinct().groupBy("column_name").agg(only_kind)
     schema = StructType()
-    for name, _, kind in sorted(names.orderBy(F.desc("uses"), "column_name").take(max_columns)):
+    for name, kind in sorted(names.collect()):
         schema.add(name, _COLUMN_TYPES.get(kind, "string"))
     return schema
 
 
-def flat_table(leaves: DataFrame, key: str, schema: StructType) -> DataFrame:
-    """One row per record, identified by `key`, with a column for each field of the schema.
-
-    Lists stay whole as JSON text, and leaves outside the schema are kept in `other_fields`.
-    """
-    leaf = F.struct("column_name", J.as_text(F.col("value")).alias("text"))
-    gathered = leaves.groupBy(key).agg(F.collect_list(leaf).alias("leaves"))
-    gathered = gathered.select("*", "leaves.column_name", "leaves.text")
-
-    def text_of(name: str) -> Column:
-        return F.get("text", F.array_position("column_name", name).cast("int") - 1)
-
-    fields = [text_of(field.name).try_cast(field.dataType) for field in schema]
-    others = F.filter("leaves", lambda found: ~found["column_name"].isin(schema.names))
-    names = distinct_names(schema.names, taken=[key, "other_fields"])
-    return gathered.select(key, *fields, others).toDF(key, *names, "other_fields")
+def flat_table(leaves: DataFrame, key: str) -> DataFrame:
+    """One row per record, identified by `key`, with a column for every name. Lists stay whole as JSON text."""
+    schema = infer_flat_schema(leaves)
+    texts = F.map_from_entries(F.collect_list(F.struct("column_name", J.as_text(F.col("value")))))
+    gathered = leaves.groupBy(key).agg(texts.alias("_texts"))
+    fields = [F.col("_texts")[field.name].try_cast(field.dataType) for field in schema]
+    return gathered.select(key, *fields).toDF(key, *distinct_names(schema.names, taken=[key]))
 
 
 def schema_history(leaves: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Cutting large JSON array files into pieces, so that many tasks can parse one file.
 
-The task that reads such a file only cuts it, without parsing, wherever one object seems to end and
-another to begin. The fragments are then measured in parallel. Their counts of quotes and braces
-show which cuts fell inside a string or a record, and those are glued again.
+Such a file is cut, without parsing, wherever one object seems to end and another to begin: by the task
+that holds it, or already by the tasks that read its byte ranges from a folder. The fragments are then
+measured in parallel. Their counts of quotes and braces show which cuts fell inside a string or a record,
+and those are glued again.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,12 +19,11 @@ _ESCAPE = r"\\."
 _STRING_WITHOUT_ESCAPES = r'"[^"]*+"?'
 
 
-def split_off_large(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The files that one task can parse whole, and the others if there are any."""
-    is_large = F.coalesce(F.octet_length("content"), F.lit(0)) > LARGE_FILE_BYTES
-    if not files.agg(F.bool_or(is_large)).first()[0]:
-        return files, None
-    return files.where(~is_large), files.where(is_large)
+def is_large(files: DataFrame) -> Column:
+    """Whether a row is a file that one task should not parse whole, or a `fragment` of such a file."""
+    if "fragment" in files.columns:
+        return F.col("fragment").isNotNull()
+    return F.coalesce(F.octet_length("content"), F.lit(0)) > LARGE_FILE_BYTES
 
 
 def cut_into_pieces(files: DataFrame) -> DataFrame:
@@ -50,6 +50,8 @@ def cut_into_pieces(files: DataFrame) -> DataFrame:
 
 
 def _fragments(files: DataFrame) -> DataFrame:
+    if "fragment" in files.columns:
+        return files.select("file_id", "file_name", "fragment", F.col("content").alias("text"))
     up_to_a_cut = rf"(?s).{{{PIECE_CHARACTERS}}}+.*?\}}\s*+,(?=\s*+\{{)|.++"
     texts = F.regexp_extract_all("content", F.lit(up_to_a_cut), 0)
     fragments = files.select("file_id", "file_name", F.posexplode(texts).alias("fragment", "text"))

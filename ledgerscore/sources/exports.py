@@ -3,45 +3,109 @@
 A `file_name` is the file's path below that folder.
 """
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerscore.sources.filesystem import Location
+from ledgerscore.functions.columns import as_rows
+from ledgerscore.sources.filesystem import Location, listed_files
 from ledgerscore.sources.inputs import arriving_files
+from ledgerscore.sources.scratch import materialize
+
+# A larger file is read by byte ranges, and comes as fragments of about the second size.
+WHOLE_FILE_BYTES = 2**21
+FRAGMENT_BYTES = 2**17
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """One (file_id, file_name, content) per file of a folder, or for a single file.
+    """(file_id, file_name, content, fragment) for the files of a folder, or for a single file.
 
-    The id is a hash of the file's name, so it is the same on every run.
+    An ordinary file is one row with a null `fragment`. A large one, of any size, is many rows whose
+    contents in order of `fragment` are its text, each but the last ending in a comma between two
+    objects. The id is a hash of the file's name, so it is the same on every run.
     """
     root = Location(spark, path).require()
     scan = spark.read.load(root.path, "binaryFile", recursiveFileLookup=True)
-    urls = scan.inputFiles()
-    if not urls:
+    listed = listed_files(scan).select(_file_name(root, "url"))
+    if listed.isEmpty():
         raise FileNotFoundError(f"input folder holds no files: {root.path}")
-    filled = scan.select(_file_name(root), F.col("content").cast("string"))
+    is_whole = F.col("length") <= WHOLE_FILE_BYTES
+    filled = scan.where(is_whole).select(_file_name(root), F.col("content").cast("string"))
     # Spark lists empty files but gives no row for them, and they must be reported as faulty.
-    listed = spark.createDataFrame(pa.table({"url": urls}))
-    empty = listed.select(_file_name(root, "url")).join(filled, "file_name", "left_anti")
-    files = filled.union(empty.withColumn("content", F.lit("")))
+    empty = listed.join(scan.select(_file_name(root)), "file_name", "left_anti")
+    files = filled.union(empty.withColumn("content", F.lit(""))).withColumn("fragment", F.lit(None).cast("long"))
+    if not scan.where(~is_whole).isEmpty():
+        files = files.unionByName(_fragments_of_large_files(spark, root))
     return files.select(F.xxhash64("file_name").alias("file_id"), "*")
 
 
+def _fragments_of_large_files(spark: SparkSession, root: Location) -> DataFrame:
+    """Spark splits text files at any separator, so the stretches between closing braces are read as lines."""
+    lines = spark.read.text(root.path, lineSep="}", recursiveFileLookup=True)
+    stretches = lines.where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES).select(
+        _file_name(root),
+        "_metadata.file_size",
+        F.col("_metadata.file_block_start").alias("range"),
+        F.monotonically_increasing_id().alias("place"),
+        "value",
+    )
+    in_range = Window.partitionBy("file_name", "range").orderBy("place")
+    opens_file = (F.col("range") == 0) & (F.row_number().over(in_range) == 1)
+    braced = stretches.withColumn("value", F.concat(F.when(opens_file, "").otherwise("}"), "value"))
+    offset = F.sum(F.octet_length("value")).over(in_range) - F.octet_length("value")
+    runs = materialize(
+        braced.withColumn("fragment", F.col("range") + offset - offset % FRAGMENT_BYTES)
+        .groupBy("file_name", "file_size", "range", "fragment")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "value")))["value"], "").alias("text"))
+    )
+    return materialize(_recut_between_objects(runs))
+
+
+def _recut_between_objects(runs: DataFrame) -> DataFrame:
+    """Hand the text before each run's first cut to the last run before it that has a cut."""
+    text, file = F.col("text"), Window.partitionBy("file_name")
+    runs = runs.withColumn("head", F.length(F.regexp_extract(text, r"(?s)^.*?\}\s*+,(?=\s*+\{)", 0)))
+    has_cut, in_order = F.col("head") > 0, file.orderBy("fragment")
+    # A brace at the very end of a file leaves no stretch behind it, so it shows only in the size.
+    lost_brace = F.lead("fragment").over(in_order).isNull() & (F.sum("bytes").over(file) + 1 == F.col("file_size"))
+    receiver = F.max(F.when(has_cut, F.col("fragment"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    # These windows hold a few numbers per run, and not the text.
+    routes = runs.withColumn("bytes", F.octet_length(text)).select(
+        "file_name", "fragment", F.coalesce(receiver, F.lit(-1)).alias("receiver"), lost_brace.alias("lost_brace")
+    )
+    whole = F.when(F.col("lost_brace"), F.concat(text, F.lit("}"))).otherwise(text)
+    halves = as_rows(
+        [
+            {"target": F.col("receiver"), "half": F.when(has_cut, F.left(whole, "head")).otherwise(whole)},
+            {"target": F.col("fragment"), "half": F.when(has_cut, F.substr(whole, F.col("head") + 1))},
+        ]
+    )
+    routed = runs.join(routes, ["file_name", "fragment"]).select("file_name", "fragment", halves).dropna()
+    content = F.array_join(F.sort_array(F.collect_list(F.struct("fragment", "half")))["half"], "")
+    return routed.groupBy("file_name", "target").agg(content).toDF("file_name", "fragment", "content")
+
+
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One (file_name, line) per line of the JSON Lines files in a folder."""
+    """One (file_name, file_size, line) per line of the JSON Lines files in a folder."""
     root = Location(spark, path).require()
-    text = spark.read.text(root.path, recursiveFileLookup=True)
-    return text.select(_file_name(root), F.col("value").alias("line"))
+    return _as_lines(spark.read.text(root.path, recursiveFileLookup=True), root)
 
 
 def stream_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """The rows of `read_export_lines`, as a stream of the files that arrive in the folder."""
     root = Location(spark, path).require()
-    text = arriving_files(spark).text(root.path, recursiveFileLookup=True)
-    return text.select(_file_name(root), F.col("value").alias("line"))
+    return _as_lines(arriving_files(spark).text(root.path, recursiveFileLookup=True), root)
+
+
+def read_file_sizes(spark: SparkSession, path: str) -> DataFrame:
+    """(file_name, file_size) for the files of a folder that are not empty, from its listing alone."""
+    root = Location(spark, path).require()
+    scan = spark.read.load(root.path, "binaryFile", recursiveFileLookup=True)
+    return scan.select(_file_name(root), F.col("length").alias("file_size"))
+
+
+def _as_lines(text: DataFrame, root: Location) -> DataFrame:
+    return text.select(_file_name(root), "_metadata.file_size", F.col("value").alias("line"))
 
 
 def read_json_records(

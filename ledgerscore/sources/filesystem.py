@@ -2,7 +2,15 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `url` of every file in Spark's own listing for a scan, which never leaves the JVM."""
+    spark = scan.sparkSession
+    urls = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toList()
+    listing = spark._jsparkSession.createDataset(urls, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("url")
 
 
 class Location:
@@ -31,6 +39,10 @@ class Location:
             raise FileNotFoundError(f"input path does not exist: {self.path}")
         return self
 
+    def uri(self) -> str:
+        """The absolute path with its scheme."""
+        return self._system.makeQualified(self._hadoop_path).toString()
+
     def depth(self) -> int:
         """The number of names in the absolute path."""
         return self._system.makeQualified(self._hadoop_path).depth()
@@ -53,14 +65,26 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all. It must not exist yet."""
+        draft = self._draft(text)
+        if self.exists() or not self._system.rename(draft, self._hadoop_path):
+            raise FileExistsError(self.path)
+
+    def replace_text(self, text: str) -> None:
+        """Give a small UTF-8 file new content, so that a reader never finds a part of it."""
+        files = self._spark._jvm.org.apache.hadoop.fs
+        overwrite = self._spark.sparkContext._gateway.new_array(files.Options.Rename, 1)
+        overwrite[0] = files.Options.Rename.OVERWRITE
+        context = files.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
+        context.rename(*map(self._system.makeQualified, (self._draft(text), self._hadoop_path)), overwrite)
+
+    def _draft(self, text: str):
         draft = self._hadoop_path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists() or not self._system.rename(draft, self._hadoop_path):
-            raise FileExistsError(self.path)
+        return draft
 
 
 class OwnFolder(Location):

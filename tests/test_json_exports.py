@@ -9,11 +9,13 @@ from pyspark.sql.types import StructType
 
 from ledgerscore import workflows
 from ledgerscore.ledger import pieces
-from ledgerscore.ledger.files import FaultyExportError
+from ledgerscore.ledger.files import FaultyExportError, parse_files
 from ledgerscore.plans import exports
+from ledgerscore.sources import exports as export_readers
 from ledgerscore.sources.inputs import read_table
 from ledgerscore.sources.tables import Table
 from tests.compare import assert_matches_sql, assert_same_rows, restatement
+from tests.conftest import settings
 from tests.samples import as_files, as_lines, data_folder
 
 RECORD = {"userWallet": "w", "timestamp": 5, "type": "Deposit", "amount": "2", "assetPriceUSD": 3}
@@ -121,17 +123,55 @@ def test_wide_payload_table_has_a_column_per_name(spark, tmp_path):
     lines = as_lines([json.dumps({"actionData": payload}) for payload in payloads])
     exports.flatten_payload(spark, data_folder(tmp_path, export_lines=lines), tmp_path / "out")
     wide = Table(spark, tmp_path / "out" / "flat_payloads").read()
-    assert wide.columns == ["line_id", "Memo", "gas.used", "memo~2", "route", "other_fields"]
-    assert_same_rows(wide, [(1, "x", 7.0, True, '["A","b"]', []), (2, None, None, False, None, [])])
+    assert wide.columns == ["line_id", "Memo", "gas.used", "memo~2", "route"]
+    assert_same_rows(wide, [(1, "x", 7.0, True, '["A","b"]'), (2, None, None, False, None)])
 
 
-def test_wide_payload_table_keeps_rare_names_in_one_column(spark, tmp_path):
-    line = json.dumps({"actionData": {f"key{i:03}": i for i in range(503)}})
-    data = data_folder(tmp_path, export_lines=as_lines([line]))
-    assert exports.flatten_payload(spark, data, tmp_path / "out").count() == 503
-    row = Table(spark, tmp_path / "out" / "flat_payloads").read().first()
-    assert row.key499 == 499.0
-    assert dict(row.other_fields) == {"key500": "500", "key501": "501", "key502": "502"}
+def test_the_last_of_colliding_dotted_names_stands(spark, tmp_path):
+    payloads = ['{"a.b":1,"a":{"b":2}}', '{"a":{"b":2},"a.b":1}', '{"a":{"b":{"c":{"d":3}},"b.c":{"d":4}}}']
+    data = data_folder(tmp_path, export_lines=as_lines([f'{{"actionData":{text}}}' for text in payloads]))
+    found = exports.flatten_payload(spark, data, tmp_path / "out").select("line_id", "column_name", "number_value")
+    assert_same_rows(found, [(1, "a.b", 2.0), (2, "a.b", 1.0), (3, "a.b.c.d", 4.0)])
+    wide = Table(spark, tmp_path / "out" / "flat_payloads").read()
+    assert_same_rows(wide, [(1, 2.0, None), (2, 1.0, None), (3, None, 4.0)])
+
+
+def test_reading_a_folder_by_byte_ranges_changes_no_result(spark, tmp_path, monkeypatch):
+    rng = random.Random(2)
+    records = [RECORD | {"_id": number, "memo": "},{é"} for number in range(300)]
+    sound = json.dumps(records, indent=1, ensure_ascii=False)
+    texts = [f"[{' , '.join(random_object(rng, 2) for _ in range(n % 9))}]" for n in range(80)]
+    texts = [*texts[:20], *(damaged(rng, text) for text in texts[20:]), sound, sound + "}", sound[:-2], "}}}", "[]", ""]
+    (tmp_path / "in").mkdir()
+    for file in as_files(texts):
+        (tmp_path / "in" / file["file_name"]).write_text(file["content"])
+    monkeypatch.setattr(export_readers, "WHOLE_FILE_BYTES", 2)
+    monkeypatch.setattr(export_readers, "FRAGMENT_BYTES", 40)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "1"}):
+        ranged = export_readers.read_export_files(spark, tmp_path / "in")
+    rows = ranged.orderBy("fragment").collect()
+    assert max(len(row.content) for row in rows) < len(sound) / 10
+    for file in as_files(texts):
+        assert "".join(row.content for row in rows if row.file_name == file["file_name"]) == file["content"]
+
+    whole = read_table(spark, data_folder(tmp_path, export_files=as_files(texts)), "export_files")
+    found, expected = parse_files(ranged), parse_files(whole)
+    assert_same_rows(*(parsed.verdicts.drop("file_id", "content").collect() for parsed in (found, expected)))
+    assert_same_rows(*(parsed.ledger.drop("file_id").collect() for parsed in (found, expected)))
+
+
+def test_replay_takes_the_first_unit_that_fits(spark, tmp_path):
+    recovered = {
+        9_223_372_036_999: ("ms", 9_223_372_036),
+        9_223_372_037_000: ("us", 9_223_372),
+        "0" * 30 + "1704067200999999": ("us", 1_704_067_200),
+        9_223_372_036_999_999_999: ("ns", 9_223_372_036),
+    }
+    hopeless = [9_223_372_037 * 10**9, -1_704_067_200_000, 1704067200000.0, "soon", "1969-12-31T23:59:59"]
+    lines = [json.dumps(RECORD | {"timestamp": time}) for time in [*recovered, *hopeless, 5]]
+    found = exports.replay_quarantine(spark, data_folder(tmp_path, export_lines=as_lines(lines)))
+    expected = [("recovered", *rest) for rest in recovered.values()] + [("bad_timestamp", None, None)] * len(hopeless)
+    assert [(row.status, row.unit, row.timestamp) for row in found.orderBy("line_id").collect()] == expected
 
 
 def test_store_fields_unwrap_to_text(spark, tmp_path):
@@ -140,6 +180,10 @@ def test_store_fields_unwrap_to_text(spark, tmp_path):
         '" a "': " a ",
         '{"$oid": 12}': "12",
         "1" * 40: "1" * 40,
+        **{text: text for text in ("1.50", "1e2", "-1E+400", "-0", "12345678901234567890.5")},
+        '{"$oid": 0.10}': "0.10",
+        '[1.0, "#2.0", {"#": 3e0}]': '[1.0,"#2.0",{"#":3e0}]',
+        '"#1.5"': "#1.5",
         '{"$oid": null, "x": 1}': "nan",
         "null": "nan",
         '{"$oid": "a", "$oid": "b"}': "b",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscore.ledger.cleaning import read_ledger
-from ledgerscore.ledger.files import check_files
+from ledgerscore.ledger.files import check_ordinary_files
 from ledgerscore.ledger.lines import parse_lines
 from ledgerscore.plans.catalog import JOBS
 from ledgerscore.scoring.features import wallet_totals
@@ -48,7 +48,7 @@ def test_the_first_of_each_group_are_picked_before_the_shuffle(spark, sample_dat
 
 def test_json_is_parsed_once_without_python_or_a_shuffle(spark, sample_data):
     lines = parse_lines(read_table(spark, sample_data, "export_lines"))
-    files = check_files(read_table(spark, sample_data, "export_files"))
+    files = check_ordinary_files(read_table(spark, sample_data, "export_files"))
     for parsed in (lines, files):
         good = parsed.where("status = 'ok'")
         assert plan_of(good).count('{"both":[') == 1
