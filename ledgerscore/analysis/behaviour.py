@@ -79,7 +79,7 @@ def liquidations_after_borrowing(events: DataFrame, span: int = WEEK) -> DataFra
 
 def rhythms(ledger: DataFrame) -> DataFrame:
     """The regularity of the gaps between the distinct moments at which each busy wallet acts."""
-    rows = dated_rows(ledger).select("user", "timestamp", "seq")
+    rows = materialize(dated_rows(ledger).select("user", "timestamp", "seq"))
     gap = F.col("timestamp") - F.col("previous")
     ordered = running(
         rows,
@@ -165,7 +165,7 @@ def survival_curve(ledger: DataFrame) -> DataFrame:
     """The Kaplan-Meier share of borrowers not yet liquidated, by `day` since their first borrow."""
     rows = dated_rows(ledger)
     time, is_borrow = F.col("timestamp"), F.col("type") == BORROW
-    events = rows.where(F.col("type").isin(BORROW, LIQUIDATION)).select("user", time, "type", "seq")
+    events = materialize(rows.where(F.col("type").isin(BORROW, LIQUIDATION)).select("user", time, "type", "seq"))
     started = running(
         events, ["user"], [time, "seq"], {"start": min_of(F.when(is_borrow, time), WHOLE_KEY)}
     )

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscore.functions.bands import (
@@ -16,10 +16,11 @@ from ledgerscore.functions.bands import (
     equal_bins,
 )
 from ledgerscore.functions.columns import as_rows
-from ledgerscore.functions.numbers import is_finite
+from ledgerscore.functions.numbers import is_finite, sum_where
 from ledgerscore.operators.quantiles import QUARTILES, approximate_quantiles, describe
 from ledgerscore.scoring.features import FIRST, LAST, STANDARD
 from ledgerscore.scoring.model import input_rows, selected_inputs
+from ledgerscore.sources.scratch import materialize
 from ledgerscore.sources.tables import Table, publish
 
 HISTOGRAM_BIN_WIDTH = 50
@@ -27,41 +28,49 @@ HISTOGRAM_BIN_WIDTH = 50
 SCORED_COLUMNS = ("user", *STANDARD.columns, "credit_score")
 
 
-def overview(scores: DataFrame) -> DataFrame:
-    """One row of statistics. The median is cheap to find exactly among 1,001 possible scores."""
-    return scores.agg(
-        F.count("*").alias("wallets"),
-        F.avg("credit_score").alias("mean"),
-        F.median("credit_score").alias("median"),
-        F.stddev_samp("credit_score").alias("std"),
-        F.min("credit_score").alias("min"),
-        F.max("credit_score").alias("max"),
+def score_counts(scores: DataFrame) -> DataFrame:
+    """The number of `wallets` with each score. These at most 1,001 rows give all summaries below."""
+    counts = scores.groupBy("credit_score").agg(F.count("*").alias("wallets"))
+    return materialize(counts).coalesce(1)
+
+
+def overview(counts: DataFrame) -> DataFrame:
+    """One row of exact statistics, from `score_counts`."""
+    score, wallets = F.col("credit_score"), F.col("wallets")
+    n, total, squares = (F.sum(wallets * power).cast("decimal(18, 0)") for power in (1, score, score * score))
+    variance = F.try_divide((n * squares - total * total).cast("double"), (n * (n - 1)).cast("double"))
+    return counts.agg(
+        F.zeroifnull(n).cast("long").alias("wallets"),
+        (total.cast("double") / n).alias("mean"),
+        F.percentile(score, 0.5, wallets).alias("median"),
+        F.sqrt(variance).alias("std"),
+        F.min(score).alias("min"),
+        F.max(score).alias("max"),
     )
 
 
-def band_counts(scores: DataFrame, bands: Sequence[Band] = THREE_BANDS) -> DataFrame:
-    """The `wallets` in each band, empty ones included, and their `pct` of all wallets."""
-    score = F.col("credit_score")
-    counts = F.array(*(F.count_if(band.holds(score)) for band in bands))
-    totals = scores.agg(F.count("*").alias("everyone"), counts.alias("counts"))
+def band_counts(counts: DataFrame, bands: Sequence[Band] = THREE_BANDS) -> DataFrame:
+    """From `score_counts`, the `wallets` in each band, empty ones included, and their `pct` of all."""
+    in_bands = F.array(*(sum_where(band.holds(F.col("credit_score")), F.col("wallets")) for band in bands))
+    totals = counts.agg(F.sum("wallets").alias("everyone"), in_bands.alias("counts"))
     rows = [{"band": band.name, "wallets": F.get("counts", i)} for i, band in enumerate(bands)]
     pct = F.try_divide(100.0 * F.col("wallets"), "everyone")
     return totals.select("everyone", as_rows(rows)).select("band", "wallets", pct.alias("pct"))
 
 
-def histogram(scores: DataFrame, width: int = HISTOGRAM_BIN_WIDTH) -> DataFrame:
+def histogram(counts: DataFrame, width: int = HISTOGRAM_BIN_WIDTH) -> DataFrame:
     """The `wallets` from each `bin_lo` up to its `bin_hi`; the last bin holds the top score too."""
     low = F.col("band").cast("int")
-    bins = band_counts(scores, equal_bins(width))
+    bins = band_counts(counts, equal_bins(width))
     return bins.select(low.alias("bin_lo"), (low + width).alias("bin_hi"), "wallets")
 
 
-def report_table(scores: DataFrame) -> DataFrame:
+def report_table(counts: DataFrame) -> DataFrame:
     """Overview, histogram and three bands as one table of (section, item, metric, value)."""
     sections = {
-        "overview": overview(scores).withColumn("item", F.lit("all")),
-        "histogram": histogram(scores).select(F.col("bin_lo").cast("string").alias("item"), "wallets"),
-        "band": band_counts(scores).withColumnRenamed("band", "item"),
+        "overview": overview(counts).withColumn("item", F.lit("all")),
+        "histogram": histogram(counts).select(F.col("bin_lo").cast("string").alias("item"), "wallets"),
+        "band": band_counts(counts).withColumnRenamed("band", "item"),
     }
     parts = [
         table.unpivot("item", None, "metric", "value").select(
@@ -79,16 +88,34 @@ def cohort(scored: DataFrame, band: Band) -> DataFrame:
 
 def describe_columns(wallets: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Exact statistics of the finite values of each named column. Dates get no deviation."""
-    cells = as_rows({"column_name": name, "value": F.col(name).cast("double")} for name in names)
-    described = describe(wallets.select(*by, cells), [*by, "column_name"], "value")
-    std = F.when(~F.col("column_name").isin(FIRST, LAST), F.col("std"))
-    return described.withColumn("std", std).drop("non_finite")
+    return _describe_cells(wallets.select(*by, _cells(names)), by)
 
 
 def cohort_statistics(scored: DataFrame) -> DataFrame:
     """Exact statistics of every feature and of the score, for the High Risk and Low Risk bands."""
-    banded = scored.withColumn("band", band_name(F.col("credit_score"), (HIGH_RISK, LOW_RISK)))
-    return describe_columns(banded.dropna(subset="band"), SCORED_COLUMNS[1:], by=["band"])
+    return describe_columns(_in_outer_bands(scored), SCORED_COLUMNS[1:], by=["band"])
+
+
+def cohort_statistics_by_type(scored: DataFrame) -> DataFrame:
+    """The same for wallets with `per_type`: each type's 'count' and 'total_usd', and the rest under 'all'."""
+    banded = _in_outer_bands(scored)
+    overall = [name for name in scored.columns if name not in ("user", "per_type")]
+    of_types = banded.select("band", F.inline("per_type")).withColumnRenamed("n", "count")
+    cells = of_types.select("band", "type", _cells(["count", "total_usd"]))
+    return _describe_cells(cells.union(banded.select("band", F.lit("all"), _cells(overall))), ["band", "type"])
+
+
+def _in_outer_bands(scored: DataFrame) -> DataFrame:
+    return scored.withColumn("band", band_name(F.col("credit_score"), (HIGH_RISK, LOW_RISK))).dropna(subset="band")
+
+
+def _cells(names: Sequence[str]) -> Column:
+    return as_rows({"column_name": name, "value": F.col(name).cast("double")} for name in names)
+
+
+def _describe_cells(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    std = F.when(~F.col("column_name").isin(FIRST, LAST), F.col("std"))
+    return describe(cells, [*by, "column_name"], "value").withColumn("std", std).drop("non_finite")
 
 
 def sketched_cohort_quartiles(scored: DataFrame) -> DataFrame:
@@ -103,13 +130,20 @@ def publish_report(scored: DataFrame, folder: str) -> DataFrame:
     """Write the scored wallets and every table of the report, and return the main one."""
     wallets = publish(scored.select(*SCORED_COLUMNS), folder, "scored_wallets")
     publish(cohort_statistics(wallets), folder, "cohort_statistics")
-    publish(band_counts(wallets, FOUR_BANDS), folder, "four_bands")
-    return publish(report_table(wallets), folder, "report")
+    return publish_summaries(wallets, folder)
+
+
+def publish_summaries(scores: DataFrame, folder: str) -> DataFrame:
+    """Write the tables of the report that need only the scores, and return the main one."""
+    counts = score_counts(scores)
+    publish(band_counts(counts, FOUR_BANDS), folder, "four_bands")
+    return publish(report_table(counts), folder, "report")
 
 
 def publish_scores_csv(scores: DataFrame, folder: str) -> DataFrame:
-    """Write `user,credit_score` as CSV, in wallet order across its files, and read it back."""
+    """Write `user,credit_score` as CSV, in wallet order across its files, and read it back as others would."""
     table = Table(scores.sparkSession, f"{folder}/scores_csv", file_format="csv")
-    written = table.replace(scores.select("user", "credit_score").orderBy("user"))
+    table.replace(scores.select("user", "credit_score").orderBy("user"))
+    table.announce()
     # The CSV reader takes the empty address for a null, which no scored wallet is.
-    return written.fillna("", "user")
+    return table.read_announced().fillna("", "user")

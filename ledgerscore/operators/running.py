@@ -88,6 +88,8 @@ def _in_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], hot: HotKeys
 ) -> DataFrame:
     """Number the blocks of hot keys in order; rows of other keys get a null block."""
+    # The passes that follow then read just these columns, and do not compute them again.
+    rows = materialize(rows)
     ordinary = rows.where(~hot.holds()).withColumn(_BLOCK, F.lit(None).cast("int"))
     ranged = rows.where(hot.holds()).repartitionByRange(sum(hot.parts.values()), *keys, *order)
     # Range bounds come from a sample, so they are fixed by writing before the blocks are used twice.

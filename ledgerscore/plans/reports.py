@@ -26,7 +26,7 @@ def score_report(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def risk_bands_4(spark: SparkSession, data_dir: str, count_top_score: bool = False) -> DataFrame:
     """Wallets in four risk bands. A score of 1000 is in none, unless `count_top_score`."""
     bands = including_top_score(FOUR_BANDS) if count_top_score else FOUR_BANDS
-    return report.band_counts(read_scored_wallets(spark, data_dir), bands)
+    return report.band_counts(report.score_counts(read_scored_wallets(spark, data_dir)), bands)
 
 
 def high_risk_wallets(

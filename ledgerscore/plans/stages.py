@@ -211,17 +211,17 @@ def filter_score_band(
 
 def score_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count, mean, median, deviation and range of the scores."""
-    return report.overview(read_scored_wallets(spark, data_dir))
+    return report.overview(report.score_counts(read_scored_wallets(spark, data_dir)))
 
 
 def score_histogram(spark: SparkSession, data_dir: str, width: int = 50) -> DataFrame:
     """The number of wallets in each bin of scores."""
-    return report.histogram(read_scored_wallets(spark, data_dir), width)
+    return report.histogram(report.score_counts(read_scored_wallets(spark, data_dir)), width)
 
 
 def risk_bands_3(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and percentage of wallets in the three risk bands."""
-    return report.band_counts(read_scored_wallets(spark, data_dir))
+    return report.band_counts(report.score_counts(read_scored_wallets(spark, data_dir)))
 
 
 def order_by_wallet(spark: SparkSession, data_dir: str) -> DataFrame:

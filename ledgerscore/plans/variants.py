@@ -60,7 +60,7 @@ def scores_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scores_by_weight_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score under each candidate set of weights, and compare with the standard score."""
-    weight_sets = variants.collect_weight_sets(read_table(spark, data_dir, "weight_sets"))
+    weight_sets = variants.weights_by_set(read_table(spark, data_dir, "weight_sets"))
     rescored = variants.rescore(read_scored_wallets(spark, data_dir), weight_sets)
     return rescored.select("set_name", "user", "credit_score", variants.score_change())
 

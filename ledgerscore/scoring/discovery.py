@@ -5,13 +5,33 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscore.functions.columns import aliased, as_rows, column, constant_table
-from ledgerscore.scoring.features import FeatureSpec, Roles
+from ledgerscore.functions.columns import (
+    aliased,
+    column,
+    computed_once,
+    constant_array,
+    constant_table,
+    distinct_names,
+)
+from ledgerscore.functions.numbers import null_if_nan
+from ledgerscore.scoring.features import (
+    COUNT,
+    VOLUME,
+    FeatureSpec,
+    Roles,
+    derive_features,
+    merged_totals,
+    wallet_totals,
+)
+from ledgerscore.scoring.model import score_population
+from ledgerscore.sources.scratch import materialize
 
 # A type plays the first of these parts whose word its name contains.
 RATIO_WORDS = ("repay", "borrow", "redeem", "deposit")
 SCORED_WORDS = {"scored_liquidation": "liquidation", "scored_deposit": "deposit"}
 
+_NO_TYPES = FeatureSpec(()).among(())
+
 
 def wallet_types(ledger: DataFrame) -> DataFrame:
     """The distinct types of the rows that have a wallet."""
@@ -36,15 +56,6 @@ def spec_for_roles(roles: Roles) -> FeatureSpec:
     return FeatureSpec(sorted(set(asdict(roles).values()) - {None}), roles)
 
 
-def spec_for_all_types(ledger: DataFrame) -> FeatureSpec:
-    """Columns for every type found, within the session's limit on pivoted values, and no roles."""
-    limit = int(ledger.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    types = [row.type for row in wallet_types(ledger).orderBy("type").take(limit + 1)]
-    if len(types) > limit:
-        raise ValueError(f"more than {limit} transaction types; see spark.sql.pivotMaxValues")
-    return FeatureSpec(types).among(())
-
-
 def role_columns(spec: FeatureSpec) -> dict[str, Column]:
     """The feature behind each role: a count for liquidations, else USD; 0 for a vacant role."""
 
@@ -61,13 +72,41 @@ def roles_table(spark: SparkSession, roles: Roles) -> DataFrame:
     return constant_table(spark, [{"role": role, "type": name} for role, name in types.items()])
 
 
-def per_type_rows(features: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """The wide type columns as one (user, type, n, total_usd) per wallet and type."""
-    if not spec.types:
-        schema = "user string, type string, n bigint, total_usd double"
-        return features.sparkSession.createDataFrame([], schema)
-    cells = [
-        {"type": name, "n": column(spec.counts[name]), "total_usd": column(spec.volumes[name])}
-        for name in spec.types
-    ]
-    return features.select("user", as_rows(cells))
+class TypePivot:
+    """Every wallet's count and USD total for every type of a ledger, however many types there are.
+
+    The ledger is summed once by wallet and type. `wallets` has each wallet's totals, and in `per_type` a
+    (type, n, total_usd) for each of the sorted `types`, with zeros for the gaps.
+    """
+
+    def __init__(self, ledger: DataFrame):
+        cells = materialize(wallet_totals(ledger, _NO_TYPES, by=["type"]))
+        # These name the columns of the wide table.
+        self.types = sorted(row.type for row in cells.select("type").distinct().collect())
+        own = F.map_from_entries(F.collect_list(F.struct("type", F.struct(COUNT, VOLUME))))
+        gathered = cells.groupBy("user").agg(own.alias("per_type"), *aliased(merged_totals(_NO_TYPES)))
+
+        def filled(name: Column, _, cell: Column) -> Column:
+            total = null_if_nan(F.zeroifnull(cell[VOLUME]))
+            return F.struct(name.alias("type"), F.zeroifnull(cell[COUNT]).alias("n"), total.alias("total_usd"))
+
+        names = constant_array(self.types, "string")
+        dense = F.map_values(F.map_zip_with(F.map_from_arrays(names, names), "per_type", filled))
+        self.wallets = materialize(gathered).withColumn("per_type", computed_once(dense))
+
+    def wide(self, wallets: DataFrame, spec: FeatureSpec | None = None) -> DataFrame:
+        """Add to rows with `per_type` the count and the USD columns of the spec's types, by default of all."""
+        spec, places = spec or FeatureSpec(self.types), {name: place for place, name in enumerate(self.types)}
+        columns = (
+            f"per_type[{places[name]}].{field}"
+            for field, names in (("n", spec.counts), ("total_usd", spec.volumes))
+            for name in names
+        )
+        names = distinct_names([*spec.counts.values(), *spec.volumes.values()], taken=wallets.columns)
+        return wallets.selectExpr("*", *columns).toDF(*wallets.columns, *names)
+
+    def score(self, roles: Roles) -> DataFrame:
+        """`wallets` with their age, both ratios and `credit_score` under these roles."""
+        spec = spec_for_roles(roles)
+        scored = score_population(derive_features(materialize(self.wide(self.wallets, spec)), spec), spec)
+        return scored.select("user", *_NO_TYPES.columns, "credit_score", "per_type")

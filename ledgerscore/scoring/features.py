@@ -16,7 +16,7 @@ from ledgerscore.functions.columns import aliased, column, distinct_names
 from ledgerscore.functions.numbers import null_if_nan, smoothed_ratio
 from ledgerscore.functions.times import days_between
 from ledgerscore.ledger.cleaning import BORROW, DEPOSIT, LIQUIDATION, REDEEM, REPAY, STANDARD_TYPES
-from ledgerscore.sources.scratch import materialize
+from ledgerscore.sources.scratch import materialize_observing
 
 COUNT = "transaction_count"
 FIRST = "first_transaction_date"
@@ -26,7 +26,7 @@ AGE = "wallet_age_days"
 REPAY_RATIO = "repay_to_borrow_ratio"
 REDEEM_RATIO = "redeem_to_deposit_ratio"
 
-_FIXED_NAMES = ("user", COUNT, FIRST, LAST, VOLUME, AGE, REPAY_RATIO, REDEEM_RATIO, "credit_score")
+_FIXED_NAMES = ("user", COUNT, FIRST, LAST, VOLUME, AGE, REPAY_RATIO, REDEEM_RATIO, "credit_score", "per_type")
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,8 @@ def build_features(
     ledger: DataFrame, spec: FeatureSpec = STANDARD, extra: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """The features of every wallet, plus any `extra` aggregates. The ledger is read once."""
-    return features_of_totals(materialize(wallet_totals(ledger, spec, extra=extra)), spec)
+    totals, present = materialize_observing(wallet_totals(ledger, spec, extra=extra), types_present(spec))
+    return derive_features(totals, spec.among(present))
 
 
 def wallet_totals(
@@ -119,7 +120,13 @@ def merged_totals(spec: FeatureSpec = STANDARD) -> dict[str, Column]:
 
 def features_of_totals(totals: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
     """The features of one population, from totals that are cheap to read twice."""
-    return derive_features(totals, spec.among(types_present(totals, spec)))
+    return derive_features(totals, spec.among(totals.agg(types_present(spec)).first()[0]))
+
+
+def wallet_summary() -> dict[str, Column]:
+    """The features that follow from a wallet's totals whatever its types: its volume and its age."""
+    age = F.coalesce(days_between(F.col(FIRST), F.col(LAST)), F.lit(0))
+    return {VOLUME: null_if_nan(F.col(VOLUME)), AGE: age}
 
 
 def derive_features(totals: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
@@ -133,8 +140,7 @@ def derive_features(totals: DataFrame, spec: FeatureSpec = STANDARD) -> DataFram
             return F.lit(0.0)
         return smoothed_ratio(column(spec.volumes[numerator]), column(spec.volumes[denominator]))
 
-    derived = {name: null_if_nan(column(name)) for name in (VOLUME, *spec.volumes.values())}
-    derived[AGE] = F.coalesce(days_between(F.col(FIRST), F.col(LAST)), F.lit(0))
+    derived = wallet_summary() | {name: null_if_nan(column(name)) for name in spec.volumes.values()}
     derived[REPAY_RATIO] = ratio(spec.roles.repay, spec.roles.borrow)
     derived[REDEEM_RATIO] = ratio(spec.roles.redeem, spec.roles.deposit)
     names = [name for name in totals.columns if name not in spec.columns] + spec.columns
@@ -143,9 +149,7 @@ def derive_features(totals: DataFrame, spec: FeatureSpec = STANDARD) -> DataFram
     )
 
 
-def types_present(totals: DataFrame, spec: FeatureSpec = STANDARD) -> set[str]:
-    """The spec's types that any wallet has. A ratio is 0 for all if one of its types is absent."""
-    if not spec.types:
-        return set()
-    largest = totals.agg(*(F.max(column(name)) for name in spec.counts.values())).first()
-    return {name for name, count in zip(spec.types, largest) if count}
+def types_present(spec: FeatureSpec = STANDARD) -> Column:
+    """An aggregate: the spec's types that any wallet has. A ratio is 0 for all if one of its types is absent."""
+    found = (F.when(F.max(column(count)) > 0, name) for name, count in spec.counts.items())
+    return F.array_compact(F.array(*found).cast("array<string>"))

@@ -6,7 +6,7 @@ what is not finite and taking the logarithm of money, and *scaled* to 0..1. The
 small aggregates over the wallets, and scoring is then a projection without a shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,9 +24,11 @@ from ledgerscore.scoring.features import (
     STANDARD,
     VOLUME,
     FeatureSpec,
-    build_features,
     derive_features,
+    types_present,
+    wallet_totals,
 )
+from ledgerscore.sources.scratch import materialize_observing
 from ledgerscore.sources.tables import Table
 
 DEPOSIT_VOLUME = "Deposit_total_usd"
@@ -144,8 +146,18 @@ def score_population(features: DataFrame, spec: FeatureSpec = STANDARD) -> DataF
 
 
 def score_ledger(ledger: DataFrame, extra: Mapping[str, Column] | None = None) -> DataFrame:
-    """Every wallet of a ledger with its features, any `extra` aggregates, and its score."""
-    return score_population(build_features(ledger, extra=extra))
+    """Every wallet of a ledger with its features, any `extra` aggregates, and its score.
+
+    The inputs' bounds are measured while the features are written, which spares a pass over them.
+    """
+    unchecked = derive_features(wallet_totals(ledger, extra=extra))
+    measures = F.struct(types_present(), _extremes(prepared_inputs(unchecked)))
+    stored, (present, extremes) = materialize_observing(unchecked, measures)
+    spec, bounds = STANDARD.among(present), _as_bounds(INPUTS, extremes)
+    if spec.roles.repay is None or spec.roles.borrow is None:
+        bounds[REPAY_RATIO] = (0.0, 0.0)
+    features = derive_features(stored, spec)
+    return ScoreModel.fit(features, input_bounds=bounds).score(features)
 
 
 def read_scored_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,8 +189,15 @@ def score_populations(totals: DataFrame, by: str) -> DataFrame:
 
 
 def _bounds(rows: DataFrame, values: Mapping[str, Column]) -> dict[str, Bounds]:
-    extremes = rows.agg(*(F.array(F.min(value), F.max(value)) for value in values.values())).first()
-    return {name: (low or 0.0, high or 0.0) for name, (low, high) in zip(values, extremes)}
+    return _as_bounds(values, rows.agg(_extremes(values)).first()[0])
+
+
+def _extremes(values: Mapping[str, Column]) -> Column:
+    return F.array(*(F.array(F.min(value), F.max(value)) for value in values.values()))
+
+
+def _as_bounds(names: Iterable[str], extremes: Sequence[Sequence[float | None]]) -> dict[str, Bounds]:
+    return {name: (low or 0.0, high or 0.0) for name, (low, high) in zip(names, extremes)}
 
 
 def _with_raw_score(

@@ -1,12 +1,12 @@
 """Other ways to score the same wallets, each answering a doubt about the standard score."""
 
-from collections.abc import Mapping
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscore.functions.bands import band_name, to_score
-from ledgerscore.functions.columns import aliased, constant_array
+from ledgerscore.functions.columns import aliased, constant_table
 from ledgerscore.functions.numbers import finite_or_zero, in_whole_tokens, unit_scale
 from ledgerscore.functions.text import ascii_lower, canonical_address, is_valid_address
 from ledgerscore.functions.times import DAY
@@ -31,11 +31,10 @@ from ledgerscore.scoring.model import (
     score_population,
     weighted_sum,
 )
-from ledgerscore.sources.scratch import materialize
+from ledgerscore.sources.scratch import materialize, materialize_observing
 
-MAX_WEIGHT_SETS = 10_000
-
-WeightSets = Mapping[str, Mapping[str, float]]
+# Weight sets meet the wallets in bundles of about this many.
+SETS_PER_BUNDLE = 1_000
 
 
 def with_standard_spelling(ledger: DataFrame) -> DataFrame:
@@ -45,36 +44,34 @@ def with_standard_spelling(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("type", F.coalesce(F.try_element_at(spellings, folded), "type"))
 
 
-def collect_weight_sets(table: DataFrame) -> WeightSets:
-    """The weights of each set in a table of (set_name, feature, weight).
+def weights_by_set(table: DataFrame) -> DataFrame:
+    """A row per `set_name` with a column per input, from a table of (set_name, feature, weight).
 
     Repeated features add up. Unknown features, and null or infinite weights, count as 0.
     """
     weight = finite_or_zero(F.col("weight"))
-    totals = [F.sum(F.when(F.col("feature") == name, weight).otherwise(0.0)) for name in INPUTS]
-    sets = table.groupBy("set_name").agg(*totals).take(MAX_WEIGHT_SETS + 1)
-    if len(sets) > MAX_WEIGHT_SETS:
-        raise ValueError(f"more than {MAX_WEIGHT_SETS} weight sets; score them in several runs")
-    return {name: dict(zip(INPUTS, weights)) for name, *weights in sets}
+    totals = {name: F.sum(F.when(F.col("feature") == name, weight).otherwise(0.0)) for name in INPUTS}
+    return table.groupBy("set_name").agg(*aliased(totals))
 
 
-def rescore(scored: DataFrame, weight_sets: WeightSets) -> DataFrame:
-    """One (set_name, user, standard_score, credit_score) per wallet and set of weights.
+def rescore(scored: DataFrame, weight_sets: DataFrame) -> DataFrame:
+    """One (set_name, user, standard_score, credit_score) per wallet and row of `weights_by_set`.
 
-    The sets travel in the plan as a constant, so all of them take two passes over the wallets.
+    Any number of sets takes two passes over the wallets: one for each set's bounds, one to score.
     """
-    fields = ", ".join(f"{name}: double" for name in (*INPUTS, "low", "high"))
+    sets, count = materialize_observing(weight_sets, F.count("*"))
+    bundles = max(1, math.ceil(count / SETS_PER_BUNDLE))
+    wallets = scored.withColumn("bundle", F.explode(F.sequence(F.lit(0), F.lit(bundles - 1))))
     raw = weighted_sum(F.col("scaled"), {name: F.col("set")[name] for name in INPUTS})
 
-    def per_set(bounds: Mapping[str, Mapping[str, float]]) -> DataFrame:
-        sets = [{"name": name, **w, **bounds.get(name, {})} for name, w in weight_sets.items()]
-        constant = constant_array(sets, f"struct<name: string, {fields}>")
-        return scored.withColumn("set", F.explode(constant))
+    def per_set(rows: DataFrame) -> DataFrame:
+        bundled = rows.groupBy(F.pmod(F.hash("set_name"), bundles).alias("bundle"))
+        bundled = bundled.agg(F.collect_list(F.struct(*rows.columns)).alias("sets"))
+        return wallets.join(broadcast_if_small(bundled), "bundle").withColumn("set", F.explode("sets"))
 
-    extremes = per_set({}).groupBy("set.name").agg(F.min(raw), F.max(raw)).collect()
-    bounds = {name: {"low": low, "high": high} for name, low, high in extremes}
-    return per_set(bounds).select(
-        F.col("set.name").alias("set_name"),
+    bounds = per_set(sets).groupBy("set.set_name").agg(F.min(raw).alias("low"), F.max(raw).alias("high"))
+    return per_set(sets.join(bounds, "set_name")).select(
+        "set.set_name",
         "user",
         F.col("credit_score").alias("standard_score"),
         to_score(unit_scale(raw, F.col("set.low"), F.col("set.high"))).alias("credit_score"),
@@ -88,7 +85,8 @@ def score_change() -> Column:
 
 def ablate(scored: DataFrame) -> DataFrame:
     """For each input, how far the scores and bands move when its weight is set to 0."""
-    rescored = rescore(scored, {name: {**WEIGHTS, name: 0.0} for name in INPUTS})
+    without_each = [{"set_name": name, **WEIGHTS, name: 0.0} for name in INPUTS]
+    rescored = rescore(scored, constant_table(scored.sparkSession, without_each))
     moved = band_name(F.col("credit_score")) != band_name(F.col("standard_score"))
     changes = rescored.groupBy(F.col("set_name").alias("feature")).agg(
         F.avg(F.abs(score_change())).alias("mean_abs_change"),
