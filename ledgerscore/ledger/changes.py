@@ -2,15 +2,20 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerscore.ledger.cleaning import STANDARD_COLUMNS, clean, with_store_keys
 from ledgerscore.operators.latest import latest_per_key
+from ledgerscore.operators.skew import shuffle_partitions
 from ledgerscore.sources.scratch import materialize
 from ledgerscore.sources.tables import KeyedTable
 
 EFFECTIVE_OPS = ("insert", "update", "delete")
 
+MIN_BUCKETS = 64
+
 _KEY = "record_key"
+_BUCKET = "bucket"
 
 
 def record_key() -> Column:
@@ -25,6 +30,12 @@ def latest_records(export: DataFrame, *columns: str) -> DataFrame:
     return latest_per_key(rows, [_KEY], "seq")
 
 
+def effective_changes(changes: DataFrame) -> DataFrame:
+    """The changes that name a record and alter it, with their order as `seq` and whether they are `deleted`."""
+    effective = with_store_keys(changes).where(F.col("op").isin(*EFFECTIVE_OPS) & F.col("store_id").isNotNull())
+    return effective.withColumns({"seq": F.col("change_seq"), "deleted": F.col("op") == "delete"})
+
+
 class StoredLedger:
     """A ledger table that starts from an export, as version 0, and follows a change feed.
 
@@ -42,16 +53,7 @@ class StoredLedger:
 
     def merge(self, changes: DataFrame) -> None:
         """Write the records that the changes alter, if any, as the table's next version."""
-        effective = with_store_keys(changes).where(
-            F.col("op").isin(*EFFECTIVE_OPS) & F.col("store_id").isNotNull()
-        )
-        numbered = effective.withColumns(
-            {"seq": F.col("change_seq"), "deleted": F.col("op") == "delete"}
-        )
-        applied = self.table.read().where(F.col("origin") == "change")
-        applied = applied.select(F.col(_KEY).alias("key"), F.col("source_seq").alias("applied_seq"))
-        outdated = (F.col(_KEY) == F.col("key")) & (F.col("source_seq") <= F.col("applied_seq"))
-        news = materialize(self._as_stored(numbered, "change").join(applied, outdated, "left_anti"))
+        news = materialize(_not_outdated(self._as_stored(effective_changes(changes), "change"), self.table.read()))
         if not news.isEmpty():
             self.table.upsert(news)
 
@@ -59,14 +61,70 @@ class StoredLedger:
         """The surviving records of the given version, by default the current one."""
         return self.table.read(version).where(~F.col("deleted")).drop(_KEY, "deleted", "written_in")
 
-    def wallets_touched_by(self, version: int) -> DataFrame:
-        """The wallets that gained, lost or had corrected a record in this version."""
-        after = self.table.read(version).where(F.col("written_in") == version)
-        after = materialize(after.select(_KEY, "user"))
-        before = self.table.read(version - 1).join(after, _KEY, "left_semi")
-        return before.select("user").unionByName(after.select("user")).dropna().distinct()
-
     def _as_stored(self, raw: DataFrame, origin: str) -> DataFrame:
         latest = latest_records(raw, "deleted", *(name for name in STANDARD_COLUMNS if name != "seq"))
         stamps = {"origin": F.lit(origin), "written_in": F.lit(self.table.next_number())}
         return latest.withColumnRenamed("seq", "source_seq").withColumns(stamps)
+
+
+class BucketedLedger(StoredLedger):
+    """A stored ledger of which a small batch of changes reads only a small part.
+
+    It is partitioned by a hash bucket of the wallet. A change names only a record, so a narrow table of
+    `owners`, partitioned by a bucket of the record, tells which wallet holds it. There are as many buckets
+    as shuffle partitions when the ledger starts, and at least `MIN_BUCKETS`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = KeyedTable(spark, path, [_BUCKET, _KEY], partition_by=[_BUCKET])
+        self.owners = KeyedTable(spark, f"{path}/_owners", [_BUCKET, _KEY], partition_by=[_BUCKET])
+        if self.table.has_version(0):
+            self._buckets = StructType.fromJson(self.table.version(0).schema)[_BUCKET].metadata["buckets"]
+        else:
+            self._buckets = max(MIN_BUCKETS, shuffle_partitions(spark))
+
+    def merge(self, changes: DataFrame) -> None:
+        self._update_owners()
+        arrived = materialize(self._as_stored(effective_changes(changes), "change").drop("previous_user"))
+        known = materialize(self._matching(self.owners.read(), arrived, _KEY))
+        previous = known.select(_KEY, F.col("user").alias("previous_user"))
+        news = materialize(_not_outdated(arrived, known).join(previous, _KEY, "left"))
+        if not news.isEmpty():
+            self.table.upsert(news, remove=news.select(_KEY, self._bucket_of("previous_user")))
+            self._update_owners()
+
+    def wallets_touched_by(self, version: int) -> DataFrame:
+        """The wallets that gained, lost or had corrected a record in this version."""
+        wallets = F.explode(F.array("user", "previous_user")).alias("user")
+        return self._written_in(version).select(wallets).dropna().distinct()
+
+    def records_of(self, wallets: DataFrame, version: int | None = None) -> DataFrame:
+        """The surviving records of each `user` of a stored table."""
+        return self._matching(self.records(version), wallets, "user")
+
+    def _update_owners(self) -> None:
+        for version in range(self.owners.next_number(), self.table.next_number()):
+            written = self._written_in(version)
+            self.owners.upsert(written.select(_KEY, "user", "origin", "source_seq", self._bucket_of(_KEY)))
+
+    def _written_in(self, version: int) -> DataFrame:
+        return self.table.newest_rows(version).where(F.col("written_in") == version)
+
+    def _matching(self, stored: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
+        buckets = wanted.agg(F.collect_set(self._bucket_of(name))).first()[0]
+        return stored.where(F.col(_BUCKET).isin(buckets)).join(wanted.select(name), name, "left_semi")
+
+    def _bucket_of(self, name: str) -> Column:
+        bucket = F.pmod(F.xxhash64(name), self._buckets).cast("int")
+        return bucket.alias(_BUCKET, metadata={"buckets": self._buckets})
+
+    def _as_stored(self, raw: DataFrame, origin: str) -> DataFrame:
+        no_wallet = F.lit(None).cast("string").alias("previous_user")
+        return super()._as_stored(raw, origin).select("*", self._bucket_of("user"), no_wallet)
+
+
+def _not_outdated(changed: DataFrame, stored: DataFrame) -> DataFrame:
+    applied = stored.where(F.col("origin") == "change")
+    applied = applied.select(F.col(_KEY).alias("key"), F.col("source_seq").alias("applied_seq"))
+    outdated = (F.col(_KEY) == F.col("key")) & (F.col("source_seq") <= F.col("applied_seq"))
+    return changed.join(applied, outdated, "left_anti")

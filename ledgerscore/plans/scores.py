@@ -5,20 +5,14 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscore.ledger.changes import StoredLedger
+from ledgerscore.ledger.changes import BucketedLedger
 from ledgerscore.ledger.cleaning import read_ledger
 from ledgerscore.scoring import discovery, history, standing, variants
-from ledgerscore.scoring.features import (
-    REDEEM_RATIO,
-    REPAY_RATIO,
-    build_features,
-    derive_features,
-    wallet_totals,
-)
+from ledgerscore.scoring.features import build_features, wallet_summary
 from ledgerscore.scoring.model import RAW_SCORE, read_scored_wallets, score_ledger
 from ledgerscore.scoring.store import FeatureStore, ScoreStore
 from ledgerscore.sources.inputs import read_table
-from ledgerscore.sources.tables import PartitionedTable, output_folder, publish
+from ledgerscore.sources.tables import PartitionedTable, Table, output_folder, publish
 
 
 def credit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,11 +28,10 @@ def wallet_features(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def wallet_type_pivot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count and USD total per wallet for every type in the data, also written as a wide table."""
-    ledger = read_ledger(spark, data_dir)
-    spec = discovery.spec_for_all_types(ledger)
-    wide = derive_features(wallet_totals(ledger, spec), spec).drop(REPAY_RATIO, REDEEM_RATIO)
-    written = publish(wide, output_folder(spark, output_dir), "type_pivot")
-    return discovery.per_type_rows(written, spec)
+    pivot = discovery.TypePivot(read_ledger(spark, data_dir))
+    wallets = pivot.wallets.withColumns(wallet_summary())
+    publish(pivot.wide(wallets).drop("per_type"), output_folder(spark, output_dir), "type_pivot")
+    return wallets.select("user", F.inline("per_type"))
 
 
 def scaled_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,19 +72,23 @@ def review_sample(spark: SparkSession, data_dir: str, size: int = 50, seed: int
     return standing.sample_per_band(read_scored_wallets(spark, data_dir), size, seed)
 
 
-def refresh_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Update the stored ledger, features and scores with a batch of changes, and list who moved."""
+def refresh_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since_last_batch: bool = False
+) -> DataFrame:
+    """Update the stored ledger, features and scores with a batch of changes, and list who has moved."""
     folder = output_folder(spark, output_dir)
     scores = ScoreStore(spark, f"{folder}/scores")
     scores.follow(_refreshed_features(spark, data_dir, folder))
-    return scores.latest_movements()
+    return scores.movements(_baseline(scores.table, since_last_batch))
 
 
-def score_movement_causes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_movement_causes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since_last_batch: bool = False
+) -> DataFrame:
     """Split each score's move after a batch of changes into the wallet's own part and the scale's."""
     store = _refreshed_features(spark, data_dir, output_folder(spark, output_dir))
-    previous = max(store.table.next_number() - 2, 0)
-    return variants.split_movements(store.features(previous), store.features())
+    before = store.features(_baseline(store.table, since_last_batch))
+    return variants.split_movements(before, store.features())
 
 
 def backfill_score_snapshots(
@@ -113,8 +110,13 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.stability(history.ScoreHistory(read_ledger(spark, data_dir)).snapshots())
 
 
+def _baseline(table: Table, since_last_batch: bool) -> int:
+    """The version to compare with: that of the export, however many batches followed, or the last but one."""
+    return max(table.next_number() - 2, 0) if since_last_batch else 0
+
+
 def _refreshed_features(spark: SparkSession, data_dir: str, folder: str) -> FeatureStore:
-    ledger = StoredLedger(spark, f"{folder}/ledger")
+    ledger = BucketedLedger(spark, f"{folder}/ledger")
     ledger.start_from(read_table(spark, data_dir, "wallet_txns"))
     ledger.merge(read_table(spark, data_dir, "txn_changes"))
     features = FeatureStore(spark, f"{folder}/features")

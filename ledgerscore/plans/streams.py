@@ -50,7 +50,7 @@ def stream_wallet_features(
 ) -> DataFrame:
     """Keep every wallet's features current as transactions arrive."""
     txns = stream_table(spark, data_dir, "wallet_txns", files_per_batch)
-    return LiveFeatures(spark, output_folder(spark, output_dir)).catch_up(txns).wallets.features()
+    return LiveFeatures(spark, output_folder(spark, output_dir)).catch_up(txns).wallets.table.read()
 
 
 def stream_credit_scores(
@@ -75,7 +75,7 @@ def stream_wallet_sessions(
 ) -> DataFrame:
     """Group each wallet's transactions into bursts of activity as they arrive."""
     txns = stream_table(spark, data_dir, "wallet_txns", files_per_batch)
-    return LiveSessions(spark, output_folder(spark, output_dir)).catch_up(txns).sessions.read()
+    return LiveSessions(spark, output_folder(spark, output_dir)).catch_up(txns).sessions.read().drop("day")
 
 
 def stream_liquidation_alerts(

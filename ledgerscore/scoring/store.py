@@ -8,8 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscore.functions.bands import band_name
-from ledgerscore.ledger.changes import StoredLedger
-from ledgerscore.scoring.features import COUNT, derive_features, features_of_totals, wallet_totals
+from ledgerscore.ledger.changes import BucketedLedger
+from ledgerscore.ledger.cleaning import BORROW, DEPOSIT, REDEEM, REPAY
+from ledgerscore.scoring.features import (
+    COUNT,
+    STANDARD,
+    derive_features,
+    features_of_totals,
+    types_present,
+    wallet_totals,
+)
 from ledgerscore.scoring.model import score_population
 from ledgerscore.sources.scratch import materialize
 from ledgerscore.sources.tables import KeyedTable, Table
@@ -22,29 +30,42 @@ class FeatureStore:
         self.table = KeyedTable(spark, path, ["user"])
 
     def upsert(self, totals: DataFrame, remove: DataFrame | None = None) -> None:
-        """Remove the wallets in `remove`, then store the features of those in `totals`."""
-        self.table.upsert(derive_features(totals), remove)
+        """Remove the wallets in `remove`, then store the features of those in `totals`.
 
-    def follow(self, ledger: StoredLedger) -> None:
+        A ratio is 0 for all while nobody has one of its types. So the whole table is rewritten on the
+        rare occasion that such a type first appears, or vanishes.
+        """
+        if not self.table.has_version(0):
+            self.table.replace(features_of_totals(totals))
+            return
+        changed = totals.select("user") if remove is None else totals.select("user").union(remove.select("user"))
+        stored = self.table.read()
+        untouched = stored.join(changed, "user", "left_anti")
+        spec = STANDARD
+        # Usually the first few untouched wallets show that every type is there to stay.
+        if untouched.where(F.least(BORROW, DEPOSIT, REDEEM, REPAY) > 0).isEmpty():
+            everyone = untouched.select(*totals.columns).union(totals)
+            before, spec = (STANDARD.among(rows.agg(types_present()).first()[0]) for rows in (stored, everyone))
+            if before != spec:
+                self.table.replace(derive_features(everyone, spec))
+                return
+        self.table.upsert(derive_features(totals, spec), remove)
+
+    def follow(self, ledger: BucketedLedger) -> None:
         """Catch up with the ledger.
 
         A touched wallet is summed afresh, because subtracting a deleted record could neither
         restore its first and last times nor undo a huge or infinite amount.
         """
         for version in range(self.table.next_number(), ledger.table.next_number()):
-            totals = wallet_totals(ledger.records(version))
-            if version == 0:
-                self.upsert(totals)
-            else:
-                # Spark moves this filter below the aggregation when the wallets are few.
-                touched = materialize(ledger.wallets_touched_by(version))
-                self.upsert(totals.join(touched, "user", "left_semi"), remove=touched)
+            touched = materialize(ledger.wallets_touched_by(version)) if version else None
+            records = ledger.records_of(touched, version) if version else ledger.records(0)
+            self.upsert(materialize(wallet_totals(records)), remove=touched)
 
     def features(self, version: int | None = None) -> DataFrame:
-        """The stored features, with a ratio set to 0 if no wallet has one of its types."""
+        """The stored features, in a form that is cheap to read more than once."""
         rows = self.table.read(version)
-        has_upserts = len(self.table.version(version).folders) > 1
-        return features_of_totals(materialize(rows) if has_upserts else rows)
+        return materialize(rows) if len(self.table.version(version).folders) > 1 else rows
 
 
 class ScoreStore:
@@ -60,12 +81,11 @@ class ScoreStore:
             band = band_name(F.col("credit_score")).alias("band")
             self.table.replace(scored.select("user", "credit_score", band, COUNT))
 
-    def latest_movements(self) -> DataFrame:
-        """Each wallet's score before and after the last publication, and how it fared."""
-        latest = self.table.next_number() - 1
+    def movements(self, since: int = 0) -> DataFrame:
+        """Each wallet's score in an earlier version, by default the first, and now, and how it fared."""
         old, new = F.col("old_score"), F.col("new_score")
-        before = self.table.read(max(latest - 1, 0)).select("user", "credit_score")
-        after = self.table.read(latest).withColumnRenamed("credit_score", "new_score")
+        before = self.table.read(since).select("user", "credit_score")
+        after = self.table.read().withColumnRenamed("credit_score", "new_score")
         both = before.toDF("user", "old_score").join(after, "user", "full").fillna(0, COUNT)
         status = (
             F.when(old.isNull(), "new")

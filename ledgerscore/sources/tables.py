@@ -14,7 +14,7 @@ from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -80,8 +80,8 @@ class Table:
         self._keys: list[str] = []
         self._owner: str | None = None
 
-    def claim(self, owner: str) -> None:
-        """Write as `owner` from now on. The table then refuses writes by anyone else."""
+    def claim(self, owner: str | None) -> None:
+        """Write as `owner`, or as a batch job, from now on. The table refuses writes by anyone else."""
         self._owner = owner
         self._require_ownership()
 
@@ -124,6 +124,22 @@ class Table:
         """The folders of the current version, for other tools to read."""
         return self._paths(self._current_folders())
 
+    def announce(self) -> None:
+        """List the current version's files, in order, in the text file `LATEST`, whose path never changes."""
+        lines = []
+        for folder in (self._root / name for name in self._current_folders()):
+            uri = folder.uri()
+            lines += [f"{uri}/{name}\n" for name in sorted(folder.names()) if name.startswith("part-")]
+        (self._root / "LATEST").replace_text("".join(lines))
+
+    def announced_paths(self) -> list[str]:
+        """The files that `LATEST` lists."""
+        return (self._root / "LATEST").require().read_text().splitlines()
+
+    def read_announced(self) -> DataFrame:
+        """The rows of the files that `LATEST` lists."""
+        return self._reader(self.version()).load(self.announced_paths())
+
     def expired_paths(self, keep_versions: int = 3) -> list[str]:
         """The folders, abandoned writes included, that none of the newest versions needs.
 
@@ -149,11 +165,11 @@ class Table:
     def _paths(self, folders: Sequence[str]) -> list[str]:
         return [f"{self.path}/{folder}" for folder in folders]
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, partitioned: bool = True) -> str:
         self._require_ownership()
         folder = f"write={self.next_number()}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.format(self._format).options(**_FORMAT_OPTIONS[self._format])
-        writer.partitionBy(self._partition_by).save(f"{self.path}/{folder}")
+        writer.partitionBy(self._partition_by if partitioned else []).save(f"{self.path}/{folder}")
         return folder
 
     def _version_of(self, folders: list[str], schema: StructType) -> Version:
@@ -166,14 +182,18 @@ class Table:
         _log.info("published version %d of %s", number, self.path)
         return version
 
+    def _reader(self, version: Version) -> DataFrameReader:
+        reader = self.spark.read.format(version.file_format).schema(StructType.fromJson(version.schema))
+        return reader.options(**_FORMAT_OPTIONS[version.file_format])
+
     def _rows(self, version: Version) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        reader = self.spark.read.schema(schema).options(**_FORMAT_OPTIONS[version.file_format])
+        reader = self._reader(version)
         if version.partitioned:
             reader = reader.option("basePath", self.path)
-        paths, names = self._paths(version.folders), list(map(quoted, schema.names))
+        paths = self._paths(version.folders)
+        names = list(map(quoted, StructType.fromJson(version.schema).names))
         if not version.keys or len(paths) == 1:
-            return reader.load(paths, version.file_format).select(*names)
+            return reader.load(paths).select(*names)
         changes = self._last_changes(version)
         untouched = reader.parquet(paths[0]).join(changes, version.keys, "left_anti")
         return untouched.select(*names).union(changes.where("_present").select(*names))
@@ -204,12 +224,25 @@ class PartitionedTable(Table):
 
 
 class KeyedTable(Table):
-    """A table with one row per key, to which an upsert writes only the rows that changed."""
+    """A table with one row per key, to which an upsert writes only the rows that changed.
+
+    Full copies can be partitioned by some of the keys. A filter on those then prunes the read.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()):
+        super().__init__(spark, path, partition_by)
         self._keys = list(keys)
 
+    def replace(self, rows: DataFrame) -> DataFrame:
+        return super().replace(self._gathered(rows))
+
+    def newest_rows(self, number: int) -> DataFrame:
+        """The rows of a version's last folder, which include all that this version wrote."""
+        version = self.version(number)
+        if len(version.folders) == 1:
+            return self._rows(version)
+        return self.spark.read.parquet(*self._paths(version.folders[-1:])).where("_present")
+
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> None:
         """Remove the keys in `remove`, then add or replace `rows`. Keys must not be null."""
         if not self.has_version(0):
@@ -219,7 +252,7 @@ class KeyedTable(Table):
         if remove is not None:
             removals = remove.select(*self._keys, F.lit(False).alias("_present"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        written = self._write(changes.withColumn("_version", F.lit(self.next_number())))
+        written = self._write(changes.withColumn("_version", F.lit(self.next_number())), partitioned=False)
         self._commit(self._merged([*self._current_folders(), written], rows.schema), rows.schema)
 
     def _merged(self, folders: list[str], schema: StructType) -> list[str]:
@@ -229,8 +262,11 @@ class KeyedTable(Table):
         version = self._version_of(folders, schema)
         full_size, *upsert_sizes = ((self._root / folder).size() for folder in folders)
         if sum(upsert_sizes) < REWRITE_SHARE * full_size:
-            return [full_copy, self._write(self._last_changes(version))]
-        return [self._write(self._rows(version))]
+            return [full_copy, self._write(self._last_changes(version), partitioned=False)]
+        return [self._write(self._gathered(self._rows(version)))]
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -5,25 +5,25 @@ from pyspark.sql import functions as F
 
 from ledgerscore.analysis.behaviour import liquidations_after_borrowing
 from ledgerscore.functions.bands import WEAK_SCORE
-from ledgerscore.functions.times import WEEK
+from ledgerscore.functions.times import DAY, WEEK, day_number
 from ledgerscore.ledger.cleaning import BORROW, LIQUIDATION, clean, dated_rows
 from ledgerscore.operators.skew import salted_join
 from ledgerscore.scoring.model import score_ledger
 from ledgerscore.sources.scratch import materialize
 from ledgerscore.sources.tables import KeyedTable, Table
-from ledgerscore.streaming.job import StreamJob, first_deliveries
+from ledgerscore.streaming.job import StreamJob, days_around, first_deliveries, with_delivery_counts
 
 
 class LiquidationAlerts(StreamJob):
     """Keeps in `alerts` the liquidations that came within a week of a borrow.
 
-    A borrow may arrive any time after its liquidation, so both kinds of row are kept in `events`.
+    A borrow may arrive any time after its liquidation, so both kinds of row are kept in `events`, by day.
     Each batch works out afresh the liquidations that it can affect; an alert is never withdrawn.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.events = Table(spark, f"{self.folder}/events")
+        self.events = Table(spark, f"{self.folder}/events", partition_by=["day"])
         self.alerts = KeyedTable(spark, f"{self.folder}/alerts", ["seq"])
         self.own_tables += [self.events, self.alerts]
 
@@ -33,7 +33,7 @@ class LiquidationAlerts(StreamJob):
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         if not self.events.has_version(number):
-            self.events.append(batch)
+            self.events.append(batch.withColumn("day", day_number(F.col("timestamp"))).hint("rebalance", "day"))
         if not self.alerts.has_version(number):
             known = batch.unionByName(self._context(batch, number - 1)) if number else batch
             self.alerts.upsert(liquidations_after_borrowing(known))
@@ -42,9 +42,9 @@ class LiquidationAlerts(StreamJob):
         """The earlier liquidations that the batch can affect, and all the borrows that can count."""
         time = F.col("timestamp")
         spans = batch.groupBy("user").agg(F.min(time).alias("first"), F.max(time).alias("last"))
-        # A constant bound lets the scan skip the files of older events.
-        oldest = F.lit(batch.agg(F.min(time)).first()[0]) - WEEK
-        earlier = self.events.read(version).where(time >= oldest)
+        affected, counting = (days_around(batch, "timestamp", days, WEEK // DAY) for days in (0, WEEK // DAY))
+        earlier = self.events.read(version).where(F.col("day").isin(counting))
+        earlier = earlier.where((F.col("type") == BORROW) | F.col("day").isin(affected))
         since = F.when(F.col("type") == BORROW, F.col("first") - WEEK).otherwise(F.col("first"))
         near = salted_join(earlier, materialize(spans), ["user"], spread_by="seq")
         return materialize(near.where(time.between(since, F.col("last") + WEEK)).select(*batch.columns))
@@ -68,13 +68,14 @@ class RiskyBorrowAlerts(StreamJob):
         inserts = clean(source).where((F.col("op") == "insert") & F.col("user").isNotNull())
         borrows = inserts.where(F.col("type") == BORROW)
         columns = ("change_seq", "user", "timestamp", "amountUSD")
-        return first_deliveries(borrows.select(*columns), ["change_seq"], "change_seq")
+        return with_delivery_counts(borrows.select(*columns), ["change_seq"])
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         if self.alerts.has_version(number):
             return
         score = F.col("credit_score")
         reason = F.when(score.isNull(), "unscored").when(score < WEAK_SCORE, "low_score")
+        batch = materialize(first_deliveries(batch, ["change_seq"], "user"))
         checked = salted_join(batch, self.scores.read(), ["user"], "change_seq", "left")
         alerts = checked.select(*batch.columns, score, reason.alias("reason"))
         self.alerts.append(alerts.where(F.col("reason").isNotNull()))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerscore.functions.times import day_number
 from ledgerscore.session import unless_set
 from ledgerscore.sources.filesystem import Location
 from ledgerscore.sources.scratch import materialize, short_lived_scratch
@@ -23,6 +24,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_DELIVERIES = "_deliveries"
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables lie in one folder, from which it resumes after a stop.
@@ -71,13 +74,25 @@ class StreamJob(ABC):
             self.write_batch(materialize(batch, self.spark), number)
 
 
-def first_deliveries(stream: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Each key's first row: of the first batch that has the key, the row with the least `order`.
+def with_delivery_counts(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stream's rows, plus a row for each key of a batch that says how often it has come in all.
 
-    `dropDuplicates` would keep an arbitrary row of that batch, and shuffle all copies to one task.
+    The state holds only the keys and these counts. `dropDuplicates` would keep an arbitrary row of a
+    key's first batch, and shuffle all its copies to one task.
     """
-    others = F.struct(*(name for name in stream.columns if name not in keys))
-    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys)
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    firsts = seen.agg(F.min_by(others, order).alias("_row"), is_new.alias("_is_new"))
+    counts = stream.groupBy(*keys).agg(F.count("*").alias(_DELIVERIES))
+    return stream.unionByName(counts, allowMissingColumns=True)
+
+
+def first_deliveries(batch: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """From a batch `with_delivery_counts`, the row with the least `order` of each key that is new."""
+    others = F.struct(*(name for name in batch.columns if name not in (*keys, _DELIVERIES)))
+    is_new = F.max(_DELIVERIES) == F.count_if(F.isnull(_DELIVERIES))
+    firsts = batch.groupBy(*keys).agg(F.min_by(others, order).alias("_row"), is_new.alias("_is_new"))
     return firsts.where("_is_new").select(*keys, "_row.*")
+
+
+def days_around(batch: DataFrame, time: str, before: int, after: int) -> list[int]:
+    """The numbers of the days on which a batch has rows, and of those near them. The calendar bounds them."""
+    days = batch.agg(F.collect_set(day_number(F.col(time)))).first()[0]
+    return sorted({day + step for day in days for step in range(-before, after + 1)})

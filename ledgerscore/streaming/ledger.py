@@ -3,24 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscore.ledger.changes import StoredLedger, record_key
+from ledgerscore.ledger.changes import BucketedLedger, record_key
 from ledgerscore.ledger.cleaning import CORE_COLUMNS, clean, with_store_keys
 from ledgerscore.ledger.lines import LineStore, bad_lines, good_lines, parse_lines
 from ledgerscore.scoring.store import FeatureStore
 from ledgerscore.sources.tables import Table
-from ledgerscore.streaming.job import StreamJob, first_deliveries
+from ledgerscore.streaming.job import StreamJob, first_deliveries, with_delivery_counts
 
 
 class LineIngestion(StreamJob):
     """Appends arriving JSON lines to the ledger or the quarantine of `store`."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, time_unit: str = "s"):
         super().__init__(spark, folder)
+        self.time_unit = time_unit
         self.store = LineStore(spark, self.folder)
         self.own_tables += [self.store.ledger, self.store.quarantine]
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return parse_lines(source)
+        return parse_lines(source, self.time_unit)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         if not self.store.quarantine.has_version(number):
@@ -40,11 +41,11 @@ class RepeatFilter(StreamJob):
     def prepare(self, source: DataFrame) -> DataFrame:
         version = F.struct(record_key(), "store_version").alias("version")
         rows = clean(with_store_keys(source)).select(version, "seq", *CORE_COLUMNS)
-        return first_deliveries(rows, ["version"], "seq").drop("version")
+        return with_delivery_counts(rows, ["version"])
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         if not self.ledger.has_version(number):
-            self.ledger.append(batch)
+            self.ledger.append(first_deliveries(batch, ["version"], "seq").drop("version"))
 
 
 class ChangeFeed(StreamJob):
@@ -52,7 +53,7 @@ class ChangeFeed(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, export: DataFrame):
         super().__init__(spark, folder)
-        self.ledger = StoredLedger(spark, f"{self.folder}/ledger")
+        self.ledger = BucketedLedger(spark, f"{self.folder}/ledger")
         self.wallets = FeatureStore(spark, f"{self.folder}/features")
         self.ledger.start_from(export)
         self.wallets.follow(self.ledger)

@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from ledgerscore.analysis.activity import hourly_totals
 from ledgerscore.analysis.behaviour import SESSION_GAP, merge_sessions, single_row_sessions
+from ledgerscore.functions.times import day_number
 from ledgerscore.ledger.cleaning import clean
 from ledgerscore.scoring.features import wallet_totals
 from ledgerscore.scoring.store import FeatureStore, ScoreStore
 from ledgerscore.sources.scratch import materialize
 from ledgerscore.sources.tables import KeyedTable
-from ledgerscore.streaming.job import StreamJob
+from ledgerscore.streaming.job import StreamJob, days_around
+
+_LONG_SESSIONS = -1
 
 
 class LiveFeatures(StreamJob):
@@ -62,12 +65,15 @@ class LiveSessions(StreamJob):
     """Keeps each wallet's bursts of activity in `sessions`.
 
     Spark's session windows either drop late rows or emit every session in every batch. Here a batch
-    is merged with just the stored sessions that it can reach, and replaces those.
+    is merged with just the stored sessions that it can reach, and replaces those. They are partitioned
+    by the `day` on which they start, so a late row reads only a few days. The rare sessions that go on
+    beyond the next day have a partition of their own, which is always read.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.sessions = KeyedTable(spark, f"{self.folder}/sessions", ["user", "session_start"])
+        keys = ["day", "user", "session_start"]
+        self.sessions = KeyedTable(spark, f"{self.folder}/sessions", keys, partition_by=["day"])
         self.own_tables += [self.sessions]
 
     def prepare(self, source: DataFrame) -> DataFrame:
@@ -78,7 +84,9 @@ class LiveSessions(StreamJob):
             return
         reached = self._stored_within_reach(batch) if number else batch.limit(0)
         merged = merge_sessions(batch.unionByName(reached, allowMissingColumns=True))
-        self.sessions.upsert(merged, remove=reached)
+        first_day, last_day = day_number(F.col("session_start")), day_number(F.col("session_end"))
+        day = F.when(last_day - first_day <= 1, first_day).otherwise(_LONG_SESSIONS)
+        self.sessions.upsert(merged.withColumn("day", day), remove=reached)
 
     def _stored_within_reach(self, batch: DataFrame) -> DataFrame:
         reach = batch.groupBy(F.col("user").alias("wallet")).agg(
@@ -90,7 +98,6 @@ class LiveSessions(StreamJob):
             & (F.col("session_end") >= F.col("since"))
             & (F.col("session_start") <= F.col("until"))
         )
-        # A constant bound lets the scan skip the files that hold only older sessions.
-        oldest = F.lit(batch.agg(F.min("session_start")).first()[0]) - SESSION_GAP
-        recent = self.sessions.read().where(F.col("session_end") >= oldest)
-        return materialize(recent.join(materialize(reach), overlaps, "left_semi"))
+        days = [_LONG_SESSIONS, *days_around(batch, "session_start", before=2, after=1)]
+        near = self.sessions.read().where(F.col("day").isin(days))
+        return materialize(near.join(materialize(reach), overlaps, "left_semi"))

@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from ledgerscore.plans import scores
 from ledgerscore.plans.catalog import JOBS
 from ledgerscore.sources.filesystem import Location
-from ledgerscore.sources.tables import PartitionedTable
+from ledgerscore.sources.tables import PartitionedTable, Table
 from tests.compare import assert_matches_sql, assert_same_rows, restatement
 from tests.samples import DAY, SCHEMAS, START, awkward_tables, data_folder, numbered, txn, write_table
 
@@ -84,7 +84,8 @@ def test_a_stream_in_batches_with_stops_ends_as_the_batch_would(spark, tmp_path,
 
 
 @pytest.mark.parametrize(
-    ("name", "commits"), [("ingest_export_lines", 2), ("merge_txn_changes", 2), ("refresh_scores", 6)]
+    ("name", "commits"),
+    [("ingest_export_lines", 2), ("replay_quarantine", 5), ("merge_txn_changes", 2), ("refresh_scores", 8)],
 )
 def test_a_batch_job_survives_a_stop_at_every_commit(spark, awkward_data, tmp_path, name, commits):
     def run():
@@ -95,19 +96,41 @@ def test_a_batch_job_survives_a_stop_at_every_commit(spark, awkward_data, tmp_pa
             run()
     for _ in range(2):
         assert_matches_sql(run(), restatement(name), awkward_data)
-        assert len(list(tmp_path.glob("*/_versions/*.json"))) == commits
+        assert len(list(tmp_path.glob("**/_versions/*.json"))) == commits
 
 
 def test_refreshing_in_two_batches_equals_refreshing_in_one(spark, awkward_data, tmp_path):
     tables = awkward_tables()
     for half in (0, 1):
-        part = tables | {"txn_changes": tables["txn_changes"][half::2]}
-        found = scores.refresh_scores(spark, data_folder(tmp_path / str(half), **part), tmp_path / "out")
-    found, expected = (
-        result.select("user", "new_score", "transaction_count").dropna().collect()
-        for result in (found, scores.refresh_scores(spark, awkward_data))
-    )
-    assert_same_rows(found, expected)
+        part = data_folder(tmp_path / str(half), **tables | {"txn_changes": tables["txn_changes"][half::2]})
+        found = scores.refresh_scores(spark, part, tmp_path / "out")
+    assert_matches_sql(found, restatement("refresh_scores"), awkward_data)
+    causes = scores.score_movement_causes(spark, part, tmp_path / "out")
+    assert_matches_sql(causes, restatement("score_movement_causes"), awkward_data)
+    recent = scores.refresh_scores(spark, part, tmp_path / "out", since_last_batch=True)
+    halfway = Table(spark, tmp_path / "out" / "scores").read(1).select("user", "credit_score")
+    assert_same_rows(recent.select("user", "old_score").dropna(), halfway.collect())
+
+
+def test_stored_ratios_are_zero_until_both_of_their_types_have_come(spark, tmp_path):
+    arriving = numbered([txn("early", "Repay", amount="500"), txn("other"), txn("late", "Borrow")])
+    for row, ratio in zip(arriving, (0, 0, 500)):
+        write_table(tmp_path / "wallet_txns.parquet" / f"{row['seq']}.parquet", "wallet_txns", [row])
+        JOBS["stream_wallet_features"](spark, str(tmp_path), tmp_path / "out")
+        stored = Table(spark, tmp_path / "out" / "features").read()
+        assert dict(stored.select("user", "repay_to_borrow_ratio").collect())["early"] == ratio
+        assert_same_rows(stored, scores.wallet_features(spark, str(tmp_path)).collect())
+
+
+def test_a_stopped_run_leaves_the_earlier_scores_at_the_fixed_path(spark, tmp_path):
+    def run(user: str):
+        return JOBS["sink_scores_csv"](spark, data_folder(tmp_path / user, wallet_txns=[txn(user)]), tmp_path)
+
+    run("earlier")
+    with stopping(0, after_commit=True):
+        run("stopped")
+    assert Table(spark, tmp_path / "scores_csv").read_announced().collect() == [("earlier", 0)]
+    assert run("later").collect() == [("later", 0)]
 
 
 def test_backfill_skips_finished_months_and_redoes_only_the_one_asked(spark, tmp_path):
