@@ -23,7 +23,7 @@ from ledgerscore.ledger.cleaning import (
     dated_rows,
     flatten,
 )
-from ledgerscore.operators.running import WHOLE_KEY, max_of, min_of, running, sum_of
+from ledgerscore.operators.running import BEFORE, WHOLE_KEY, max_of, min_of, running, sum_of
 from ledgerscore.operators.skew import HotKeys, broadcast_if_small
 from ledgerscore.sources.scratch import materialize
 
@@ -62,10 +62,11 @@ def movements(export: DataFrame) -> DataFrame:
 
     sides = as_rows(movement(side, *parts) for side, parts in _SIDES.items())
     units = F.col("digits").try_cast(UNITS)
+    delta = F.when(F.col("adds"), units).otherwise(-units)
     return (
-        rows.select("user", *_ORDER, sides)
+        rows.select("user", *_ORDER, (kind == LIQUIDATION).alias("liquidates"), sides)
         .where(F.col("symbol").isNotNull() & F.col("digits").rlike(r"^\d{1,30}\z"))
-        .select(*_ACCOUNT, *_ORDER, F.when(F.col("adds"), units).otherwise(-units).alias("delta"))
+        .select(*_ACCOUNT, *_ORDER, delta.alias("delta"), "liquidates")
     )
 
 
@@ -80,10 +81,18 @@ def _balance(net: Column, lowest_net: Column) -> Column:
 
 
 def balances(moves: DataFrame) -> DataFrame:
-    """Add each account's `balance` after every movement. It never falls below zero."""
-    passes = {"net": sum_of("delta")}, {"lowest": min_of("net")}
+    """Add each account's `balance` after every movement, and its `balance_before`. It never falls below zero."""
+    passes = {"net": sum_of("delta")}, {"lowest": min_of("net", BEFORE)}
     summed = running(moves, _ACCOUNT, _ORDER, *passes, hot=_busy_wallets(moves))
-    return summed.select(*moves.columns, _balance(F.col("net"), F.col("lowest")).alias("balance"))
+    return summed.select(*moves.columns, _balance_after().alias("balance"), _balance_before().alias("balance_before"))
+
+
+def _balance_after() -> Column:
+    return _balance(F.col("net"), F.least("lowest", "net"))
+
+
+def _balance_before() -> Column:
+    return _balance(F.col("net") - F.col("delta"), F.col("lowest"))
 
 
 def open_positions(moves: DataFrame) -> DataFrame:
@@ -101,20 +110,11 @@ def match_repayments(moves: DataFrame) -> DataFrame:
     """
     delta = F.col("delta")
     is_loan = delta > 0
-    debts = moves.where((F.col("side") == DEBT) & (delta != 0))
-    hot = _busy_wallets(debts)
-    summed = running(
-        debts,
-        _ACCOUNT,
-        _ORDER,
-        {"net": sum_of(delta), "lent": sum_of(F.when(is_loan, delta))},
-        {"lowest": min_of("net")},
-        hot=hot,
-    )
-    paid = F.col("lent") - _balance(F.col("net"), F.col("lowest"))
-    marks = summed.select(*debts.columns, F.when(is_loan, F.col("lent")).otherwise(paid).alias("mark"))
+    totals, hot = _debt_totals(moves)
+    mark = F.when(is_loan, F.col("lent")).otherwise(F.col("paid"))
+    marks = totals.select(*_ACCOUNT, *_ORDER, delta, mark.alias("mark"))
     matched = running(
-        materialize(marks) if hot else marks,
+        marks,
         _ACCOUNT,
         [F.desc("mark"), is_loan, "seq"],
         {
@@ -135,6 +135,35 @@ def match_repayments(moves: DataFrame) -> DataFrame:
     )
 
 
+def loan_outcomes(moves: DataFrame) -> DataFrame:
+    """Each loan's `user` and `timestamp`, when it was `cleared_at`, and when `liquidated_at`, if ever.
+
+    The latter is the first liquidation to pay any of it: the first whose total paid passes the loan's
+    start, provided that the total before it had not reached the loan's end.
+    """
+    moves = materialize(moves.where(F.col("side") == DEBT))
+    totals, hot = _debt_totals(moves)
+    is_loan = F.col("delta") > 0
+    involved = totals.where(is_loan | (F.col("liquidates") & (F.col("paid") > F.col("paid_before"))))
+    marks = involved.withColumn("mark", F.when(is_loan, F.col("lent") - F.col("delta")).otherwise(F.col("paid")))
+    first = min_of(F.when(~is_loan, F.struct(*_ORDER, "paid_before")))
+    matched = running(marks, _ACCOUNT, [F.desc("mark"), ~is_loan, "seq"], {"first": first}, hot=hot)
+    liquidated_at = F.when(F.col("first.paid_before") < F.col("lent"), F.col("first.timestamp"))
+    loans = matched.where(is_loan).select("seq", "timestamp", liquidated_at.alias("liquidated_at"))
+    cleared_at = (F.col("timestamp") + F.col("seconds_to_close")).alias("cleared_at")
+    return loans.join(match_repayments(moves), "seq").select("user", "timestamp", cleared_at, "liquidated_at")
+
+
+def _debt_totals(moves: DataFrame) -> tuple[DataFrame, HotKeys]:
+    """The debt movements with their account's totals `lent` and `paid`, and for payments `paid_before`."""
+    delta = F.col("delta")
+    debts = moves.where((F.col("side") == DEBT) & (delta != 0))
+    hot = _busy_wallets(debts)
+    passes = {"net": sum_of(delta), "lent": sum_of(F.when(delta > 0, delta))}, {"lowest": min_of("net", BEFORE)}
+    paid = {"paid": F.col("lent") - _balance_after(), "paid_before": F.col("lent") - _balance_before()}
+    return running(debts, _ACCOUNT, _ORDER, *passes, hot=hot).withColumns(paid), hot
+
+
 def health(positions: DataFrame, ticks: DataFrame, assets: DataFrame) -> DataFrame:
     """Each wallet's positions at the latest prices. Below a `health` of 1 it can be liquidated."""
     latest_price = F.max_by("price_usd", F.struct("tick_time", "tick_id")).alias("price")

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerscore.analysis import positions
+from ledgerscore.analysis import book, positions
 from ledgerscore.ledger.cleaning import read_ledger
+from ledgerscore.scoring.history import ScoreHistory
 from ledgerscore.scoring.model import read_scored_wallets
 from ledgerscore.sources.inputs import read_table
 
@@ -39,5 +40,17 @@ def liquidation_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.value_liquidations(read_ledger(spark, data_dir), assets)
 
 
+def loan_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's loans turned out after 7, 30 and 90 days, by their borrower's earlier risk band."""
+    loans = positions.loan_outcomes(_movements(spark, data_dir))
+    return book.vintages(loans, ScoreHistory(read_ledger(spark, data_dir)))
+
+
+def daily_reserve_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depositors, borrowers, collateral and debt per asset at each day's end, valued at that day's price."""
+    ticks, assets = (read_table(spark, data_dir, name) for name in ("price_ticks", "reserve_assets"))
+    return book.daily_book(_movements(spark, data_dir), ticks, assets)
+
+
 def _movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.movements(read_table(spark, data_dir, "wallet_txns"))

@@ -1,6 +1,6 @@
 """DuckDB restatements of the jobs on debt and collateral."""
 
-from ledgerscore.plans.shared_sql import LEDGER, TICKS, WALLETS, band, finite, number, query
+from ledgerscore.plans.shared_sql import LEDGER, TICKS, WALLETS, band, finite, number, query, scored, utc
 
 _BALANCES = """legs AS (
         SELECT seq, "user", timestamp,
@@ -100,3 +100,60 @@ LIQUIDATION_LOSSES = query(
         coalesce(sum(cleared) FILTER (seized IS NOT NULL), 0) AS cleared_usd
     FROM calls GROUP BY ALL""",
 )
+
+LOAN_VINTAGES = query(
+    LEDGER,
+    _BALANCES,
+    f"""so_far AS (
+        SELECT month, dated.* FROM (SELECT DISTINCT {utc("timestamp", "%Y-%m")} AS month FROM dated)
+        JOIN dated ON {utc("timestamp", "%Y-%m")} <= month)""",
+    scored("history", "so_far", by="month"),
+    f"""debts AS (
+        SELECT *, added - balance AS paid,
+            lag(added - balance, 1, 0) OVER (PARTITION BY "user", symbol ORDER BY step) AS paid_before
+        FROM balances JOIN (SELECT seq, type FROM ledger) USING (seq) WHERE side = 'debt'),
+    outcomes AS (
+        SELECT loan.seq, loan."user", {utc("loan.timestamp", "%Y-%m")} AS vintage, horizon_days,
+            bool_or(later.type = 'LiquidationCall' AND least(later.paid, loan.added)
+                > greatest(later.paid_before, loan.added - loan.delta)) AS was_liquidated,
+            max(later.paid) >= loan.added AS was_paid
+        FROM debts loan JOIN debts later USING ("user", symbol), (VALUES (7), (30), (90)) h(horizon_days)
+        WHERE loan.delta > 0 AND later.timestamp <= loan.timestamp + horizon_days * 86400
+            AND loan.timestamp + horizon_days * 86400 <= (SELECT max(timestamp) FROM ledger)
+        GROUP BY loan.seq, loan."user", vintage, horizon_days, loan.added),
+    banded AS (
+        SELECT *, (SELECT arg_max(credit_score, month) FROM history
+                   WHERE history."user" = outcomes."user" AND month < vintage) AS score
+        FROM outcomes)""",
+    f"""SELECT vintage, coalesce({band("score")}, 'New') AS band, horizon_days, count(*) AS loans,
+        count(*) FILTER (was_liquidated) AS liquidated,
+        count(*) FILTER (was_paid AND NOT was_liquidated) AS repaid,
+        count(*) FILTER (NOT was_paid AND NOT was_liquidated) AS still_open,
+        avg(was_liquidated::INTEGER) AS liquidation_rate
+    FROM banded GROUP BY 1, 2, 3""",
+)
+
+DAILY_RESERVE_BOOK = query(
+    LEDGER,
+    _BALANCES,
+    TICKS,
+    """closing AS (
+        SELECT midnight, "user", side, symbol, arg_max(balance, step) AS balance
+        FROM (SELECT DISTINCT (timestamp // 86400 + 1) * 86400 AS midnight FROM balances)
+        JOIN balances ON timestamp < midnight GROUP BY ALL),
+    book AS (
+        SELECT midnight, symbol, count(*) FILTER (side = 'collateral' AND balance > 0) AS depositors,
+            count(*) FILTER (side = 'debt' AND balance > 0) AS borrowers,
+            coalesce(sum(balance) FILTER (side = 'collateral'), 0)::DECIMAL(38, 0) AS collateral_units,
+            coalesce(sum(balance) FILTER (side = 'debt'), 0)::DECIMAL(38, 0) AS debt_units
+        FROM closing GROUP BY midnight, symbol),
+    priced AS (
+        SELECT *, (SELECT last(price_usd ORDER BY tick_time, tick_id) FROM ticks
+                   WHERE ticks.symbol = book.symbol AND tick_time < midnight) AS price
+        FROM book)""",
+    f"""SELECT {utc("(midnight - 1)", "%Y-%m-%d")} AS day, symbol, depositors, borrowers, collateral_units,
+        debt_units, price, collateral_units::DOUBLE / pow(10, decimals) * price AS collateral_usd,
+        debt_units::DOUBLE / pow(10, decimals) * price AS debt_usd,
+        debt_units::DOUBLE / nullif(collateral_units, 0)::DOUBLE AS utilisation
+    FROM priced LEFT JOIN reserve_assets USING (symbol)""",
+)

@@ -25,12 +25,17 @@ class ScoreHistory:
     """The monthly snapshots of a ledger. It is read once, into totals per wallet and month."""
 
     def __init__(self, ledger: DataFrame):
+        self._ledger = ledger
         month = month_number(F.col("timestamp")).alias("month")
         totals = wallet_totals(dated_rows(ledger), by=[month])
         self._monthly = materialize(totals.withColumn("month", month_label(F.col("month"))))
         # The calendar bounds this list, and with it every wallet's window below.
         self.months = sorted(row.month for row in self._monthly.select("month").distinct().collect())
 
+    def last_second(self) -> int | None:
+        """The time of the ledger's latest row, with or without a wallet."""
+        return self._ledger.agg(F.max("timestamp")).first()[0]
+
     def snapshots(self, months: Sequence[str] | None = None) -> DataFrame:
         """The count and score of every wallet seen by the end of each month, by default of all."""
         wanted = constant_array(self.months if months is None else months, "string")
