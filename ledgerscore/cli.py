@@ -9,44 +9,60 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import ParseException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerscore import workflows
+from ledgerscore.functions.times import FRACTION_DIGITS
 from ledgerscore.ledger.lines import LineStore
 from ledgerscore.plans.catalog import JOBS
 from ledgerscore.session import build_session
-from ledgerscore.sources.exports import read_export_files, read_export_lines, stream_export_lines
+from ledgerscore.sources.exports import (
+    read_export_files,
+    read_export_lines,
+    read_file_sizes,
+    stream_export_lines,
+)
 from ledgerscore.sources.tables import Table, output_folder, publish
 from ledgerscore.streaming.ledger import LineIngestion
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
-_SHOWN_ROWS = 40
+_SHOWN_REJECTIONS = 40
+_SECONDS_BETWEEN_SIZE_CHECKS = 3_600
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the wallets of a folder of JSON exports, and write the scores and their report."""
-    workflows.score_files(read_export_files(spark, args.input), args.output, args.strict)
+    scoring = workflows.score_files_of_unknown_types if args.discover_types else workflows.score_files
+    scoring(read_export_files(spark, args.input), args.output, args.strict, args.time_unit)
     _show_rejected(spark, args.output)
+    if args.discover_types:
+        _show_all(Table(spark, f"{args.output}/roles").read())
     report = Table(spark, f"{args.output}/report").read()
-    report.orderBy(F.desc("section"), F.col("item").try_cast("int"), "item").show(_SHOWN_ROWS)
-    Table(spark, f"{args.output}/four_bands").read().show()
-    print("Scores:", *Table(spark, f"{args.output}/scores_csv").current_paths())
+    _show_all(report.orderBy(F.desc("section"), F.col("item").try_cast("int"), "item"))
+    _show_all(Table(spark, f"{args.output}/four_bands").read())
+    print(f"The score files are listed in {args.output}/scores_csv/LATEST")
+
+
+def scores(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the paths of the latest complete score files of an output folder, in wallet order."""
+    print(*Table(spark, f"{args.output}/scores_csv").announced_paths(), sep="\n")
 
 
 def validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check a folder of JSON exports, and set the faulty ones aside."""
     files = read_export_files(spark, args.input)
-    workflows.validate_files(files, args.output, args.strict).groupBy("status").count().show()
+    workflows.validate_files(files, args.output, args.strict, args.time_unit).groupBy("status").count().show()
     _show_rejected(spark, args.output)
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn a folder of JSON exports into a ledger table."""
     fields = StructType.fromDDL(args.fields) if args.fields else None
-    ledger = workflows.load_files(read_export_files(spark, args.input), args.output, fields, args.strict)
+    files = read_export_files(spark, args.input)
+    ledger = workflows.load_files(files, args.output, fields, args.strict, args.time_unit)
     _show_rejected(spark, args.output)
     ledger.printSchema()
 
@@ -56,22 +72,29 @@ def profile(spark: SparkSession, args: argparse.Namespace) -> None:
     found = workflows.profile_files(
         read_export_files(spark, args.input), output_folder(spark, args.output)
     )
-    found.first_records.show(truncate=False)
-    found.column_types.orderBy("column_name").show(_SHOWN_ROWS, truncate=False)
-    found.counts.orderBy("section", "item").show(3 * _SHOWN_ROWS, truncate=False)
+    _show_all(found.first_records)
+    _show_all(found.column_types.orderBy("column_name"))
+    _show_all(found.counts.orderBy("section", "item"))
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the new files of a folder of JSON Lines exports into a ledger and a quarantine."""
+    """Load the new lines of a folder of JSON Lines exports into a ledger and a quarantine."""
     store = LineStore(spark, args.output)
-    store.load_missing(read_export_lines(spark, args.input), unit="file_name")
+    store.load_files(read_export_lines(spark, args.input), args.time_unit)
     store.all_lines().groupBy("status").count().show()
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep loading the JSON Lines exports that arrive in a folder, until stopped."""
+    """Keep loading the JSON Lines exports that arrive whole in a folder. It fails if one changes later."""
     lines = stream_export_lines(spark, args.input)
-    LineIngestion(spark, args.output).start(lines, args.every).awaitTermination()
+    job = LineIngestion(spark, args.output, args.time_unit)
+    job.store.require_unchanged(read_file_sizes(spark, args.input))
+    stream = job.start(lines, args.every)
+    try:
+        while not stream.awaitTermination(_SECONDS_BETWEEN_SIZE_CHECKS):
+            job.store.require_unchanged(read_file_sizes(spark, args.input))
+    finally:
+        stream.stop()
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -86,10 +109,14 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     publish(job(spark, args.input, **options), folder, "result").show(truncate=False)
 
 
+def _show_all(rows: DataFrame) -> None:
+    rows.show(rows.count(), truncate=False)
+
+
 def _show_rejected(spark: SparkSession, output: str) -> None:
     rejected = Table(spark, f"{output}/rejected_files").read().select("file_name", "status")
     print(f"Rejected files: {rejected.count()}")
-    rejected.orderBy("file_name").show(_SHOWN_ROWS, truncate=False)
+    rejected.orderBy("file_name").show(_SHOWN_REJECTIONS, truncate=False)
 
 
 def _option(text: str) -> tuple[str, object]:
@@ -122,15 +149,22 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    checking = {command: add(command) for command in (score, validate, load)}
-    for added in checking.values():
-        added.add_argument("--strict", action="store_true", help="fail if any file is faulty")
-    checking[load].add_argument(
+    reading = {command: add(command) for command in (score, validate, load, ingest, watch)}
+    for added in reading.values():
+        added.add_argument("--time-unit", choices=FRACTION_DIGITS, default="s", help="of numeric timestamps")
+    for command in (score, validate, load):
+        reading[command].add_argument("--strict", action="store_true", help="fail if any file is faulty")
+    reading[score].add_argument(
+        "--discover-types", action="store_true", help="find the transaction types and their roles in the data"
+    )
+    reading[load].add_argument(
         "--fields", help="further columns, such as 'network string'; inferred if not given"
     )
+    reading[watch].add_argument("--every", default="1 minute", help="the time between batches")
     add(profile, needs_output=False)
-    add(ingest)
-    add(watch).add_argument("--every", default="1 minute", help="the time between batches")
+    listing = commands.add_parser("scores", help=scores.__doc__)
+    listing.add_argument("--output", type=_path, required=True, help="the folder that was scored into")
+    listing.set_defaults(command=scores)
     running = add(run)
     running.add_argument("job", type=_job_name)
     running.add_argument("options", nargs="*", type=_option, help="name=value, with a JSON value")

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from ledgerscore import workflows
 from ledgerscore.functions import json_values as J
 from ledgerscore.ledger import payload
-from ledgerscore.ledger.cleaning import CORE_COLUMNS, STORE_WRAPPERS
+from ledgerscore.ledger.cleaning import CORE_COLUMNS
 from ledgerscore.ledger.lines import LineStore
-from ledgerscore.ledger.records import records_of_lines, store_text
-from ledgerscore.sources.inputs import read_text_table
+from ledgerscore.ledger.records import STORE_WRAPPERS, records_of_lines, store_text
+from ledgerscore.sources.inputs import read_table, read_text_table
 from ledgerscore.sources.tables import output_folder, publish
 
 
@@ -21,6 +21,19 @@ def score_export_files(
     return workflows.score_files(files, output_folder(spark, output_dir), strict)
 
 
+def consolidate_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Combine all three exports and the change feed into one ledger, and score each wallet's full history."""
+    table, changes = (read_table(spark, data_dir, name) for name in ("wallet_txns", "txn_changes"))
+    files, lines = (read_text_table(spark, data_dir, name) for name in ("export_files", "export_lines"))
+    return workflows.score_all_sources(table, files, lines, changes, output_folder(spark, output_dir))
+
+
+def report_discovered_types(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score JSON export files of unknown transaction types, and describe the outer bands by every type."""
+    files = read_text_table(spark, data_dir, "export_files")
+    return workflows.score_files_of_unknown_types(files, output_folder(spark, output_dir))
+
+
 def validate_export_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -54,6 +67,18 @@ def ingest_export_lines(
     return store.all_lines().select("line_id", "status", *CORE_COLUMNS)
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Move lines that were quarantined only for a time in milliseconds or finer to the ledger, each once."""
+    store = LineStore(spark, output_folder(spark, output_dir))
+    store.load_missing(read_text_table(spark, data_dir, "export_lines"))
+    store.replay()
+    statuses = {"old_status": F.lit("bad_timestamp"), "status": F.lit("recovered")}
+    recovered = store.replayed.read().join(store.ledger.read(), "line_id").withColumns(statuses)
+    remaining = store.quarantine.read().withColumn("old_status", F.col("status"))
+    both = recovered.unionByName(remaining, allowMissingColumns=True)
+    return both.select("line_id", *statuses, "unit", *CORE_COLUMNS)
+
+
 def unwrap_store_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store's id and dates of each JSON line as text, whether they came wrapped or bare."""
     records = records_of_lines(read_text_table(spark, data_dir, "export_lines"))
@@ -66,8 +91,7 @@ def flatten_payload(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Every payload leaf of each JSON line under its dotted name, also written as a wide table."""
     lines = read_text_table(spark, data_dir, "export_lines").select("line_id", "line")
     leaves = payload.payload_leaves(records_of_lines(lines))
-    wide = payload.flat_table(leaves, "line_id", payload.infer_flat_schema(leaves))
-    publish(wide, output_folder(spark, output_dir), "flat_payloads")
+    publish(payload.flat_table(leaves, "line_id"), output_folder(spark, output_dir), "flat_payloads")
     return payload.with_typed_values(leaves)
 
 

@@ -4,7 +4,7 @@ DuckDB's JSON reader lets trailing commas and NaN pass and keeps the first of re
 hold for exports without such flaws. The tests cover those against Python's parser.
 """
 
-from ledgerscore.plans.shared_sql import TYPES, query, scored, usd
+from ledgerscore.plans.shared_sql import TYPES, ledger, query, scored, usd
 
 
 def _seconds(text: str) -> str:
@@ -169,3 +169,44 @@ PAYLOAD_SCHEMA_DRIFT = query(
         count(*) OVER (PARTITION BY column_name) > 1 AS mixed
     FROM leaves GROUP BY column_name, kind""",
 )
+
+CONSOLIDATE_EXPORTS = query(
+    ledger("ledger", "wallet_txns"),
+    ledger("changes", "txn_changes"),
+    _FILES,
+    INGESTED_LINES,
+    f"""versions AS (
+        SELECT 1 AS source, seq AS place, 0 AS position, 'insert' AS op, id, "user", type, timestamp, amountUSD
+        FROM ledger
+        UNION ALL SELECT 2, file_id, position, 'insert', id, "user", type, timestamp, amountUSD
+        FROM (SELECT * REPLACE (CASE WHEN list_contains(all_keys, '_id') THEN id ELSE 'nan' END AS id)
+              FROM loaded JOIN layouts USING (file_id))
+        UNION ALL SELECT 3, line_id, 0, 'insert', id, "user", type, timestamp, amountUSD FROM good
+        UNION ALL SELECT 4, change_seq, 0, op, id, "user", type, timestamp, amountUSD
+        FROM changes WHERE op IN ('insert', 'update', 'delete') AND id <> 'nan'),
+    survivors AS (
+        SELECT versions.* REPLACE (coalesce(standard, type) AS type)
+        FROM versions LEFT JOIN (SELECT unnest({list(TYPES)}) AS standard) ON lower(standard) = lower(type)
+        QUALIFY op <> 'delete' AND (id = 'nan'
+            OR row_number() OVER (PARTITION BY id ORDER BY source DESC, place DESC, position DESC) = 1))""",
+    scored("wallets", "survivors"),
+    """SELECT "user", count(*) FILTER (source = 1) AS from_table, count(*) FILTER (source = 2) AS from_files,
+        count(*) FILTER (source = 3) AS from_lines, count(*) FILTER (source = 4) AS from_changes, credit_score
+    FROM survivors JOIN wallets USING ("user") GROUP BY "user", credit_score""",
+)
+
+REPLAY_QUARANTINE = query(
+    INGESTED_LINES,
+    f"""recovered AS (
+        SELECT line_id, unit, {_unwrapped("(record -> '/_id')", "$oid")} AS id, wallet AS "user",
+            coalesce({_text_of_line("type")}, 'nan') AS type,
+            (TRY_CAST(t AS HUGEINT) // ticks)::BIGINT AS timestamp,
+            {usd(_text_of_line("amount"), _text_of_line("assetPriceUSD"))} AS amountUSD
+        FROM checked, (VALUES ('ms', 1000), ('us', 1000000), ('ns', 1000000000)) units(unit, ticks)
+        WHERE status = 'bad_timestamp' AND regexp_full_match(t, '[0-9]+')
+            AND TRY_CAST(t AS HUGEINT) // ticks <= 9223372036
+        QUALIFY ticks = min(ticks) OVER (PARTITION BY line_id))""",
+    """SELECT line_id, status AS old_status, CASE WHEN unit IS NULL THEN status ELSE 'recovered' END AS status,
+        recovered.* EXCLUDE (line_id)
+    FROM checked LEFT JOIN recovered USING (line_id) WHERE checked.status <> 'ok'""",
+)

@@ -4,10 +4,18 @@ The command line gives them the files of a folder, and the jobs the `export_file
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerscore.analysis.profiling import ExportProfile, profile_export
-from ledgerscore.analysis.report import publish_report, publish_scores_csv
+from ledgerscore.analysis.report import (
+    cohort_statistics_by_type,
+    publish_report,
+    publish_scores_csv,
+    publish_summaries,
+)
+from ledgerscore.functions.text import ascii_lower
+from ledgerscore.ledger.consolidation import OWN_ID_FIELD, SOURCES, consolidate
 from ledgerscore.ledger.files import (
     DETAIL_FIELDS,
     NO_FIELDS,
@@ -16,6 +24,8 @@ from ledgerscore.ledger.files import (
     parse_files,
     require_no_faults,
 )
+from ledgerscore.ledger.lines import bad_lines, parse_lines
+from ledgerscore.scoring.discovery import TypePivot, discover_roles, roles_table
 from ledgerscore.scoring.model import score_ledger
 from ledgerscore.scoring.variants import with_standard_spelling
 from ledgerscore.session import unless_set
@@ -29,35 +39,72 @@ LARGE_ROW_SETTINGS = {
 }
 
 
-def score_files(files: DataFrame, folder: str, strict: bool = False) -> DataFrame:
+def score_files(files: DataFrame, folder: str, strict: bool = False, time_unit: str = "s") -> DataFrame:
     """Score the wallets of all sound files as one population, and return the CSV as written.
 
     Faulty files go to `rejected_files`. If `strict`, they fail the run before any score is written.
     """
     with unless_set(files.sparkSession, LARGE_ROW_SETTINGS):
-        parsed = parse_files(files, NO_FIELDS)
-        _set_aside(parsed.verdicts, folder, strict)
-        scored = score_ledger(with_standard_spelling(parsed.ledger))
+        scored = score_ledger(with_standard_spelling(_ledger(files, folder, NO_FIELDS, strict, time_unit)))
     publish_report(scored, folder)
     return publish_scores_csv(scored, folder)
 
 
-def validate_files(files: DataFrame, folder: str, strict: bool = False) -> DataFrame:
+def score_files_of_unknown_types(
+    files: DataFrame, folder: str, strict: bool = False, time_unit: str = "s"
+) -> DataFrame:
+    """As `score_files`, with the types and their `roles` discovered. Returns the cohort statistics.
+
+    Types are compared in ASCII lower case. Every one gets its columns and its statistics.
+    """
+    with unless_set(files.sparkSession, LARGE_ROW_SETTINGS):
+        ledger = _ledger(files, folder, NO_FIELDS, strict, time_unit)
+        ledger = ledger.withColumn("type", ascii_lower(ledger["type"]))
+        roles, pivot = discover_roles(ledger), TypePivot(ledger)
+    scored = pivot.score(roles)
+    publish(roles_table(files.sparkSession, roles), folder, "roles")
+    publish(pivot.wide(scored).drop("per_type"), folder, "scored_wallets")
+    publish_summaries(scored, folder)
+    statistics = publish(cohort_statistics_by_type(scored), folder, "cohort_statistics")
+    publish_scores_csv(scored, folder)
+    return statistics
+
+
+def score_all_sources(
+    table: DataFrame, files: DataFrame, lines: DataFrame, changes: DataFrame, folder: str
+) -> DataFrame:
+    """Score each wallet's full history, as `consolidate` combines it, and publish `ledger` and CSV.
+
+    Returns each wallet's records by source, and its score as read back from the CSV.
+    """
+    parsed_lines = materialize(parse_lines(lines))
+    publish(bad_lines(parsed_lines), folder, "rejected_lines")
+    with unless_set(files.sparkSession, LARGE_ROW_SETTINGS):
+        of_files = _ledger(files, folder, OWN_ID_FIELD)
+        ledger = publish(consolidate(table, of_files, parsed_lines, changes), folder, "ledger")
+    counts = {f"from_{source}": F.count_if(F.col("source") == source) for source in SOURCES}
+    scored = score_ledger(with_standard_spelling(ledger), counts)
+    return scored.select("user", *counts).join(publish_scores_csv(scored, folder), "user")
+
+
+def validate_files(files: DataFrame, folder: str, strict: bool = False, time_unit: str = "s") -> DataFrame:
     """The verdict on every file. Faulty ones go to `rejected_files`, and fail a `strict` run."""
     with unless_set(files.sparkSession, LARGE_ROW_SETTINGS):
-        verdicts = materialize(check_files(files))
+        verdicts = check_files(files, time_unit)
         _set_aside(verdicts, folder, strict)
-    return verdicts.drop("content")
+        return materialize(verdicts.drop("content"))
 
 
 def load_files(
-    files: DataFrame, folder: str, fields: StructType | None = DETAIL_FIELDS, strict: bool = False
+    files: DataFrame,
+    folder: str,
+    fields: StructType | None = DETAIL_FIELDS,
+    strict: bool = False,
+    time_unit: str = "s",
 ) -> DataFrame:
     """Publish the `ledger` of all sound files, with the stated further fields or inferred ones."""
     with unless_set(files.sparkSession, LARGE_ROW_SETTINGS):
-        parsed = parse_files(files, fields)
-        _set_aside(parsed.verdicts, folder, strict)
-        return publish(parsed.ledger, folder, "ledger")
+        return publish(_ledger(files, folder, fields, strict, time_unit), folder, "ledger")
 
 
 def profile_files(files: DataFrame, folder: str) -> ExportProfile:
@@ -67,6 +114,14 @@ def profile_files(files: DataFrame, folder: str) -> ExportProfile:
         return ExportProfile(**{name: publish(rows, folder, name) for name, rows in tables.items()})
 
 
+def _ledger(
+    files: DataFrame, folder: str, fields: StructType | None, strict: bool = False, time_unit: str = "s"
+) -> DataFrame:
+    parsed = parse_files(files, fields, time_unit)
+    _set_aside(parsed.verdicts, folder, strict)
+    return parsed.ledger
+
+
 def _set_aside(verdicts: DataFrame, folder: str, strict: bool) -> None:
     rejected = publish(faulty_files(verdicts), folder, "rejected_files")
     if strict:

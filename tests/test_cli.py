@@ -12,7 +12,7 @@ from ledgerscore.plans.catalog import JOBS
 from ledgerscore.sources.exports import stream_export_lines
 from ledgerscore.sources.tables import Table
 from ledgerscore.streaming.ledger import LineIngestion
-from tests.samples import txn
+from tests.samples import START, txn
 
 WALLETS = ["", " padded ", "#hash", 'say "a,b"', "two\nlines", "cr\r\nlf", "back\\", "é😀", "Z", "z"]
 
@@ -33,11 +33,11 @@ def command(name: str, source: Path, output: Path, *more: str) -> int:
     return main([name, *more, "--input", str(source), "--output", str(output)])
 
 
-def csv_rows(spark, output: Path) -> list[list[str]]:
-    (folder,) = Table(spark, output / "scores_csv").current_paths()
+def csv_rows(output: Path) -> list[list[str]]:
+    """The scores as another tool would read them, from the one fixed path."""
     rows = []
-    for part in sorted(Path(folder).glob("*.csv")):
-        with part.open(newline="") as file:
+    for part in (output / "scores_csv" / "LATEST").read_text().splitlines():
+        with open(part.removeprefix("file:"), newline="") as file:
             header, *body = csv.reader(file)
         assert header == ["user", "credit_score"]
         rows += body
@@ -47,7 +47,7 @@ def csv_rows(spark, output: Path) -> list[list[str]]:
 def test_score_writes_sorted_csv_and_a_rerun_replaces_it(spark, exports, tmp_path, capsys):
     output = tmp_path / "out"
     assert command("score", exports, output) == 0
-    rows = csv_rows(spark, output)
+    rows = csv_rows(output)
     assert [user for user, _ in rows] == sorted(WALLETS)
     assert (dict(rows)[""], dict(rows)["z"]) == ("0", "1000")
     stored = Table(spark, output / "scores_csv").read().collect()
@@ -56,7 +56,46 @@ def test_score_writes_sorted_csv_and_a_rerun_replaces_it(spark, exports, tmp_pat
     assert all(text in printed for text in ("Rejected files: 2", "empty.json", "Medium-High Risk"))
     (exports / "a.json").write_text(json.dumps([txn("only")]))
     assert command("score", exports / "a.json", output) == 0
-    assert csv_rows(spark, output) == [["only", "0"]]
+    assert csv_rows(output) == [["only", "0"]]
+    capsys.readouterr()
+    assert main(["scores", "--output", str(output)]) == 0
+    assert capsys.readouterr().out == (output / "scores_csv" / "LATEST").read_text()
+
+
+def test_score_can_discover_types_and_read_milliseconds(spark, tmp_path, capsys):
+    records = [txn("a", "FlashLoan", START * 1000 + 999), txn("b", "AutoDeposit", START * 1000)]
+    (tmp_path / "a.json").write_text(json.dumps(records))
+    assert command("score", tmp_path / "a.json", tmp_path / "out", "--strict") == 1
+    assert command("score", tmp_path / "a.json", tmp_path / "out", "--discover-types", "--time-unit", "ms") == 0
+    assert "autodeposit" in capsys.readouterr().out and csv_rows(tmp_path / "out") == [["a", "0"], ["b", "1000"]]
+    wallets = Table(spark, tmp_path / "out" / "scored_wallets").read().orderBy("user")
+    assert wallets.select("flashloan", "first_transaction_date").collect() == [(1, START), (0, START)]
+
+
+def test_ingest_loads_what_was_added_to_a_file(spark, tmp_path):
+    file, line = tmp_path / "feed.jsonl", json.dumps(txn("w", time=START * 10**6)) + "\n"
+    other = json.dumps(txn("other", time=START * 10**6)) + "\n"
+    for text in (line * 2 + "broken\n", "broken\n", line + other, ""):
+        with file.open("a") as growing:
+            growing.write(text)
+        assert command("ingest", file, tmp_path / "out", "--time-unit", "us") == 0
+    loaded = LineStore(spark, tmp_path / "out").all_lines().groupBy("user", "timestamp").count()
+    assert set(loaded.collect()) == {("w", START, 3), ("other", START, 1), (None, None, 2)}
+
+
+def test_watch_names_a_file_that_grew_after_it_was_loaded(spark, tmp_path, capsys):
+    (tmp_path / "feed").mkdir()
+    (tmp_path / "feed" / "a.jsonl").write_text(json.dumps(txn("w")))
+    LineIngestion(spark, tmp_path / "out").catch_up(stream_export_lines(spark, tmp_path / "feed"))
+    (tmp_path / "feed" / "a.jsonl").write_text(json.dumps(txn("w")) + "\n{}")
+    assert command("watch", tmp_path / "feed", tmp_path / "out") == 1
+    assert "changed after being loaded: a.jsonl" in capsys.readouterr().err
+
+
+def test_profile_prints_every_column(spark, tmp_path, capsys):
+    (tmp_path / "a.json").write_text(json.dumps([{f"key{number:03}": 1 for number in range(200)}]))
+    assert main(["profile", "--input", str(tmp_path / "a.json")]) == 0
+    assert capsys.readouterr().out.count("|key199") == 2
 
 
 @pytest.mark.parametrize("name", ["score", "validate", "load"])
