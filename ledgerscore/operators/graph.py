@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscore.operators.kernels import breadth_first, component_leaders
-from ledgerscore.operators.skew import PARTS, HotKeys, hot_key_rows, salted_join, shuffle_partitions
+from ledgerscore.operators.skew import PARTS, HotKeys, salted_join, shuffle_partitions
 from ledgerscore.sources.scratch import materialize, materialize_observing
 
 # A component with at most this many edges is searched within one task.
@@ -84,8 +84,7 @@ def _merge_step(edges: DataFrame, seed: int) -> tuple[DataFrame, HotKeys]:
     )
     leader = F.when(priority("best") < priority("node"), F.col("best")).otherwise(F.col("node"))
     merge, most = materialize_observing(best.select("node", leader.alias("leader"), "degree"), F.max("degree"))
-    has_hubs = (most or 0) > hot_key_rows(edges.sparkSession)
-    return merge, HotKeys.find(merge, ["node"], weight="degree") if has_hubs else HotKeys(["node"], {})
+    return merge, HotKeys.among_counts(merge, ["node"], "degree", most)
 
 
 def _contracted(edges: DataFrame, merge: DataFrame, hubs: HotKeys) -> DataFrame:

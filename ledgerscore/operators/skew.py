@@ -33,11 +33,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """The most rows that a key can have without being worth splitting."""
-    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """The hashes of the oversized values of some key columns, and how many parts each needs."""
@@ -53,7 +48,7 @@ class HotKeys:
         rows are already counts, `weight` names the column that holds them.
         """
         spark = rows.sparkSession
-        floor = hot_key_rows(spark)
+        floor = _hot_key_rows(spark)
         all_parts = PARTS_PER_PARTITION * shuffle_partitions(spark)
         # The rollup adds the count of all rows, under a null hash.
         hashed = rows.select(_hash_of(keys).alias("hash"), (F.col(weight) if weight else F.lit(1)).alias("rows"))
@@ -67,6 +62,13 @@ class HotKeys:
             _log.info("%d hot values of %s, split into %d parts", len(parts), keys, sum(parts.values()))
         return cls(tuple(keys), parts)
 
+    @classmethod
+    def among_counts(cls, counts: DataFrame, keys: Sequence[str], weight: str, largest: int | None) -> "HotKeys":
+        """The hot keys of a table of counts, which is not read if its `largest` count rules any out."""
+        if (largest or 0) <= _hot_key_rows(counts.sparkSession):
+            return cls(tuple(keys), {})
+        return cls.find(counts, keys, weight)
+
     def __bool__(self) -> bool:
         return bool(self.parts)
 
@@ -84,6 +86,10 @@ class HotKeys:
         return rows.join(hot, same_key, "left").drop("_hash").fillna(1, PARTS)
 
 
+def _hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def _hash_of(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0)
 
