@@ -28,18 +28,12 @@ HISTOGRAM_BIN_WIDTH = 50
 SCORED_COLUMNS = ("user", *STANDARD.columns, "credit_score")
 
 
-def score_counts(scores: DataFrame) -> DataFrame:
-    """The number of `wallets` with each score. These at most 1,001 rows give all summaries below."""
-    counts = scores.groupBy("credit_score").agg(F.count("*").alias("wallets"))
-    return materialize(counts).coalesce(1)
-
-
-def overview(counts: DataFrame) -> DataFrame:
-    """One row of exact statistics, from `score_counts`."""
-    score, wallets = F.col("credit_score"), F.col("wallets")
+def overview(scores: DataFrame, wallets: Column | int = 1) -> DataFrame:
+    """One row of exact statistics. Here and below, each row of `scores` stands for so many `wallets`."""
+    score, wallets = F.col("credit_score"), F.lit(wallets)
     n, total, squares = (F.sum(wallets * power).cast("decimal(18, 0)") for power in (1, score, score * score))
     variance = F.try_divide((n * squares - total * total).cast("double"), (n * (n - 1)).cast("double"))
-    return counts.agg(
+    return scores.agg(
         F.zeroifnull(n).cast("long").alias("wallets"),
         (total.cast("double") / n).alias("mean"),
         F.percentile(score, 0.5, wallets).alias("median"),
@@ -49,28 +43,29 @@ def overview(counts: DataFrame) -> DataFrame:
     )
 
 
-def band_counts(counts: DataFrame, bands: Sequence[Band] = THREE_BANDS) -> DataFrame:
-    """From `score_counts`, the `wallets` in each band, empty ones included, and their `pct` of all."""
-    in_bands = F.array(*(sum_where(band.holds(F.col("credit_score")), F.col("wallets")) for band in bands))
-    totals = counts.agg(F.sum("wallets").alias("everyone"), in_bands.alias("counts"))
+def band_counts(scores: DataFrame, bands: Sequence[Band] = THREE_BANDS, wallets: Column | int = 1) -> DataFrame:
+    """The `wallets` in each band, empty ones included, and their `pct` of all wallets."""
+    counts = F.array(*(sum_where(band.holds(F.col("credit_score")), F.lit(wallets)) for band in bands))
+    totals = scores.agg(F.sum(F.lit(wallets)).alias("everyone"), counts.alias("counts"))
     rows = [{"band": band.name, "wallets": F.get("counts", i)} for i, band in enumerate(bands)]
     pct = F.try_divide(100.0 * F.col("wallets"), "everyone")
     return totals.select("everyone", as_rows(rows)).select("band", "wallets", pct.alias("pct"))
 
 
-def histogram(counts: DataFrame, width: int = HISTOGRAM_BIN_WIDTH) -> DataFrame:
+def histogram(scores: DataFrame, width: int = HISTOGRAM_BIN_WIDTH, wallets: Column | int = 1) -> DataFrame:
     """The `wallets` from each `bin_lo` up to its `bin_hi`; the last bin holds the top score too."""
     low = F.col("band").cast("int")
-    bins = band_counts(counts, equal_bins(width))
+    bins = band_counts(scores, equal_bins(width), wallets)
     return bins.select(low.alias("bin_lo"), (low + width).alias("bin_hi"), "wallets")
 
 
-def report_table(counts: DataFrame) -> DataFrame:
+def report_table(scores: DataFrame, wallets: Column | int = 1) -> DataFrame:
     """Overview, histogram and three bands as one table of (section, item, metric, value)."""
+    bins = histogram(scores, wallets=wallets)
     sections = {
-        "overview": overview(counts).withColumn("item", F.lit("all")),
-        "histogram": histogram(counts).select(F.col("bin_lo").cast("string").alias("item"), "wallets"),
-        "band": band_counts(counts).withColumnRenamed("band", "item"),
+        "overview": overview(scores, wallets).withColumn("item", F.lit("all")),
+        "histogram": bins.select(F.col("bin_lo").cast("string").alias("item"), "wallets"),
+        "band": band_counts(scores, wallets=wallets).withColumnRenamed("band", "item"),
     }
     parts = [
         table.unpivot("item", None, "metric", "value").select(
@@ -135,9 +130,10 @@ def publish_report(scored: DataFrame, folder: str) -> DataFrame:
 
 def publish_summaries(scores: DataFrame, folder: str) -> DataFrame:
     """Write the tables of the report that need only the scores, and return the main one."""
-    counts = score_counts(scores)
-    publish(band_counts(counts, FOUR_BANDS), folder, "four_bands")
-    return publish(report_table(counts), folder, "report")
+    # These at most 1,001 rows give every table, each without a shuffle.
+    per_score = materialize(scores.groupBy("credit_score").count()).coalesce(1)
+    publish(band_counts(per_score, FOUR_BANDS, F.col("count")), folder, "four_bands")
+    return publish(report_table(per_score, F.col("count")), folder, "report")
 
 
 def publish_scores_csv(scores: DataFrame, folder: str) -> DataFrame:
