@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerscore.llm import jobs
 from ledgerscore.sources.inputs import read_table
-from ledgerscore.sources.scratch import materialize
+from ledgerscore.sources.scratch import short_lived_scratch
+from ledgerscore.sources.tables import Table, output_folder
 
 STAGES = [
     ("quality_classifier", jobs.filter_by_quality),
@@ -19,9 +20,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, writing each result as Parquet for the next to read."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's `documents`, writing each result as Parquet for the next to read.
+
+    In an `output_dir` the results stay, each as a table under its stage's name, and a run that was
+    stopped goes on after the last complete one.
+    """
+    folder = output_folder(spark, output_dir)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = Table(spark, f"{folder}/{name}")
+        if not result.has_version(0):
+            with short_lived_scratch(spark):
+                result.replace(stage(spark, docs, sf_dir))
+        docs = result.read()
     return docs
