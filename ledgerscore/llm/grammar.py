@@ -56,7 +56,10 @@ def compress(ids: np.ndarray) -> Grammar:
     symbols, rules, lengths = ids, np.empty((0, 2), np.uint32), np.ones(terminals, np.uint32)
     threshold = len(ids)
     while len(symbols) > MIN_USES:
-        pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
+        # Narrow numbers sort and hash about twice as fast, and most shards have few enough symbols.
+        pair_type, half = (np.uint32, 16) if len(lengths) <= 2**16 else (np.uint64, 32)
+        pairs = np.left_shift(symbols[:-1], half, dtype=pair_type)
+        pairs |= symbols[1:]
         frequent, counts = _repeated(pairs)
         if not len(frequent):
             break
@@ -66,7 +69,7 @@ def compress(ids: np.ndarray) -> Grammar:
         worth = np.bincount(ranks, minlength=len(frequent)) >= MIN_USES
         places, ranks = places[worth[ranks]], ranks[worth[ranks]]
         symbols = _replaced(symbols, places, (len(lengths) - 1 + worth.cumsum())[ranks])
-        added = np.column_stack([frequent[worth] >> np.uint64(32), frequent[worth]]).astype(np.uint32)
+        added = np.column_stack(np.divmod(frequent[worth], 1 << half)).astype(np.uint32)
         rules = np.concatenate([rules, added])
         lengths = np.concatenate([lengths, lengths[added].sum(axis=1, dtype=np.uint32)])
         if threshold == MIN_USES and len(places) <= _LEAST_GAIN_PER_PASS * len(symbols):
@@ -77,26 +80,30 @@ def compress(ids: np.ndarray) -> Grammar:
 def _repeated(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The pairs that occur often enough for a rule, most frequent first, and their counts."""
     ordered = np.sort(pairs)
-    surplus = ordered[MIN_USES - 1 :][ordered[MIN_USES - 1 :] == ordered[: 1 - MIN_USES]]
-    firsts = np.flatnonzero(np.concatenate([[True], surplus[1:] != surplus[:-1]]))[: len(surplus)]
-    counts = np.diff(firsts, append=len(surplus)) + MIN_USES - 1
-    order = np.argsort(-counts, kind="stable")
-    return surplus[firsts[order]], counts[order]
+    lasts_enough = ordered[MIN_USES - 1 :] == ordered[: 1 - MIN_USES]
+    firsts, stops = np.flatnonzero(np.diff(lasts_enough, prepend=False, append=False)).reshape(-1, 2).T
+    order = np.argsort(firsts - stops, kind="stable")
+    return ordered[firsts[order]], (stops - firsts)[order] + MIN_USES - 1
 
 
 def _disjoint_uses(pairs: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of frequent pairs that do not overlap, and the rank in `frequent` of the pair at each."""
     # Of two pairs with the same slot, the rarer waits for a later pass.
-    slot_bits = len(frequent).bit_length() + 4
-    slots, shift = np.zeros(1 << slot_bits, np.int32), np.uint64(64 - slot_bits)
-    slots[(frequent[::-1] * GOLDEN) >> shift] = np.arange(len(frequent))[::-1]
-    guesses = slots.take(((pairs * GOLDEN) >> shift).view(np.int64))
-    ranks = np.full(len(pairs) + 2, _NO_RULE, np.int32)
-    here = ranks[1:-1]
-    np.copyto(here, guesses, where=frequent.take(guesses) == pairs)
-    here[_every_second_of_runs(np.flatnonzero(pairs[1:] == pairs[:-1]) + 1)] = _NO_RULE
-    places = np.flatnonzero((here < ranks[:-2]) & (here < ranks[2:]))
-    return places, here[places]
+    pair_bits, slot_bits = 8 * pairs.itemsize, len(frequent).bit_length() + 4
+    factor, shift = pairs.dtype.type(GOLDEN >> (64 - pair_bits)), pair_bits - slot_bits
+    rank_in_slot = np.zeros(1 << slot_bits, np.int32)
+    rank_in_slot[(frequent[::-1] * factor) >> shift] = np.arange(len(frequent))[::-1]
+    slots = ((pairs * factor) >> shift).astype(np.intp)
+    places = np.flatnonzero(frequent[rank_in_slot].take(slots) == pairs)
+    ranks = rank_in_slot[slots[places]]
+
+    overlaps = np.diff(places) == 1
+    ranks[_every_second_of_runs(np.flatnonzero(overlaps & (ranks[1:] == ranks[:-1])) + 1)] = _NO_RULE
+    wins = ranks != _NO_RULE
+    wins[1:] &= ~overlaps | (ranks[1:] < ranks[:-1])
+    wins[:-1] &= ~overlaps | (ranks[:-1] < ranks[1:])
+    winners = np.flatnonzero(wins)
+    return places[winners], ranks[winners]
 
 
 def _every_second_of_runs(places: np.ndarray) -> np.ndarray:
@@ -106,6 +113,8 @@ def _every_second_of_runs(places: np.ndarray) -> np.ndarray:
 
 
 def _replaced(symbols: np.ndarray, places: np.ndarray, new_symbols: np.ndarray) -> np.ndarray:
-    shorter = np.delete(symbols, places + 1)
+    stays = np.ones(len(symbols), bool)
+    stays[places + 1] = False
+    shorter = symbols.compress(stays)
     shorter[places - np.arange(len(places))] = new_symbols
     return shorter

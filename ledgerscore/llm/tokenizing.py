@@ -25,7 +25,7 @@ from ledgerscore.llm.tasks import PerWorker
 CACHE_BYTES = 96 * 2**20
 
 _WORDS_PER_CALL = 1_000
-_PLAIN_WORD = r"^ \pL{1,40}$"
+_PLAIN_WORD = r"^ \pL+$"
 
 # Steps of a tokenizer that never look across a cut between words.
 _LOCAL_STEPS = {"NFC", "Lowercase", r"Replace \s+", "ByteLevel"}
@@ -119,7 +119,7 @@ class Encoder:
         text_bytes = Ragged.of_bytes(texts)
         data = text_bytes.values
         starts = np.zeros(len(data) + 1, bool)
-        starts[1:-1] = self._cuts.take((data[:-1].astype(np.uint16) << 8) | data[1:])
+        starts[1:-1] = self._cuts[(data[:-1].astype(np.uint16) << 8) | data[1:]]
         after_wide = np.flatnonzero(starts[1:] & (data >= 0x80)) + 1
         starts[after_wide] = ~np.isin(data[after_wide - 2], _WIDE_SPACE_BYTES)
         starts[text_bytes.offsets] = True
