@@ -21,7 +21,7 @@ from ledgerscore.llm.arrays import Ragged, runs_of_size
 from ledgerscore.llm.documents import document_key, keyed_rows, text_or_empty
 from ledgerscore.llm.tasks import Batches
 from ledgerscore.operators.graph import both_directions, connected_components
-from ledgerscore.operators.skew import salted_join
+from ledgerscore.operators.skew import HotKeys, salted_join
 from ledgerscore.sources.scratch import materialize, materialize_observing
 
 SHINGLE_WORDS = 3
@@ -80,13 +80,15 @@ def close_pairs(
     bucket = ["free", "fixed"]
     # With no more free bits than the distance, a bucket holds at most 2^distance fingerprints.
     too_large = (F.col("count") > bucket_size) & (F.bit_count("free") > max_distance)
+    # The ways to choose blocks bound the number of masks, whatever the data.
+    findings = F.struct(F.collect_set(F.when(too_large, F.col("free"))), F.max("count"))
     distinct = fingerprints.select("fingerprint").distinct()
     pending, masks, joinable = distinct.withColumn("free", F.lit(_ALL_BITS).cast("long")), [_ALL_BITS], []
     while masks:
         rows = _in_narrower_buckets(pending, masks, max_distance)
-        sizes = rows.groupBy(*bucket).count().where(F.col("count") > 1)
-        # The ways to choose blocks bound the number of masks, whatever the data.
-        shared, masks = materialize_observing(rows.join(sizes, bucket), F.collect_set(F.when(too_large, F.col("free"))))
+        sizes, (masks, largest) = materialize_observing(rows.groupBy(*bucket).count().where("count > 1"), findings)
+        hot = HotKeys.among_counts(sizes, bucket, "count", largest)
+        shared = materialize(salted_join(rows, sizes, bucket, spread_by="fingerprint", hot=hot))
         joinable.append(shared.where(~too_large))
         pending = shared.where(too_large)
     rows = reduce(DataFrame.union, joinable)
