@@ -163,4 +163,5 @@ def _turns(
             named, opened = opened, next(markers)
             role = text_of(ids[named + 1 : opened])
         content = slice(opened + 1, next(markers))
-        yield role, text_of(ids[content]), text_of(ids[content][mask[content]])
+        text = text_of(ids[content])
+        yield role, text, text if mask[content].all() else text_of(ids[content][mask[content]])
