@@ -5,9 +5,11 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from ledgerscore.llm import jobs
+from ledgerscore.sources.tables import Table
 from tests.llm.corpus import library_ids, prose
 from tests.llm.test_quality import junk
 from tests.llm.test_secret_scan import HEX
+from tests.test_restarts import stopping
 
 SCHEMAS = {
     "documents": {"doc_id": pa.int64(), "text": pa.string(), "source": pa.string(), "n_chars": pa.int64()},
@@ -36,7 +38,14 @@ def test_junk_copies_and_leaks_go_and_secrets_are_redacted(spark, tmp_path):
     )
     texts = [text.replace(HEX, "[SECRET]") for text in clean.values()]
     expected = {doc_id: len(ids) + 1 for doc_id, ids in zip(clean, library_ids(jobs.BYTE_TOKENIZER, texts))}
-    assert dict(corpus_pipeline.run(spark, folder).groupBy("doc_id").sum("length").collect()) == expected
+    with stopping(2, after_commit=True):
+        corpus_pipeline.run(spark, folder, tmp_path / "out")
+    packed = corpus_pipeline.run(spark, folder, tmp_path / "out")
+    assert dict(packed.groupBy("doc_id").sum("length").collect()) == expected
+    assert len(list(tmp_path.glob("out/*/write=*"))) == len(corpus_pipeline.STAGES)
+    given = spark.read.parquet(f"{folder}/documents.parquet")
+    for name, _ in corpus_pipeline.STAGES[:-1]:
+        assert Table(spark, tmp_path / "out" / name).read().dtypes == given.dtypes
 
 
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
