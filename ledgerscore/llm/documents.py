@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+
 
 def text_or_empty(text: Column | str = "text") -> Column:
     """The text, empty where it is null, and with U+FFFD for bytes that are no UTF-8."""
@@ -16,8 +18,8 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
 
 def document_key() -> Column:
     """A join key that is never null and tells documents apart even where ids repeat or are missing."""
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64(text_or_empty()).alias("text_hash")).alias("key")
+    # With the very type that it has when read from Parquet, joins need no cast and reuse partitionings.
+    return F.struct("doc_id", F.xxhash64(text_or_empty())).cast(KEY_TYPE).alias("key")
 
 
 def keyed_rows(documents: DataFrame) -> DataFrame:

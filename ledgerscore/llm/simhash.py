@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerscore.functions.columns import constant_array
 from ledgerscore.llm.arrays import Ragged, runs_of_size
-from ledgerscore.llm.documents import document_key, keyed_rows, text_or_empty
+from ledgerscore.llm.documents import KEY_TYPE, document_key, keyed_rows, text_or_empty
 from ledgerscore.llm.tasks import Batches
 from ledgerscore.operators.graph import both_directions, connected_components
 from ledgerscore.operators.skew import HotKeys, salted_join
@@ -51,8 +51,7 @@ def simhash_fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORD
             F.concat_ws(" ", first, *(F.get("words", place + step) for step in range(1, shingle_words)))
         ),
     )
-    schema = "key struct<doc_id: long, text_hash: long>, fingerprint long"
-    return words.select("key", hashes.alias("hashes")).mapInArrow(_majority_bits, schema)
+    return words.select("key", hashes.alias("hashes")).mapInArrow(_majority_bits, f"key {KEY_TYPE}, fingerprint long")
 
 
 def _majority_bits(batches: Batches) -> Batches:

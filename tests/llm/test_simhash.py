@@ -1,6 +1,7 @@
 """SimHash groups against counting bits one by one and comparing all pairs."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -56,11 +57,14 @@ def test_groups_of_odd_documents_and_many_copies(spark, as_on_a_cluster):
     assert_same_rows(near_duplicate_groups(documents(spark, rows)), expected)
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays_after_one_shuffle_of_the_texts(spark, as_on_a_cluster, capsys):
     kept = [(1, None), (5, prose(1)), (6, prose(2)), (6, prose(3)), (None, prose(4)), NEAR_COPIES[0]]
     dropped = [(2, ""), (5, prose(1)), (None, prose(2)), (None, prose(4)), *NEAR_COPIES[1:]]
     corpus = documents(spark, dropped + kept)
-    assert_same_rows(assert_columns_untouched(drop_near_duplicates(corpus), corpus), kept)
+    remaining = drop_near_duplicates(corpus)
+    remaining.explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput \S+ \[key#\d+, ", capsys.readouterr().out)) == 1
+    assert_same_rows(assert_columns_untouched(remaining, corpus), kept)
 
 
 def test_an_empty_table_has_no_groups(spark):
