@@ -4,6 +4,7 @@ from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from ledgerscore.functions.columns import (
     aliased,
@@ -95,15 +96,19 @@ class TypePivot:
         self.wallets = materialize(gathered).withColumn("per_type", computed_once(dense))
 
     def wide(self, wallets: DataFrame, spec: FeatureSpec | None = None) -> DataFrame:
-        """Add to rows with `per_type` the count and the USD columns of the spec's types, by default of all."""
-        spec, places = spec or FeatureSpec(self.types), {name: place for place, name in enumerate(self.types)}
-        columns = (
-            f"per_type[{places[name]}].{field}"
-            for field, names in (("n", spec.counts), ("total_usd", spec.volumes))
-            for name in names
-        )
-        names = distinct_names([*spec.counts.values(), *spec.volumes.values()], taken=wallets.columns)
-        return wallets.selectExpr("*", *columns).toDF(*wallets.columns, *names)
+        """Add to rows with `per_type` the count and USD columns of the spec's sorted types, by default of all.
+
+        Each block passes through JSON, as one expression. With one per column, the time to plan the
+        query would grow with the square of their number.
+        """
+        cells = F.filter("per_type", lambda cell: cell.type.isin(spec.types)) if spec else F.col("per_type")
+        spec = spec or FeatureSpec(self.types)
+        for field, names, data_type in (("n", spec.counts, LongType()), ("total_usd", spec.volumes, DoubleType())):
+            if names := distinct_names(names.values(), taken=wallets.columns):
+                block = F.to_json(F.map_from_arrays(constant_array(names, "string"), cells[field]))
+                schema = StructType([StructField(name, data_type) for name in names])
+                wallets = wallets.select("*", F.inline(F.array(F.from_json(block, schema))))
+        return wallets
 
     def score(self, roles: Roles) -> DataFrame:
         """`wallets` with their age, both ratios and `credit_score` under these roles."""
