@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from ledgerscore.functions.columns import column
-from ledgerscore.sources.scratch import materialize_observing
+from ledgerscore.sources.scratch import materialize, materialize_observing
 
 # A key with no more rows than this setting says is never worth splitting.
 HOT_KEY_ROWS_SETTING = "spark.ledgerscore.hotKeyRows"
@@ -117,10 +117,30 @@ def salted_join(
     return salted.drop(PARTS).join(copied.drop(PARTS), [*keys, "_salt"], how).drop("_salt")
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A table that many rows are joined to, computed once and measured."""
+
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> "Lookup":
+        """It is small with at most `max_rows` rows, and `MAX_BROADCAST_BYTES` in columns of varying width."""
+        varying = [field.name for field in rows.schema if not isinstance(field.dataType, NumericType | BooleanType)]
+        varying_bytes = F.octet_length(F.to_json(F.struct(*map(column, varying)))) if varying else F.lit(0)
+        sizes = F.array(F.count("*"), F.zeroifnull(F.sum(varying_bytes)))
+        written, (count, size) = materialize_observing(rows, sizes)
+        return cls(written, count <= max_rows and size <= MAX_BROADCAST_BYTES)
+
+    def joined_to(self, rows: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+        """The inner join: by broadcast if this table is small, and otherwise as a `salted_join`."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.rows), list(keys))
+        return salted_join(materialize(rows), self.rows, keys, spread_by)
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """The rows computed once, and marked for broadcast only if they prove to be few and small."""
-    varying = [field.name for field in rows.schema if not isinstance(field.dataType, NumericType | BooleanType)]
-    varying_bytes = F.octet_length(F.to_json(F.struct(*map(column, varying)))) if varying else F.lit(0)
-    sizes = F.array(F.count("*"), F.zeroifnull(F.sum(varying_bytes)))
-    written, (count, size) = materialize_observing(rows, sizes)
-    return F.broadcast(written) if count <= max_rows and size <= MAX_BROADCAST_BYTES else written
+    lookup = Lookup.of(rows, max_rows)
+    return F.broadcast(lookup.rows) if lookup.is_small else lookup.rows
