@@ -5,7 +5,6 @@ executor costs only the current step.
 """
 
 import math
-from collections.abc import Iterable
 from dataclasses import replace
 from functools import reduce
 
@@ -16,11 +15,10 @@ from ledgerscore.operators.kernels import breadth_first, component_leaders
 from ledgerscore.operators.skew import PARTS, HotKeys, salted_join, shuffle_partitions
 from ledgerscore.sources.scratch import materialize, materialize_observing
 
-# A component with at most this many edges is searched within one task.
+# A part of a graph with at most this many edges is searched within one task.
 MAX_LOCAL_EDGES = 500_000
 
 _OTHER_END = {"node": "neighbour", "neighbour": "node"}
-_FIRST_SEARCH_STEPS = 8
 _BLEND_STEPS_PER_WRITE = 7
 _MAX_BLEND_WRITES = 100
 
@@ -107,53 +105,71 @@ def nearest_sources(
 ) -> DataFrame:
     """(node, hops, nearest) for every `node` of `sources`, and every node that reaches one.
 
-    Ties go to the least source. A distributed search takes a step per hop, which long thin parts of
-    a graph would drag out. So small components are searched within tasks, and a large one by steps
-    only until what is left of it has fallen apart into small ones.
+    Ties go to the least source. A step per hop would drag on in long thin parts of a graph. So the
+    graph is cut into regions that are searched within tasks, and only going from one region into
+    another takes a step. A small component is a single region.
     """
-    frontier, hops = sources.select("node", F.col("node").alias("nearest")), 0
-    found = [frontier.withColumn("hops", F.lit(0))]
-    is_small = F.col("edge_count") <= max_local_edges
-    while not frontier.isEmpty():
-        located = edges.join(connected_components(edges), "node").join(frontier, "node", "left")
-        located = materialize(located)
-        small_edges, large_edges = located.agg(F.count_if(is_small), F.count_if(~is_small)).first()
-        beyond = _search_in_tasks(located.where(is_small), small_edges).where(F.col("hops") > 0)
-        found.append(beyond.withColumn("hops", F.col("hops") + hops))
-        if not large_edges:
-            break
-        rings = _search_by_steps(located.where(~is_small), max(hops, _FIRST_SEARCH_STEPS))
-        found += [ring.withColumn("hops", F.lit(hop)) for hop, ring in enumerate(rings[1:], hops + 1)]
-        edges = without_nodes(located.where(~is_small), _union(rings[:-1]))
-        frontier, hops = rings[-1], hops + len(rings) - 1
-    return _union(found).select("node", "hops", "nearest")
-
-
-def _search_in_tasks(edges: DataFrame, edge_count: int) -> DataFrame:
+    starts = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("nearest"))
+    hubs, is_small = HotKeys.find(edges, ["node"]), F.col("edge_count") <= max_local_edges
+    components = connected_components(edges).select("node", F.xxhash64("component").alias("region"), "edge_count")
+    sizes = F.array(F.count_if(is_small), F.count_if(~is_small))
+    located, (small_edges, large_edges) = materialize_observing(_join_at("node", edges, components, hubs), sizes)
+    found = _search_within_regions(located.where(is_small), small_edges, starts, hubs)
+    if large_edges:
+        large = located.where(~is_small).select(*_OTHER_END)
+        found = found.union(_search_across_regions(large, regions(large, max_local_edges), starts, hubs))
+    return starts.union(found.where(F.col("hops") > 0))
+
+
+def regions(edges: DataFrame, max_edges: int) -> DataFrame:
+    """(node, region), where a region is one node, or nearby ones whose degrees sum to at most `max_edges`.
+
+    The graph is contracted as for `connected_components`, but nodes that would merge into too large a
+    one drop out as they are.
+    """
+    merges = [materialize(degrees(edges).withColumns({"leader": F.xxhash64("node"), "weight": F.col("degree")}))]
+    edges, edges_left = edges.select(*(F.xxhash64(end).alias(end) for end in _OTHER_END)), math.inf
+    fits = F.col("weight") <= max_edges
+    # A merged node gets a new name, as its leader may be one that drops out.
+    leader = F.when(fits, F.xxhash64("leader")).otherwise(F.col("node"))
+    while edges_left:
+        weights = merges[-1].select(F.col("leader").alias("node"), "weight").distinct()
+        proposed, hubs = _merge_step(edges, seed=len(merges))
+        totals = proposed.join(weights, "node").groupBy("leader").agg(F.sum("weight").alias("weight"))
+        weighed = salted_join(proposed, totals, ["leader"], "node", hot=replace(hubs, keys=["leader"]))
+        merges.append(materialize(weighed.withColumn("leader", leader)))
+        edges, edges_left = materialize_observing(_contracted(edges, merges[-1].where(fits), hubs), F.count("*"))
+    earlier_steps = [(merge, HotKeys(["leader"], {})) for merge in merges[:-1]]
+    final = reduce(_follow_merges, reversed(earlier_steps), merges[-1])
+    return materialize(final.select("node", F.col("leader").alias("region")))
+
+
+def _search_within_regions(edges: DataFrame, edge_count: int, starts: DataFrame, hubs: HotKeys) -> DataFrame:
     batches = max(shuffle_partitions(edges.sparkSession), edge_count // MAX_LOCAL_EDGES)
-    batch = F.pmod(F.xxhash64("component"), batches).alias("batch")
+    batch = F.pmod("region", batches).alias("batch")
     node_type = edges.schema["node"].dataType.simpleString()
-    grouped = edges.select("node", "neighbour", "nearest", batch).groupBy("batch")
+    grouped = _join_at("node", edges.select(*_OTHER_END, batch), starts, hubs, "left").groupBy("batch")
     return grouped.applyInArrow(breadth_first, f"node {node_type}, hops int, nearest {node_type}")
 
 
-def _search_by_steps(edges: DataFrame, steps: int) -> list[DataFrame]:
-    """The (node, nearest) of the starting nodes, and of each further ring up to an empty one."""
-    rings = [materialize(edges.select("node", "nearest").dropna().distinct())]
-    for _ in range(steps):
-        onward = edges.select("node", "neighbour").join(rings[-1], "node")
-        reached = onward.groupBy(F.col("neighbour").alias("node")).agg(F.min("nearest").alias("nearest"))
-        # In an undirected graph a ring touches no earlier ones but itself and the one before.
-        for ring in rings[-2:]:
-            reached = reached.join(ring, "node", "left_anti")
-        rings.append(materialize(reached))
-        if rings[-1].isEmpty():
-            break
-    return rings
-
-
-def _union(parts: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
+def _search_across_regions(edges: DataFrame, placed: DataFrame, starts: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Search the regions that got a better route and offer the results across their borders, until none does."""
+    for end, name in zip(_OTHER_END, ("region", "region_beyond")):
+        edges = _join_at(end, edges, placed.withColumnRenamed("region", name), hubs)
+    edges, edge_count = materialize_observing(edges, F.count("*"))
+    is_inner = F.col("region") == F.col("region_beyond")
+    routes, improved = starts.join(placed, "node", "left_semi").withColumn("is_new", F.lit(True)), math.inf
+    while improved:
+        new = routes.where("is_new").drop("is_new")
+        touched = placed.join(new, "node", "left_semi").select("region").distinct()
+        inner = edges.where(is_inner).join(touched, "region", "left_semi")
+        within = materialize(_search_within_regions(inner, edge_count, new, hubs).union(new))
+        crossing = _join_at("node", edges.where(~is_inner), within, hubs)
+        offers = crossing.select("neighbour", F.col("hops") + 1, "nearest", F.lit(True))
+        known = routes.drop("is_new").union(within).withColumn("is_new", F.lit(False))
+        best = known.union(offers).groupBy("node").agg(F.min(F.struct("hops", "nearest", "is_new")).alias("best"))
+        routes, improved = materialize_observing(best.select("node", "best.*"), F.count_if("is_new"))
+    return routes.drop("is_new")
 
 
 def blend_with_neighbours(

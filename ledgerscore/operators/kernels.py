@@ -11,6 +11,7 @@ from pyspark import cloudpickle
 # This module travels with the tasks that use it, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_NO_ROUTE = np.iinfo(np.int64).max
 _LEAF_POINTS = 128
 _QUERIES_AT_ONCE = 4_096
 
@@ -30,26 +31,31 @@ def component_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def breadth_first(edges: pa.Table) -> pa.Table:
-    """(node, hops, nearest) for whole components given as (node, neighbour, nearest).
+    """(node, hops, nearest) for edges given in both directions as (node, neighbour, hops, nearest).
 
-    The search starts from the nodes whose `nearest` is filled, and takes a whole ring at a time.
+    The search takes a whole ring at a time. A node whose `nearest` is filled joins the ring of its `hops`.
     """
     nodes, starts, ends = _numbered(edges)
-    sources = pc.unique(edges["nearest"]).drop_null().sort()
-    nearest, hops = np.full(len(nodes), len(sources)), np.full(len(nodes), -1, np.int32)
-    nearest[starts] = pc.index_in(edges["nearest"], sources).fill_null(len(sources)).to_numpy()
     degrees, neighbours = np.bincount(starts, minlength=len(nodes)), ends[np.argsort(starts)]
     list_ends = degrees.cumsum()
-    ring, depth = np.flatnonzero(nearest < len(sources)), 0
-    while len(ring):
-        hops[ring] = depth
+    sources = pc.unique(edges["nearest"]).drop_null().sort()
+    # A route is one number that orders by hops and then by source.
+    hop, routes = max(len(sources), 1), np.empty(len(nodes), np.int64)
+    given = pc.add(pc.multiply(edges["hops"].cast(pa.int64()), hop), pc.index_in(edges["nearest"], sources))
+    routes[starts] = given.fill_null(_NO_ROUTE).to_numpy()
+    waiting = np.argsort(routes)[: np.count_nonzero(routes < _NO_ROUTE)]
+    ring, due = waiting[:0], routes[waiting] // hop
+    while len(ring) or len(waiting):
+        joining = due.searchsorted(routes[ring[0]] // hop if len(ring) else due[0], "right")
+        ring, waiting, due = np.union1d(ring, waiting[:joining]), waiting[joining:], due[joining:]
         counts = degrees[ring]
         reached = neighbours[np.repeat(list_ends[ring] - counts.cumsum(), counts) + np.arange(counts.sum())]
-        is_new = hops[reached] < 0
-        np.minimum.at(nearest, reached[is_new], np.repeat(nearest[ring], counts)[is_new])
-        ring, depth = np.unique(reached[is_new]), depth + 1
-    found = np.flatnonzero(hops >= 0)
-    return pa.table({"node": nodes.take(found), "hops": hops[found], "nearest": sources.take(nearest[found])})
+        offered = np.repeat(routes[ring] + hop, counts)
+        ring = reached[offered < routes[reached]]
+        np.minimum.at(routes, reached, offered)
+    found = np.flatnonzero(routes < _NO_ROUTE)
+    hops, nearest = np.divmod(routes[found], hop)
+    return pa.table({"node": nodes.take(found), "hops": hops.astype(np.int32), "nearest": sources.take(nearest)})
 
 
 def _numbered(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:

@@ -14,6 +14,7 @@ from ledgerscore.operators.quantiles import exact_quantiles
 from ledgerscore.operators.running import BEFORE, WHOLE_KEY, max_of, min_of, running, sum_of, with_position
 from ledgerscore.operators.similar_sets import similar_pairs
 from ledgerscore.operators.temporal import as_of_join
+from ledgerscore.sources.scratch import materialize
 from tests.compare import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -81,6 +82,14 @@ def test_salted_join_equals_a_plain_join(spark, how):
     assert_same_rows(skew.salted_join(rows, lookup, ["key"], "seq", how), expected)
 
 
+@pytest.mark.parametrize("max_rows", [0, 10])
+def test_a_lookup_joins_alike_whether_it_is_broadcast_or_salted(spark, max_rows):
+    rows = spark.range(300).withColumn("key", F.least("id", F.lit(5)))
+    lookup = skew.Lookup.of(spark.range(3, 9).toDF("key"), max_rows)
+    assert lookup.is_small == bool(max_rows)
+    assert_same_rows(lookup.joined_to(rows, ["key"], "id"), [(min(number, 5), number) for number in range(3, 300)])
+
+
 def test_a_table_is_broadcast_only_if_it_is_small(spark, monkeypatch):
     def is_broadcast(rows):
         checked = skew.broadcast_if_small(rows, max_rows=10)
@@ -124,17 +133,35 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, max_local_e
     assert_same_rows(found.select("node", "component", "size"), expected.values())
 
 
-def test_nearest_sources_in_small_and_large_components(spark):
-    pairs = random_pairs(120, 130) + [("x", "y"), ("y", "z"), ("far", "away")]
-    pairs += [("n1", "tail0"), *((f"tail{i}", f"tail{i + 1}") for i in range(24))]
-    sources = ["n1", "n20", "n3", "n44", "n5", "x", "z", "unlinked"]
+def assert_finds_nearest_sources(spark, pairs, sources: list[str], max_local_edges: int) -> None:
     routes = sorted((hops, s, node) for s in sources for node, hops in distances_from(pairs, s).items())
     expected = {node: (node, hops, source) for hops, source, node in routes[::-1]}
     starts = spark.createDataFrame([(source,) for source in sources], "node string")
-    found = graph.nearest_sources(edges_of(spark, pairs), starts, max_local_edges=20)
+    found = graph.nearest_sources(materialize(edges_of(spark, pairs)), materialize(starts), max_local_edges)
     assert_same_rows(found, expected.values())
 
 
+def test_nearest_sources_in_small_and_large_components(spark):
+    pairs = random_pairs(120, 130) + [("x", "y"), ("y", "z"), ("far", "away")]
+    pairs += [("n1", "tail0"), *((f"tail{i}", f"tail{i + 1}") for i in range(24))]
+    assert_finds_nearest_sources(spark, pairs, ["n1", "n20", "n3", "n44", "n5", "x", "z", "unlinked"], 20)
+
+
+def test_a_long_chain_and_ladder_take_a_step_per_region_and_not_per_hop(spark, monkeypatch):
+    largest_regions, search = [], graph._search_within_regions
+
+    def measured(edges, *others):
+        largest_regions.append(edges.groupBy("region").count().agg(F.max("count")).first()[0] or 0)
+        assert len(largest_regions) < 12
+        return search(edges, *others)
+
+    monkeypatch.setattr(graph, "_search_within_regions", measured)
+    pairs = [(f"a{i}", f"a{i + 1}") for i in range(600)]
+    pairs += [pair for i in range(200) for pair in ((f"a{i}", f"b{i}"), (f"b{i}", f"b{i + 1}"))]
+    assert_finds_nearest_sources(spark, pairs, ["a0", "a600"], 1_000)
+    assert 0 < max(largest_regions) <= 1_000
+
+
 def test_blending_solves_its_equations_around_a_hub(spark):
     pairs = random_pairs(100, 80) + [("n0", f"n{i}") for i in range(1, 100)]
     values = np.random.default_rng(0).uniform(0, 1000, 100)
