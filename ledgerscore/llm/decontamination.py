@@ -4,17 +4,21 @@ Every text is read in two ways: as its lower-case words, and as a template in wh
 units are typed placeholders. Windows of both are hashed and joined to those of the benchmark. Windows
 at the same shift between document and item form an alignment. One of templates counts only if it fills
 its slots consistently: where the item repeats a value, the document must repeat its own, and different
-names must stay different. All of it is built-in Spark SQL.
+names must stay different.
+
+A Bloom filter of bounded size first rules out nearly all windows that the benchmark lacks. So even with
+a benchmark too large to broadcast, only likely matches are shuffled. All of it is built-in Spark SQL.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscore.functions.columns import computed_once
 from ledgerscore.llm.documents import document_key, keyed_rows, text_or_empty
-from ledgerscore.operators.skew import broadcast_if_small
+from ledgerscore.operators.skew import Lookup, broadcast_if_small
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
@@ -44,6 +48,10 @@ _TOKEN = r"\p{L}[\p{L}\p{M}]*+|\p{Nd}++(?:[.,]\p{Nd}++)*+|\p{Sc}(?=\p{Nd})|[%\p{
 # For tables of two or three numbers a row, which then take about 100 MB as a broadcast.
 _MAX_BROADCAST_ROWS = 2_000_000
 
+# The filter has at most 2^21 blocks of 64 bits. Holding ten million windows, it lets about 1% of others pass.
+_FILTER_BLOCK_BITS = 21
+_FILTER_BITS_PER_WINDOW = 4
+
 
 @dataclass(frozen=True)
 class MatchRules:
@@ -71,14 +79,15 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: MatchRules = M
     """
     items = benchmark.select("item_id", text_or_empty().alias("text")).distinct()
     items = _with_readings(items.withColumn("item", F.xxhash64(F.to_json(F.struct("item_id", "text")))))
-    items = broadcast_if_small(items.where(F.size("words") >= rules.least_item_words))
+    searched = Lookup.of(items.where(F.size("words") >= rules.least_item_words))
     own_width = F.least(F.size("words"), F.lit(rules.window))
-    widths = items.agg(F.collect_set(own_width)).first()[0] or [rules.window]
+    widths = searched.rows.agg(F.collect_set(own_width)).first()[0] or [rules.window]
+    index = Lookup.of(_index(searched.rows.withColumn("width", own_width), rules.window))
 
     readings = _with_readings(documents.select(document_key(), text_or_empty().alias("text")))
-    index = broadcast_if_small(_index(items.withColumn("width", own_width), rules.window), _MAX_BROADCAST_ROWS)
-    hits = _windows(readings.withColumn("width", F.explode(F.lit(widths))), rules.window).join(index, "window")
-    alignments = _alignments(hits).join(items, "item")
+    windows = _windows(readings.withColumn("width", F.explode(F.lit(widths))), rules.window)
+    hits = index.joined_to(_likely_hits(windows, index.rows), ["window"], spread_by="key")
+    alignments = searched.joined_to(_alignments(hits), ["item"], spread_by="key")
     consistent = _with_slots(alignments).where(_consistency(F.col("slots")) >= rules.least_consistency)
 
     def distinct_places(entries: Column) -> Column:
@@ -169,6 +178,18 @@ def _index(items: DataFrame, longest: int) -> DataFrame:
     return _windows(items, longest).where(telling).select("window", "item", F.col("start").alias("item_start"))
 
 
+def _likely_hits(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """The windows that pass the index's Bloom filter, each with only its own `words` of the document's."""
+    block = F.shiftrightunsigned("window", 64 - _FILTER_BLOCK_BITS)
+    places = (F.shiftright("window", 6 * step).bitwiseAND(63).cast("int") for step in range(_FILTER_BITS_PER_WINDOW))
+    single_bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    own_bits = reduce(lambda bits, bit: bits.bitwiseOR(bit), single_bits)
+    blocks = index.groupBy(block.alias("block")).agg(F.bit_or(own_bits).alias("bits"))
+    passes = (block == F.col("block")) & (own_bits.bitwiseAND(F.bitwise_not("bits")) == 0)
+    likely = windows.join(F.broadcast(blocks), passes, "left_semi")
+    return likely.select("key", "reading", "start", "window", _in_window("words").alias("words"))
+
+
 def _alignments(hits: DataFrame) -> DataFrame:
     """For each reading and shift, the item's places that windows cover, with the document's word at each."""
     words = hits.select(
@@ -177,7 +198,7 @@ def _alignments(hits: DataFrame) -> DataFrame:
         "reading",
         "item_start",
         (F.col("start") - F.col("item_start")).alias("shift"),
-        F.posexplode(_in_window("words")).alias("step", "word"),
+        F.posexplode("words").alias("step", "word"),
     )
     entry = F.struct((F.col("item_start") + F.col("step")).alias("place"), "word")
     return words.groupBy("key", "item", "reading", "shift").agg(F.collect_set(entry).alias("aligned"))

@@ -3,9 +3,11 @@
 import re
 
 import pyarrow.parquet as pq
+import pytest
 
 from ledgerscore.llm import jobs
 from ledgerscore.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
+from ledgerscore.operators import skew
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, assert_columns_untouched, documents, physical_plan, prose
 
@@ -23,7 +25,9 @@ def within_prose(text: str) -> str:
     return f"{prose(20, 30)} {text} {prose(21, 30)}"
 
 
-def test_items_are_found_verbatim_and_with_consistent_new_values(spark):
+@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, -1])
+def test_items_are_found_verbatim_and_with_consistent_new_values(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     texts = {
         1: ORIGINAL,
         2: ORIGINAL.upper().replace(" ", " \n"),
@@ -56,6 +60,22 @@ def test_odd_documents_are_judged_row_by_row(spark, as_on_a_cluster):
     assert_same_rows(flag_contaminated(corpus, benchmark), expected)
 
 
+def test_a_benchmark_too_large_to_broadcast_meets_only_the_matching_windows(spark, as_on_a_cluster, monkeypatch):
+    shuffled, salted_join = [], skew.salted_join
+
+    def recorded(rows, *others):
+        shuffled.append(rows)
+        return salted_join(rows, *others)
+
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(skew, "salted_join", recorded)
+    rows = [(0, f"{prose(3, 30_000)} {SHORT}"), *((doc_id, within_prose(SHORT)) for doc_id in range(1, 60))]
+    leaks = find_leaks(documents(spark, rows), documents(spark, BENCHMARK, "item_id"))
+    assert_same_rows(leaks.select("key.doc_id", "item_id"), [(doc_id, 2) for doc_id, _ in rows])
+    assert [row.words for row in shuffled[0].collect()] == [SHORT.lower().rstrip("?").split()] * 2 * len(rows)
+    assert "_salt" in physical_plan(leaks)
+
+
 def test_empty_tables_have_no_leaks(spark):
     assert flag_contaminated(documents(spark, []), documents(spark, BENCHMARK, "item_id")).isEmpty()
     assert drop_contaminated(documents(spark, [(1, ORIGINAL)]), documents(spark, [], "item_id")).count() == 1
