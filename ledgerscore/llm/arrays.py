@@ -116,7 +116,7 @@ def scattered(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint64(32))) * GOLDEN
 
 
-def runs_of_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+def runs_of_size(sizes: Sequence[int] | np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive runs of rows whose sizes add up to at most `limit`. A larger row is a run by itself."""
     offsets, start = offsets_of(sizes), 0
     while start < len(sizes):

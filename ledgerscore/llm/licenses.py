@@ -1,4 +1,4 @@
-"""Finding licence notices anywhere in a text, without a shuffle.
+"""Finding licence notices anywhere in a text, without shuffling any text.
 
 Every window of consecutive word shingles gets a MinHash signature, and its bands retrieve the templates
 that have a similar window. A retrieved template is then verified exactly: some stretch of the text
@@ -12,24 +12,27 @@ There are enough bands for that window alone to collide with probability 1 - `MI
 import math
 from collections import Counter, defaultdict, deque
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from ledgerscore.llm.arrays import (
     GOLDEN,
     Ragged,
     numbered_words,
     offsets_of,
+    runs_of_size,
     scattered,
     string_hashes,
     text_slices,
 )
-from ledgerscore.llm.documents import ids_and_texts
+from ledgerscore.llm.documents import KEY_TYPE, document_key, text_or_empty
 from ledgerscore.llm.license_templates import TEMPLATES
 from ledgerscore.llm.tasks import Batches, PerWorker
 
@@ -38,8 +41,8 @@ MIN_CONTAINMENT = 0.8
 MISS_PROBABILITY = 1e-4
 BAND_ROWS = 2
 
-# Templates are broadcast, so their total size is bounded.
-MAX_TEMPLATE_CHARS = 2_000_000
+# Templates are broadcast, so more than this many characters of them take further passes over the documents.
+TEMPLATE_CHARS_PER_PASS = 2_000_000
 
 _WINDOW_WIDTHS = (16, 4, 2, 1)
 _LEAST_SIMILARITY = 0.5
@@ -47,7 +50,20 @@ _LEAST_SIMILARITY = 0.5
 _STRETCH = 1.5
 _SLICE_BYTES = 2**20
 
-_MATCH = pa.struct({"license": pa.string(), "start": pa.int64(), "end": pa.int64(), "containment": pa.float64()})
+# The first two fields sort the better of two passages first.
+_PASSAGES = pa.list_(
+    pa.struct(
+        {
+            "shortfall": pa.int64(),
+            "template": pa.int64(),
+            "license": pa.string(),
+            "start": pa.int64(),
+            "end": pa.int64(),
+            "containment": pa.float64(),
+        }
+    )
+)
+_PASSAGES_TYPE = from_arrow_type(_PASSAGES).simpleString()
 
 
 def scan_licenses(
@@ -63,18 +79,42 @@ def scan_licenses(
     Null and empty texts have empty lists. Repeated rows and null ids are scanned like any others,
     further columns are ignored, and an empty table gives an empty one.
     """
-    if sum(len(wording) for _, wording in templates) > MAX_TEMPLATE_CHARS:
-        raise ValueError(f"templates exceed {MAX_TEMPLATE_CHARS} characters; scan for them in several runs")
-    index = PerWorker(documents.sparkSession, TemplateIndex, list(templates), min_containment)
+    texts = documents.select(document_key(), text_or_empty().alias("text"))
+    groups = list(runs_of_size([len(wording) for _, wording in templates], TEMPLATE_CHARS_PER_PASS)) or [slice(0, 0)]
+    found = reduce(DataFrame.union, (_passages(texts, templates, group, min_containment) for group in groups))
+    if len(groups) > 1:
+        # A document has at most one distinct list from each pass.
+        merged = F.flatten(F.collect_set("passages")).alias("passages")
+        per_document = found.where(F.size("passages") > 0).groupBy("key").agg(merged)
+        found = texts.select("key").join(per_document, "key", "left")
+    matched = found.select("key.doc_id", _without_overlaps(F.coalesce("passages", F.array())).alias("matches"))
+    return matched.select("doc_id", F.sort_array(F.array_distinct("matches.license")).alias("licenses"), "matches")
+
+
+def _passages(
+    texts: DataFrame, templates: Sequence[tuple[str, str]], group: slice, min_containment: float
+) -> DataFrame:
+    """(key, passages) for every text, from one pass with a group of the templates."""
+    index = PerWorker(texts.sparkSession, TemplateIndex, list(templates[group]), min_containment, group.start)
 
     def scan(batches: Batches) -> Batches:
         for batch in text_slices(batches, _SLICE_BYTES):
-            matches = pa.array(index.get().matches(batch["text"]), pa.list_(_MATCH))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "matches": matches})
+            passages = pa.array(index.get().passages(batch["text"]), _PASSAGES)
+            yield pa.record_batch({"key": batch["key"], "passages": passages})
+
+    return texts.mapInArrow(scan, f"key {KEY_TYPE}, passages {_PASSAGES_TYPE}")
+
 
-    schema = "doc_id long, matches array<struct<license: string, start: long, end: long, containment: double>>"
-    licenses = F.sort_array(F.array_distinct("matches.license")).alias("licenses")
-    return ids_and_texts(documents).mapInArrow(scan, schema).select("doc_id", licenses, "matches")
+def _without_overlaps(passages: Column) -> Column:
+    """The passages that overlap no better one that stands, in their order in the text."""
+
+    def with_next(kept: Column, passage: Column) -> Column:
+        overlaps = F.exists(kept, lambda other: (passage.start < other.end) & (other.start < passage.end))
+        return F.when(overlaps, kept).otherwise(F.array_append(kept, passage))
+
+    standing = F.aggregate(F.sort_array(passages), F.array().cast(_PASSAGES_TYPE), with_next)
+    in_order = F.array_sort(standing, lambda one, other: F.sign(one.start - other.start).cast("int"))
+    return F.transform(in_order, lambda passage: passage.dropFields("shortfall", "template"))
 
 
 def window_and_bands(shingles: int, min_containment: float) -> tuple[int, int]:
@@ -93,6 +133,7 @@ def window_and_bands(shingles: int, min_containment: float) -> tuple[int, int]:
 
 
 class _Passage(NamedTuple):
+    template: int
     license: str
     first_word: int
     end_word: int
@@ -103,8 +144,9 @@ class _Passage(NamedTuple):
 class TemplateIndex:
     """The templates' shingles, and for each window width and band the templates under each key."""
 
-    def __init__(self, templates: Sequence[tuple[str, str]], min_containment: float):
+    def __init__(self, templates: Sequence[tuple[str, str]], min_containment: float, first_number: int = 0):
         self._min_containment = min_containment
+        self._first_number = first_number
         self._licenses = [license for license, _ in templates]
         words = _words(pa.array([wording for _, wording in templates], pa.string()))
         self._shingles = [set(_shingles(row)) for row in words.to_pylist()]
@@ -120,8 +162,8 @@ class TemplateIndex:
             for name, parts in owners.items()
         }
 
-    def matches(self, texts: pa.Array) -> list[list[dict]]:
-        """The verified matches of each text, in their order there."""
+    def passages(self, texts: pa.Array) -> list[list[dict]]:
+        """For each text, the best passage of every template that it holds."""
         words, found = _words(texts), [[] for _ in range(len(texts))]
         for row, templates in self._retrieve(words).items():
             own_words = words[row].as_py()
@@ -129,7 +171,7 @@ class TemplateIndex:
             for place, shingle in enumerate(_shingles(own_words)):
                 places[shingle].append(place)
             passages = filter(None, (self._best_passage(places, template) for template in sorted(templates)))
-            found[row] = list(_located(_without_overlaps(passages), own_words, texts[row]))
+            found[row] = list(_located(list(passages), own_words, texts[row]))
         return found
 
     def _retrieve(self, words: pa.ListArray) -> dict[int, set[int]]:
@@ -161,24 +203,22 @@ class TemplateIndex:
                 shared, span = len(counts), (stretch[0][0], place + SHINGLE_WORDS)
         if shared / len(wanted) < self._min_containment:
             return None
-        return _Passage(self._licenses[template], *span, shared, len(wanted) - shared)
-
-
-def _without_overlaps(passages: Iterator[_Passage]) -> list[_Passage]:
-    kept = []
-    for passage in sorted(passages, key=lambda passage: passage.missing - passage.shared):
-        if all(passage.end_word <= other.first_word or other.end_word <= passage.first_word for other in kept):
-            kept.append(passage)
-    return sorted(kept, key=lambda passage: passage.first_word)
+        return _Passage(self._first_number + template, self._licenses[template], *span, shared, len(wanted) - shared)
 
 
 def _located(passages: list[_Passage], words: list[str], text: pa.Scalar) -> Iterator[dict]:
     lowered, ends = pc.utf8_lower(text).as_py(), [0]
     for word in words[: max((passage.end_word for passage in passages), default=0)]:
         ends.append(lowered.index(word, ends[-1]) + len(word))
-    for license, first, end, shared, missing in passages:
-        start = ends[first + 1] - len(words[first])
-        yield {"license": license, "start": start, "end": ends[end], "containment": shared / (shared + missing)}
+    for template, license, first, end, shared, missing in passages:
+        yield {
+            "shortfall": missing - shared,
+            "template": template,
+            "license": license,
+            "start": ends[first + 1] - len(words[first]),
+            "end": ends[end],
+            "containment": shared / (shared + missing),
+        }
 
 
 def _words(texts: pa.Array) -> pa.ListArray:

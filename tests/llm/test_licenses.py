@@ -6,7 +6,7 @@ import re
 import pyarrow as pa
 import pytest
 
-from ledgerscore.llm import jobs
+from ledgerscore.llm import jobs, licenses
 from ledgerscore.llm.license_templates import TEMPLATES
 from ledgerscore.llm.licenses import TemplateIndex, scan_licenses, window_and_bands
 from tests.compare import assert_same_rows
@@ -18,12 +18,17 @@ def shingles(text: str) -> set[tuple]:
     return set(zip(words, words[1:], words[2:]))
 
 
-def test_every_template_is_found_as_its_own_licence_and_no_other():
+@pytest.mark.parametrize("chars_per_pass", [licenses.TEMPLATE_CHARS_PER_PASS, 2_500])
+def test_every_template_is_found_as_its_own_licence_and_no_other(spark, monkeypatch, chars_per_pass):
+    monkeypatch.setattr(licenses, "TEMPLATE_CHARS_PER_PASS", chars_per_pass)
     lead = f"İé😀 {prose(1)}\n"
-    texts = [f"{lead}{wording.upper()}\n{prose(2)}" for _, wording in TEMPLATES]
-    for (license, wording), found in zip(TEMPLATES, TemplateIndex(TEMPLATES, 0.8).matches(pa.array(texts))):
-        end = len(lead) + len(wording.rstrip("."))
-        assert found == [{"license": license, "start": len(lead), "end": end, "containment": 1.0}]
+    rows, expected = [(None, None)], [(None, [], [])]
+    for number, (license, wording) in enumerate(TEMPLATES):
+        rows.append((number, f"{lead}{wording.upper()}\n{prose(2)}"))
+        expected.append((number, [license], [(license, len(lead), len(lead) + len(wording.rstrip(".")), 1.0)]))
+    found = scan_licenses(documents(spark, rows * 2)).collect()
+    plain = [(row.doc_id, row.licenses, list(map(tuple, row.matches))) for row in found]
+    assert sorted(plain, key=str) == sorted(expected * 2, key=str)
 
 
 def test_retrieval_misses_no_passage_that_exact_containment_accepts():
@@ -35,14 +40,14 @@ def test_retrieval_misses_no_passage_that_exact_containment_accepts():
             for _ in range(rng.randrange(2 + len(words) // 9)):
                 words[rng.randrange(len(words))] = "changed"
             texts.append(f"{prose(seed, seed)} {' '.join(words)} {prose(seed, 5)}")
-        for text, found in zip(texts, TemplateIndex([(license, wording)], 0.8).matches(pa.array(texts))):
+        for text, found in zip(texts, TemplateIndex([(license, wording)], 0.8).passages(pa.array(texts))):
             containment = len(shingles(text) & shingles(wording)) / len(shingles(wording))
             assert [match["containment"] for match in found] == [containment] * (containment >= 0.8)
 
 
 def test_scattered_fragments_are_no_passage():
     text = f"Licensed under the Apache License {prose(1)} Apache License, Version 2.0"
-    assert TemplateIndex(TEMPLATES, 0.8).matches(pa.array([text, "All rights", "reserved."])) == [[], [], []]
+    assert TemplateIndex(TEMPLATES, 0.8).passages(pa.array([text, "All rights", "reserved."])) == [[], [], []]
 
 
 def test_bands_follow_from_the_similarity_that_is_certain():
@@ -58,7 +63,10 @@ def test_odd_documents_and_an_empty_table(spark):
     assert "Exchange" not in physical_plan(found)
     expected = [(doc_id, []) for doc_id, _ in ODD_ROWS] + [(None, ["All-Rights-Reserved", "MIT"])] * 2
     assert_same_rows(found.select("doc_id", "licenses"), expected)
+    in_text_order = found.where("size(matches) > 0").select("matches.license")
+    assert_same_rows(in_text_order, [(["MIT", "All-Rights-Reserved"],)] * 2)
     assert_same_rows(scan_licenses(documents(spark, [(1, None)])), [(1, [], [])])
+    assert_same_rows(scan_licenses(documents(spark, [(1, "All rights reserved")]), templates=[]), [(1, [], [])])
     assert scan_licenses(documents(spark, [])).isEmpty()
 
 
