@@ -15,6 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerscore.functions.columns import aliased
 from ledgerscore.llm.documents import text_or_empty
 from ledgerscore.sources.scratch import materialize_observing
 
@@ -116,12 +117,14 @@ def find_candidates(
     like any others, and further columns are ignored.
     """
     scored = _scored(documents, F.col("doc_id"), forest, path)
+    # A retried task may number its rows differently, so a hash routes them and the number only tells copies apart.
+    identity = {"route": F.xxhash64("kept", "values"), "document": F.monotonically_increasing_id()}
     candidates = F.arrays_zip("candidates", "scores")
-    rows = scored.select("kept", "path", F.monotonically_increasing_id().alias("document"), candidates.alias("all"))
+    rows = scored.select("kept", "path", *aliased(identity), candidates.alias("all"))
     rows = rows.select("*", F.posexplode_outer("all").alias("place", "one")).where(F.col("place").isNotNull())
-    rows = rows.select("kept", "path", "document", "place", "one.candidates.*", F.col("one.scores").alias("score"))
-    end = F.sum(F.col("gap") + F.length("value")).over(Window.partitionBy("document").orderBy("place"))
-    return rows.select(
+    rows = rows.select("kept", "path", *identity, "place", "one.candidates.*", F.col("one.scores").alias("score"))
+    end = F.sum(F.col("gap") + F.length("value")).over(Window.partitionBy(*identity).orderBy("place"))
+    return rows.repartition("route").select(
         F.col("kept").alias("doc_id"),
         (end - F.length("value")).alias("start"),
         *("value", "before", "after", "path", "score"),

@@ -84,6 +84,11 @@ def test_redaction_changes_only_the_secrets(spark, forest):
     assert_same_rows(find_candidates(corpus, forest).where("is_secret").select("doc_id", "start"), starts * 2)
 
 
+def test_candidates_are_shuffled_once_by_a_key_that_a_retry_cannot_change(spark):
+    found = find_candidates(documents(spark, ODD_ROWS), SecretForest(("1",)))
+    assert re.findall(r"Exchange hashpartitioning\((.*?)#\w+, \d+\)", physical_plan(found)) == ["route"]
+
+
 def test_an_empty_table_has_no_findings(spark, forest):
     assert find_candidates(documents(spark, []), forest).isEmpty()
 
