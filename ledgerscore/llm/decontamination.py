@@ -187,7 +187,7 @@ def _likely_hits(windows: DataFrame, index: DataFrame) -> DataFrame:
     blocks = index.groupBy(block.alias("block")).agg(F.bit_or(own_bits).alias("bits"))
     passes = (block == F.col("block")) & (own_bits.bitwiseAND(F.bitwise_not("bits")) == 0)
     likely = windows.join(F.broadcast(blocks), passes, "left_semi")
-    return likely.select("key", "reading", "start", "window", _in_window("words").alias("words"))
+    return likely.select("key", "reading", "start", "window", computed_once(_in_window("words")).alias("words"))
 
 
 def _alignments(hits: DataFrame) -> DataFrame:

@@ -45,6 +45,7 @@ def test_items_are_found_verbatim_and_with_consistent_new_values(spark, monkeypa
     corpus = documents(spark, [(doc_id, within_prose(text)) for doc_id, text in texts.items()])
     leaks = find_leaks(corpus, documents(spark, BENCHMARK, "item_id"))
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", physical_plan(leaks))
+    assert not re.search(r"Filter .*slice\(", physical_plan(leaks))
     words = len(ORIGINAL.split())
     expected = [(1, 1, words, 0), (2, 1, words, 0), (3, 1, words, 9), (4, 1, 14, 0), (5, 2, 6, 0), (6, 3, 10, 0)]
     found = leaks.select("key.doc_id", "item_id", "matched_words", "changed_slots", "first_word")
