@@ -81,6 +81,15 @@ class Ragged:
         sources += np.arange(len(sources))
         return Ragged(self.values[sources], offsets)
 
+    def filter(self, kept: np.ndarray) -> "Ragged":
+        """The same rows with only those values for which `kept` is true."""
+        return Ragged(self.values[kept], offsets_of(kept)[self.offsets])
+
+    def expanded(self, table: "Ragged") -> "Ragged":
+        """The same rows with each value replaced by all values in that row of `table`."""
+        parts = table.take(self.values)
+        return Ragged(parts.values, parts.offsets[self.offsets])
+
     def ending_in(self, value: int) -> "Ragged":
         """With one more value at the end of each row."""
         values = np.insert(self.values, self.offsets[1:], value)

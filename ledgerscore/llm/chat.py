@@ -7,6 +7,7 @@ text are escaped as well, which keeps the formatted string unambiguous for tools
 
 import re
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -136,12 +137,21 @@ def read_turns(formatted: DataFrame, tokenizer_path: str, template: ChatTemplate
     encoder = worker_encoder(formatted.sparkSession, tokenizer_path, specials_as_text=True)
     turn_type = pa.struct(dict.fromkeys(["role", "text", "loss_text"], pa.string()))
 
+    def texts_of(ids: Ragged) -> Iterator[str]:
+        return map(template.unescaped, encoder.get().decode(ids))
+
     def decode(batches: Batches) -> Batches:
-        tokenizer = encoder.get().tokenizer
-        reserved = template.reserved_ids(tokenizer)
+        reserved = template.reserved_ids(encoder.get().tokenizer)
+        role_of = {reserved[opening]: role for role, opening, _ in template.roles}
         for batch in text_slices(batches):
             ids, masks = (Ragged.of_lists(batch[name]) for name in ("input_ids", "loss_mask"))
-            turns = [list(_turns(ids[row], masks[row], template, tokenizer, reserved)) for row in range(len(ids))]
+            is_content = ids.values < reserved[template.begin]
+            marker_places = np.flatnonzero(ids.values > reserved[template.begin])
+            up_to_markers = Ragged(ids.values, np.append(0, marker_places + 1))
+            texts = (texts_of(up_to_markers.filter(is_content & kept)) for kept in (True, masks.values))
+            segments = zip(ids.values[marker_places].tolist(), *texts)
+            segment_counts = np.diff(marker_places.searchsorted(ids.offsets))
+            turns = [list(_turns(islice(segments, count), role_of)) for count in segment_counts]
             rest = batch.drop_columns(["input_ids", "loss_mask"])
             yield rest.append_column("turns", pa.array(turns, pa.list_(turn_type)))
 
@@ -149,19 +159,8 @@ def read_turns(formatted: DataFrame, tokenizer_path: str, template: ChatTemplate
     return formatted.select("conv_id", "part", "text", "input_ids", "loss_mask").mapInArrow(decode, schema)
 
 
-def _turns(
-    ids: np.ndarray, mask: np.ndarray, template: ChatTemplate, tokenizer: Tokenizer, reserved: dict[str, int]
-) -> Iterator[tuple[str, str, str]]:
-    def text_of(tokens: np.ndarray) -> str:
-        return template.unescaped(tokenizer.decode(tokens.tolist(), skip_special_tokens=False))
-
-    role_of = {reserved[opening]: role for role, opening, _ in template.roles}
-    markers = iter(np.flatnonzero(ids > reserved[template.begin]))
-    for opened in markers:
-        role = role_of.get(ids[opened])
-        if role is None:
-            named, opened = opened, next(markers)
-            role = text_of(ids[named + 1 : opened])
-        content = slice(opened + 1, next(markers))
-        text = text_of(ids[content])
-        yield role, text, text if mask[content].all() else text_of(ids[content][mask[content]])
+def _turns(segments: Iterator[tuple[int, str, str]], role_of: dict[int, str]) -> Iterator[tuple[str, str, str]]:
+    """(role, text, loss text) from each marker's id with the text and the loss text before it."""
+    for opening, _, _ in segments:
+        role = role_of[opening] if opening in role_of else next(segments)[1]
+        yield role, *next(segments)[1:]

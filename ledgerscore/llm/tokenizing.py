@@ -9,6 +9,7 @@ import json
 import os
 import string
 from collections.abc import Iterable, Sequence
+from functools import cached_property
 from itertools import batched
 from pathlib import Path
 
@@ -16,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders, pre_tokenizers
 
 from ledgerscore.llm.arrays import Ragged, offsets_of, string_hashes
 from ledgerscore.llm.tasks import PerWorker
@@ -111,8 +112,13 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, as unsigned 32-bit integers."""
         numbers, words = self.split(texts)
-        ids = self.word_ids(words).take(numbers.values)
-        return Ragged(ids.values, ids.offsets[numbers.offsets])
+        return numbers.expanded(self.word_ids(words))
+
+    def decode(self, ids: Ragged) -> list[str]:
+        """The text of each row of ids, special tokens included."""
+        if not isinstance(self.tokenizer.decoder, decoders.ByteLevel):
+            return self.tokenizer.decode_batch(ids.as_lists().to_pylist(), skip_special_tokens=False)
+        return [text.decode(errors="replace") for text in ids.expanded(self._token_bytes).as_bytes().to_pylist()]
 
     def split(self, texts: pa.Array) -> tuple[Ragged, pa.Array]:
         """Each text as a row of word numbers, and the distinct words that they stand for."""
@@ -154,6 +160,18 @@ class Encoder:
         encodings = self.tokenizer.encode_batch_fast(list(words), add_special_tokens=False)
         return Ragged.of_rows([encoding.ids for encoding in encodings], np.uint32)
 
+    @cached_property
+    def _token_bytes(self) -> Ragged:
+        """A byte-level vocabulary spells visible bytes as themselves, and the others in order from U+0100."""
+        letters = sorted(pre_tokenizers.ByteLevel.alphabet())
+        byte_of = dict(zip(letters, sorted(range(256), key=lambda byte: chr(byte) not in letters)))
+
+        def spelled(token: str) -> bytes:
+            return bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
+
+        tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        return Ragged.of_bytes(pa.array([spelled(token or "") for token in tokens]))
+
     def _forget(self) -> None:
         self._known, self._ids = WordTable(), Ragged.of_rows([], np.uint32)
 

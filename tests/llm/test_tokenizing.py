@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerscore.llm import jobs, tasks
+from ledgerscore.llm.arrays import Ragged
 from ledgerscore.llm.token_counts import count_tokens, frequent_lengths
 from ledgerscore.llm.tokenizing import Encoder, WordTable, tokenizer_file
 from tests.compare import assert_same_rows
@@ -50,6 +51,15 @@ def test_a_tokenizer_with_other_rules_is_given_whole_texts():
     assert_encodes_as_the_library(Encoder(json.dumps(definition)), ["one, two.\nthree", ""])
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_any_ids_decode_as_in_the_library_even_halves_of_characters(name):
+    encoder, rng = small_cache_encoder(name), np.random.default_rng(0)
+    everything = rng.permutation(encoder.tokenizer.get_vocab_size())
+    rows = [[], *(row.tolist() for row in [*np.array_split(everything, 5_000), *rng.integers(256, size=(2_000, 6))])]
+    expected = encoder.tokenizer.decode_batch(rows, skip_special_tokens=False)
+    assert encoder.decode(Ragged.of_rows(rows, np.int32)) == expected
+
+
 def test_word_table_finds_what_was_added_as_it_grows():
     words = pa.array([str(number).encode() for number in range(5_000)], pa.large_binary())
     table = WordTable()
