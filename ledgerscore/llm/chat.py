@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ledgerscore.llm.arrays import Ragged, offsets_of, text_slices
 from ledgerscore.llm.documents import text_or_empty
@@ -49,9 +48,9 @@ class ChatTemplate(NamedTuple):
         around_roles = (marker for _, *pair in self.roles for marker in pair)
         return list(dict.fromkeys([self.begin, *around_roles, *self.other_role]))
 
-    def reserved_ids(self, tokenizer: Tokenizer) -> dict[str, int]:
+    def reserved_ids(self, vocabulary_size: int) -> dict[str, int]:
         """The id of each marker. A model needs that many more embeddings."""
-        return {marker: number for number, marker in enumerate(self.markers, tokenizer.get_vocab_size())}
+        return {marker: number for number, marker in enumerate(self.markers, vocabulary_size)}
 
     def escaped(self, text: Column) -> Column:
         """The text with `escape` after the first character of each marker, and doubled where it stood."""
@@ -81,7 +80,7 @@ def format_conversations(
     encoder = worker_encoder(turns.sparkSession, tokenizer_path, specials_as_text=True)
 
     def assemble(batches: Batches) -> Batches:
-        first_reserved = encoder.get().tokenizer.get_vocab_size()
+        first_reserved = encoder.get().vocabulary_size
         for batch in text_slices(batches):
             segments = batch["segments"].flatten()
             ids = encoder.get().encode(segments.field("content")).ending_in(0)
@@ -141,7 +140,7 @@ def read_turns(formatted: DataFrame, tokenizer_path: str, template: ChatTemplate
         return map(template.unescaped, encoder.get().decode(ids))
 
     def decode(batches: Batches) -> Batches:
-        reserved = template.reserved_ids(encoder.get().tokenizer)
+        reserved = template.reserved_ids(encoder.get().vocabulary_size)
         role_of = {reserved[opening]: role for role, opening, _ in template.roles}
         for batch in text_slices(batches):
             ids, masks = (Ragged.of_lists(batch[name]) for name in ("input_ids", "loss_mask"))

@@ -65,12 +65,12 @@ def _most_frequent(tallies: Iterable[pa.RecordBatch], size: int) -> Batches:
 
 
 def count_tokens(documents: DataFrame, tokenizer_path: str, frequent: pa.Table | None = None) -> DataFrame:
-    """(doc_id, n_bytes, n_tokens) for every row, as the `tokenizers` library counts its whole text.
+    """(doc_id, n_bytes, n_tokens) for every row, as the tokenizer's library counts its whole text.
 
-    No special tokens are added, and the string of one inside a text counts as that token. A null or
-    empty text has 0 of both. Repeated rows and null ids are counted like any others, further columns
-    are ignored, and an empty table gives an empty one. `frequent` comes from `frequent_lengths` with
-    the same tokenizer, and is by default made from these documents.
+    No special tokens are added. The string of one inside a text counts as that token with `tokenizers`,
+    and as text with `sentencepiece`. A null or empty text has 0 of both. Repeated rows and null ids are
+    counted like any others, further columns are ignored, and an empty table gives an empty one. `frequent`
+    comes from `frequent_lengths` with the same tokenizer, and is by default made from these documents.
     """
     spark = documents.sparkSession
     if frequent is None:

@@ -1,4 +1,4 @@
-"""Token ids exactly as the `tokenizers` library gives them, with each distinct word encoded once.
+"""Token ids exactly as `tokenizers` or `sentencepiece` give them, with each distinct word encoded once.
 
 A BPE tokenizer splits text into pre-tokens and encodes each by itself. Here texts are cut only where
 that split is certain to fall, into "words" of one or a few pre-tokens. The library encodes the words
@@ -8,15 +8,16 @@ that a worker has not met yet, and the ids of a text are those of its words in a
 import json
 import os
 import string
-from collections.abc import Iterable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable
 from functools import cached_property
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, decoders, pre_tokenizers
 
 from ledgerscore.llm.arrays import Ragged, offsets_of, string_hashes
@@ -27,6 +28,7 @@ CACHE_BYTES = 96 * 2**20
 
 _WORDS_PER_CALL = 1_000
 _PLAIN_WORD = r"^ \pL+$"
+_SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 # Steps of a tokenizer that never look across a cut between words.
 _LOCAL_STEPS = {"NFC", "Lowercase", r"Replace \s+", "ByteLevel"}
@@ -42,8 +44,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def worker_encoder(spark: SparkSession, tokenizer_path: str, specials_as_text: bool = False) -> PerWorker:
-    """An `Encoder` in every worker, for a tokenizer's JSON file that lies where the application starts."""
-    return PerWorker(spark, Encoder, Path(tokenizer_path).read_text(encoding="utf-8"), specials_as_text)
+    """A `CachedEncoder` in every worker, for a JSON or `.model` file that lies where the application starts."""
+    path = Path(tokenizer_path)
+    if path.suffix == ".model":
+        return PerWorker(spark, SentencePieceEncoder, path.read_bytes())
+    return PerWorker(spark, Encoder, path.read_text(encoding="utf-8"), specials_as_text)
 
 
 class WordTable:
@@ -92,13 +97,65 @@ class WordTable:
         return (string_hashes(words) >> np.uint64(65 - len(self._slots).bit_length())).view(np.int64)
 
 
-class Encoder:
+class CachedEncoder(ABC):
     """A tokenizer with a cache of words. It adds no special tokens, truncates nothing and pads nothing.
 
     With a tokenizer whose steps are not known to respect the cuts, each whole text is one word.
     """
 
+    def __init__(self, cache_bytes: int):
+        self._cache_bytes = cache_bytes
+        self._forget()
+
+    def encode(self, texts: pa.Array) -> Ragged:
+        """The ids of each text, as unsigned 32-bit integers."""
+        numbers, words = self.split(texts)
+        return numbers.expanded(self.word_ids(words))
+
+    def split(self, texts: pa.Array) -> tuple[Ragged, pa.Array]:
+        """Each text as a row of word numbers, and the distinct words that they stand for."""
+        text_bytes, starts = self._cut(Ragged.of_bytes(texts))
+        starts[text_bytes.offsets] = True
+        offsets = np.flatnonzero(starts)
+        words = Ragged(text_bytes.values, offsets).as_bytes().dictionary_encode()
+        return Ragged(words.indices.to_numpy(), offsets.searchsorted(text_bytes.offsets)), words.dictionary
+
+    def word_ids(self, words: pa.Array) -> Ragged:
+        """The ids of distinct words, from the cache or else from the library."""
+        if self._known.nbytes + self._ids.values.nbytes + self._ids.offsets.nbytes > self._cache_bytes:
+            self._forget()
+        entries = self._known.find(words)
+        missed = words.filter(entries < 0)
+        self._ids = Ragged.stacked([self._ids, self._encode_new(missed.cast(pa.large_string()))])
+        entries[entries < 0] = self._known.add(missed)
+        return self._ids.take(entries)
+
+    @property
+    @abstractmethod
+    def vocabulary_size(self) -> int:
+        """One more than the greatest id."""
+
+    @abstractmethod
+    def decode(self, ids: Ragged) -> list[str]:
+        """The text of each row of ids."""
+
+    @abstractmethod
+    def _cut(self, text_bytes: Ragged) -> tuple[Ragged, np.ndarray]:
+        """The bytes of each text's words, and for each of them and the end whether a cut lies before it."""
+
+    @abstractmethod
+    def _encode_new(self, words: pa.Array) -> Ragged:
+        """The ids of each word, from the library."""
+
+    def _forget(self) -> None:
+        self._known, self._ids = WordTable(), Ragged.of_rows([], np.uint32)
+
+
+class Encoder(CachedEncoder):
+    """For the JSON definition of a tokenizer of the `tokenizers` library."""
+
     def __init__(self, definition: str, specials_as_text: bool = False, cache_bytes: int = CACHE_BYTES):
+        super().__init__(cache_bytes)
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
@@ -106,49 +163,32 @@ class Encoder:
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = specials_as_text
         self._cuts = _cuts_between_bytes(json.loads(definition)).ravel()
-        self._cache_bytes = cache_bytes
-        self._forget()
 
-    def encode(self, texts: pa.Array) -> Ragged:
-        """The ids of each text, as unsigned 32-bit integers."""
-        numbers, words = self.split(texts)
-        return numbers.expanded(self.word_ids(words))
+    @property
+    def vocabulary_size(self) -> int:
+        return self.tokenizer.get_vocab_size()
 
     def decode(self, ids: Ragged) -> list[str]:
-        """The text of each row of ids, special tokens included."""
         if not isinstance(self.tokenizer.decoder, decoders.ByteLevel):
             return self.tokenizer.decode_batch(ids.as_lists().to_pylist(), skip_special_tokens=False)
         return [text.decode(errors="replace") for text in ids.expanded(self._token_bytes).as_bytes().to_pylist()]
 
-    def split(self, texts: pa.Array) -> tuple[Ragged, pa.Array]:
-        """Each text as a row of word numbers, and the distinct words that they stand for."""
-        text_bytes = Ragged.of_bytes(texts)
+    def _cut(self, text_bytes: Ragged) -> tuple[Ragged, np.ndarray]:
         data = text_bytes.values
         starts = np.zeros(len(data) + 1, bool)
         starts[1:-1] = self._cuts[(data[:-1].astype(np.uint16) << 8) | data[1:]]
         after_wide = np.flatnonzero(starts[1:] & (data >= 0x80)) + 1
         starts[after_wide] = ~np.isin(data[after_wide - 2], _WIDE_SPACE_BYTES)
-        starts[text_bytes.offsets] = True
-        offsets = np.flatnonzero(starts)
-        words = Ragged(data, offsets).as_bytes().dictionary_encode()
-        return Ragged(words.indices.to_numpy(), offsets.searchsorted(text_bytes.offsets)), words.dictionary
+        return text_bytes, starts
 
-    def word_ids(self, words: pa.Array) -> Ragged:
-        """The ids of distinct words, from the cache or else from the library."""
-        if self._known.nbytes + self._ids.values.nbytes + self._ids.offsets.nbytes > self._cache_bytes:
-            self._forget()
-        entries = self._known.find(words)
-        missed = np.flatnonzero(entries < 0)
-        texts = words.take(missed).cast(pa.large_string())
-        is_plain = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        parts = [self._ids]
-        for chosen, encode in ((is_plain, self._encode_as_one_text), (~is_plain, self._encode_each)):
-            parts += map(encode, batched(texts.filter(chosen).to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
-            entries[missed[chosen]] = self._known.add(words.take(missed[chosen]))
-        self._ids = Ragged.stacked(parts)
-        return self._ids.take(entries)
+    def _encode_new(self, words: pa.Array) -> Ragged:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        others = _in_calls(self._encode_each, words.filter(~is_plain))
+        plain = _in_calls(self._encode_as_one_text, words.filter(is_plain))
+        places = np.where(is_plain, len(others) + is_plain.cumsum(), (~is_plain).cumsum()) - 1
+        return Ragged.stacked([others, plain]).take(places)
 
-    def _encode_as_one_text(self, words: Sequence[str]) -> Ragged:
+    def _encode_as_one_text(self, words: list[str]) -> Ragged:
         """Twice as fast as encoding each. As many pre-tokens as words means that every word made one."""
         encoding = self.tokenizer.encode("".join(words), add_special_tokens=False)
         lengths = np.bincount(np.array(encoding.word_ids, np.int64))
@@ -156,8 +196,8 @@ class Encoder:
             return self._encode_each(words)
         return Ragged(np.array(encoding.ids, np.uint32), offsets_of(lengths))
 
-    def _encode_each(self, words: Sequence[str]) -> Ragged:
-        encodings = self.tokenizer.encode_batch_fast(list(words), add_special_tokens=False)
+    def _encode_each(self, words: list[str]) -> Ragged:
+        encodings = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return Ragged.of_rows([encoding.ids for encoding in encodings], np.uint32)
 
     @cached_property
@@ -172,8 +212,47 @@ class Encoder:
         tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
         return Ragged.of_bytes(pa.array([spelled(token or "") for token in tokens]))
 
-    def _forget(self) -> None:
-        self._known, self._ids = WordTable(), Ragged.of_rows([], np.uint32)
+
+class SentencePieceEncoder(CachedEncoder):
+    """For a `sentencepiece` model, which always reads the strings of its control tokens as text.
+
+    Such a model puts a mark for a space before every text. So a space between two words is left out
+    here, and comes back when the second is encoded by itself.
+    """
+
+    def __init__(self, model: bytes, cache_bytes: int = CACHE_BYTES):
+        super().__init__(cache_bytes)
+        self.processor = SentencePieceProcessor(model_proto=model)
+        pieces = map(self.processor.id_to_piece, range(self.vocabulary_size))
+        spans_words = any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces)
+        self._may_cut = not spans_words and self.processor.normalize("1 2") == f"{_SPACE_MARK}1{_SPACE_MARK}2"
+
+    @property
+    def vocabulary_size(self) -> int:
+        return len(self.processor)
+
+    def decode(self, ids: Ragged) -> list[str]:
+        return list(map(self.processor.decode, ids.as_lists().to_pylist()))
+
+    def _cut(self, text_bytes: Ragged) -> tuple[Ragged, np.ndarray]:
+        data = text_bytes.values
+        # A space is cut at only after visible ASCII, or after U+00C0 to U+07FF, none of which is white space.
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[1:] = (data > ord(" ")) & (data <= ord("~"))
+        cuts[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+        cuts[:-1] &= (data == ord(" ")) & self._may_cut
+        cuts[text_bytes.offsets] = cuts[text_bytes.offsets - 1] = False
+        return text_bytes.filter(~cuts[:-1]), np.roll(cuts, 1)[~cuts]
+
+    def _encode_new(self, words: pa.Array) -> Ragged:
+        return _in_calls(lambda some: Ragged.of_rows(self.processor.encode(some, num_threads=1), np.uint32), words)
+
+
+def _in_calls(encode: Callable[[list[str]], Ragged], words: pa.Array) -> Ragged:
+    """The ids of all words, of which `encode` sees a few at a time."""
+    calls = (words.slice(start, _WORDS_PER_CALL) for start in range(0, len(words), _WORDS_PER_CALL))
+    parts = (encode(some.to_numpy(zero_copy_only=False).tolist()) for some in calls)
+    return Ragged.stacked([Ragged.of_rows([], np.uint32), *parts])
 
 
 def _cuts_between_bytes(definition: dict) -> np.ndarray:

@@ -5,10 +5,13 @@ import random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from ledgerscore.llm.tokenizing import tokenizer_file
 
+PIECE_TOKENIZER = "piece_bpe_32k.model"
+
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = """key row words template tokens start width window item count fingerprint hashes free component
     statistics score scores values gaps candidates kept path features piece length ids sequence_id offset part
@@ -70,6 +73,9 @@ def assert_columns_untouched(result: DataFrame, given: DataFrame) -> list:
 
 
 def library_ids(tokenizer_name: str, texts: list[str | None]) -> list[list[int]]:
+    if tokenizer_name == PIECE_TOKENIZER:
+        processor = SentencePieceProcessor(model_file=tokenizer_file(tokenizer_name))
+        return [processor.encode(text or "") for text in texts]
     tokenizer = Tokenizer.from_file(tokenizer_file(tokenizer_name))
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 

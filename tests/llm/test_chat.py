@@ -8,22 +8,22 @@ import pytest
 from ledgerscore.llm import jobs
 from ledgerscore.llm.chat import ChatTemplate, format_conversations, read_turns
 from ledgerscore.llm.tokenizing import tokenizer_file
-from tests.llm.corpus import ODD_TEXTS, library_ids, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, PIECE_TOKENIZER, library_ids, with_clashing_columns
 
 TEMPLATE = ChatTemplate()
 RESERVED = {marker: number for number, marker in enumerate(TEMPLATE.markers, 50_257)}
 TURNS = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()})
 
 
-def formatted(spark, rows: list[tuple], **options):
+def formatted(spark, rows: list[tuple], tokenizer: str = jobs.BYTE_TOKENIZER, **options):
     table = pa.Table.from_pylist([dict(zip(TURNS.names, row)) for row in rows], TURNS)
     turns = with_clashing_columns(spark.createDataFrame(table))
-    return format_conversations(turns, tokenizer_file(jobs.BYTE_TOKENIZER), **options)
+    return format_conversations(turns, tokenizer_file(tokenizer), **options)
 
 
-def decoded(parts) -> dict[int | None, list[tuple]]:
+def decoded(parts, tokenizer: str = jobs.BYTE_TOKENIZER) -> dict[int | None, list[tuple]]:
     conversations = {}
-    for row in sorted(read_turns(parts, tokenizer_file(jobs.BYTE_TOKENIZER)).collect(), key=lambda row: row.part):
+    for row in sorted(read_turns(parts, tokenizer_file(tokenizer)).collect(), key=lambda row: row.part):
         conversations.setdefault(row.conv_id, []).extend(map(tuple, row.turns))
     return conversations
 
@@ -60,6 +60,12 @@ def test_no_text_can_forge_a_marker_and_every_text_comes_back(spark):
     assert decoded(parts) == expected
 
 
+def test_markers_lie_beyond_a_sentencepiece_vocabulary(spark):
+    parts = formatted(spark, [(1, 0, "user", ""), (1, 1, "assistant", " Yes, </s> 日本 ")], PIECE_TOKENIZER)
+    assert parts.first().input_ids[0] == 32_000
+    assert decoded(parts, PIECE_TOKENIZER) == {1: [("user", "", ""), ("assistant", *[" Yes, </s> 日本 "] * 2)]}
+
+
 def test_ties_nulls_and_a_conversation_too_long_for_one_row(spark, as_on_a_cluster):
     tied = [(None, 0, "assistant", "b"), (None, 0, "user", "a"), (None, 0, "user", "a"), (None, None, "system", "c")]
     long = [(1, turn, "user", str(turn)) for turn in range(100)]

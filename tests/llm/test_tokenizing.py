@@ -1,4 +1,4 @@
-"""The cached encoder and the token counts, against the tokenizers library on whole texts."""
+"""The cached encoder and the token counts, against the tokenizer's own library on whole texts."""
 
 import json
 from functools import cache
@@ -13,9 +13,9 @@ from hypothesis import strategies as st
 from ledgerscore.llm import jobs, tasks
 from ledgerscore.llm.arrays import Ragged
 from ledgerscore.llm.token_counts import count_tokens, frequent_lengths
-from ledgerscore.llm.tokenizing import Encoder, WordTable, tokenizer_file
+from ledgerscore.llm.tokenizing import Encoder, SentencePieceEncoder, WordTable, tokenizer_file
 from tests.compare import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, documents, library_ids, physical_plan, prose
+from tests.llm.corpus import ODD_ROWS, PIECE_TOKENIZER, documents, library_ids, physical_plan, prose
 
 TOKENIZERS = [jobs.BYTE_TOKENIZER, jobs.WORD_TOKENIZER]
 WHITE_SPACE = [chr(point) for point in range(0x3001) if chr(point).isspace()]
@@ -27,6 +27,11 @@ def small_cache_encoder(name: str) -> Encoder:
     return Encoder(Path(tokenizer_file(name)).read_text(), cache_bytes=5_000)
 
 
+@cache
+def small_cache_piece_encoder() -> SentencePieceEncoder:
+    return SentencePieceEncoder(Path(tokenizer_file(PIECE_TOKENIZER)).read_bytes(), cache_bytes=5_000)
+
+
 def assert_encodes_as_the_library(encoder: Encoder, texts: list[str]) -> None:
     expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert encoder.encode(pa.array(texts, pa.string())).as_lists().to_pylist() == expected
@@ -45,6 +50,21 @@ def test_no_cut_falls_inside_a_run_of_white_space(name):
     assert_encodes_as_the_library(small_cache_encoder(name), texts)
 
 
+@settings(max_examples=500, deadline=None)
+@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.sampled_from([*"   ▁aж語", "</s>"])).map("".join)))
+def test_cutting_at_spaces_never_changes_sentence_pieces(texts):
+    encoder = small_cache_piece_encoder()
+    ids = encoder.encode(pa.array(texts, pa.string()))
+    assert ids.as_lists().to_pylist() == list(map(encoder.processor.encode, texts))
+    assert encoder.decode(ids) == [text.replace("▁", " ") for text in texts]
+
+
+def test_sentence_pieces_are_encoded_word_by_word():
+    numbers, words = small_cache_piece_encoder().split(pa.array(["да да  one", "", " one да "]))
+    assert words.cast(pa.large_string()).to_pylist() == ["да", " one", "да "]
+    assert numbers.as_lists().to_pylist() == [[0, 0, 1], [], [1, 2]]
+
+
 def test_a_tokenizer_with_other_rules_is_given_whole_texts():
     definition = json.loads(Path(tokenizer_file(jobs.BYTE_TOKENIZER)).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
@@ -73,7 +93,9 @@ def expected_counts(name: str, rows: list) -> list[tuple]:
     return [(doc_id, len((text or "").encode()), len(own)) for (doc_id, text), own in zip(rows, ids)]
 
 
-@pytest.mark.parametrize("name, table_size", [(jobs.WORD_TOKENIZER, 50), (jobs.BYTE_TOKENIZER, 10**5)])
+@pytest.mark.parametrize(
+    "name, table_size", [(jobs.WORD_TOKENIZER, 50), (jobs.BYTE_TOKENIZER, 10**5), (PIECE_TOKENIZER, 500)]
+)
 def test_counts_are_exact_whatever_the_first_tier_holds(spark, name, table_size):
     corpus, path = documents(spark, ODD_ROWS), tokenizer_file(name)
     counts = count_tokens(corpus, path, frequent_lengths(corpus, path, table_size))
