@@ -27,9 +27,11 @@ from ledgerscore.llm.tasks import PerWorker
 CACHE_BYTES = 96 * 2**20
 
 _WORDS_PER_CALL = 1_000
-_PLAIN_WORD = r"^ \pL+$"
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
+# Latin, Greek and Cyrillic letters. None of them combines with the letter before it.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+
 # Steps of a tokenizer that never look across a cut between words.
 _LOCAL_STEPS = {"NFC", "Lowercase", r"Replace \s+", "ByteLevel"}
 _WORD_SPLITS = {"ByteLevel regex", r"Split 's|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
@@ -163,6 +165,7 @@ class Encoder(CachedEncoder):
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = specials_as_text
         self._cuts = _cuts_between_bytes(json.loads(definition)).ravel()
+        self._spellings = _spellings(self.tokenizer) if self._cuts.any() else {}
 
     @property
     def vocabulary_size(self) -> int:
@@ -182,19 +185,20 @@ class Encoder(CachedEncoder):
         return text_bytes, starts
 
     def _encode_new(self, words: pa.Array) -> Ragged:
-        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        letters = "".join(map(chr, self._spellings)).strip()
+        if not letters:
+            return _in_calls(self._encode_each, words)
+        is_plain = pc.match_substring_regex(words, f"^ [{letters}]+$").to_numpy(zero_copy_only=False)
         others = _in_calls(self._encode_each, words.filter(~is_plain))
-        plain = _in_calls(self._encode_as_one_text, words.filter(is_plain))
+        plain = _in_calls(self._encode_plain, words.filter(is_plain))
         places = np.where(is_plain, len(others) + is_plain.cumsum(), (~is_plain).cumsum()) - 1
         return Ragged.stacked([others, plain]).take(places)
 
-    def _encode_as_one_text(self, words: list[str]) -> Ragged:
-        """Twice as fast as encoding each. As many pre-tokens as words means that every word made one."""
-        encoding = self.tokenizer.encode("".join(words), add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64))
-        if len(lengths) != len(words) or not self._cuts.any():
-            return self._encode_each(words)
-        return Ragged(np.array(encoding.ids, np.uint32), offsets_of(lengths))
+    def _encode_plain(self, words: list[str]) -> Ragged:
+        """A space and letters make one pre-token. Handing it straight to the model halves the time."""
+        tokenize, spellings = self.tokenizer.model.tokenize, self._spellings
+        pre_tokens = (word.translate(spellings) for word in words)
+        return Ragged.of_rows([[token.id for token in tokenize(pre_token)] for pre_token in pre_tokens], np.uint32)
 
     def _encode_each(self, words: list[str]) -> Ragged:
         encodings = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
@@ -255,6 +259,20 @@ def _in_calls(encode: Callable[[list[str]], Ragged], words: pa.Array) -> Ragged:
     return Ragged.stacked([Ragged.of_rows([], np.uint32), *parts])
 
 
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """By code point, how the space before a word and each letter that does not split it reach the model."""
+
+    def pre_tokens(text: str) -> list[str]:
+        normalized = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer is not None else text
+        return [pre_token for pre_token, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
+
+    # The model knows nothing of added tokens, so none may be able to occur in such a word.
+    if any(set(added.content) <= {" ", *_LETTERS} for added in tokenizer.get_added_tokens_decoder().values()):
+        return {}
+    letters = {ord(letter): pre_tokens(letter)[0] for letter in _LETTERS if len(pre_tokens(f" a{letter}a")) == 1}
+    return {ord(" "): pre_tokens(" a")[0].removesuffix("a"), **letters}
+
+
 def _cuts_between_bytes(definition: dict) -> np.ndarray:
     """For each byte and its successor, whether a pre-token surely ends between them."""
     cuts = np.zeros((256, 256), bool)

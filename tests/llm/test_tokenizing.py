@@ -65,6 +65,22 @@ def test_sentence_pieces_are_encoded_word_by_word():
     assert numbers.as_lists().to_pylist() == [[0, 0, 1], [], [1, 2]]
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_words_of_any_letters_reach_the_model_as_the_library_spells_them(name):
+    letters = list(filter(str.isalpha, map(chr, range(0x1200))))
+    mixed = map("".join, np.random.default_rng(0).choice(letters[:1_100], (5_000, 4)))
+    assert_encodes_as_the_library(small_cache_encoder(name), [f" {word}" for word in [*letters, *mixed, "ΟΔΟΣ"]])
+
+
+def test_an_added_token_is_found_inside_a_word():
+    definition = json.loads(Path(tokenizer_file(jobs.BYTE_TOKENIZER)).read_text())
+    added = {"id": 50_257, "content": "zorb", "special": False, "normalized": False}
+    definition["added_tokens"].append(definition["added_tokens"][0] | added)
+    encoder = Encoder(json.dumps(definition))
+    assert_encodes_as_the_library(encoder, ["an abzorbing tale"])
+    assert 50_257 in encoder.encode(pa.array(["an abzorbing tale"])).values
+
+
 def test_a_tokenizer_with_other_rules_is_given_whole_texts():
     definition = json.loads(Path(tokenizer_file(jobs.BYTE_TOKENIZER)).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
