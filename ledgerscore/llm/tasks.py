@@ -10,8 +10,6 @@ from ledgerscore.sources.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
 
-_SUMMARIES_PER_MERGE = 64
-
 
 class PerWorker:
     """An object that each Python worker builds once from broadcast data, and keeps between tasks.
@@ -32,14 +30,14 @@ class PerWorker:
         return shared["built"]
 
 
-def merge_summaries(summaries: DataFrame, merge: Callable[[Batches], Batches]) -> pa.Table:
+def merge_summaries(summaries: DataFrame, merge: Callable[[Batches], Batches], fan_in: int = 64) -> pa.Table:
     """Reduce one bounded summary per partition to a single one, in a tree and without a shuffle.
 
-    `merge` turns the rows of any number of summaries into the rows of one.
+    `merge` turns the rows of any number of summaries into the rows of one. A task merges about `fan_in`.
     """
     while True:
         summaries = materialize(summaries)
-        tasks = max(1, math.ceil(len(summaries.inputFiles()) / _SUMMARIES_PER_MERGE))
+        tasks = max(1, math.ceil(len(summaries.inputFiles()) / fan_in))
         summaries = summaries.coalesce(tasks).mapInArrow(merge, summaries.schema)
         if tasks == 1:
             return summaries.toArrow()

@@ -23,6 +23,9 @@ MAX_FREQUENT_WORD_BYTES = 32
 _COUNTS = pa.schema({"word": pa.binary(), "count": pa.int64()})
 _ROWS_HELD_PER_WORD = 4
 
+# Tallies are large, so a task that merged many would keep all others waiting.
+_TALLIES_PER_MERGE = 8
+
 
 def frequent_lengths(documents: DataFrame, tokenizer_path: str, size: int = FREQUENT_WORDS) -> pa.Table:
     """(word, length) for at most `size` frequent words of all documents, with their length in tokens.
@@ -47,7 +50,7 @@ def frequent_lengths(documents: DataFrame, tokenizer_path: str, size: int = FREQ
         lambda batches: _most_frequent(tallies(batches), size), "word binary, count long"
     )
     unmeasured = per_task.selectExpr("*", "CAST(NULL AS INT) AS length")
-    return merge_summaries(unmeasured, with_lengths).select(["word", "length"])
+    return merge_summaries(unmeasured, with_lengths, _TALLIES_PER_MERGE).select(["word", "length"])
 
 
 def _most_frequent(tallies: Iterable[pa.RecordBatch], size: int) -> Batches:

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerscore.llm import jobs, tasks
+from ledgerscore.llm import jobs, token_counts
 from ledgerscore.llm.arrays import Ragged
 from ledgerscore.llm.token_counts import count_tokens, frequent_lengths
 from ledgerscore.llm.tokenizing import Encoder, SentencePieceEncoder, WordTable, tokenizer_file
@@ -120,7 +120,7 @@ def test_counts_are_exact_whatever_the_first_tier_holds(spark, name, table_size)
 
 
 def test_the_first_tier_holds_the_most_frequent_words_of_all_partitions(spark, monkeypatch):
-    monkeypatch.setattr(tasks, "_SUMMARIES_PER_MERGE", 2)
+    monkeypatch.setattr(token_counts, "_TALLIES_PER_MERGE", 2)
     corpus = documents(spark, [(seed, prose(seed) + " the xylophonically" * 50) for seed in range(9)])
     frequent = frequent_lengths(corpus, tokenizer_file(jobs.WORD_TOKENIZER), size=2).sort_by("word")
     lengths = list(map(len, library_ids(jobs.WORD_TOKENIZER, ["the", "xylophonically"])))
