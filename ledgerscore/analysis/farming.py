@@ -9,7 +9,7 @@ from ledgerscore.functions.times import HOUR, whole_periods
 from ledgerscore.ledger.cleaning import dated_rows
 from ledgerscore.operators import graph
 from ledgerscore.operators.running import with_position
-from ledgerscore.operators.similar_sets import common_members, similar_pairs
+from ledgerscore.operators.similar_sets import bucket_mates, common_members, similar_pairs
 from ledgerscore.operators.skew import salted_join
 from ledgerscore.sources.scratch import materialize
 
@@ -25,12 +25,11 @@ MIN_RING_SIZE = 3
 # Amounts count as the same if they round to the same step of 2%.
 _AMOUNT_STEP = 1.02
 _ASPECTS = ("timing", "amount")
+_MATCHES = tuple(f"{aspect}_match" for aspect in _ASPECTS)
 
 # Hours and steps are counted on two grids, half a cell apart, so that jitter across an edge hides nothing.
 _GRIDS = (0, 1)
 
-_NEIGHBOURS_IN_A_CROWD = 8
-
 
 def copycat_pairs(ledger: DataFrame) -> DataFrame:
     """The pairs of wallets whose sets of (hour, type, asset) are nearly the same."""
@@ -46,15 +45,22 @@ def rings(ledger: DataFrame, scored: DataFrame) -> DataFrame:
     related by a counterparty, act in the same hours, and move the same amounts. `timing_match` and
     `amount_match` are a member's best agreement with one of its `twins`, from 0 to 1.
     """
-    twins = materialize(_twins(ledger))
-    components = graph.connected_components(graph.both_directions(twins.select("a", "b")))
+    actions = _actions(ledger).select("user", "counterpartyId", "type", "assetSymbol", "timestamp", "amount")
+    actions = materialize(actions)
+    traces = materialize(_traces(actions))
+    sizes = traces.groupBy("owner").agg(*_counts(), _fingerprint("aspect", "grid", "token").alias("script"))
+    sizes = materialize(sizes.where(F.least(*_ASPECTS) >= MIN_SHARED_ACTIONS))
+    dealings = actions.where(F.col("counterpartyId") != F.col("user")).select("user", "counterpartyId")
+    dealings = materialize(dealings.distinct())
+    among_peers = materialize(_dealings_among_peers(dealings, sizes))
+    clones = materialize(_clones(among_peers, sizes))
+
+    siblings = _sibling_candidates(clones, among_peers, traces)
+    twins = materialize(_twins(_related_pairs(siblings, dealings), traces, sizes))
+    links = twins.select("a", "b").union(clones.select("user", "leader"))
+    components = graph.connected_components(graph.both_directions(links))
     members = components.where(F.col("size") >= MIN_RING_SIZE).select("component", "size", "node")
-    best_matches = [F.max(f"{aspect}_match").alias(f"{aspect}_match") for aspect in _ASPECTS]
-    evidence = (
-        twins.withColumn("user", F.explode(F.array("a", "b")))
-        .groupBy("user")
-        .agg(F.count("*").alias("twins"), *best_matches)
-    )
+    evidence = _summed(_sibling_evidence(twins, clones).unionByName(_direct_evidence(twins, clones)), "user")
     return (
         members.toDF("ring_id", "ring_size", "user")
         .join(evidence, "user")
@@ -76,55 +82,112 @@ def _action_by_amount(grid: int = 0) -> Column:
     return F.when(is_positive_finite(F.col("amount")), F.xxhash64("type", "assetSymbol", step))
 
 
-def _twins(ledger: DataFrame) -> DataFrame:
-    """The related pairs that agree in both aspects, with the measure of each agreement."""
-    actions = _actions(ledger).select("user", "counterpartyId", "type", "assetSymbol", "timestamp", "amount")
-    actions = materialize(actions)
+def _traces(actions: DataFrame) -> DataFrame:
+    """The distinct (owner, aspect, grid, token) of the actions."""
     tokens = as_rows(
         {"aspect": aspect, "grid": grid, "token": token(grid)}
         for aspect, token in zip(_ASPECTS, (_action_by_time, _action_by_amount))
         for grid in _GRIDS
     )
-    traces = materialize(actions.select(F.col("user").alias("owner"), tokens).dropna().distinct())
+    return actions.select(F.col("user").alias("owner"), tokens).dropna().distinct()
+
+
+def _counts() -> list[Column]:
+    """For each aspect, the number of traces on the grid that has more."""
 
     def on_better_grid(aspect: str) -> Column:
         on_grids = (F.count_if((F.col("aspect") == aspect) & (F.col("grid") == grid)) for grid in _GRIDS)
         return F.greatest(*on_grids).alias(aspect)
 
-    counts = list(map(on_better_grid, _ASPECTS))
-    sizes = materialize(traces.groupBy("owner").agg(*counts).where(F.least(*_ASPECTS) >= MIN_SHARED_ACTIONS))
-    hopeful = materialize(_of_similar_size(_related_pairs(actions, sizes), sizes))
-    shared = common_members(hopeful, traces).groupBy(*hopeful.columns).agg(*counts)
-    matches = [(F.col(aspect) / F.col(f"most_{aspect}")).alias(f"{aspect}_match") for aspect in _ASPECTS]
-    alike = (F.least(*_ASPECTS) >= MIN_SHARED_ACTIONS) & (F.least(*matches) >= MIN_SHARED_PART)
-    return shared.where(alike).select("a", "b", *matches)
+    return list(map(on_better_grid, _ASPECTS))
 
 
-def _related_pairs(actions: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Each wallet paired with its counterparties, and with their customers that made one of its moves.
+def _fingerprint(*columns: str) -> Column:
+    """128 bits that stand for a group's distinct rows."""
+    return F.concat_ws(":", *(F.hex(F.bit_xor(F.xxhash64(F.lit(half), *columns))) for half in range(2)))
 
-    A move is an amount and an hour together, which unrelated wallets rarely share, and every move of a
-    wallet counts. Those who share one are each paired with the next few, in an order that differs from
-    move to move, so that a crowd is linked up without all its pairs being formed.
+
+def _clones(dealings: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(user, timing, leader, copies): wallets with equal traces and counterparties go by the least of them.
+
+    Such clones are each other's twins and have the same siblings, so only their leader is searched.
     """
-    dealings = actions.where(F.col("counterpartyId") != F.col("user")).select("user", "counterpartyId")
-    dealings = materialize(dealings.distinct())
-    crowd = ["counterpartyId", "move"]
-    makers = salted_join(_shared_moves(actions), _dealings_among_peers(dealings, sizes), ["user"], spread_by="move")
-    placed = materialize(with_position(materialize(makers), crowd, [F.xxhash64("move", "user"), "user"], "place"))
-    following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + _NEIGHBOURS_IN_A_CROWD)).alias("place")
-    siblings = placed.select(*crowd, F.col("user").alias("other"), following).join(placed, [*crowd, "place"])
-    pairs = siblings.select("user", "other").union(dealings)
-    in_order = F.least("user", "other").alias("a"), F.greatest("user", "other").alias("b")
-    return materialize(pairs.select(*in_order).distinct())
-
-
-def _shared_moves(actions: DataFrame) -> DataFrame:
-    """The distinct (user, move) of the moves that more than one wallet made."""
-    on_all_grids = (F.xxhash64(_action_by_time(a), _action_by_amount(b), F.lit([a, b])) for a in _GRIDS for b in _GRIDS)
-    valued = actions.where(is_positive_finite(F.col("amount")))
-    moves = materialize(valued.select("user", F.explode(F.array(*on_all_grids)).alias("move")).distinct())
-    return materialize(_with_company(moves, ["move"]))
+    circles = dealings.groupBy("user").agg(_fingerprint("counterpartyId").alias("circle"))
+    wallets = materialize(circles.join(sizes.withColumnRenamed("owner", "user"), "user"))
+    kind = ["script", "circle"]
+    kinds = wallets.groupBy(*kind).agg(F.min("user").alias("leader"), F.count("*").alias("copies"))
+    return salted_join(wallets, kinds, kind, spread_by="user").select("user", "timing", "leader", "copies")
+
+
+def _leaders(clones: DataFrame) -> DataFrame:
+    return clones.where(F.col("user") == F.col("leader"))
+
+
+def _sibling_candidates(clones: DataFrame, dealings: DataFrame, traces: DataFrame) -> DataFrame:
+    """The pairs of leaders that share a counterparty and one of their rarest actions by time.
+
+    No twins are lost: the rarest action that they share is followed, in both, by all the others that
+    they share. So a wallet's commonest actions, too few to make a match alone, need not be looked up.
+    """
+    leaders = _leaders(clones).select(F.col("user").alias("owner"), F.col("timing").alias("size"))
+    timed = traces.where(F.col("aspect") == "timing").drop("aspect")
+    held = materialize(salted_join(timed, leaders, ["owner"], spread_by="token"))
+    shared = held.groupBy("grid", "token").count().where(F.col("count") > 1)
+    counted = materialize(salted_join(held, shared, ["grid", "token"], spread_by="owner"))
+    ranked = with_position(counted, ["owner", "grid"], [-F.col("count"), "token"], "left")
+    enough_left = (F.col("left") >= MIN_SHARED_ACTIONS) & (F.col("left") / F.col("size") >= MIN_SHARED_PART)
+    rare = materialize(ranked.where(enough_left))
+    entries = salted_join(rare, dealings.withColumnRenamed("user", "owner"), ["owner"], spread_by="token")
+    bucket = F.xxhash64("counterpartyId", "grid", "token").alias("bucket")
+    return bucket_mates(materialize(entries.select("owner", "size", bucket)), MIN_SHARED_PART)
+
+
+def _in_order(one: str, other: str) -> tuple[Column, Column]:
+    return F.least(one, other).alias("a"), F.greatest(one, other).alias("b")
+
+
+def _related_pairs(siblings: DataFrame, dealings: DataFrame) -> DataFrame:
+    """The pairs that are `siblings`, and each wallet paired with its counterparties."""
+    direct = dealings.select(*_in_order("user", "counterpartyId"), F.lit(False).alias("siblings"))
+    pairs = direct.unionByName(siblings.withColumn("siblings", F.lit(True)))
+    return materialize(pairs.groupBy("a", "b").agg(F.max("siblings").alias("siblings")))
+
+
+def _twins(pairs: DataFrame, traces: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The pairs that agree in both aspects, with the measure of each agreement."""
+    hopeful = materialize(_of_similar_size(pairs, sizes))
+    shared = common_members(hopeful, traces).groupBy(*hopeful.columns).agg(*_counts())
+    matches = [(F.col(aspect) / F.col(f"most_{aspect}")).alias(f"{aspect}_match") for aspect in _ASPECTS]
+    alike = (F.least(*_ASPECTS) >= MIN_SHARED_ACTIONS) & (F.least(*matches) >= MIN_SHARED_PART)
+    return shared.where(alike).select("a", "b", "siblings", *matches)
+
+
+def _sibling_evidence(twins: DataFrame, clones: DataFrame) -> DataFrame:
+    """Each wallet's twins with which it shares a counterparty: its clones, and those of its leader's twins."""
+    leaders = _leaders(clones).select("leader", F.col("copies").alias("twins"))
+    both_ways = as_rows([{"leader": F.col("a"), "other": F.col("b")}, {"leader": F.col("b"), "other": F.col("a")}])
+    pairs = twins.where("siblings").select(both_ways, *_MATCHES)
+    others = salted_join(pairs, leaders.toDF("other", "twins"), ["other"], spread_by="leader").drop("other")
+    own = leaders.withColumns({"twins": F.col("twins") - 1, **dict.fromkeys(_MATCHES, F.lit(1.0))})
+    per_leader = _summed(others.unionByName(own.where(F.col("twins") > 0)), "leader")
+    return salted_join(clones.select("user", "leader"), per_leader, ["leader"], spread_by="user").drop("leader")
+
+
+def _direct_evidence(twins: DataFrame, clones: DataFrame) -> DataFrame:
+    """A row for each wallet and each twin that it dealt with, unless the two count as siblings already."""
+    direct = twins.where(~F.col("siblings")).withColumnsRenamed({"a": "one", "b": "other"})
+    for side, opposite in (("one", "other"), ("other", "one")):
+        leaders = clones.select("user", "leader").toDF(side, f"{side}_leader")
+        direct = salted_join(direct, leaders, [side], spread_by=opposite, how="left")
+        direct = direct.withColumn(f"{side}_leader", F.coalesce(f"{side}_leader", side))
+    direct = direct.select("one", "other", *_MATCHES, *_in_order("one_leader", "other_leader"))
+    direct = materialize(direct.where(F.col("a") != F.col("b")))
+    uncounted = salted_join(direct, twins.where("siblings").select("a", "b"), ["a", "b"], "one", "left_anti")
+    return uncounted.select(F.explode(F.array("one", "other")).alias("user"), F.lit(1).alias("twins"), *_MATCHES)
+
+
+def _summed(evidence: DataFrame, key: str) -> DataFrame:
+    return evidence.groupBy(key).agg(F.sum("twins").alias("twins"), *(F.max(name).alias(name) for name in _MATCHES))
 
 
 def _dealings_among_peers(dealings: DataFrame, sizes: DataFrame) -> DataFrame:

@@ -63,6 +63,11 @@ def common_members(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return salted_join(offered, of_b, of_b.columns, spread_by="a", hot=HotKeys.find(pairs, ["b"]))
 
 
+def bucket_mates(entries: DataFrame, threshold: float) -> DataFrame:
+    """From (owner, size, bucket), all owners a < b that share a bucket and whose sizes reach this ratio."""
+    return _tiled_pairs(_shared_buckets(entries), threshold).select("a", "b").distinct()
+
+
 def _signatures(members: DataFrame) -> DataFrame:
     """Per owner: its set's `size`, a 128-bit fingerprint `kind`, and its bucket in every band."""
     masks = random.Random(0)
@@ -87,6 +92,11 @@ def _candidates(
     if not crowded.isEmpty():
         by_token = _rare_tokens(members, crowded.select("owner", "size").distinct(), threshold)
         entries = entries.where(~is_crowded).unionByName(_shared_buckets(materialize(by_token)))
+    hopeful = _tiled_pairs(entries, threshold)
+    return hopeful.select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes")).distinct()
+
+
+def _tiled_pairs(entries: DataFrame, threshold: float) -> DataFrame:
     tiles = F.ceil(F.col("crowd") / _TILE_ROWS)
 
     def side(name: str, tile: Column) -> DataFrame:
@@ -95,8 +105,7 @@ def _candidates(
 
     met = side("a", _own_tile("owner", tiles)).join(side("b", _all_tiles(tiles)), ["bucket", "tile"])
     best_possible = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
-    hopeful = met.where((F.col("a") < F.col("b")) & (best_possible >= threshold))
-    return hopeful.select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes")).distinct()
+    return met.where((F.col("a") < F.col("b")) & (best_possible >= threshold))
 
 
 def _shared_buckets(entries: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, zip_longest
 
 import numpy as np
 import pandas as pd
@@ -179,6 +179,40 @@ def test_a_ring_is_found_among_look_alike_customers_and_across_cell_edges(spark,
     assert_same_rows(found.select("user", "ring_id", "timing_match", "amount_match"), expected)
 
 
+def test_rings_in_a_crowd_have_the_twins_that_comparing_all_pairs_gives(spark, tmp_path):
+    rng = random.Random(1)
+    wallets = {f"ring{number}": (set(range(5)), {"exchange"}) for number in range(3)}
+    wallets |= {f"honest{n}": ({n % 5, 100 + 2 * n, 101 + 2 * n}, {"exchange"}) for n in range(2_000)}
+    wallets |= {f"clone{number}": (set(range(5, 10)), {"exchange", f"clone{number + 1}"}) for number in range(400)}
+    for number in range(150):
+        funders = rng.sample(["exchange", "bank", "desk", f"mixed{number + 1}", "mixed0"], rng.randint(1, 2))
+        steps = rng.sample(range(10, 30), rng.randint(3, 10)) if number % 30 < 15 else range(10, rng.randint(13, 14))
+        wallets[f"mixed{number}"] = (set(steps), set(funders) - {f"mixed{number}"})
+    rows = [
+        txn(user, "Deposit", START + step * 7_200, "1000", assetSymbol=f"A{step}", counterpartyId=funder)
+        for user, (steps, funders) in wallets.items()
+        for step, funder in zip_longest(steps, funders)
+    ]
+    matches = defaultdict(dict)
+    for (a, (steps_a, funders_a)), (b, (steps_b, funders_b)) in combinations(wallets.items(), 2):
+        shared = len(steps_a & steps_b)
+        if shared >= 3 and (funders_a & funders_b or a in funders_b or b in funders_a):
+            if (match := shared / max(len(steps_a), len(steps_b))) >= 0.4:
+                matches[a][b] = matches[b][a] = match
+    expected, unplaced = [], set(matches)
+    while unplaced:
+        ring, reached = set(), {min(unplaced)}
+        while reached:
+            ring |= reached
+            reached = {twin for user in reached for twin in matches[user]} - ring
+        unplaced -= ring
+        if len(ring) >= 3:
+            expected += [(user, min(ring), len(ring), len(matches[user]), max(matches[user].values())) for user in ring]
+    assert {("ring2", "ring0", 3, 2, 1.0), ("clone7", "clone0", 400, 399, 1.0)} < set(expected)
+    found = links.sybil_rings(spark, data_folder(tmp_path, wallet_txns=rows))
+    assert_same_rows(found.select("user", "ring_id", "ring_size", "twins", "timing_match"), expected)
+
+
 def test_default_model_beats_the_base_rate_on_held_out_wallets(spark, larger_data, tmp_path):
     found = models.default_model(spark, larger_data, tmp_path).toPandas()
     train, test = found[found.split == "train"], found[found.split == "test"]
