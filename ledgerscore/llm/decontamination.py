@@ -4,7 +4,8 @@ Every text is read in two ways: as its lower-case words, and as a template in wh
 units are typed placeholders. Windows of both are hashed and joined to those of the benchmark. Windows
 at the same shift between document and item form an alignment. One of templates counts only if it fills
 its slots consistently: where the item repeats a value, the document must repeat its own, and different
-names must stay different.
+names must stay different. Windows of placeholders alone, which any list of figures would match, start no
+alignment but extend those that others started.
 
 A Bloom filter of bounded size first rules out nearly all windows that the benchmark lacks. So even with
 a benchmark too large to broadcast, only likely matches are shuffled. All of it is built-in Spark SQL.
@@ -13,14 +14,16 @@ a benchmark too large to broadcast, only likely matches are shuffled. All of it
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscore.functions.columns import computed_once
 from ledgerscore.llm.documents import document_key, keyed_rows, text_or_empty
 from ledgerscore.operators.skew import Lookup, broadcast_if_small
+from ledgerscore.sources.scratch import materialize
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+_AS_WORDS, _AS_TEMPLATE = 0, 1
 
 # English words for numbers.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
@@ -60,6 +63,8 @@ class MatchRules:
     Consistent alignments must cover `enough_words` of its words, or `enough_share` of a short item. An
     item shorter than `window` is looked for as a whole. One shorter than `least_item_words` cannot be
     told from chance, and is never found.
+
+    An alignment of templates needs `least_fixed_words` that are no slots, or it is just a list of values.
     """
 
     window: int = 8
@@ -67,6 +72,7 @@ class MatchRules:
     enough_words: int = 13
     enough_share: float = 0.8
     least_consistency: float = 0.6
+    least_fixed_words: int = 3
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
@@ -82,13 +88,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: MatchRules = M
     searched = Lookup.of(items.where(F.size("words") >= rules.least_item_words))
     own_width = F.least(F.size("words"), F.lit(rules.window))
     widths = searched.rows.agg(F.collect_set(own_width)).first()[0] or [rules.window]
-    index = Lookup.of(_index(searched.rows.withColumn("width", own_width), rules.window))
+    item_windows = _windows(searched.rows.withColumn("width", own_width), rules.window)
 
-    readings = _with_readings(documents.select(document_key(), text_or_empty().alias("text")))
-    windows = _windows(readings.withColumn("width", F.explode(F.lit(widths))), rules.window)
-    hits = index.joined_to(_likely_hits(windows, index.rows), ["window"], spread_by="key")
-    alignments = searched.joined_to(_alignments(hits), ["item"], spread_by="key")
-    consistent = _with_slots(alignments).where(_consistency(F.col("slots")) >= rules.least_consistency)
+    texts = documents.select(document_key(), text_or_empty().alias("text"))
+    hits = _hits(texts, item_windows, widths, rules.window)
+    alignments = _with_slots(searched.joined_to(_alignments(hits), ["item"], spread_by="key"))
+    telling = (F.col("reading") == _AS_WORDS) | (F.size("aligned") - F.size("slots") >= rules.least_fixed_words)
+    consistent = alignments.where(telling & (_consistency(F.col("slots")) >= rules.least_consistency))
 
     def distinct_places(entries: Column) -> Column:
         return F.size(F.array_distinct(F.flatten(F.collect_set(entries["place"]))))
@@ -172,10 +178,40 @@ def _is_placeholder(token: Column) -> Column:
     return token.isin(NUMBER, NAME, UNIT)
 
 
-def _index(items: DataFrame, longest: int) -> DataFrame:
-    """The items' windows, without those of over half placeholders, which any list of figures would match."""
-    telling = 2 * F.size(F.filter(_in_window("tokens"), _is_placeholder)) <= F.col("width")
-    return _windows(items, longest).where(telling).select("window", "item", F.col("start").alias("item_start"))
+def _hits(texts: DataFrame, item_windows: DataFrame, widths: list[int], longest: int) -> DataFrame:
+    """The texts' windows that an item has too, each with that `item` and the `item_start`.
+
+    Bare windows, which have only placeholders, are looked for in a second pass: just in the texts, and
+    at the shifts, where another window of the same item matched.
+    """
+
+    def likely_in(some_texts: DataFrame, index: Lookup) -> DataFrame:
+        readings = _with_readings(some_texts).withColumn("width", F.explode(F.lit(widths)))
+        return _likely_hits(_windows(readings, longest), index.rows)
+
+    is_bare = F.forall(_in_window("tokens"), _is_placeholder)
+    entry = "window", "item", F.col("start").alias("item_start")
+    worded, bare = (Lookup.of(item_windows.where(kind).select(*entry)) for kind in (~is_bare, is_bare))
+    hits = worded.joined_to(likely_in(texts, worded), ["window"], spread_by="key")
+    if bare.rows.isEmpty():
+        return hits
+    hits = materialize(hits)
+    shift = (F.col("start") - F.col("item_start")).alias("shift")
+    seeds = hits.where(F.col("reading") == _AS_TEMPLATE).select("key", "item", shift).distinct()
+    wanted = bare.joined_to(seeds, ["item"], spread_by="key")
+    wanted = materialize(wanted.withColumn("start", F.col("shift") + F.col("item_start")).drop("shift"))
+    seeded = texts.join(broadcast_if_small(wanted.select("key").distinct(), _MAX_BROADCAST_ROWS), "key", "left_semi")
+    return _extended(hits, likely_in(seeded, bare).join(wanted, ["key", "start", "window"]))
+
+
+def _extended(hits: DataFrame, bare_hits: DataFrame) -> DataFrame:
+    """The hits, and the bare ones that an unbroken run of windows connects to one of them."""
+    both = hits.withColumn("seed", F.lit(True)).unionByName(bare_hits.withColumn("seed", F.lit(False)))
+    both = both.distinct().withColumn("shift", F.col("start") - F.col("item_start"))
+    alignment = "key", "item", "reading", "shift"
+    run = F.col("item_start") - F.dense_rank().over(Window.partitionBy(*alignment).orderBy("item_start"))
+    seeded = F.max("seed").over(Window.partitionBy(*alignment, "run"))
+    return both.withColumn("run", run).withColumn("seeded", seeded).where("seeded").select(*hits.columns)
 
 
 def _likely_hits(windows: DataFrame, index: DataFrame) -> DataFrame:

@@ -52,6 +52,30 @@ def test_items_are_found_verbatim_and_with_consistent_new_values(spark, monkeypa
     assert_same_rows(found, [(*row, 30) for row in [*expected, (7, None, 30, 0)]])
 
 
+@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, -1])
+def test_items_full_of_slots_are_found_with_new_values(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    items = {
+        1: "Tom has 3 kg, Ann has 5 kg and Bob has 7 kg. How many kg in total?",
+        2: "Tom ran 3 km, Ann 5 km, Bob walked 7 km, Eve 9 km. Who won?",
+        3: f"What is the mean of {list(range(20))}?",
+        4: "Is 5 km longer than 3 miles?",
+    }
+    texts = {
+        1: "Omar has 4 lb, Ines has 6 lb and Karl has 9 lb. How many lb in total?",
+        2: "Omar ran 2 miles, Ines 4 miles, Karl walked 6 miles, Zoë 8 miles. Who won?",
+        3: f"What is the mean of {list(range(50, 70))}?",
+        4: "Is 9 feet longer than 2 yards?",
+        11: "Omar has 4 lb, Omar has 6 km and Omar has 9 oz. How many cups in total?",
+        12: str(list(range(100, 200))),
+        13: f"What is the mean of 71, 72, 73? {prose(5, 9)} {list(range(50, 70))}",
+    }
+    corpus = documents(spark, [(doc_id, within_prose(text)) for doc_id, text in texts.items()])
+    leaks = find_leaks(corpus, documents(spark, list(items.items()), "item_id"))
+    expected = [(1, 1, 18, 1.0, 10), (2, 2, 16, 1.0, 12), (3, 3, 25, 1.0, 20), (4, 4, 7, 1.0, 4)]
+    assert_same_rows(leaks.select("key.doc_id", "item_id", "matched_words", "coverage", "changed_slots"), expected)
+
+
 def test_odd_documents_are_judged_row_by_row(spark, as_on_a_cluster):
     leaked = [(None, ORIGINAL), (51, ORIGINAL), (51, ORIGINAL), (70, f"{prose(3, 30_000)} {SHORT}")]
     corpus, benchmark = documents(spark, ODD_ROWS + leaked), documents(spark, BENCHMARK, "item_id")
