@@ -10,6 +10,7 @@ There are enough bands for that window alone to collide with probability 1 - `MI
 """
 
 import math
+from bisect import bisect_left
 from collections import Counter, defaultdict, deque
 from collections.abc import Iterator, Sequence
 from functools import reduce
@@ -74,8 +75,8 @@ def scan_licenses(
     """(doc_id, licenses, matches) for every row, given templates as (licence, wording).
 
     A match has its `license`, its `start` and `end` in code points, and the share of its template's
-    shingles that it holds as `containment`. Case and punctuation do not matter. Each template gives
-    its best passage, the first of equals, and of overlapping matches the closer and longer one stands.
+    shingles that it holds as `containment`. Case and punctuation do not matter. A notice is listed
+    at every place where it occurs, and of overlapping matches the closer and longer one stands.
     Null and empty texts have empty lists. Repeated rows and null ids are scanned like any others,
     further columns are ignored, and an empty table gives an empty one.
     """
@@ -112,9 +113,27 @@ def _without_overlaps(passages: Column) -> Column:
         overlaps = F.exists(kept, lambda other: (passage.start < other.end) & (other.start < passage.end))
         return F.when(overlaps, kept).otherwise(F.array_append(kept, passage))
 
-    standing = F.aggregate(F.sort_array(passages), F.array().cast(_PASSAGES_TYPE), with_next)
-    in_order = F.array_sort(standing, lambda one, other: F.sign(one.start - other.start).cast("int"))
-    return F.transform(in_order, lambda passage: passage.dropFields("shortfall", "template"))
+    def standing(run: Column) -> Column:
+        return _in_text_order(F.aggregate(F.sort_array(run), F.array().cast(_PASSAGES_TYPE), with_next))
+
+    # As the argument of a function, the passages are sorted once and not for every run.
+    runs = F.flatten(F.transform(F.array(_in_text_order(passages)), _overlapping_runs))
+    kept = F.flatten(F.transform(runs, standing))
+    return F.transform(kept, lambda passage: passage.dropFields("shortfall", "template"))
+
+
+def _in_text_order(passages: Column) -> Column:
+    return F.array_sort(passages, lambda one, other: F.sign(one.start - other.start).cast("int"))
+
+
+def _overlapping_runs(in_order: Column) -> Column:
+    """The passages, cut wherever all earlier ones have ended, so that distant ones are never compared."""
+    ends = F.array_prepend(F.sort_array(in_order["end"]), F.lit(0).cast("long"))
+    goes_on = F.zip_with(in_order["start"], ends, lambda start, end: start < end)
+    marked = F.transform(goes_on, lambda overlaps, place: F.when(overlaps, -1).otherwise(place))
+    cuts = F.array_remove(marked, -1)
+    firsts, beyond = (F.slice(cuts, start, F.size(cuts) - 1) for start in (1, 2))
+    return F.zip_with(firsts, beyond, lambda first, end: F.slice(in_order, first + 1, end - first))
 
 
 def window_and_bands(shingles: int, min_containment: float) -> tuple[int, int]:
@@ -149,7 +168,7 @@ class TemplateIndex:
         self._first_number = first_number
         self._licenses = [license for license, _ in templates]
         words = _words(pa.array([wording for _, wording in templates], pa.string()))
-        self._shingles = [set(_shingles(row)) for row in words.to_pylist()]
+        self._shingles = [list(dict.fromkeys(_shingles(row))) for row in words.to_pylist()]
         owners = defaultdict(list)
         for template in range(len(templates)):
             hashes = _shingle_hashes(words.slice(template, 1))
@@ -163,15 +182,15 @@ class TemplateIndex:
         }
 
     def passages(self, texts: pa.Array) -> list[list[dict]]:
-        """For each text, the best passage of every template that it holds."""
+        """For each text, all passages of every template that it holds."""
         words, found = _words(texts), [[] for _ in range(len(texts))]
         for row, templates in self._retrieve(words).items():
             own_words = words[row].as_py()
             places = defaultdict(list)
             for place, shingle in enumerate(_shingles(own_words)):
                 places[shingle].append(place)
-            passages = filter(None, (self._best_passage(places, template) for template in sorted(templates)))
-            found[row] = list(_located(list(passages), own_words, texts[row]))
+            passages = [passage for template in sorted(templates) for passage in self._passages_of(places, template)]
+            found[row] = list(_located(passages, own_words, texts[row]))
         return found
 
     def _retrieve(self, words: pa.ListArray) -> dict[int, set[int]]:
@@ -187,23 +206,42 @@ class TemplateIndex:
                 retrieved[row].add(template)
         return retrieved
 
-    def _best_passage(self, places: dict[tuple, list[int]], template: int) -> _Passage | None:
-        """The stretch that holds most of the template's shingles, if it holds enough."""
-        wanted = self._shingles[template]
-        stretch, counts, shared, span = deque(), Counter(), 0, None
-        for place, shingle in sorted((place, shingle) for shingle in wanted for place in places.get(shingle, ())):
+    def _passages_of(self, places: dict[tuple, list[int]], template: int) -> Iterator[_Passage]:
+        """The stretches that hold enough of the template's shingles and overlap no better one.
+
+        The gaps between them are searched again, since a copy's best stretch can reach into its neighbour.
+        """
+        wanted, number, license = self._shingles[template], self._first_number + template, self._licenses[template]
+        pending = [sorted((place, rank) for rank, shingle in enumerate(wanted) for place in places.get(shingle, ()))]
+        while pending:
+            hits, spans = pending.pop(), []
+            for missing, _, end, first in sorted(self._stretches(hits, len(wanted))):
+                at = bisect_left(spans, (first, end))
+                if all(end <= start or stop <= first for start, stop in spans[max(at - 1, 0) : at + 1]):
+                    spans.insert(at, (first, end))
+                    yield _Passage(number, license, first, end, len(wanted) - missing, missing)
+            if spans:
+                starts = [0, *(bisect_left(hits, (end,)) for _, end in spans)]
+                stops = [*(bisect_left(hits, (first - SHINGLE_WORDS + 1,)) for first, _ in spans), len(hits)]
+                pending += [hits[start:stop] for start, stop in zip(starts, stops) if start < stop]
+
+    def _stretches(self, hits: list[tuple[int, int]], wanted: int) -> Iterator[tuple[int, int, int, int]]:
+        """(missing, opening, end, first) for the stretch up to each (place, shingle), if it holds enough.
+
+        Shingles are numbered in the template's order, so a whole copy sorts before the halves of two.
+        """
+        stretch, counts = deque(), Counter()
+        for place, shingle in hits:
             stretch.append((place, shingle))
             counts[shingle] += 1
-            while place - stretch[0][0] >= _STRETCH * len(wanted) or counts[stretch[0][1]] > 1:
+            while place - stretch[0][0] >= _STRETCH * wanted or counts[stretch[0][1]] > 1:
                 _, passed = stretch.popleft()
                 counts[passed] -= 1
                 if not counts[passed]:
                     del counts[passed]
-            if len(counts) > shared:
-                shared, span = len(counts), (stretch[0][0], place + SHINGLE_WORDS)
-        if shared / len(wanted) < self._min_containment:
-            return None
-        return _Passage(self._first_number + template, self._licenses[template], *span, shared, len(wanted) - shared)
+            if len(counts) / wanted >= self._min_containment:
+                first, opening = stretch[0]
+                yield wanted - len(counts), opening, place + SHINGLE_WORDS, first
 
 
 def _located(passages: list[_Passage], words: list[str], text: pa.Scalar) -> Iterator[dict]:

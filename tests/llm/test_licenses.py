@@ -45,6 +45,34 @@ def test_retrieval_misses_no_passage_that_exact_containment_accepts():
             assert [match["containment"] for match in found] == [containment] * (containment >= 0.8)
 
 
+@pytest.mark.parametrize("chars_per_pass", [licenses.TEMPLATE_CHARS_PER_PASS, 2_500])
+def test_a_repeated_notice_is_found_at_every_place(spark, monkeypatch, chars_per_pass):
+    monkeypatch.setattr(licenses, "TEMPLATE_CHARS_PER_PASS", chars_per_pass)
+    two, three, reserved = "BSD-2-Clause", "BSD-3-Clause", "All-Rights-Reserved"
+    wordings, rows, expected = dict(TEMPLATES), [], {}
+    for gap in (" ", f" {prose(1, 40)} "):
+        for notices in ([three, two], [two, three, two, two], ["MIT", reserved, "MIT"], [reserved] * 3_000):
+            text, matches = "", []
+            for license in notices:
+                matches.append((license, len(text), len(text) + len(wordings[license].rstrip(".")), 1.0))
+                text += wordings[license] + gap
+            expected[len(rows)] = matches
+            rows.append((len(rows), text))
+    found = scan_licenses(documents(spark, rows)).collect()
+    assert {row.doc_id: len(row.matches) for row in found} == {doc_id: len(own) for doc_id, own in expected.items()}
+    assert all(list(map(tuple, row.matches)) == expected[row.doc_id] for row in found)
+    assert all(row.licenses == sorted({match[0] for match in expected[row.doc_id]}) for row in found)
+
+
+def test_damaged_copies_beside_a_whole_one_are_passages_of_their_own():
+    # The damage is made up for the test.
+    whole = dict(TEMPLATES)["MIT"]
+    text = f"{whole.replace('hereby', 'now')} {whole} {whole.replace('subject', 'bound')}"
+    [found] = TemplateIndex([("MIT", whole)], 0.8).passages(pa.array([text]))
+    found.sort(key=lambda match: match["start"])
+    assert [match["containment"] == 1 for match in found] == [False, True, False]
+
+
 def test_scattered_fragments_are_no_passage():
     text = f"Licensed under the Apache License {prose(1)} Apache License, Version 2.0"
     assert TemplateIndex(TEMPLATES, 0.8).passages(pa.array([text, "All rights", "reserved."])) == [[], [], []]
