@@ -45,8 +45,17 @@ SENTENCE_OPENERS = """a after all an and are as at before but by calculate can d
     from given he her his how i if in is it its let of on she so suppose that the their then there these they
     this to was we were what when where which while who why will with you""".split()
 
+# Scripts without spaces between words: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{312F}\x{31A0}-\x{9FFF}"
+    r"\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"
+)
+
+# A run of letters, or a single one of a script without spaces. Naming a-z first spares most letters the ranges.
+_WORD = rf"[a-z[\p{{L}}&&[^{_UNSPACED}]]][a-z[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]]*+|\p{{L}}\p{{M}}*+"
+
 # A word, a number with its separators, or a currency or percent sign that touches a digit.
-_TOKEN = r"\p{L}[\p{L}\p{M}]*+|\p{Nd}++(?:[.,]\p{Nd}++)*+|\p{Sc}(?=\p{Nd})|[%\p{Sc}](?<=\p{Nd}.)"
+_TOKEN = _WORD + r"|\p{Nd}++(?:[.,]\p{Nd}++)*+|\p{Sc}(?=\p{Nd})|[%\p{Sc}](?<=\p{Nd}.)"
 
 # For tables of two or three numbers a row, which then take about 100 MB as a broadcast.
 _MAX_BROADCAST_ROWS = 2_000_000
@@ -61,8 +70,9 @@ class MatchRules:
     """When an item counts as present in a document.
 
     Consistent alignments must cover `enough_words` of its words, or `enough_share` of a short item. An
-    item shorter than `window` is looked for as a whole. One shorter than `least_item_words` cannot be
-    told from chance, and is never found.
+    item shorter than `window` is looked for as a whole. One shorter than `least_item_words` must be there
+    verbatim, and cannot be told from chance unless its words have `least_item_characters`. In scripts
+    without spaces each letter is a word, but it takes `letters_per_word` to count as one of `enough_words`.
 
     An alignment of templates needs `least_fixed_words` that are no slots, or it is just a list of values.
     """
@@ -73,6 +83,8 @@ class MatchRules:
     enough_share: float = 0.8
     least_consistency: float = 0.6
     least_fixed_words: int = 3
+    least_item_characters: int = 20
+    letters_per_word: int = 2
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
@@ -85,10 +97,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: MatchRules = M
     """
     items = benchmark.select("item_id", text_or_empty().alias("text")).distinct()
     items = _with_readings(items.withColumn("item", F.xxhash64(F.to_json(F.struct("item_id", "text")))))
-    searched = Lookup.of(items.where(F.size("words") >= rules.least_item_words))
+    many_words = F.size("words") >= rules.least_item_words
+    many_characters = F.length(F.array_join("words", "")) >= rules.least_item_characters
+    searched = Lookup.of(items.where(many_words | many_characters))
     own_width = F.least(F.size("words"), F.lit(rules.window))
     widths = searched.rows.agg(F.collect_set(own_width)).first()[0] or [rules.window]
     item_windows = _windows(searched.rows.withColumn("width", own_width), rules.window)
+    item_windows = item_windows.where(many_words | (F.col("reading") == _AS_WORDS))
 
     texts = documents.select(document_key(), text_or_empty().alias("text"))
     hits = _hits(texts, item_windows, widths, rules.window)
@@ -100,13 +115,16 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: MatchRules = M
         return F.size(F.array_distinct(F.flatten(F.collect_set(entries["place"]))))
 
     changed = F.filter("slots", lambda slot: slot.word != slot.original)
+    letters = F.filter("aligned", lambda entry: entry.word.rlike(f"^[{_UNSPACED}]"))
     leaks = consistent.groupBy("key", "item", "item_id", F.size("words").alias("item_words")).agg(
         distinct_places(F.col("aligned")).alias("matched_words"),
+        distinct_places(letters).alias("letters"),
         F.min(F.col("shift") + F.array_min("aligned.place")).alias("first_word"),
         distinct_places(changed).alias("changed_slots"),
     )
     coverage = (F.col("matched_words") / F.col("item_words")).alias("coverage")
-    enough = (F.col("matched_words") >= rules.enough_words) | (coverage >= rules.enough_share)
+    whole_words = F.col("matched_words") - F.col("letters") + F.col("letters") / rules.letters_per_word
+    enough = (whole_words >= rules.enough_words) | (coverage >= rules.enough_share)
     return leaks.where(enough).select("key", "item_id", "matched_words", coverage, "first_word", "changed_slots")
 
 

@@ -76,6 +76,26 @@ def test_items_full_of_slots_are_found_with_new_values(spark, monkeypatch, broad
     assert_same_rows(leaks.select("key.doc_id", "item_id", "matched_words", "coverage", "changed_slots"), expected)
 
 
+def test_long_items_with_few_spaces_are_found(spark):
+    items = {
+        1: "下列关于太阳系行星的说法中，哪一项最能解释土星光环的形成原因？",
+        2: "太陽系で最も多くの環を持つ惑星はどれですか",
+        3: "ดาวเคราะห์ดวงใดมีวงแหวนมากที่สุด",
+        4: "Erkläre die Donaudampfschifffahrtsgesellschaft",
+        5: "你好",
+    }
+    texts = {
+        **items,
+        6: f"問題です{items[2]}答えは土星",
+        11: "下列关于太阳系行星的说法中，没有提到月亮。",
+        12: "Erkläre die Relativitätstheorie",
+    }
+    corpus = documents(spark, [(doc_id, within_prose(text)) for doc_id, text in texts.items()])
+    leaks = find_leaks(corpus, documents(spark, list(items.items()), "item_id"))
+    expected = [(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0), (4, 4, 1.0), (6, 2, 1.0)]
+    assert_same_rows(leaks.select("key.doc_id", "item_id", "coverage"), expected)
+
+
 def test_odd_documents_are_judged_row_by_row(spark, as_on_a_cluster):
     leaked = [(None, ORIGINAL), (51, ORIGINAL), (51, ORIGINAL), (70, f"{prose(3, 30_000)} {SHORT}")]
     corpus, benchmark = documents(spark, ODD_ROWS + leaked), documents(spark, BENCHMARK, "item_id")
