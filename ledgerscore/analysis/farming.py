@@ -9,8 +9,8 @@ from ledgerscore.functions.times import HOUR, whole_periods
 from ledgerscore.ledger.cleaning import dated_rows
 from ledgerscore.operators import graph
 from ledgerscore.operators.running import with_position
-from ledgerscore.operators.similar_sets import bucket_mates, common_members, similar_pairs
-from ledgerscore.operators.skew import salted_join
+from ledgerscore.operators.similar_sets import bucket_mates, common_members, similar_pairs, sketch, surely_unshared
+from ledgerscore.operators.skew import HotKeys, salted_join
 from ledgerscore.sources.scratch import materialize
 
 MIN_FOOTPRINT = 5
@@ -30,6 +30,9 @@ _MATCHES = tuple(f"{aspect}_match" for aspect in _ASPECTS)
 # Hours and steps are counted on two grids, half a cell apart, so that jitter across an edge hides nothing.
 _GRIDS = (0, 1)
 
+# For every so many of its actions, a wallet looks up one more than it takes to meet each twin once.
+_ACTIONS_PER_EXTRA_LOOKUP = 16
+
 
 def copycat_pairs(ledger: DataFrame) -> DataFrame:
     """The pairs of wallets whose sets of (hour, type, asset) are nearly the same."""
@@ -47,15 +50,16 @@ def rings(ledger: DataFrame, scored: DataFrame) -> DataFrame:
     """
     actions = _actions(ledger).select("user", "counterpartyId", "type", "assetSymbol", "timestamp", "amount")
     actions = materialize(actions)
-    traces = materialize(_traces(actions))
-    sizes = traces.groupBy("owner").agg(*_counts(), _fingerprint("aspect", "grid", "token").alias("script"))
-    sizes = materialize(sizes.where(F.least(*_ASPECTS) >= MIN_SHARED_ACTIONS))
     dealings = actions.where(F.col("counterpartyId") != F.col("user")).select("user", "counterpartyId")
     dealings = materialize(dealings.distinct())
+    traces = materialize(_traces_of_related(actions, dealings))
+    script = _fingerprint("aspect", "grid", "token").alias("script")
+    sizes = traces.groupBy("owner").agg(*_counts(), script, _sketches())
+    sizes = materialize(sizes.where(F.least(*_ASPECTS) >= MIN_SHARED_ACTIONS))
     among_peers = materialize(_dealings_among_peers(dealings, sizes))
     clones = materialize(_clones(among_peers, sizes))
 
-    siblings = _sibling_candidates(clones, among_peers, traces)
+    siblings = _sibling_candidates(clones, among_peers, traces, sizes)
     twins = materialize(_twins(_related_pairs(siblings, dealings), traces, sizes))
     links = twins.select("a", "b").union(clones.select("user", "leader"))
     components = graph.connected_components(graph.both_directions(links))
@@ -82,26 +86,77 @@ def _action_by_amount(grid: int = 0) -> Column:
     return F.when(is_positive_finite(F.col("amount")), F.xxhash64("type", "assetSymbol", step))
 
 
+def _traces_of_related(actions: DataFrame, dealings: DataFrame) -> DataFrame:
+    """The traces of at least the wallets on either side of a dealing, as no other can have a twin.
+
+    An ordinary wallet's traces stay side by side, so its address takes next to no room in files and
+    shuffles. The few wallets that are too large for one task go around the join.
+    """
+    related = dealings.select(F.explode(F.array("user", "counterpartyId")).alias("user")).distinct()
+    is_hot = HotKeys.find(actions, ["user"]).holds()
+    by_wallet = actions.where(~is_hot).join(related.hint("merge"), "user", "left_semi")
+    return _traces(by_wallet).union(_traces(actions.where(is_hot)))
+
+
 def _traces(actions: DataFrame) -> DataFrame:
     """The distinct (owner, aspect, grid, token) of the actions."""
-    tokens = as_rows(
-        {"aspect": aspect, "grid": grid, "token": token(grid)}
+    # However many actions it has, one type and asset gives at most a token per hour or step.
+    sets = as_rows(
+        {"aspect": aspect, "grid": grid, "tokens": F.collect_set(token(grid))}
         for aspect, token in zip(_ASPECTS, (_action_by_time, _action_by_amount))
         for grid in _GRIDS
     )
-    return actions.select(F.col("user").alias("owner"), tokens).dropna().distinct()
+    grouped = actions.groupBy("user", "type", "assetSymbol").agg(sets)
+    return grouped.select(F.col("user").alias("owner"), "aspect", "grid", F.explode("tokens").alias("token"))
+
+
+def _is_on(aspect: str, grid: int) -> Column:
+    return (F.col("aspect") == aspect) & (F.col("grid") == grid)
 
 
 def _counts() -> list[Column]:
     """For each aspect, the number of traces on the grid that has more."""
 
     def on_better_grid(aspect: str) -> Column:
-        on_grids = (F.count_if((F.col("aspect") == aspect) & (F.col("grid") == grid)) for grid in _GRIDS)
-        return F.greatest(*on_grids).alias(aspect)
+        return F.greatest(*(F.count_if(_is_on(aspect, grid)) for grid in _GRIDS)).alias(aspect)
 
     return list(map(on_better_grid, _ASPECTS))
 
 
+def _sketches() -> Column:
+    """A sketch of the traces for each aspect and grid."""
+    each = (
+        sketch(F.when(_is_on(aspect, grid), F.col("token"))).alias(f"{aspect}_{grid}")
+        for aspect in _ASPECTS
+        for grid in _GRIDS
+    )
+    return F.struct(*each).alias("sketches")
+
+
+def _profiles(sizes: DataFrame) -> DataFrame:
+    return sizes.select("owner", F.struct(*_ASPECTS, "sketches").alias("profile"))
+
+
+def _needed(size: Column) -> Column:
+    """The fewest actions that a wallet with so many shares with a twin."""
+    return F.greatest(F.lit(MIN_SHARED_ACTIONS), F.ceil(size * MIN_SHARED_PART))
+
+
+def _may_be_twins() -> Column:
+    """Whether `profile_a` and `profile_b` leave room for a match in both aspects, as those of twins always do."""
+    a, b = F.col("profile_a"), F.col("profile_b")
+
+    def at_most_shared(aspect: str, grid: int) -> Column:
+        of_a, of_b = (profile["sketches"][f"{aspect}_{grid}"] for profile in (a, b))
+        return F.least(a[aspect] - surely_unshared(of_a, of_b), b[aspect] - surely_unshared(of_b, of_a))
+
+    by_time, by_amount = (
+        F.greatest(*(at_most_shared(aspect, grid) for grid in _GRIDS)) >= _needed(F.greatest(a[aspect], b[aspect]))
+        for aspect in _ASPECTS
+    )
+    return by_time & by_amount
+
+
 def _fingerprint(*columns: str) -> Column:
     """128 bits that stand for a group's distinct rows."""
     return F.concat_ws(":", *(F.hex(F.bit_xor(F.xxhash64(F.lit(half), *columns))) for half in range(2)))
@@ -123,11 +178,15 @@ def _leaders(clones: DataFrame) -> DataFrame:
     return clones.where(F.col("user") == F.col("leader"))
 
 
-def _sibling_candidates(clones: DataFrame, dealings: DataFrame, traces: DataFrame) -> DataFrame:
-    """The pairs of leaders that share a counterparty and one of their rarest actions by time.
+def _sibling_candidates(clones: DataFrame, dealings: DataFrame, traces: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The pairs of leaders that share a counterparty and enough of their rarest actions by time.
 
     No twins are lost: the rarest action that they share is followed, in both, by all the others that
     they share. So a wallet's commonest actions, too few to make a match alone, need not be looked up.
+
+    Chance meetings grow with the square of a counterparty's customers, so they must not be measured.
+    Profiles rule them out on the spot. Wallets too busy for a sketch must meet so often that the
+    actions skipped by the one that skips more could complete a match.
     """
     leaders = _leaders(clones).select(F.col("user").alias("owner"), F.col("timing").alias("size"))
     timed = traces.where(F.col("aspect") == "timing").drop("aspect")
@@ -135,11 +194,19 @@ def _sibling_candidates(clones: DataFrame, dealings: DataFrame, traces: DataFram
     shared = held.groupBy("grid", "token").count().where(F.col("count") > 1)
     counted = materialize(salted_join(held, shared, ["grid", "token"], spread_by="owner"))
     ranked = with_position(counted, ["owner", "grid"], [-F.col("count"), "token"], "left")
-    enough_left = (F.col("left") >= MIN_SHARED_ACTIONS) & (F.col("left") / F.col("size") >= MIN_SHARED_PART)
-    rare = materialize(ranked.where(enough_left))
+    rare = materialize(ranked.where(F.col("left") > _skipped("size")).drop("count", "left"))
     entries = salted_join(rare, dealings.withColumnRenamed("user", "owner"), ["owner"], spread_by="token")
-    bucket = F.xxhash64("counterpartyId", "grid", "token").alias("bucket")
-    return bucket_mates(materialize(entries.select("owner", "size", bucket)), MIN_SHARED_PART)
+    venue = F.xxhash64("counterpartyId", "grid")
+    entries = entries.select("owner", "size", venue.alias("venue"), F.xxhash64(venue, "token").alias("bucket"))
+    meetings = bucket_mates(materialize(entries), _profiles(sizes), MIN_SHARED_PART).where(_may_be_twins())
+    met = meetings.groupBy("a", "b", "size_a", "size_b", "venue_a").count()
+    at_most_shared = F.col("count") + F.greatest(_skipped("size_a"), _skipped("size_b"))
+    return met.where(at_most_shared >= _needed(F.greatest("size_a", "size_b"))).select("a", "b").distinct()
+
+
+def _skipped(size: str) -> Column:
+    """How many of its commonest actions a wallet does not look up."""
+    return _needed(F.col(size)) - 1 - F.floor(F.col(size) / _ACTIONS_PER_EXTRA_LOOKUP)
 
 
 def _in_order(one: str, other: str) -> tuple[Column, Column]:
@@ -155,7 +222,7 @@ def _related_pairs(siblings: DataFrame, dealings: DataFrame) -> DataFrame:
 
 def _twins(pairs: DataFrame, traces: DataFrame, sizes: DataFrame) -> DataFrame:
     """The pairs that agree in both aspects, with the measure of each agreement."""
-    hopeful = materialize(_of_similar_size(pairs, sizes))
+    hopeful = materialize(_of_similar_profile(pairs, sizes))
     shared = common_members(hopeful, traces).groupBy(*hopeful.columns).agg(*_counts())
     matches = [(F.col(aspect) / F.col(f"most_{aspect}")).alias(f"{aspect}_match") for aspect in _ASPECTS]
     alike = (F.least(*_ASPECTS) >= MIN_SHARED_ACTIONS) & (F.least(*matches) >= MIN_SHARED_PART)
@@ -207,13 +274,9 @@ def _with_company(rows: DataFrame, keys: list[str]) -> DataFrame:
     return salted_join(rows, shared, keys, spread_by="user")
 
 
-def _of_similar_size(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The pairs whose numbers of actions allow a match, which keeps a service's many actions out."""
-    sizes = sizes.select("owner", F.struct(*_ASPECTS).alias("sizes"))
+def _of_similar_profile(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The pairs whose profiles allow a match, which keeps a service's many actions out."""
     for side, other in (("a", "b"), ("b", "a")):
-        pairs = salted_join(pairs, sizes.toDF(side, f"of_{side}"), [side], spread_by=other)
-    for aspect in _ASPECTS:
-        both = f"of_a.{aspect}", f"of_b.{aspect}"
-        enough = F.greatest(F.lit(MIN_SHARED_ACTIONS), F.greatest(*both) * MIN_SHARED_PART)
-        pairs = pairs.where(F.least(*both) >= enough).withColumn(f"most_{aspect}", F.greatest(*both))
-    return pairs.drop("of_a", "of_b")
+        pairs = salted_join(pairs, _profiles(sizes).toDF(side, f"profile_{side}"), [side], spread_by=other)
+    most = {f"most_{aspect}": F.greatest(f"profile_a.{aspect}", f"profile_b.{aspect}") for aspect in _ASPECTS}
+    return pairs.where(_may_be_twins()).withColumns(most).drop("profile_a", "profile_b")

@@ -23,6 +23,9 @@ MAX_BUCKET_KINDS = 200
 # The most rows of one key that a task pairs with the other side of a many-to-many join.
 _TILE_ROWS = 200
 
+# A sketch has this many words of 64 bits, and tells apart sets with up to about a quarter as many tokens as bits.
+_SKETCH_WORDS = 4
+
 
 def similar_pairs(
     members: DataFrame, threshold: float, min_size: int, max_bucket_kinds: int = MAX_BUCKET_KINDS
@@ -63,9 +66,26 @@ def common_members(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return salted_join(offered, of_b, of_b.columns, spread_by="a", hot=HotKeys.find(pairs, ["b"]))
 
 
-def bucket_mates(entries: DataFrame, threshold: float) -> DataFrame:
-    """From (owner, size, bucket), all owners a < b that share a bucket and whose sizes reach this ratio."""
-    return _tiled_pairs(_shared_buckets(entries), threshold).select("a", "b").distinct()
+def bucket_mates(entries: DataFrame, owners: DataFrame, threshold: float) -> DataFrame:
+    """From (owner, size, bucket), owners a < b whose sizes reach this ratio, once per bucket that they share.
+
+    The further columns of `entries`, and of `owners` with its one row per `owner`, come along as
+    `<name>_a` and `<name>_b`. A filter on them drops a pair where it is formed, before any shuffle.
+    """
+    described = salted_join(_shared_buckets(entries), owners, ["owner"], spread_by="bucket")
+    return _tiled_pairs(described, threshold).drop("tile")
+
+
+def sketch(token: Column) -> Column:
+    """An aggregate of fixed size: a bitmap in which each non-null token sets one bit."""
+    word = F.pmod(F.shiftright(token, 6), _SKETCH_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(token, 64).cast("int"))
+    return F.array(*(F.bit_or(F.when(word == place, bit).otherwise(0)) for place in range(_SKETCH_WORDS)))
+
+
+def surely_unshared(own: Column, other: Column) -> Column:
+    """From two sets' sketches, a lower bound on the tokens that only the first one has."""
+    return sum(F.bit_count(own[place].bitwiseAND(F.bitwise_not(other[place]))) for place in range(_SKETCH_WORDS))
 
 
 def _signatures(members: DataFrame) -> DataFrame:
@@ -98,10 +118,11 @@ def _candidates(
 
 def _tiled_pairs(entries: DataFrame, threshold: float) -> DataFrame:
     tiles = F.ceil(F.col("crowd") / _TILE_ROWS)
+    details = entries.drop("bucket", "crowd", "owner").columns
 
     def side(name: str, tile: Column) -> DataFrame:
-        picked = entries.select("bucket", tile, "owner", "size")
-        return picked.toDF("bucket", "tile", name, f"size_{name}")
+        picked = entries.select("bucket", tile, "owner", *details)
+        return picked.toDF("bucket", "tile", name, *(f"{detail}_{name}" for detail in details))
 
     met = side("a", _own_tile("owner", tiles)).join(side("b", _all_tiles(tiles)), ["bucket", "tile"])
     best_possible = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")

@@ -4,11 +4,13 @@ import math
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, zip_longest
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from ledgerscore.analysis import farming
 from ledgerscore.ledger.cleaning import dated_rows, read_ledger
 from ledgerscore.plans import behaviour, links, models, reports, scores, stages
 from ledgerscore.scoring.model import INPUTS
@@ -213,6 +215,44 @@ def test_rings_in_a_crowd_have_the_twins_that_comparing_all_pairs_gives(spark, t
     assert_same_rows(found.select("user", "ring_id", "ring_size", "twins", "timing_match"), expected)
 
 
+def deposits(user: str, funder: str, times, steps) -> list[dict]:
+    return [
+        txn(user, "Deposit", START + time * 7_200, str(round(10**6 * 1.05**step)), counterpartyId=funder)
+        for time, step in zip(times, steps)
+    ]
+
+
+def test_customers_that_meet_by_chance_are_not_compared_action_by_action(spark, tmp_path):
+    rng = random.Random(2)
+    times = {f"casual{number}": rng.sample(range(1_000), 12) for number in range(300)}
+    times |= {f"punctual{number}": range(12) for number in range(40)}
+    times |= {f"busy{number}": rng.sample(range(20_000), 300) for number in range(40)}
+    rows, ring = [], ["ring0", "ring1", "ring2"]
+    for user, own in times.items():
+        rows += deposits(user, "exchange", own, rng.sample(range(1_000), len(own)))
+    for first, user in enumerate(ring):
+        rows += deposits(user, "exchange", range(first, first + 10), range(first, first + 10))
+    with patch.object(farming, "common_members", wraps=farming.common_members) as compare:
+        found = links.sybil_rings(spark, data_folder(tmp_path, wallet_txns=rows))
+    assert_same_rows(found.select("user", "twins", "timing_match"), [(user, 2, 0.9) for user in ring])
+    assert compare.call_args.args[0].count() <= 10
+
+
+def test_twins_of_any_size_need_just_enough_shared_actions(spark, tmp_path):
+    rows, expected = [], []
+    for size, shared in [(7, 3), (15, 6), (16, 7), (32, 13), (80, 32), (333, 134), (2_000, 800)]:
+        wallets = {"a": (size, shared), "b": (size - 1, shared), "c": (shared, shared), "outsider": (size, shared - 1)}
+        for place, (name, (own, common)) in enumerate(wallets.items()):
+            rows += [
+                txn(f"{name}{size}", "Deposit", START, "1000", assetSymbol=f"A{step}", counterpartyId=f"bank{size}")
+                for step in (*range(common), *(f"{size}-{place}-{step}" for step in range(common, own)))
+            ]
+        best = {"a": shared / size, "b": shared / (size - 1), "c": shared / (size - 1)}
+        expected += [(f"{name}{size}", f"a{size}", 2, match, match) for name, match in best.items()]
+    found = links.sybil_rings(spark, data_folder(tmp_path, wallet_txns=rows))
+    assert_same_rows(found.select("user", "ring_id", "twins", "timing_match", "amount_match"), expected)
+
+
 def test_default_model_beats_the_base_rate_on_held_out_wallets(spark, larger_data, tmp_path):
     found = models.default_model(spark, larger_data, tmp_path).toPandas()
     train, test = found[found.split == "train"], found[found.split == "test"]
